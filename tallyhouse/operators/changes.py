@@ -120,12 +120,12 @@ def status_periods(orders: DataFrame, changes: DataFrame) -> DataFrame:
 
     is_inner = F.col("previous").isNotNull() & F.col("valid_to").isNotNull()
     lane = Window.partitionBy("order_id", "lane").orderBy("valid_from")
-    starts_period = ~F.col("state").eqNullSafe(F.lag("state").over(lane))
+    carries_on = F.col("previous").isNull() & F.col("state").eqNullSafe(F.lag("state").over(lane))
     stitched = (
         daily.withColumn("lane", F.when(is_inner, F.col("day")))
         .withColumns(
             {
-                "starts_period": starts_period,
+                "starts_period": ~carries_on,
                 "valid_to": F.coalesce("valid_to", F.lead("valid_from").over(lane)),
             }
         )

@@ -62,16 +62,16 @@ def frequent_values(rows: DataFrame, column: str, min_share: float, error: float
     """
     counters = F.lit(math.ceil(2 * _COUNTER_ERROR_FACTOR / error))
     cut = min_share - error / 2
-    partial = rows.groupBy(F.spark_partition_id() % _MERGE_GROUPS).agg(
+    # Spark cannot merge no sketches at all; a null, which is not counted, makes sure of one.
+    values = rows.select(column).union(rows.sparkSession.sql("select null"))
+    partial = values.groupBy(F.spark_partition_id() % _MERGE_GROUPS).agg(
         F.call_function("approx_top_k_accumulate", F.col(column), counters).alias("sketch"),
-        F.count("*").alias("row_count"),
+        F.count(column).alias("row_count"),
     )
     merged = partial.agg(
         F.call_function("approx_top_k_combine", F.col("sketch"), counters).alias("sketch"),
         F.sum("row_count").alias("total_rows"),
     )
     leaders = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(math.ceil(2 / cut)))
-    return (
-        merged.select(F.inline(leaders).alias(column, "estimate"), "total_rows")
-        .where(F.col("estimate") >= F.col("total_rows") * cut)
-    )
+    found = merged.select(F.inline(leaders).alias(column, "estimate"), "total_rows")
+    return found.where(F.col(column).isNotNull() & (F.col("estimate") >= F.col("total_rows") * cut))

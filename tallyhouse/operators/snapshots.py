@@ -17,7 +17,7 @@ def snapshot_changes(exports: Exports, schema: Schema, old: str, new: str) -> Da
 
     Fields go by header name and are compared as stripped text, so a column that only one export has
     changes nothing. The last record of a key counts, and records without a whole key are ignored.
-    Only the key is parsed before the shuffle; the other fields only where the two texts differ.
+    Only the key is parsed before the shuffle; the other fields only where texts or headers differ.
     """
     files = _compared_files(exports, schema, old, new)
     tokens = split_record(F.col("record_text"))
@@ -32,8 +32,8 @@ def snapshot_changes(exports: Exports, schema: Schema, old: str, new: str) -> Da
         last_in(old).alias("old"), last_in(new).alias("new")
     )
     headers = files.select("table_name", "old_header", "new_header").distinct()
-    differing = versions.where("not old.record_text <=> new.record_text").join(
-        broadcast_if_small(headers, exports.files), "table_name"
+    differing = versions.join(broadcast_if_small(headers, exports.files), "table_name").where(
+        "not (old.record_text <=> new.record_text and old_header <=> new_header)"
     )
     change_type = (
         F.when(F.col("old").isNull(), "insert")
