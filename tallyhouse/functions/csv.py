@@ -34,6 +34,13 @@ def record_fields(record: Column) -> Column:
     return F.when(record.contains('"'), fields).otherwise(F.split(record, ","))
 
 
+def stripped_text(token: Column) -> Column:
+    """A token's text without surrounding white space. Most need no work, which two bytes show."""
+    last_byte = F.substring(token.cast("binary"), -1, 1)
+    is_bare = token.between("#", "~") & last_byte.between(F.lit(b"!"), F.lit(b"~"))
+    return F.when(is_bare, token).otherwise(strip(unquote(token)))
+
+
 def stripped_field(tokens: Column, position: Column) -> Column:
     """The stripped text at a position counted from 1; empty where the record has no such field."""
-    return strip(unquote(F.coalesce(F.get(tokens, position - 1), F.lit(""))))
+    return F.coalesce(stripped_text(F.get(tokens, position - 1)), F.lit(""))

@@ -1,13 +1,26 @@
-"""Small nested constants."""
+"""Small lookups that are part of an expression, which saves a join with a table of a few rows."""
 
 from __future__ import annotations
 
 import json
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
 def nested_literal(value: object, data_type: str) -> Column:
-    """Lists and dicts as one constant, which saves a join with a lookup of a few rows."""
+    """Lists and dicts as one constant of a Spark type."""
     return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
+def text_array(values: Iterable[str]) -> Column:
+    return nested_literal(list(values), "array<string>")
+
+
+def switch(selector: Column, cases: Mapping[object, object], default: object) -> Column:
+    """SQL's `CASE selector WHEN ...` over any number of cases, none included."""
+    chain = F.when(F.lit(False), default)
+    for label, result in cases.items():
+        chain = chain.when(selector == label, result)
+    return chain.otherwise(default)

@@ -37,6 +37,24 @@ def has_shape(text: Column, family: str) -> Column:
     return matches(text, SHAPES[family])
 
 
+def shape_number(text: Column) -> Column:
+    """The place of the first of the `SHAPES` that a text has, or null.
+
+    Cheap tests come first, so that a text meets at most one regular expression as a rule.
+    """
+    size, has_point = F.octet_length(text), text.contains(".")
+    starts_like_a_number = text.between("-", ":")
+    might_be = {
+        "boolean": ~starts_like_a_number & size.between(len("true"), len("false")),
+        "date": starts_like_a_number & (size == len("YYYY-MM-DD")),
+        "timestamp": starts_like_a_number & (size == len("YYYY-MM-DD HH:MM:SS")),
+        "integer": starts_like_a_number & ~has_point,
+        "decimal": starts_like_a_number & has_point,
+    }
+    tests = (might_be[family] & has_shape(text, family) for family in SHAPES)
+    return F.coalesce(*(F.when(test, number) for number, test in enumerate(tests)))
+
+
 def quoted_name(name: str) -> str:
     """A column name as Spark SQL must see it when it may hold any character."""
     return "`" + name.replace("`", "``") + "`"

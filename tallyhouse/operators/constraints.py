@@ -1,27 +1,44 @@
 """The checks that a database would make on a load, as jobs that report what fails.
 
-`checked` is always the result of `check_records`, or a stored copy of it.
+`checked` is always the result of `check_records` for the same schema, or a stored copy of it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import asdict, astuple
+from dataclasses import asdict
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.literals import nested_literal
+from tallyhouse.functions.literals import nested_literal, text_array
 from tallyhouse.operators.relational import latest, union_all
 from tallyhouse.runtime.scratch import materialize
 from tallyhouse.sources.exports import Exports
-from tallyhouse.sources.local import local_frame
 from tallyhouse.sources.schema import Schema
 from tallyhouse.sources.tables import ErpTables
-from tallyhouse.sources.typed_records import FAULTS, check_records, declared_files, scan_table
+from tallyhouse.sources.typed_records import (
+    FAULTS,
+    check_records,
+    declared_files,
+    parse_valid,
+    typed_rows,
+    with_keys,
+)
 
-_FOREIGN_KEY = ["table_name", "column_name", "ref_table"]
-_FOREIGN_KEY_DDL = "table_name string, column_name string, ref_table string"
+# The slot under which a key is mentioned by the row that holds it.
+_HOLDER = -1
+
+
+def keyed_records(checked: DataFrame, schema: Schema) -> DataFrame:
+    """The valid records with their key and links."""
+    return with_keys(parse_valid(checked, schema), schema)
+
+
+def last_of_each_key(keyed: DataFrame) -> DataFrame:
+    """Of records that share a key, the one with the highest record_id; and all without a key."""
+    keyless = F.when(F.col("key").isNull(), F.col("record_id"))
+    identity = ["key", "keyless", "table_number", "export_name"]
+    return latest(keyed.withColumn("keyless", keyless), identity, "record_id").drop("keyless")
 
 
 def faults_by_column(exports: Exports, schema: Schema, checked: DataFrame) -> DataFrame:
@@ -29,81 +46,73 @@ def faults_by_column(exports: Exports, schema: Schema, checked: DataFrame) -> Da
     table = ["export_name", "table_name"]
     # Records fail in few different ways, so they are counted by way before columns multiply them.
     ways = checked.groupBy(*table, "faults").count()
-    empty_files = declared_files(exports, schema).selectExpr(*table, "0L as count")
+    every_file = declared_files(exports, schema).selectExpr(*table, "0L as count")
     names = nested_literal({t.name: t.column_names for t in schema}, "map<string, array<string>>")
-    columns = ways.unionByName(empty_files, allowMissingColumns=True).select(
+    columns = ways.unionByName(every_file, allowMissingColumns=True).select(
         "*", F.posexplode(names[F.col("table_name")]).alias("at", "column_name")
     )
     conditions = {
-        "wrong_width": F.col("faults").isNull(),
-        "checked": F.col("faults").isNotNull(),
-        **{fault: F.get("faults", "at") == fault for fault in FAULTS},
+        "wrong_width": "faults is null",
+        "checked": "faults is not null",
+        **{fault: f"get(faults, at) = '{fault}'" for fault in FAULTS},
     }
-    return columns.groupBy(*table, "column_name").agg(
-        *(
-            F.sum(F.when(condition, F.col("count")).otherwise(0)).alias(name)
-            for name, condition in conditions.items()
-        )
-    )
+    totals = (_total_where(condition).alias(name) for name, condition in conditions.items())
+    return columns.groupBy(*table, "column_name").agg(*totals)
 
 
-def repeated_keys(checked: DataFrame) -> DataFrame:
+def repeated_keys(checked: DataFrame, schema: Schema) -> DataFrame:
     """Each key that several valid records hold, with their number and how many texts they have.
 
     Texts are compared by their SHA-256 digest, so that no record has to be shuffled whole.
     """
-    key = ["export_name", "table_name", "key_text"]
-    digests = checked.where("valid").selectExpr(
-        "*", "key as key_text", "unhex(sha2(record_text, 256)) as digest"
-    )
-    versions = digests.groupBy(*key, "digest").agg(
-        F.count("key_text").alias("records"), F.min("record_id").alias("record_id")
+    key = ["export_name", "table_name", "key"]
+    versions = (
+        keyed_records(checked, schema)
+        .where("key is not null")
+        .groupBy(*key, F.unhex(F.sha2("record_text", 256)))
+        .agg(F.count("*").alias("records"), F.min("record_id").alias("record_id"))
     )
     keys = versions.groupBy(*key).agg(
         F.sum("records").alias("record_count"),
         F.count("*").alias("version_count"),
         F.min("record_id").alias("first_record_id"),
     )
-    return keys.where("record_count > 1")
+    return keys.where("record_count > 1").withColumnRenamed("key", "key_text")
 
 
 def orphans_by_foreign_key(exports: Exports, schema: Schema, checked: DataFrame) -> DataFrame:
     """Per export and foreign key: the references checked, the orphans and their missing_ids."""
-    parents = {key.ref_table for key in schema.foreign_keys}
-    own_key = F.expr(
-        "array(struct(string(null) as column_name, table_name as ref_table, key as key))"
+    own_key = f"struct(table_number as ref_number, {_HOLDER} as slot, key as key)"
+    mentions = keyed_records(checked, schema).selectExpr(
+        "export_name", f"inline(array_append(links, {own_key}))"
     )
-    is_parent = F.col("table_name").isin(sorted(parents))
-    mentions = F.concat("links", F.when(is_parent, own_key).otherwise(F.array()))
-    counts = _count_orphans(
-        checked.where("valid").select("export_name", "table_name", F.inline(mentions)),
-        scope=["export_name"],
+    counts = _count_orphans(mentions, schema, exports.files.select("export_name").distinct())
+    return counts.selectExpr(
+        "export_name",
+        "table_name",
+        "column_name",
+        "ref_table",
+        "row_count - null_refs as checked",
+        "orphans",
+        "missing_ids",
     )
-    declared = [asdict(key) for key in schema.foreign_keys]
-    every_key = F.inline(nested_literal(declared, f"array<struct<{_FOREIGN_KEY_DDL}>>"))
-    expected = exports.files.select("export_name").distinct().select("*", every_key)
-    filled = expected.join(counts, expected.columns, "left").fillna(0)
-    checked_refs = "row_count - null_refs as checked"
-    return filled.selectExpr(*expected.columns, checked_refs, "orphans", "missing_ids")
 
 
 def audit_references(erp: ErpTables, schema: Schema) -> DataFrame:
     """Per foreign key between typed tables: row_count, null_refs, orphans and missing_ids."""
-    keys = schema.foreign_keys
-
-    def mentions_in(table: str) -> DataFrame | None:
-        own = [key for key in keys if key.table_name == table]
-        entries = [f"'{key.column_name}', '{key.ref_table}', {key.column_name}" for key in own]
-        if any(key.ref_table == table for key in keys):
-            entries.append(f"string(null), '{table}', {schema[table].key[0]}")
-        if not entries:
-            return None
-        stacked = f"stack({len(entries)}, {', '.join(entries)}) as (column_name, ref_table, key)"
-        return erp[table].selectExpr(f"'{table}' as table_name", stacked)
-
-    mentions = union_all(m for m in map(mentions_in, schema.table_names) if m is not None)
-    expected = local_frame(mentions.sparkSession, map(astuple, keys), _FOREIGN_KEY_DDL)
-    return expected.join(_count_orphans(mentions, scope=[]), _FOREIGN_KEY, "left").fillna(0)
+    entries: dict[str, set[str]] = {}
+    for key in schema.foreign_keys:
+        parent = schema.number_of(key.ref_table)
+        (parent_key,) = schema[key.ref_table].key
+        entries.setdefault(key.table_name, set()).add(f"{parent}, {key.slot}, {key.column_name}")
+        entries.setdefault(key.ref_table, set()).add(f"{parent}, {_HOLDER}, {parent_key}")
+    mentions = union_all(
+        erp[table].selectExpr(
+            f"stack({len(own)}, {', '.join(sorted(own))}) as (ref_number, slot, key)"
+        )
+        for table, own in entries.items()
+    )
+    return _count_orphans(mentions, schema, scopes=mentions.sparkSession.range(1).select())
 
 
 def polymorphic_references(
@@ -114,86 +123,92 @@ def polymorphic_references(
     Per export and value of `table_column`: its records, split into without_id, resolved and
     dangling.
     """
-    references = scan_table(exports, schema[table]).select(
-        "export_name",
-        F.col(table_column).alias("table_name"),
-        F.col(id_column).cast("string").alias("key"),
-    )
-    references = materialize(references.groupBy(*references.columns).count(), "references")
-    # Only the tables that are really named have to be parsed.
-    candidates = [t.name for t in schema if t.key == ("id",)]
-    named = references.select("table_name").where(F.col("table_name").isin(candidates)).distinct()
-    file_names = [schema[row.table_name].file_name for row in named.collect()]
-    targets = check_records(exports.where(F.col("file_name").isin(file_names)), schema)
+
+    def checked(*tables: str) -> DataFrame:
+        return check_records(exports.declared_in(schema.only(*tables)), schema)
 
     target = ["export_name", "table_name", "key"]
-    held = targets.where("valid").selectExpr(*target, "true as is_held")
+    rows = typed_rows(parse_valid(checked(table), schema), schema, table, "export_name")
+    references = rows.select("export_name", table_column, F.col(id_column).cast("string"))
+    references = materialize(references.toDF(*target).groupBy(*target).count(), "references")
+
+    # Only the tables that are really named have to be parsed.
+    with_id = text_array(t.name for t in schema if t.key == ("id",))
+    named = references.where(F.array_contains(with_id, F.col("table_name"))).select("table_name")
+    held = keyed_records(checked(*(row.table_name for row in named.distinct().collect())), schema)
     matched = (
-        references.unionByName(held, allowMissingColumns=True)
+        references.unionByName(held.selectExpr(*target, "1 as holders"), allowMissingColumns=True)
         .groupBy(*target)
-        .agg(F.sum("count").alias("count"), (F.count("is_held") > 0).alias("is_held"))
+        .agg(F.sum("count").alias("count"), F.count("holders").alias("holders"))
         .where("count > 0")
     )
     label = F.coalesce("table_name", F.lit("(none)")).alias(table_column)
     return matched.groupBy("export_name", label).agg(
         F.sum("count").alias("records"),
-        F.expr("sum(if(key is null, count, 0))").alias("without_id"),
-        F.expr("sum(if(is_held, count, 0))").alias("resolved"),
-        F.expr("sum(if(key is not null and not is_held, count, 0))").alias("dangling"),
+        _total_where("key is null").alias("without_id"),
+        _total_where("holders > 0").alias("resolved"),
+        _total_where("key is not null and holders = 0").alias("dangling"),
     )
 
 
-def cascade_removals(checked: DataFrame) -> DataFrame:
+def cascade_removals(checked: DataFrame, schema: Schema) -> DataFrame:
     """The records of one export that must go, wave by wave, before all its foreign keys hold.
 
     Only the last valid record of each key takes part. The first wave removes those whose parent is
     missing, and each later one only has to look up the children of the wave before it.
     """
-    records = checked.where("valid").select("record_id", "table_name", "key", "links")
-    kept = materialize(last_of_each_key(records), "kept")
-    edges = kept.selectExpr(
-        "record_id", "table_name", "key", "inline(links) as (column_name, ref_table, ref_key)"
-    ).where("ref_key is not null")
+    record = ["record_id", "table_name", "table_number", "key"]
+    kept = last_of_each_key(keyed_records(checked, schema)).select(*record, "links")
+    kept = materialize(kept, "kept")
+    edges = kept.selectExpr(*record, "inline(links) as (ref_number, slot, ref_key)")
 
-    def children(parents: DataFrame, how: str) -> DataFrame:
-        keys = parents.selectExpr("table_name as ref_table", "key as ref_key")
-        found = edges.join(keys, keys.columns, how)
-        return found.select("record_id", "table_name", "key").distinct()
+    def children(parents: DataFrame, how: str, wave: int) -> DataFrame:
+        keys = parents.selectExpr("table_number as ref_number", "key as ref_key")
+        found = edges.where("ref_key is not null").join(keys, keys.columns, how)
+        return found.select(*record, F.lit(wave).alias("wave")).distinct()
 
     wave = 1
-    removed = materialize(children(kept, "left_anti").withColumn("wave", F.lit(wave)), "removed")
+    removed = materialize(children(kept, "left_anti", wave), "removed")
     while not (frontier := removed.where(F.col("wave") == wave)).isEmpty():
         wave += 1
-        fresh = children(frontier, "left_semi").join(removed, "record_id", "left_anti")
-        removed = materialize(removed.union(fresh.withColumn("wave", F.lit(wave))), "removed")
-    return removed.drop("key")
-
+        fresh = children(frontier, "left_semi", wave).join(removed, "record_id", "left_anti")
+        removed = materialize(removed.unionByName(fresh), "removed")
+    return removed.select("record_id", "table_name", "wave")
 
-def last_of_each_key(records: DataFrame) -> DataFrame:
-    """Of valid records that share a key, the one with the highest record_id; all that have none."""
-    keyless = F.when(F.col("key").isNull(), F.col("record_id"))
-    identity = ["table_name", "key", "keyless"]
-    return latest(records.withColumn("keyless", keyless), identity, "record_id").drop("keyless")
 
+def _count_orphans(mentions: DataFrame, schema: Schema, scopes: DataFrame) -> DataFrame:
+    """For each row of `scopes` and foreign key: row_count, null_refs, orphans and missing_ids.
 
-def _count_orphans(mentions: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """Per foreign key: row_count, null_refs, orphans and missing_ids.
-
-    A mention names a `key` of a `ref_table`. It comes from a referring column or, with a null
-    column_name, from the row that holds the key. Mentions are counted first, so the most popular
-    key leaves one row per foreign key, and children and parents come from a single pass.
+    A mention names a key of the table ref_number, from one of the slots that refer to that table or
+    from the key's own row. A single aggregation brings all of them together, so children and parents
+    take one pass and one shuffle, and the most popular key is counted where its rows lie.
     """
-    counted = mentions.groupBy(*scope, *_FOREIGN_KEY, "key").count()
-    same_key = Window.partitionBy(*scope, "ref_table", "key")
-    is_held = F.max(F.col("column_name").isNull()).over(same_key)
-    return (
-        counted.withColumn("is_orphan", F.col("key").isNotNull() & ~is_held)
-        .where(F.col("column_name").isNotNull())
-        .groupBy(*scope, *_FOREIGN_KEY)
+    parent = [*scopes.columns, "ref_number"]
+    slots = sorted({0, *(key.slot for key in schema.foreign_keys)})
+    per_key = mentions.groupBy(*parent, "key").agg(
+        F.expr(f"key is not null and min(slot) != {_HOLDER}").alias("is_missing"),
+        F.expr(f"array({', '.join(f'count_if(slot = {slot})' for slot in slots)})").alias("counts"),
+    )
+    found = (
+        per_key.selectExpr("*", "posexplode(counts) as (slot, count)")
+        .where("count > 0")
+        .groupBy(*parent, "slot")
         .agg(
             F.sum("count").alias("row_count"),
-            F.expr("sum(if(key is null, count, 0))").alias("null_refs"),
-            F.expr("sum(if(is_orphan, count, 0))").alias("orphans"),
-            F.count_if("is_orphan").alias("missing_ids"),
+            _total_where("key is null").alias("null_refs"),
+            _total_where("is_missing").alias("orphans"),
+            F.count_if("is_missing").alias("missing_ids"),
         )
     )
+    declared = nested_literal(
+        [asdict(key) | {"ref_number": schema.number_of(key.ref_table)} for key in schema.foreign_keys],
+        "array<struct<table_name string, column_name string, ref_table string, "
+        "ref_number int, slot int>>",
+    )
+    expected = scopes.select("*", F.inline(declared))
+    return expected.join(found, [*parent, "slot"], "left").drop("ref_number", "slot").fillna(0)
+
+
+def _total_where(condition: str) -> Column:
+    """Add up `count` over the rows that meet a SQL condition."""
+    return F.expr(f"sum(if({condition}, count, 0))")

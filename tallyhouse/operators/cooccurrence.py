@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.relational import top_per_group, union_all
 from tallyhouse.runtime.scratch import materialize
-from tallyhouse.runtime.tuning import fan_out
+from tallyhouse.runtime.tuning import broadcast_if_small, fan_out
 
 TILE_SIZE = 512
 MAX_GIANTS = 64
@@ -89,7 +89,8 @@ class Baskets:
             merged = counts.unionByName(candidates)
             counts = merged.groupBy("a", "b").agg(F.sum("shared").alias("shared"))
         scored = self._add_giants(counts, ["a", "b"])
-        best = top_per_group(scored, ["a"], size, _closeness(damping).desc(), "b")
+        contenders = self._contenders(scored.withColumn("closeness", _closeness(damping)), size)
+        best = top_per_group(contenders, ["a"], size, F.desc("closeness"), "b")
         return best.select("a", "rank", "b", "shared", _cosine(damping).alias("cosine"))
 
     def frequent_sets(self, min_shared: int, max_size: int) -> DataFrame:
@@ -145,6 +146,19 @@ class Baskets:
         in_common = F.bit_count(reduce(lambda x, y: x.bitwiseAND(y), map(F.col, masks)))
         return counts.withColumn("shared", F.col("shared") + in_common).drop(*masks)
 
+    def _contenders(self, scored: DataFrame, size: int) -> DataFrame:
+        """Discard, without sorting, the partners that cannot be among an item's closest.
+
+        Its partners are dealt into `size` lanes. If each lane has one that is at least so close,
+        no partner below that mark can make the list.
+        """
+        lanes = scored.groupBy("a", F.pmod(F.hash("b"), F.lit(size))).agg(
+            F.max("closeness").alias("best")
+        )
+        mark = F.when(F.count("*") == size, F.min("best")).otherwise(0.0)
+        marks = broadcast_if_small(lanes.groupBy("a").agg(mark.alias("mark")), self.items)
+        return scored.join(marks, "a").where("closeness >= mark")
+
     def _nearest_through_giants(self, size: int, damping: int) -> DataFrame:
         """Every pair (a, b) that could make a's list although the two meet in giants only.
 
@@ -182,7 +196,7 @@ def _pairs_within(entries: DataFrame) -> DataFrame:
         *group, "item", "tile", "least(tile, partner) as low", "greatest(tile, partner) as high"
     )
     blocks = (
-        fan_out(copies, *group, "low", "high")
+        fan_out(copies, *(name for name in group if name != "tiles"), "low", "high")
         .groupBy(*group, "low", "high")
         .agg(
             F.expr("collect_list(item) filter (where tile = low)").alias("low_items"),

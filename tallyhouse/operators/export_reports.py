@@ -10,24 +10,36 @@ from tallyhouse.functions.money import money_sum
 from tallyhouse.functions.text import has_shape, strip
 from tallyhouse.operators.relational import latest
 from tallyhouse.runtime.scratch import materialize
+from tallyhouse.runtime.tuning import run_concurrently
 from tallyhouse.sources.erp_schema import ERP_SCHEMA
 from tallyhouse.sources.exports import Exports
-from tallyhouse.sources.typed_records import scan_table
+from tallyhouse.sources.typed_records import check_records, parse_valid, typed_rows
 
-SALES_TABLES = ERP_SCHEMA.only("orders", "order_items", "product_variants", "products", "categories")
+SALES_TABLES = ERP_SCHEMA.only(
+    "orders", "order_items", "product_variants", "products", "categories"
+)
 ATTRIBUTE_TABLES = ERP_SCHEMA.only("attributes", "variant_attribute_values")
 
 
+def scan_table(exports: Exports, table: str) -> DataFrame:
+    """The valid records of one table in every export: record_id, export_name and typed columns."""
+    checked = check_records(exports.declared_in(ERP_SCHEMA.only(table)), ERP_SCHEMA)
+    parsed = parse_valid(checked, ERP_SCHEMA)
+    return typed_rows(parsed, ERP_SCHEMA, table, "record_id", "export_name")
+
+
 def monthly_category_sales(exports: Exports) -> DataFrame:
     """revenue, units and order_count per export, month and category name."""
-    lines = _current(
-        exports, "order_items", "order_id", "product_variant_id", "quantity", "line_total"
+    wanted = {
+        "order_items": ("order_id", "product_variant_id", "quantity", "line_total"),
+        "orders": ("id as order_id", "placed_at"),
+        "product_variants": ("id as product_variant_id", "product_id"),
+        "products": ("id as product_id", "category_id"),
+        "categories": ("id as category_id", "name as category_name"),
+    }
+    lines, orders, variants, products, categories = run_concurrently(
+        exports.files.sparkSession, lambda table: _current(exports, table, *wanted[table]), wanted
     )
-    orders = _current(exports, "orders", "id as order_id", "placed_at")
-    variants = _current(exports, "product_variants", "id as product_variant_id", "product_id")
-    products = _current(exports, "products", "id as product_id", "category_id")
-    categories = _current(exports, "categories", "id as category_id", "name as category_name")
-
     named_products = products.join(categories, ["export_name", "category_id"])
     catalog = variants.join(named_products, ["export_name", "product_id"])
     return (
@@ -44,7 +56,7 @@ def monthly_category_sales(exports: Exports) -> DataFrame:
 
 def typed_attributes(exports: Exports) -> DataFrame:
     """Each attribute value read as its attribute's data_type says, and whether it conforms."""
-    values = scan_table(exports, ERP_SCHEMA["variant_attribute_values"])
+    values = scan_table(exports, "variant_attribute_values")
     attributes = _current(
         exports, "attributes", "id as attribute_id", "name as attribute_name", "data_type"
     )
@@ -68,5 +80,5 @@ def _current(exports: Exports, table: str, *columns: str) -> DataFrame:
 
     The rows are stored, so that joins see their real size and can split hot keys.
     """
-    rows = latest(scan_table(exports, ERP_SCHEMA[table]), ["export_name", "id"], "record_id")
+    rows = latest(scan_table(exports, table), ["id", "export_name"], "record_id")
     return materialize(rows.selectExpr("export_name", *columns), table)

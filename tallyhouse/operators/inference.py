@@ -14,8 +14,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.csv import record_fields, split_record, unquote
-from tallyhouse.functions.text import SHAPES, has_shape, strip
+from tallyhouse.functions.csv import record_fields, split_record, stripped_text
+from tallyhouse.functions.literals import text_array
+from tallyhouse.functions.text import SHAPES, shape_number
 from tallyhouse.operators.key_discovery import is_key_column
 from tallyhouse.operators.relational import top_per_group
 from tallyhouse.operators.sketches import distinct_estimate, distinct_sketch
@@ -25,9 +26,6 @@ from tallyhouse.sources.exports import Exports
 
 COLUMN = ["export_name", "file_name", "position", "column_name"]
 
-# The shapes in the order in which a value is tried against them, the commonest first.
-_MATCH_ORDER = ("integer", "decimal", "timestamp", "boolean", "date")
-
 
 @dataclass(frozen=True)
 class TypeRules:
@@ -79,11 +77,8 @@ def raw_fields(exports: Exports) -> DataFrame:
 def profile_columns(exports: Exports) -> DataFrame:
     """Each header column with its record_count, value_count, counts per shape and widths."""
     value, shape = F.col("value"), F.col("shape")
-    first_shape = F.coalesce(
-        *(F.when(has_shape(value, family), at) for at, family in enumerate(_MATCH_ORDER))
-    )
-    cells = _cells(exports).withColumns({"shape": first_shape, "length": F.length(value)})
-    has = {family: shape == at for at, family in enumerate(_MATCH_ORDER)}
+    cells = _cells(exports).withColumns({"shape": shape_number(value), "length": F.length(value)})
+    has = {family: shape == at for at, family in enumerate(SHAPES)}
     length, point = F.col("length"), F.instr(value, ".")
     whole_length = F.when(has["integer"], length).when(has["decimal"], point - 1)
     profiles = cells.groupBy("file_id", "position").agg(
@@ -188,7 +183,7 @@ def _cells(exports: Exports) -> DataFrame:
     """file_id, position and the stripped value of every field that has a header column."""
     tokens = F.posexplode(split_record(F.col("record_text"))).alias("at", "token")
     fields = _table_records(exports).select("file_id", "width", tokens).where("at < width")
-    value = strip(unquote(F.col("token")))
+    value = stripped_text(F.col("token"))
     return fields.select("file_id", (F.col("at") + 1).alias("position"), value.alias("value"))
 
 
@@ -213,8 +208,7 @@ def _family() -> Column:
 
 def _sql_type(rules: TypeRules) -> Column:
     def named_like(hints: Sequence[str]) -> Column:
-        options = F.lit(list(hints)).cast("array<string>")
-        return F.exists(options, lambda hint: F.lower("column_name").contains(hint))
+        return F.exists(text_array(hints), lambda hint: F.lower("column_name").contains(hint))
 
     def numeric(precision: Column, scale: Column) -> Column:
         return F.concat(F.lit("NUMERIC("), precision, F.lit(","), scale, F.lit(")"))

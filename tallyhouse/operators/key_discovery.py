@@ -10,7 +10,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.csv import split_record, stripped_field
+from tallyhouse.functions.csv import stripped_field
 from tallyhouse.functions.literals import nested_literal
 from tallyhouse.functions.money import or_zero
 from tallyhouse.operators.relational import latest
@@ -34,10 +34,8 @@ def primary_key_evidence(exports: Exports) -> DataFrame:
     files = exports.table_files().withColumn("positions", F.array_compact(positions))
     has_key = F.size("positions") > 0
 
-    tokens = split_record(F.col("record_text"))
-    keys = exports.records_of(files.where(has_key)).select(
-        "file_id", F.transform("positions", lambda at: stripped_field(tokens, at)).alias("key")
-    )
+    key = F.transform("positions", lambda at: stripped_field(F.col("tokens"), at))
+    keys = exports.tokens_of(files.where(has_key)).select("file_id", key.alias("key"))
     is_blank = F.array_contains("key", "")
     counts = (
         keys.groupBy("file_id", "key")
@@ -110,16 +108,12 @@ def foreign_key_evidence(exports: Exports, aliases: Mapping[str, str] = TABLE_AL
     roles = roles.groupBy("file_id").agg(
         F.collect_list(F.struct("position", "ref_file_id", "is_id")).alias("roles")
     )
-    records = exports.records_of(broadcast_if_small(roles, links, exports.files))
-    cells = records.withColumn("tokens", split_record(F.col("record_text"))).select(
-        "file_id", "tokens", F.inline("roles")
-    )
-    values = (
-        cells.groupBy("ref_file_id", stripped_field(F.col("tokens"), F.col("position")).alias("value"))
-        .agg(
-            F.max("is_id").alias("is_contained"),
-            F.collect_set(F.when(~F.col("is_id"), F.struct("file_id", "position"))).alias("users"),
-        )
+    records = exports.tokens_of(broadcast_if_small(roles, links, exports.files))
+    cells = records.select("file_id", "tokens", F.inline("roles"))
+    value = stripped_field(F.col("tokens"), F.col("position")).alias("value")
+    values = cells.groupBy(value, "ref_file_id").agg(
+        F.max("is_id").alias("is_contained"),
+        F.collect_set(F.when(~F.col("is_id"), F.struct("file_id", "position"))).alias("users"),
     )
     counts = (
         values.select("value", "is_contained", F.inline("users"))

@@ -1,6 +1,6 @@
 """Load one CSV export into typed tables, with no cleaning.
 
-The records are parsed once into a staging table with a folder per declared table. The checks and
+The records are checked once into a staging table with a folder per declared table. The checks and
 the typed writes all read that, and the warehouse shows the new tables together or not at all.
 """
 
@@ -10,16 +10,24 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import LoadRefused, WarehouseError
+from tallyhouse.functions.literals import text_array
 from tallyhouse.functions.money import or_zero
 from tallyhouse.functions.text import quoted_name
-from tallyhouse.operators.constraints import faults_by_column, orphans_by_foreign_key
+from tallyhouse.operators.constraints import faults_by_column, keyed_records, orphans_by_foreign_key
 from tallyhouse.operators.relational import union_all
 from tallyhouse.runtime.scratch import materialize
 from tallyhouse.runtime.tuning import run_concurrently
 from tallyhouse.sources.exports import Exports
 from tallyhouse.sources.local import local_frame
 from tallyhouse.sources.schema import Schema, Table
-from tallyhouse.sources.typed_records import FAULTS, check_records, declared_files, typed_rows
+from tallyhouse.sources.typed_records import (
+    FAULTS,
+    check_records,
+    declared_files,
+    parse_valid,
+    stage,
+    typed_rows,
+)
 from tallyhouse.sources.warehouse import Warehouse, Write
 
 QUARANTINE = "quarantine"
@@ -29,7 +37,7 @@ REJECTIONS = ("wrong_width", "bad_value", "superseded")
 def plan_load(exports: Exports, schema: Schema) -> DataFrame:
     """Per export and declared table: file_found, record_count and the export_total."""
     files = exports.with_record_count(declared_files(exports, schema))
-    every_table = F.explode(F.lit(schema.table_names)).alias("table_name")
+    every_table = F.explode(text_array(schema.table_names)).alias("table_name")
     expected = exports.files.select("export_name").distinct().select("*", every_table)
     return expected.join(files, expected.columns, "left").select(
         *expected.columns,
@@ -56,10 +64,10 @@ def load_strictly(
     if not reset and (existing := [name for name in schema.table_names if name in warehouse]):
         raise WarehouseError(f"tables exist and reset is off: {', '.join(existing)}")
     require_files(export, schema)
-    staged = stage(check_records(export, schema), "export_name", "faults", "key", "links")
+    staged = stage(check_records(export, schema))
     if violations := _violations(export, schema, staged):
         raise LoadRefused(violations)
-    return warehouse.commit(*(Write(table.name, typed_rows(staged, table)) for table in schema))
+    return warehouse.commit(*_typed_tables(staged, schema))
 
 
 def load_leniently(export: Exports, schema: Schema, warehouse: Warehouse) -> Warehouse:
@@ -69,34 +77,22 @@ def load_leniently(export: Exports, schema: Schema, warehouse: Warehouse) -> War
     """
     if QUARANTINE in schema.table_names:
         raise WarehouseError(f"the table name {QUARANTINE} is reserved for rejected records")
-    staged = stage(check_records(export, schema), "record_id", "record_text", "faults", "key")
-    key = ["table_name", "key"]
+    staged = stage(check_records(export, schema))
+    key = ["table_number", "key"]
+    keyed = keyed_records(staged, schema)
     contested = (
-        staged.where("key is not null")
-        .groupBy(*key)
-        .agg(F.max("record_id").alias("winner"), F.count("*").alias("holders"))
+        keyed.groupBy(*key)
+        .agg(F.max("record_id").alias("winner"), F.count("key").alias("holders"))
         .where("holders > 1")
     )
-    outcome = (
-        F.when(F.col("faults").isNull(), "wrong_width")
-        .when(~F.col("valid"), "bad_value")
-        .when(F.col("record_id") < F.col("winner"), "superseded")
+    record = ["record_id", "table_name", "record_text"]
+    losers = keyed.join(materialize(contested, "contested"), key).where("record_id < winner")
+    superseded = materialize(losers.selectExpr(*record, "'superseded' as outcome"), "superseded")
+    invalid = staged.where("not valid").selectExpr(
+        *record, "if(faults is null, 'wrong_width', 'bad_value') as outcome"
     )
-    rejected = materialize(
-        staged.join(materialize(contested, "contested"), key, "left")
-        .select("record_id", "table_name", "record_text", outcome.alias("outcome"))
-        .where("outcome is not null"),
-        "rejected",
-    )
-    loaded = staged.join(rejected.where("outcome = 'superseded'"), "record_id", "left_anti")
-    tables = (Write(table.name, typed_rows(loaded, table)) for table in schema)
-    return warehouse.commit(*tables, Write(QUARANTINE, rejected))
-
-
-def stage(checked: DataFrame, *columns: str) -> DataFrame:
-    """Store checked records by table, with what `typed_rows` needs and the named columns."""
-    rows = checked.select(*columns, "valid", "cells", "table_name")
-    return materialize(rows, "staging", partition_by="table_name")
+    tables = _typed_tables(staged.join(superseded, "record_id", "left_anti"), schema)
+    return warehouse.commit(*tables, Write(QUARANTINE, invalid.union(superseded)))
 
 
 def measure_tables(warehouse: Warehouse, schema: Schema) -> DataFrame:
@@ -163,11 +159,17 @@ def for_every_table(figures: DataFrame, schema: Schema) -> DataFrame:
     return names.join(figures, "table_name", "left").fillna(0)
 
 
+def _typed_tables(staged: DataFrame, schema: Schema) -> list[Write]:
+    parsed = parse_valid(staged, schema)
+    return [Write(name, typed_rows(parsed, schema, name)) for name in schema.table_names]
+
+
 def _violations(export: Exports, schema: Schema, staged: DataFrame) -> list[str]:
     """A sentence for each column, table or foreign key that fails, so never many."""
     faults = faults_by_column(export, schema, staged)
     repeats = (
-        staged.where("key is not null")
+        keyed_records(staged, schema)
+        .where("key is not null")
         .groupBy("table_name", "key")
         .count()
         .where("count > 1")

@@ -50,8 +50,8 @@ def learned_lists(
     )
     predicted = _best_per_customer(_follow_links(pairs, model), size).drop("rank")
     reserves = fallback.select(*PAIR, (-F.col("rank")).cast("double").alias("score"))
-    offers = predicted.unionByName(reserves).groupBy(*PAIR).agg(F.max("score").alias("score"))
-    return _best_per_customer(offers, size)
+    score = F.round(F.max("score"), _SCORE_DECIMALS).alias("score")
+    return _best_per_customer(predicted.unionByName(reserves).groupBy(*PAIR).agg(score), size)
 
 
 def best_seller_lists(pairs: DataFrame, size: int = SHELF_SIZE) -> DataFrame:

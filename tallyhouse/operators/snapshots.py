@@ -20,21 +20,23 @@ def snapshot_changes(exports: Exports, schema: Schema, old: str, new: str) -> Da
     Only the key is parsed before the shuffle; the other fields only where texts or headers differ.
     """
     files = _compared_files(exports, schema, old, new)
-    tokens = split_record(F.col("record_text"))
-    key = F.transform("key_positions", lambda at: stripped_field(tokens, at))
-    records = with_once(exports.records_of(files), "key", key).where(~F.array_contains("key", ""))
+    key = F.transform("key_positions", lambda at: stripped_field(F.col("tokens"), at))
+    records = with_once(exports.tokens_of(files), "key", key).where(~F.array_contains("key", ""))
 
     def last_in(export_name: str) -> Column:
         record = F.struct("record_id", "record_text")
         return F.max(F.when(F.col("export_name") == export_name, record))
 
-    versions = records.groupBy("table_name", "key").agg(
+    versions = records.groupBy("key", "table_name").agg(
         last_in(old).alias("old"), last_in(new).alias("new")
     )
     headers = files.select("table_name", "old_header", "new_header").distinct()
     differing = versions.join(broadcast_if_small(headers, exports.files), "table_name").where(
         "not (old.record_text <=> new.record_text and old_header <=> new_header)"
     )
+    for side in ("old", "new"):
+        tokens = split_record(F.col(f"{side}.record_text"))
+        differing = with_once(differing, f"{side}_tokens", tokens)
     change_type = (
         F.when(F.col("old").isNull(), "insert")
         .when(F.col("new").isNull(), "delete")
@@ -76,8 +78,7 @@ def _compared_files(exports: Exports, schema: Schema, old: str, new: str) -> Dat
 
 def _changed_columns() -> Column:
     def value(side: str, name: Column) -> Column:
-        tokens = split_record(F.col(f"{side}.record_text"))
-        return stripped_field(tokens, _position(f"{side}_header", name))
+        return stripped_field(F.col(f"{side}_tokens"), _position(f"{side}_header", name))
 
     shared = F.array_intersect("new_header", "old_header")
     changed = F.filter(shared, lambda name: value("old", name) != value("new", name))

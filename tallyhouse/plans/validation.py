@@ -12,7 +12,7 @@ from tallyhouse.plans.defaults import NEW_EXPORT, OLD_EXPORT
 from tallyhouse.sources.erp_schema import ERP_SCHEMA
 from tallyhouse.sources.exports import Exports
 from tallyhouse.sources.schema import Schema
-from tallyhouse.sources.typed_records import check_records, scan_table
+from tallyhouse.sources.typed_records import check_records
 
 
 def column_violations(
@@ -25,7 +25,7 @@ def column_violations(
 
 def duplicate_keys(spark: SparkSession, data_dir: str, *, schema: Schema = ERP_SCHEMA) -> DataFrame:
     """List the primary keys that several valid records hold, and whether those are exact repeats."""
-    return constraints.repeated_keys(check_records(Exports.open(spark, data_dir), schema))
+    return constraints.repeated_keys(check_records(Exports.open(spark, data_dir), schema), schema)
 
 
 def orphan_keys(spark: SparkSession, data_dir: str, *, schema: Schema = ERP_SCHEMA) -> DataFrame:
@@ -39,7 +39,7 @@ def cascading_orphans(
 ) -> DataFrame:
     """List the records that must go, directly or after their parents, before all references hold."""
     checked = check_records(Exports.open(spark, data_dir, export, schema), schema)
-    return constraints.cascade_removals(checked).withColumnRenamed("wave", "removal_round")
+    return constraints.cascade_removals(checked, schema).withColumnRenamed("wave", "removal_round")
 
 
 def polymorphic_reference_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +57,7 @@ def polymorphic_reference_check(spark: SparkSession, data_dir: str) -> DataFrame
 def typed_orders_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the valid records of the exported orders as typed rows."""
     exports = Exports.open(spark, data_dir, schema=ERP_SCHEMA.only("orders"))
-    return scan_table(exports, ERP_SCHEMA["orders"])
+    return export_reports.scan_table(exports, "orders")
 
 
 def variant_attribute_typing(

@@ -34,11 +34,11 @@ def broadcast_if_small(lookup: DataFrame, *sources: DataFrame) -> DataFrame:
     return F.broadcast(lookup) if fits else lookup
 
 
-def spread_if_small(frame: DataFrame, key: str) -> DataFrame:
+def spread_if_small(frame: DataFrame, *keys: Column | str) -> DataFrame:
     """Deal an input of few file splits to all cores before costly work on each row."""
     cores = frame.sparkSession.sparkContext.defaultParallelism
     if estimated_bytes(frame) < cores * _SMALL_INPUT_BYTES_PER_CORE:
-        return frame.repartition(cores, key)
+        return frame.repartition(cores, *keys)
     return frame
 
 
@@ -54,7 +54,7 @@ def with_once(frame: DataFrame, name: str, value: Column) -> DataFrame:
     A filter on an ordinary column is pushed down with a copy of the column's expression. No filter
     passes the generator that produces this one.
     """
-    return frame.select("*", F.explode(F.array(value)).alias(name))
+    return frame.withColumn(name, value).withColumn(name, F.explode(F.array(name)))
 
 
 def run_concurrently(

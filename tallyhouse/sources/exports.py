@@ -3,18 +3,22 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.csv import record_fields
+from tallyhouse.functions.csv import record_fields, split_record
+from tallyhouse.functions.literals import text_array
 from tallyhouse.functions.text import matches
-from tallyhouse.runtime.tuning import spread_if_small
+from tallyhouse.runtime.tuning import spread_if_small, with_once
 from tallyhouse.sources import parquet
 from tallyhouse.sources.csv_folder import read_csv_files, table_file_names
 from tallyhouse.sources.schema import Schema
 
 _MAX_PUSHED_FILE_IDS = 1000
+_RUN_LENGTH_BITS = 12
 
 
 @dataclass(frozen=True, eq=False)
@@ -41,30 +45,33 @@ class Exports:
         `export_name` picks an export from the tables, or names the folder's. With `schema`, only
         the files of its tables are read.
         """
-        declared = None if schema is None else [table.file_name for table in schema]
         if not parquet.has_table(spark, location, "export_files"):
             names = table_file_names(spark, location)
-            wanted = [name for name in names if declared is None or name in declared]
+            if schema is not None:
+                names = [table.file_name for table in schema if table.file_name in names]
             label = export_name or location.rstrip("/").rpartition("/")[2]
-            return cls(*read_csv_files(spark, location, wanted, label))
+            return cls(*read_csv_files(spark, location, names, label))
 
         exports = cls(
             parquet.read_table(spark, location, "export_files"),
             parquet.read_table(spark, location, "export_records"),
         )
-        if export_name is None and declared is None:
-            return exports
-        in_export = F.lit(True) if export_name is None else F.col("export_name") == export_name
-        in_schema = F.lit(True) if declared is None else F.col("file_name").isin(declared)
-        return exports.where(in_export & in_schema)
+        conditions = [] if export_name is None else [F.col("export_name") == export_name]
+        if schema is not None:
+            conditions.append(_is_declared(schema))
+        return exports.where(reduce(and_, conditions)) if conditions else exports
+
+    def declared_in(self, schema: Schema) -> Exports:
+        """Keep the files of a schema's tables."""
+        return self.where(_is_declared(schema))
 
     def where(self, condition: Column) -> Exports:
         """Keep some files. If they are few, their ids also become a filter on the record scan."""
         files = self.files.where(condition)
         ids = [row.file_id for row in files.select("file_id").take(_MAX_PUSHED_FILE_IDS + 1)]
-        if len(ids) > _MAX_PUSHED_FILE_IDS:
+        if not 0 < len(ids) <= _MAX_PUSHED_FILE_IDS:
             return Exports(files, self.records)
-        return Exports(files, self.records.where(F.col("file_id").isin(ids)))
+        return Exports(files, self.records.where(f"file_id in ({', '.join(map(str, ids))})"))
 
     def table_files(self) -> DataFrame:
         """The files that are tables, with table_name and the parsed header."""
@@ -84,9 +91,19 @@ class Exports:
 
     def records_of(self, files: DataFrame) -> DataFrame:
         """The records of some files beside those files' columns, laid out for parsing."""
-        return spread_if_small(self.records, "record_id").join(files, "file_id")
+        # Runs of records stay together, so that a table is not scattered over many small files.
+        run = F.shiftright("record_id", _RUN_LENGTH_BITS)
+        return spread_if_small(self.records, "file_id", run).join(files, "file_id")
+
+    def tokens_of(self, files: DataFrame) -> DataFrame:
+        """`records_of` with each record split into tokens."""
+        return with_once(self.records_of(files), "tokens", split_record(F.col("record_text")))
 
     def with_record_count(self, files: DataFrame) -> DataFrame:
         """Add record_count to rows that have a file_id, without reading any record's text."""
         counts = self.records.groupBy("file_id").agg(F.count("*").alias("record_count"))
         return files.join(counts, "file_id", "left").fillna(0, "record_count")
+
+
+def _is_declared(schema: Schema) -> Column:
+    return F.array_contains(text_array(table.file_name for table in schema), F.col("file_name"))

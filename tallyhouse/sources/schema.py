@@ -6,6 +6,7 @@ import json
 import re
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
+from itertools import count
 
 from tallyhouse.functions.text import quoted_name
 
@@ -82,14 +83,19 @@ class Table:
         """Its columns as a schema string for Spark's readers."""
         return ", ".join(f"{quoted_name(field.name)} {field.spark_type}" for field in self.fields)
 
+    def allows_null(self, field: Field) -> bool:
+        """Key columns are required, whatever their own declaration says."""
+        return field.nullable and field.name not in self.key
+
 
 @dataclass(frozen=True)
 class ForeignKey:
-    """A column whose values must be keys of `ref_table`."""
+    """A column whose values must be keys of `ref_table`; `slot` numbers that table's referrers."""
 
     table_name: str
     column_name: str
     ref_table: str
+    slot: int
 
 
 @dataclass(frozen=True)
@@ -115,14 +121,18 @@ class Schema:
     @property
     def foreign_keys(self) -> list[ForeignKey]:
         """The references between this schema's tables."""
-        names = self.table_names
+        slots = {name: count() for name in self.table_names}
         return [
-            ForeignKey(table.name, field.name, field.references)
+            ForeignKey(table.name, field.name, field.references, next(slots[field.references]))
             for table in self
             for field in table.fields
-            if field.references in names
+            if field.references in slots
         ]
 
+    def number_of(self, name: str) -> int:
+        """A table's place in the schema, from 0."""
+        return self.table_names.index(name)
+
     def only(self, *names: str) -> Schema:
         """The named tables alone; their references to other tables are not enforced."""
         return Schema(tuple(self[name] for name in names))

@@ -14,7 +14,7 @@ from tallyhouse.runtime.scratch import materialize
 from tallyhouse.sources import parquet
 from tallyhouse.sources.erp_schema import ERP_SCHEMA
 from tallyhouse.sources.exports import Exports
-from tallyhouse.sources.typed_records import check_records, typed_rows
+from tallyhouse.sources.typed_records import check_records, parse_valid, typed_rows
 from tallyhouse.sources.warehouse import Warehouse
 
 
@@ -59,4 +59,4 @@ def _read_csv_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     unfit = checked.where(~F.col("valid")).select("record_text").first()
     if unfit:
         raise ExportError(f"{table.file_name} has an invalid record: {unfit.record_text!r}")
-    return materialize(typed_rows(checked, table), name)
+    return materialize(typed_rows(parse_valid(checked, schema), schema, name), name)

@@ -1,20 +1,22 @@
 """Read raw records under a declared schema.
 
 Fields map to columns by position. An unquoted empty field is null, text stays as it is, and white
-space around any other value is ignored. The schema travels as a constant, so the records of all
-tables are checked in one pass by one expression.
+space around any other value is ignored. The schema travels as a constant indexed by table_number,
+a table's place in it, so the records of all tables are handled in one pass by one expression.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.csv import split_record, unquote
-from tallyhouse.functions.literals import nested_literal
+from tallyhouse.functions.literals import nested_literal, switch
 from tallyhouse.functions.text import SHAPES, has_shape, matches, quoted_name, strip
+from tallyhouse.runtime.scratch import materialize
 from tallyhouse.runtime.tuning import with_once
 from tallyhouse.sources.exports import Exports
 from tallyhouse.sources.schema import Field, Schema, Table
@@ -22,8 +24,8 @@ from tallyhouse.sources.schema import Field, Schema, Table
 FAULTS = ("missing", "malformed", "oversize")
 
 _SPECS_BY_TABLE = (
-    "array<array<struct<at: int, name: string, family: string, sql_type: string, "
-    "max_length: int, nullable: boolean, ref_table: string>>>"
+    "array<array<struct<at: int, family: string, sql_type: string, max_length: int, "
+    "nullable: boolean, ref_number: int, slot: int>>>"
 )
 
 # Every real day except 29 February, and every real time of day.
@@ -33,106 +35,154 @@ _PLAIN_DATE = (
 )
 _PLAIN_TIME = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 
+# A plain record is merely split at its commas, which leaves its nulls as empty cells.
+_VALUE_AT = "if(is_plain and cells[{0}] = '', null, cells[{0}])"
+
 
 def declared_files(exports: Exports, schema: Schema) -> DataFrame:
     """The files of declared tables: file_id, export_name, table_number and table_name."""
-    number = F.array_position(F.lit([table.file_name for table in schema]), F.col("file_name")) - 1
-    numbered = exports.files.withColumn("table_number", number.cast("int"))
-    return numbered.where("table_number >= 0").select(
-        "file_id",
-        "export_name",
-        "table_number",
-        F.get(F.lit(schema.table_names), "table_number").alias("table_name"),
+    tables = nested_literal(
+        {table.file_name: {"number": at, "name": table.name} for at, table in enumerate(schema)},
+        "map<string, struct<number: int, name: string>>",
+    )
+    files = exports.files.withColumn("table", F.try_element_at(tables, "file_name"))
+    return files.where("table is not null").selectExpr(
+        "file_id", "export_name", "table.number as table_number", "table.name as table_name"
     )
 
 
 def check_records(exports: Exports, schema: Schema) -> DataFrame:
-    """Judge every record of the declared tables. Spark computes only the columns that are used.
+    """Judge every record of the declared tables.
 
-    Beside record_id, export_name, table_name and record_text there are:
+    Beside record_id, export_name, table_number, table_name and record_text there are:
 
     - faults: null if the record has the wrong number of fields, else by position one of `FAULTS`,
       or nothing for a sound field;
-    - valid: the right number of fields and no fault;
-    - cells: a valid record's values as text that casts to the declared types;
-    - key: its primary key as text, equal exactly when the typed values are;
-    - links: its foreign keys as (column_name, ref_table, key), with a null key for a null value.
+    - valid: the right number of fields and no fault.
     """
-    text = F.col("record_text")
-    specs = _specs(schema, lambda table: table.column_names)
-    records = exports.records_of(declared_files(exports, schema))
+    records = exports.records_of(declared_files(exports, schema)).drop("file_id")
+    valid = F.expr("faults is not null and array_max(faults) is null")
+    return with_once(records, "faults", _faults(schema)).withColumn("valid", valid)
 
-    # Most records pass one strict pattern for their table and need no field-by-field check.
-    plain = {number: matches(text, _plain_pattern(table)) for number, table in enumerate(schema)}
-    faults = F.when(_switch(F.col("table_number"), plain), F.array()).when(
-        F.size(split_record(text)) == F.size(specs),
-        F.zip_with(
-            F.zip_with(split_record(text), specs, _cell),
-            specs,
-            lambda cell, spec: _fault(cell, spec, schema),
-        ),
-    )
-    judged = with_once(records, "faults", faults).withColumns(
-        {
-            "valid": F.col("faults").isNotNull() & F.array_max("faults").isNull(),
-            "tokens": split_record(text),
-        }
-    )
-    valid = F.col("valid")
-    return judged.select(
-        "record_id",
-        "export_name",
-        "table_name",
-        "record_text",
-        "faults",
-        "valid",
-        F.when(valid, F.zip_with("tokens", specs, _cell)).alias("cells"),
-        F.when(valid, _key(schema)).alias("key"),
-        F.when(valid, _links(schema)).alias("links"),
-    )
+
+def stage(checked: DataFrame) -> DataFrame:
+    """Store checked records with a folder per table, for work that takes the tables one by one."""
+    return materialize(checked, "staging", partition_by="table_number")
 
 
-def typed_rows(checked: DataFrame, table: Table, *keep: str) -> DataFrame:
-    """The valid records of one table as typed columns, after the columns named in `keep`."""
+def parse_valid(checked: DataFrame, schema: Schema) -> DataFrame:
+    """The valid records, split into the cells that `typed_rows` and `with_keys` read."""
+    valid = checked.where("valid").withColumn("is_plain", F.expr("size(faults) = 0"))
+    return with_once(valid, "cells", _cells(schema))
+
+
+def typed_rows(parsed: DataFrame, schema: Schema, table: str, *keep: str) -> DataFrame:
+    """The parsed records of one table as typed columns, after the columns named in `keep`."""
     casts = [
-        f"cast(cells[{at}] as {field.spark_type}) as {quoted_name(field.name)}"
-        for at, field in enumerate(table.fields)
+        f"cast({_VALUE_AT.format(at)} as {field.spark_type}) as {quoted_name(field.name)}"
+        for at, field in enumerate(schema[table].fields)
     ]
-    own = checked.where((F.col("table_name") == table.name) & F.col("valid"))
-    return own.selectExpr(*keep, *casts)
+    return parsed.where(f"table_number = {schema.number_of(table)}").selectExpr(*keep, *casts)
+
+
+def with_keys(parsed: DataFrame, schema: Schema) -> DataFrame:
+    """Add each parsed record's keys, as texts that are equal exactly when the typed values are.
+
+    `key` is the primary key, null in a table without one. `links` lists the foreign keys, each as
+    the ref_number of the parent table, its slot among the references to that table, and a key.
+    """
+    return parsed.withColumns({"key": _key(schema), "links": _links(schema)})
+
+
+@cache
+def _faults(schema: Schema) -> Column:
+    """Most records pass one strict pattern for their table and skip the check field by field."""
+    text, specs = F.col("record_text"), _all_specs(schema)
+    plain = {at: matches(text, _plain_pattern(table)) for at, table in enumerate(schema)}
+    return F.when(switch(F.col("table_number"), plain, False), F.array()).when(
+        F.size(split_record(text)) == F.size(specs),
+        F.zip_with(_careful_cells(schema), specs, lambda cell, spec: _fault(cell, spec, schema)),
+    )
+
+
+@cache
+def _cells(schema: Schema) -> Column:
+    return F.when(F.col("is_plain"), F.split("record_text", ",")).otherwise(_careful_cells(schema))
+
+
+@cache
+def _careful_cells(schema: Schema) -> Column:
+    def cell(token: Column, spec: Column) -> Column:
+        text = unquote(token)
+        return F.when(token == "", None).when(spec["family"] == "text", text).otherwise(strip(text))
+
+    return F.zip_with(split_record(F.col("record_text")), _all_specs(schema), cell)
+
+
+@cache
+def _key(schema: Schema) -> Column:
+    specs = _specs(schema, lambda table: table.key)
+    longest = max(len(table.key) for table in schema)
+    parts = [_key_text(F.get(specs, at), schema) for at in range(longest)]
+    return F.when(F.size(specs) > 0, F.concat_ws("|", *parts))
+
+
+@cache
+def _links(schema: Schema) -> Column:
+    def linked_columns(table: Table) -> list[str]:
+        return [key.column_name for key in schema.foreign_keys if key.table_name == table.name]
+
+    def link(spec: Column) -> Column:
+        key = _key_text(spec, schema).alias("key")
+        return F.struct(spec["ref_number"].alias("ref_number"), spec["slot"].alias("slot"), key)
 
+    specs = _specs(schema, linked_columns)
+    most = max(1, *(len(linked_columns(table)) for table in schema))
+    return F.slice(F.array(*(link(F.get(specs, at)) for at in range(most))), 1, F.size(specs))
 
-def scan_table(exports: Exports, table: Table) -> DataFrame:
-    """The valid records of one table in every export: record_id, export_name and typed columns."""
-    own_files = exports.where(F.col("file_name") == table.file_name)
-    checked = check_records(own_files, Schema((table,))).withColumnRenamed("cells", "lazy_cells")
-    parsed = with_once(checked, "cells", F.col("lazy_cells"))
-    return typed_rows(parsed, table, "record_id", "export_name")
 
+def _all_specs(schema: Schema) -> Column:
+    return _specs(schema, lambda table: table.column_names)
 
-def _specs(schema: Schema, columns: Callable[[Table], list[str]]) -> Column:
+
+def _specs(schema: Schema, columns: Callable[[Table], Iterable[str]]) -> Column:
     """The declarations of some columns of each record's own table."""
+    links = {
+        (key.table_name, key.column_name): {
+            "ref_number": schema.number_of(key.ref_table),
+            "slot": key.slot,
+        }
+        for key in schema.foreign_keys
+    }
 
     def describe(table: Table, name: str) -> dict:
         at = table.column_names.index(name)
         field = table.fields[at]
         return {
             "at": at,
-            "name": name,
             "family": field.family,
             "sql_type": field.sql_type,
             "max_length": field.limits[0] if field.family == "text" and field.limits else None,
-            "nullable": field.nullable and name not in table.key,
-            "ref_table": field.references,
+            "nullable": table.allows_null(field),
+            **links.get((table.name, name), {}),
         }
 
     by_table = [[describe(table, name) for name in columns(table)] for table in schema]
     return F.get(nested_literal(by_table, _SPECS_BY_TABLE), "table_number")
 
 
-def _cell(token: Column, spec: Column) -> Column:
-    text = unquote(token)
-    return F.when(token == "", None).when(spec["family"] == "text", text).otherwise(strip(text))
+def _key_text(spec: Column, schema: Schema) -> Column:
+    """One text per typed value, so that `007` is `7` and no text imitates a composite key."""
+    cell = F.get("cells", spec["at"])
+    value = F.when(~F.col("is_plain") | (cell != ""), cell)
+    spark_types = {
+        field.sql_type: field.spark_type
+        for table in schema
+        for field in table.fields
+        if (field.references or field.name in table.key) and field.spark_type != "string"
+    }
+    retyped = {name: value.cast(kind).cast("string") for name, kind in spark_types.items()}
+    return switch(spec["sql_type"], retyped, F.regexp_replace(value, r"[\\|]", r"\\$0"))
 
 
 def _fault(cell: Column, spec: Column, schema: Schema) -> Column:
@@ -146,9 +196,9 @@ def _fault(cell: Column, spec: Column, schema: Schema) -> Column:
     }
     return (
         F.when(cell.isNull(), F.when(~spec["nullable"], "missing"))
-        .when(_switch(spec["family"], malformed), "malformed")
+        .when(switch(spec["family"], malformed, False), "malformed")
         .when(F.length(cell) > spec["max_length"], "oversize")
-        .when(_switch(spec["sql_type"], overflows), "oversize")
+        .when(switch(spec["sql_type"], overflows, False), "oversize")
     )
 
 
@@ -167,67 +217,28 @@ def _overflows(cell: Column, field: Field) -> Column:
 
 
 def _plain_pattern(table: Table) -> str:
-    """A pattern for records that are certainly valid; valid records may well miss it."""
+    """A pattern for valid records without quotes or padding; valid records may well miss it."""
     return ",".join(
-        f"(?:{_plain_field(field)}){'?' if field.nullable and field.name not in table.key else ''}"
+        f"(?:{_plain_field(field)})?+" if table.allows_null(field) else _plain_field(field)
         for field in table.fields
     )
 
 
 def _plain_field(field: Field) -> str:
+    def up_to(count: int, characters: str) -> str:
+        return f"{characters}{{1,{count}}}+" if count > 0 else "(?!)"
+
     match field.family, field.limits:
         case "text", (length,):
-            return f'(?=[^,])[^,"]{{0,{length}}}+'
+            return up_to(length, '[^,"]')
         case "text", _:
             return '[^,"]++'
         case "integer", _:
-            return f"-?[0-9]{{1,{9 if field.spark_type == 'int' else 18}}}+"
+            return "-?" + up_to(9 if field.spark_type == "int" else 18, "[0-9]")
         case "decimal", (precision, scale):
-            digits = "(?=[0-9])[0-9]{{0,{}}}+".format
-            return rf"-?{digits(precision - scale)}(?:\.{digits(scale)})?"
+            return rf"-?{up_to(precision - scale, '[0-9]')}(?:\.{up_to(scale, '[0-9]')})?+"
         case "date", _:
             return _PLAIN_DATE
         case "timestamp", _:
             return f"{_PLAIN_DATE}[ T]{_PLAIN_TIME}"
     return SHAPES["boolean"]
-
-
-def _key(schema: Schema) -> Column:
-    specs = _specs(schema, lambda table: list(table.key))
-    parts = F.transform(specs, lambda spec: _key_part(spec, schema))
-    return F.when(F.size(specs) > 0, F.array_join(parts, "|"))
-
-
-def _links(schema: Schema) -> Column:
-    def linked_columns(table: Table) -> list[str]:
-        return [key.column_name for key in schema.foreign_keys if key.table_name == table.name]
-
-    return F.transform(
-        _specs(schema, linked_columns),
-        lambda spec: F.struct(
-            spec["name"].alias("column_name"),
-            spec["ref_table"].alias("ref_table"),
-            _key_part(spec, schema).alias("key"),
-        ),
-    )
-
-
-def _key_part(spec: Column, schema: Schema) -> Column:
-    """One text per typed value, so that `007` is `7` and no text imitates a composite key."""
-    cell = _cell(F.get("tokens", spec["at"]), spec)
-    spark_types = {
-        field.sql_type: field.spark_type
-        for table in schema
-        for field in table.fields
-        if (field.references or field.name in table.key) and field.spark_type != "string"
-    }
-    retyped = {name: cell.try_cast(kind).cast("string") for name, kind in spark_types.items()}
-    return _switch(spec["sql_type"], retyped, F.regexp_replace(cell, r"[\\|]", r"\\$0"))
-
-
-def _switch(selector: Column, cases: Mapping[object, Column], default: object = False) -> Column:
-    """SQL's `CASE selector WHEN ...` over any number of cases."""
-    chain = F.when(F.lit(False), default)
-    for label, result in cases.items():
-        chain = chain.when(selector == label, result)
-    return chain.otherwise(default)

@@ -9,7 +9,7 @@ from tallyhouse.operators import loading
 from tallyhouse.operators.relational import union_all
 from tallyhouse.sources.exports import Exports
 from tallyhouse.sources.schema import Schema
-from tallyhouse.sources.typed_records import check_records, typed_rows
+from tallyhouse.sources.typed_records import check_records, parse_valid, stage, typed_rows
 from tallyhouse.sources.warehouse import Warehouse, Write, parts_of
 from tallyhouse.streaming.job import StreamJob, StreamTable
 
@@ -28,15 +28,14 @@ def export_ingest_job(files: DataFrame, records: DataFrame, schema: Schema) -> S
     """
 
     def writes(batch: DataFrame, _: Warehouse) -> list[Write]:
-        checked = check_records(Exports(files, batch), schema)
-        only_rejected_text = F.when(~F.col("valid"), F.col("record_text"))
-        checked = checked.withColumn("record_text", only_rejected_text)
-        staged = loading.stage(checked, "export_name", "record_id", "record_text")
+        staged = stage(check_records(Exports(files, batch), schema))
+        parsed = parse_valid(staged, schema)
         typed = [
-            Write.append(name, typed_rows(staged, schema[name], *_ORIGIN))
+            Write.append(name, typed_rows(parsed, schema, name, *_ORIGIN))
             for name in sorted(parts_of(staged.where("valid"), "table_name"))
         ]
-        return [*typed, QUARANTINE.append(staged.where("not valid").select(*_ORIGIN, "record_text"))]
+        rejected = staged.where("not valid").select(*_ORIGIN, "record_text")
+        return [*typed, QUARANTINE.append(rejected)]
 
     return StreamJob(records, writes)
 
