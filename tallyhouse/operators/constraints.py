@@ -180,7 +180,7 @@ def _count_orphans(mentions: DataFrame, schema: Schema, scopes: DataFrame) -> Da
     """For each row of `scopes` and foreign key: row_count, null_refs, orphans and missing_ids.
 
     A mention names a key of the table ref_number, from one of the slots that refer to that table or
-    from the key's own row. A single aggregation brings all of them together, so children and parents
+    from the key's own row. One aggregation brings all of them together, so children and parents
     take one pass and one shuffle, and the most popular key is counted where its rows lie.
     """
     parent = [*scopes.columns, "ref_number"]
@@ -200,8 +200,9 @@ def _count_orphans(mentions: DataFrame, schema: Schema, scopes: DataFrame) -> Da
             F.count_if("is_missing").alias("missing_ids"),
         )
     )
+    keys = schema.foreign_keys
     declared = nested_literal(
-        [asdict(key) | {"ref_number": schema.number_of(key.ref_table)} for key in schema.foreign_keys],
+        [asdict(key) | {"ref_number": schema.number_of(key.ref_table)} for key in keys],
         "array<struct<table_name string, column_name string, ref_table string, "
         "ref_number int, slot int>>",
     )

@@ -11,13 +11,14 @@ brand or category.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.cooccurrence import both_ways
+from tallyhouse.functions.literals import switch, text_array
 from tallyhouse.operators.relational import top_per_group, with_position
 from tallyhouse.operators.similarity import SHELF_SIZE, customer_baskets
 from tallyhouse.runtime.scratch import materialize
+from tallyhouse.runtime.tuning import spread_if_small
 from tallyhouse.sources.tables import ErpTables
 
 # How far each kind of trait is trusted, before its rarity is taken into account.
@@ -49,16 +50,15 @@ def similar_by_content(erp: ErpTables, pairs: DataFrame, size: int = SHELF_SIZE)
 
 
 def weighted_traits(erp: ErpTables) -> DataFrame:
-    """product_id, price, reason, trait and weight, for each trait that several products have."""
-    traits = _product_traits(erp)
+    """product_id, price, reason, trait, holders and weight, for the traits that are shared."""
+    traits = materialize(_product_traits(erp), "traits")
     catalog_size = erp["products"].agg(F.count("*") + 1).scalar()
-    rarity = F.log(catalog_size / F.col("count")) / F.log(catalog_size)
-    strengths = F.create_map(*(F.lit(x) for entry in TRAIT_STRENGTHS.items() for x in entry))
+    rarity = F.log(catalog_size / F.col("holders")) / F.log(catalog_size)
     weights = (
         traits.groupBy("reason", "trait")
-        .count()
-        .where("count > 1")
-        .select("reason", "trait", (strengths[F.col("reason")] * rarity).alias("weight"))
+        .agg(F.count("*").alias("holders"))
+        .where("holders > 1")
+        .withColumn("weight", switch(F.col("reason"), TRAIT_STRENGTHS, 0.0) * rarity)
     )
     return traits.join(materialize(weights, "trait-weights"), ["reason", "trait"])
 
@@ -67,7 +67,7 @@ def _product_traits(erp: ErpTables) -> DataFrame:
     prices = erp["product_variants"].groupBy("product_id").agg(F.avg("sale_price").alias("price"))
     parents = erp["categories"].selectExpr("id as category_id", "parent_category_id")
     products = (
-        erp["products"]
+        spread_if_small(erp["products"], "id")
         .withColumnRenamed("id", "product_id")
         .join(prices, "product_id", "left")
         .join(parents, "category_id", "left")
@@ -87,7 +87,7 @@ def _product_traits(erp: ErpTables) -> DataFrame:
         "parent category": single(F.coalesce("parent_category_id", "category_id")),
         "price": single(F.lit("any")),
     }
-    by_reason = F.map_from_arrays(F.lit(list(traits)), F.array(*traits.values()))
+    by_reason = F.map_from_arrays(text_array(traits), F.array(*traits.values()))
     price = F.greatest(F.col("price").cast("double"), F.lit(0.0)).alias("price")
     listed = products.select("product_id", price, F.explode(by_reason).alias("reason", "traits"))
     return listed.withColumn("trait", F.explode("traits")).drop("traits")
@@ -99,17 +99,26 @@ def _words(text: Column) -> Column:
 
 
 def _price_neighbours(traits: DataFrame, size: int) -> DataFrame:
-    """Score each holder of a trait against the `size` next cheaper and next dearer holders."""
-    lined_up = with_position(traits, "reason", "trait", "price", "product_id")
-    cheaper = lined_up.selectExpr(
-        "product_id as a",
-        "price as lower_price",
-        "reason",
-        "trait",
-        f"explode(sequence(position + 1, position + {size})) as position",
+    """Score each holder of a trait against the `size` next cheaper and next dearer holders.
+
+    A trait with enough holders fills a product's list whatever the prices, so the product need not
+    look along its traits that weigh clearly less.
+    """
+    keyed = traits.withColumn("trait_hash", F.xxhash64("reason", "trait"))
+    lined_up = with_position(keyed, "trait_hash", "reason", "trait", "price", "product_id")
+    assured = F.when(F.col("holders") > size, F.col("weight") * (1 - PRICE_SHARE)).otherwise(0)
+    seekers = (
+        lined_up.withColumn("assured", F.max(assured).over(Window.partitionBy("product_id")))
+        .where("weight >= assured")
+        .selectExpr(
+            "product_id as a",
+            "price as own_price",
+            "reason",
+            "trait",
+            f"explode(sequence(position - {size}, position + {size})) as position",
+        )
     )
-    dearer = lined_up.withColumnRenamed("product_id", "b")
-    price_ratio = (F.col("lower_price") + 1) / (F.col("price") + 1)
+    price_ratio = F.expr("(least(own_price, price) + 1) / (greatest(own_price, price) + 1)")
     score = F.col("weight") * (1 - PRICE_SHARE + PRICE_SHARE * price_ratio)
-    adjacent = cheaper.join(dearer, ["reason", "trait", "position"])
-    return both_ways(adjacent.select("a", "b", score.alias("score"), "reason"))
+    adjacent = seekers.join(lined_up, ["position", "reason", "trait"]).where("a != product_id")
+    return adjacent.select("a", F.col("product_id").alias("b"), score.alias("score"), "reason")

@@ -25,6 +25,9 @@ from tallyhouse.runtime.tuning import broadcast_if_small, fan_out
 TILE_SIZE = 512
 MAX_GIANTS = 64
 
+_SIGNATURE_WORDS = 4
+_TOLERANCE = 1e-9
+
 
 @dataclass(frozen=True, eq=False)
 class Baskets:
@@ -71,9 +74,10 @@ class Baskets:
         """The pairs a < b that reach both thresholds: shared, support_a, support_b and cosine."""
         needed = F.greatest(F.lit(min_shared), F.col("support") * min_cosine**2)
         entries = self._entries_for(min_shared, needed_in_giants=needed)
-        counted = self._count(_pairs_within(entries), ["a", "b"], min_shared)
+        found = self._plausible_pairs(entries, min_cosine) if min_cosine else _pairs_within(entries)
+        counted = self._count(found, ["a", "b"], min_shared)
         # Comparing squares avoids the root, so a cosine that equals the threshold passes.
-        strong = _square("shared") >= F.col("support_a") * min_cosine**2 * F.col("support_b")
+        strong = _shared_squared() >= F.expr("double(support_a) * support_b") * min_cosine**2
         return counted.where(strong).withColumn("cosine", _cosine())
 
     def nearest(self, size: int, damping: int = 0) -> DataFrame:
@@ -132,6 +136,31 @@ class Baskets:
     def _giant_entries(self, items: DataFrame) -> DataFrame:
         return self.entries.where(self._in_giant()).join(items, "item", "left_semi")
 
+    def _plausible_pairs(self, entries: DataFrame, min_cosine: float) -> DataFrame:
+        """`_pairs_within`, but pairs that cannot reach a cosine are dropped before any shuffle.
+
+        An item's signature has a bit set for the hash of each of its baskets. Every bit in which
+        two signatures differ proves one basket that the items do not share (Sandes, Teodoro and
+        Melo, 2020), which bounds their cosine from above.
+        """
+        bit = "shiftleft(1L, hash(basket) & 63)"
+        word = f"pmod(shiftright(hash(basket), 6), {_SIGNATURE_WORDS})"
+        words = range(_SIGNATURE_WORDS)
+        signature = F.struct(
+            "item",
+            F.count("*").alias("support"),
+            *(F.expr(f"bit_or(if({word} = {at}, {bit}, 0)) as word_{at}") for at in words),
+        )
+        signatures = self.entries.groupBy("item").agg(signature.alias("signature"))
+        signed = entries.join(materialize(signatures, "signatures"), "item")
+
+        differing = " + ".join(f"bit_count(x.word_{at} ^ y.word_{at})" for at in words)
+        unshared = F.expr(f"greatest({differing}, abs(x.support - y.support))")
+        least_shared = F.expr("sqrt(double(x.support) * y.support)") * (min_cosine - _TOLERANCE)
+        plausible = F.expr("x.support + y.support") - unshared >= 2 * least_shared
+        found = _pairs_within(signed.selectExpr("basket", "tiles", "signature as item"), plausible)
+        return found.selectExpr("basket", "a.item as a", "b.item as b")
+
     def _count(self, found: DataFrame, members: list[str], min_shared: int) -> DataFrame:
         """Count the baskets of each combination found, and keep those with enough of them."""
         counts = found.groupBy(*members).agg(F.count_if(~self._in_giant()).alias("shared"))
@@ -149,15 +178,18 @@ class Baskets:
     def _contenders(self, scored: DataFrame, size: int) -> DataFrame:
         """Discard, without sorting, the partners that cannot be among an item's closest.
 
-        Its partners are dealt into `size` lanes. If each lane has one that is at least so close,
-        no partner below that mark can make the list.
+        Its repeated partners are dealt into `size` lanes. If each lane has one that is at least so
+        close, no partner below that mark can make the list.
         """
-        lanes = scored.groupBy("a", F.pmod(F.hash("b"), F.lit(size))).agg(
-            F.max("closeness").alias("best")
+        marks = (
+            scored.where("shared > 1")
+            .groupBy("a", F.pmod(F.hash("b"), F.lit(size)))
+            .agg(F.max("closeness").alias("best"))
+            .groupBy("a")
+            .agg(F.when(F.count("*") == size, F.min("best")).alias("mark"))
         )
-        mark = F.when(F.count("*") == size, F.min("best")).otherwise(0.0)
-        marks = broadcast_if_small(lanes.groupBy("a").agg(mark.alias("mark")), self.items)
-        return scored.join(marks, "a").where("closeness >= mark")
+        marked = scored.join(broadcast_if_small(marks, self.items), "a", "left")
+        return marked.where("mark is null or closeness >= mark")
 
     def _nearest_through_giants(self, size: int, damping: int) -> DataFrame:
         """Every pair (a, b) that could make a's list although the two meet in giants only.
@@ -185,10 +217,11 @@ def both_ways(pairs: DataFrame) -> DataFrame:
     return pairs.select(directions, *pairs.drop("a", "b").columns)
 
 
-def _pairs_within(entries: DataFrame) -> DataFrame:
+def _pairs_within(entries: DataFrame, condition: Column | str = "true") -> DataFrame:
     """Pair the items of entries that agree in all other columns, as a < b beside those columns.
 
     A basket's items are hashed into its tiles, and each pair of tiles is a unit of work of its own.
+    `condition` picks pairs by their two items, x and y, which it sees in either order.
     """
     group = entries.drop("item").columns
     placed = entries.withColumn("tile", F.expr("pmod(xxhash64(item), tiles)"))
@@ -200,24 +233,25 @@ def _pairs_within(entries: DataFrame) -> DataFrame:
         .groupBy(*group, "low", "high")
         .agg(
             F.expr("collect_list(item) filter (where tile = low)").alias("low_items"),
-            F.expr("collect_list(item) filter (where tile = high)").alias("high_items"),
+            F.expr("collect_list(item) filter (where tile != low)").alias("high_items"),
         )
     )
+    later_items = "if(low = high, slice(low_items, at + 2, size(low_items)), high_items)"
     return (
-        blocks.withColumn("x", F.explode("low_items"))
-        .withColumn("y", F.explode("high_items"))
-        .where("low < high or x < y")
+        blocks.selectExpr("*", "posexplode(low_items) as (at, x)")
+        .selectExpr("*", f"explode({later_items}) as y")
+        .where(condition)
         .selectExpr(*group, "least(x, y) as a", "greatest(x, y) as b")
     )
 
 
-def _square(name: str) -> Column:
-    return F.col(name).cast("double") * F.col(name)
+def _shared_squared() -> Column:
+    return F.expr("double(shared) * shared")
 
 
 def _closeness(damping: int) -> Column:
-    """Orders the partners of one item like their cosines, and ties exactly where those are equal."""
-    return _square("shared") / (F.col("support_b") + damping)
+    """Orders one item's partners like their cosines, and ties exactly where those are equal."""
+    return _shared_squared() / (F.col("support_b") + damping)
 
 
 def _cosine(damping: int = 0) -> Column:

@@ -46,7 +46,7 @@ def dated_lines(erp: ErpTables) -> DataFrame:
     """The lines of known products and placed orders, of any status, with product_name and month."""
     orders = lookups.orders(erp, "placed_at").where(F.col("placed_at").isNotNull())
     months = orders.select("order_id", month_of("placed_at").alias("month"))
-    return lookups.catalog_lines(erp, "product_name").join(months, "order_id")
+    return lookups.catalog_lines(erp, "product_name", of_orders=months)
 
 
 def demand_series(erp: ErpTables, until: date, since: date | None = None) -> DataFrame:

@@ -28,7 +28,7 @@ def is_key_column(name: Column, header: Column) -> Column:
 
 
 def primary_key_evidence(exports: Exports) -> DataFrame:
-    """Per table file its guessed key_columns, how many keys are blank or distinct, and if it holds."""
+    """Each table file's guessed key_columns, its blank and distinct keys, and whether it holds."""
     header = F.col("header")
     positions = F.transform(header, lambda name, at: F.when(is_key_column(name, header), at + 1))
     files = exports.table_files().withColumn("positions", F.array_compact(positions))
@@ -74,7 +74,9 @@ def resolve_foreign_keys(exports: Exports, aliases: Mapping[str, str] = TABLE_AL
     """
     columns = exports.header_columns().where(F.col("column_name").endswith("_id"))
     words = F.split(F.regexp_replace("column_name", r"_id\z", ""), "_")
-    endings = F.transform(words, lambda _, at: F.array_join(F.slice(words, at + 1, F.size(words)), "_"))
+    endings = F.transform(
+        words, lambda _, at: F.array_join(F.slice(words, at + 1, F.size(words)), "_")
+    )
     guesses = columns.select(
         "file_id",
         "export_name",

@@ -39,11 +39,12 @@ def plan_load(exports: Exports, schema: Schema) -> DataFrame:
     files = exports.with_record_count(declared_files(exports, schema))
     every_table = F.explode(text_array(schema.table_names)).alias("table_name")
     expected = exports.files.select("export_name").distinct().select("*", every_table)
+    whole_export = Window.partitionBy("export_name")
     return expected.join(files, expected.columns, "left").select(
         *expected.columns,
         F.col("file_id").isNotNull().alias("file_found"),
         or_zero("record_count").alias("record_count"),
-        F.sum(or_zero("record_count")).over(Window.partitionBy("export_name")).alias("export_total"),
+        F.sum(or_zero("record_count")).over(whole_export).alias("export_total"),
     )
 
 

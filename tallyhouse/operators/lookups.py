@@ -81,6 +81,11 @@ def catalog(erp: ErpTables, *columns: str) -> DataFrame:
     return broadcast_if_small(lookup.select("product_variant_id", *columns), *sources)
 
 
-def catalog_lines(erp: ErpTables, *columns: str) -> DataFrame:
-    """The order lines that reach the named `catalog` columns, with those columns."""
-    return lines(erp).join(catalog(erp, *columns), "product_variant_id")
+def catalog_lines(erp: ErpTables, *columns: str, of_orders: DataFrame | None = None) -> DataFrame:
+    """The order lines that reach the named `catalog` columns, with those columns.
+
+    `of_orders` keeps the lines of some orders and adds their columns. That join comes first, while
+    the lines are still narrow.
+    """
+    chosen = lines(erp) if of_orders is None else lines(erp).join(of_orders, "order_id")
+    return chosen.join(catalog(erp, *columns), "product_variant_id")

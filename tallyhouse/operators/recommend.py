@@ -22,7 +22,9 @@ _SCORE_DECIMALS = 9
 _CHART_PAGE = 4096
 
 
-def cosine_lists(pairs: DataFrame, size: int = SHELF_SIZE, neighbours: int = SHELF_SIZE) -> DataFrame:
+def cosine_lists(
+    pairs: DataFrame, size: int = SHELF_SIZE, neighbours: int = SHELF_SIZE
+) -> DataFrame:
     """Rank for each customer the neighbours of what they bought, by the sum of their cosines."""
     links = nearest_products(pairs, neighbours).withColumnRenamed("cosine", "weight")
     return _best_per_customer(_follow_links(pairs, links), size)
@@ -67,7 +69,7 @@ def best_seller_lists(pairs: DataFrame, size: int = SHELF_SIZE) -> DataFrame:
     depths = pairs.groupBy("customer_id").agg((F.count("*") + size).alias("depth"))
     pages = depths.withColumn("first", F.expr(f"explode(sequence(1, depth, {_CHART_PAGE}))"))
     positions = F.expr(f"explode(sequence(first, least(first + {_CHART_PAGE} - 1, depth)))")
-    slots = fan_out(pages, "customer_id", "first").select("customer_id", positions.alias("position"))
+    slots = fan_out(pages, "customer_id", "first").withColumn("position", positions)
     free = slots.join(owned, ["customer_id", "position"], "left_anti")
     best = top_per_group(free, ["customer_id"], size, "position")
     return best.join(chart, "position").select("customer_id", "rank", "product_id")

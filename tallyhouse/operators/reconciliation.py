@@ -74,11 +74,11 @@ def payment_states(erp: ErpTables) -> DataFrame:
 
 def net_of_returns(erp: ErpTables) -> DataFrame:
     """Each order's total less its refunds, and whether none, part or all of it came back."""
-    units_per_return = erp["return_items"].groupBy("return_id").agg(F.sum("quantity").alias("units"))
+    per_return = erp["return_items"].groupBy("return_id").agg(F.sum("quantity").alias("units"))
     returned = (
         erp["returns"]
         .withColumnRenamed("id", "return_id")
-        .join(units_per_return, "return_id", "left")
+        .join(per_return, "return_id", "left")
         .groupBy("order_id")
         .agg(
             F.count("*").alias("return_count"),

@@ -109,7 +109,7 @@ def rank_refund_losses(erp: ErpTables, size: int = 10) -> DataFrame:
 
 
 def rank_customer_profit(erp: ErpTables, size: int = 10) -> DataFrame:
-    """The customers with the highest profit. One who is not registered leaves a gap in the ranks."""
+    """The customers with the highest profit. An unregistered one leaves a gap in the ranks."""
     buyers = lookups.orders(erp, "customer_id").where(F.col("customer_id").isNotNull())
     profits = (
         lookups.lines(erp)
@@ -160,8 +160,8 @@ def product_margins(erp: ErpTables) -> DataFrame:
 def sales_facts(erp: ErpTables) -> DataFrame:
     """One row per line whose order, variant, product and category all exist, with its profit."""
     headers = lookups.orders(erp, "customer_id", "channel", "status", "placed_at")
-    lines = lookups.catalog_lines(erp, "product_id", "cost_price", "category_id", "category_name")
-    return lines.join(headers, "order_id").select(
+    details = ("product_id", "cost_price", "category_id", "category_name")
+    return lookups.catalog_lines(erp, *details, of_orders=headers).select(
         "order_item_id",
         "order_id",
         "customer_id",

@@ -2,7 +2,7 @@
 
 A month's demand is predicted from its series' recent level, yearly level, and the yearly level
 scaled by how that season went in earlier years. Most products sell in few months, so the model is
-fitted to the median, which is what minimises the absolute error: a censored least-absolute-deviation
+fitted to the median, which minimises the absolute error: a censored least-absolute-deviation
 regression (Powell, 1984), solved by reweighted least squares with one aggregation per pass.
 """
 
@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import day_literal
-from tallyhouse.operators.demand import Months, along_series, demand_series, preceding_months
+from tallyhouse.functions.money import or_zero
+from tallyhouse.operators.demand import Months, along_series, demand_series
 from tallyhouse.operators.forecast import moving_average
 from tallyhouse.runtime.scratch import materialize
 from tallyhouse.sources.tables import ErpTables
@@ -22,6 +23,7 @@ FEATURES = ("constant", "recent_level", "yearly_level", "seasonal_level", "seaso
 
 # Units added to both sides of a seasonal index, which pulls it to 1 for slow sellers.
 _INDEX_PRIOR = 0.5
+_SEASON_YEARS = 3
 _SMALLEST_RESIDUAL = 0.1
 _FITTING_PASSES = 6
 
@@ -36,9 +38,10 @@ def forecast_with_seasons(erp: ErpTables, test: Months, training_months: int = 2
     rows = _with_features(demand_series(erp, test.last)).where(
         (training.hold() | test.hold())
         & F.col("baseline").isNotNull()
-        & (F.col("first_month") < day_literal(test.first))
+        & (F.expr("add_months(month, -age)") < day_literal(test.first))
     )
-    rows = materialize(rows.select("product_name", "month", "units", "baseline", *FEATURES), "demand")
+    needed = rows.select("product_name", "month", "units", "baseline", *FEATURES)
+    rows = materialize(needed, "demand")
     forecast = _predict(fit_median_model(rows.where(training.hold())))
     return rows.where(test.hold()).withColumn("forecast", forecast).drop(*FEATURES)
 
@@ -78,21 +81,34 @@ def _predict(coefficients: np.ndarray) -> Column:
 
 
 def _with_features(series: DataFrame) -> DataFrame:
-    demand = F.greatest("units", F.lit(0))
-    whole_past = along_series().rowsBetween(Window.unboundedPreceding, -1)
-    levels = series.withColumns(
+    """Every level is a difference of running totals, which is far cheaper than a sliding frame."""
+    past = along_series().rowsBetween(Window.unboundedPreceding, -1)
+    totals = series.withColumns(
+        {"age": F.count("*").over(past), "sold": F.sum(F.greatest("units", F.lit(0))).over(past)}
+    )
+
+    def level(*spans: tuple[int, int]) -> Column:
+        """The mean demand over spans of months ago, oldest to newest, that the series reaches."""
+        sold = months = F.lit(0)
+        for oldest, newest in spans:
+            sold += sold_before(newest - 1) - sold_before(oldest)
+            months += F.expr(f"greatest(least(age, {oldest}) - {newest - 1}, 0)")
+        return F.try_divide(sold, months)
+
+    def sold_before(months_ago: int) -> Column:
+        return or_zero(F.lag("sold", months_ago).over(along_series()))
+
+    same_seasons = [(12 * years + 1, 12 * years - 1) for years in range(1, _SEASON_YEARS + 1)]
+    levels = totals.withColumns(
         {
-            "first_month": F.min("month").over(whole_past),
             "baseline": moving_average(),
-            "recent_level": F.avg(demand).over(preceding_months(3)),
-            "yearly_level": F.avg(demand).over(preceding_months(12)),
-            "overall_level": F.avg(demand).over(whole_past),
-            "season_last_year": F.avg(demand).over(along_series().rowsBetween(-13, -11)),
+            "recent_level": level((3, 1)),
+            "yearly_level": level((12, 1)),
+            "usual": level((12 * _SEASON_YEARS, 1)),
+            "season": level(*same_seasons),
         }
     )
-    same_month = Window.partitionBy("product_name", F.month("month")).orderBy("month")
-    season = F.coalesce(F.avg("season_last_year").over(same_month), "overall_level")
-    index = (season + _INDEX_PRIOR) / (F.col("overall_level") + _INDEX_PRIOR)
+    index = (F.coalesce("season", "usual") + _INDEX_PRIOR) / (F.col("usual") + _INDEX_PRIOR)
     return levels.withColumn("seasonal_level", F.col("yearly_level") * index).withColumns(
         {"seasonal_spread": F.sqrt("seasonal_level"), "constant": F.lit(1.0)}
     )

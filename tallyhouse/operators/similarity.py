@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from tallyhouse.errors import ProductError
 from tallyhouse.operators.cooccurrence import Baskets
 from tallyhouse.operators.graph import connected_groups
-from tallyhouse.operators.purchases import buyer_counts
 from tallyhouse.operators.relational import top
 from tallyhouse.runtime.scratch import materialize
 from tallyhouse.sources.local import local_frame
@@ -21,7 +20,8 @@ SHELF_SIZE = 5
 STRONG_SHARED_BUYERS = 3
 STRONG_COSINE = 0.5
 
-_WALK_STEPS_PER_PLAN = 5
+_WALK_STEPS_PER_PLAN = 3
+_NEIGHBOURS_PER_ROW = 1024
 
 
 def customer_baskets(pairs: DataFrame) -> Baskets:
@@ -79,31 +79,41 @@ def walk_from_anchor(
 ) -> DataFrame:
     """product_id and score after a random walk with restart, from product to buyer to product.
 
-    The walk reaches products that share no buyer with the anchor. Scores add up to 1. Several steps
-    run in one plan, so that they reuse the same two shuffles of the purchases.
+    The walk reaches products that share no buyer with the anchor, and its scores add up to 1.
     """
     _require_buyers(pairs, anchor)
-    basket_sizes = pairs.groupBy("customer_id").agg(F.count("*").alias("basket_size"))
-    edges = pairs.join(materialize(buyer_counts(pairs), "buyers"), "product_id")
-    edges = materialize(edges.join(materialize(basket_sizes, "baskets"), "customer_id"), "edges")
+    buyers = _neighbour_lists(pairs.selectExpr("product_id as node", "customer_id as neighbour"))
+    baskets = _neighbour_lists(pairs.selectExpr("customer_id as node", "product_id as neighbour"))
 
     def at_anchor(score: float) -> DataFrame:
-        return local_frame(pairs.sparkSession, [(anchor, score)], "product_id bigint, score double")
+        return local_frame(pairs.sparkSession, [(anchor, score)], "node bigint, score double")
+
+    def hand_on(scores: DataFrame, lists: DataFrame, share: float) -> DataFrame:
+        portions = ("explode(neighbours) as node", f"score / degree * {share!r}D as score")
+        return lists.join(scores, "node").selectExpr(*portions)
+
+    def gather(portions: DataFrame) -> DataFrame:
+        return portions.groupBy("node").agg(F.sum("score").alias("score"))
 
     scores, restarts = at_anchor(1.0), at_anchor(restart)
     for step in range(steps):
         if step and step % _WALK_STEPS_PER_PLAN == 0:
             scores = materialize(scores, "scores")
-        received = (
-            edges.join(scores, "product_id")
-            .groupBy("customer_id")
-            .agg(F.expr("sum(score / buyer_count)").alias("mass"))
-        )
-        passed_on = edges.join(received, "customer_id").select(
-            "product_id", (F.expr("mass / basket_size") * (1 - restart)).alias("score")
-        )
-        scores = passed_on.union(restarts).groupBy("product_id").agg(F.sum("score").alias("score"))
-    return scores.where("score > 0")
+        received = gather(hand_on(scores, buyers, 1.0))
+        scores = gather(hand_on(received, baskets, 1 - restart).union(restarts))
+    return scores.where("score > 0").withColumnRenamed("node", "product_id")
+
+
+def _neighbour_lists(edges: DataFrame) -> DataFrame:
+    """Each node's degree and neighbours, so that a step joins nodes rather than edges.
+
+    A node with many neighbours has several rows with lists of bounded length.
+    """
+    degrees = materialize(edges.groupBy("node").agg(F.count("*").alias("degree")), "degrees")
+    page = F.expr(f"pmod(xxhash64(neighbour), ceil(degree / {_NEIGHBOURS_PER_ROW}))")
+    pages = edges.join(degrees, "node").groupBy("node", "degree", page.alias("page"))
+    lists = pages.agg(F.collect_list("neighbour").alias("neighbours")).drop("page")
+    return materialize(lists, "neighbours")
 
 
 def _require_buyers(pairs: DataFrame, product_id: int) -> int:

@@ -8,7 +8,6 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyhouse.operators import inference, key_discovery, schema_catalog
 from tallyhouse.plans.defaults import NEW_EXPORT, OLD_EXPORT
@@ -69,5 +68,5 @@ def export_schema_drift(
     spark: SparkSession, data_dir: str, *, old: str = OLD_EXPORT, new: str = NEW_EXPORT
 ) -> DataFrame:
     """List the columns whose inferred declaration differs between two exports."""
-    exports = Exports.open(spark, data_dir).where(F.col("export_name").isin(old, new))
+    exports = Exports.open(spark, data_dir, old, new)
     return inference.schema_changes(inference.infer_columns(exports), old, new)

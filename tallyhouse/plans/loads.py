@@ -44,7 +44,7 @@ def load(
     Returns control totals of the written tables. A dry run only makes sure that every declared file
     is there, and returns their record counts. With `reset` off, an existing table is an error.
     """
-    source = Exports.open(spark, data_dir, export, schema)
+    source = Exports.open(spark, data_dir, export, schema=schema)
     if dry_run:
         loading.require_files(source, schema)
         return loading.plan_load(source, schema)
@@ -63,7 +63,7 @@ def load_export(
     schema: Schema = ERP_SCHEMA,
     export: str = OLD_EXPORT,
 ) -> DataFrame:
-    """Report what `load` loads. A refused export is logged and gives no rows instead of an error."""
+    """Report what `load` loads. A refused export is logged and gives no rows, not an error."""
     try:
         return load(spark, data_dir, target=target, schema=schema, export=export)
     except LoadRefused as refusal:
@@ -88,7 +88,7 @@ def load_export_rollback(
     warehouse = Warehouse.open(spark, target)
     attempts = []
     for export_name in exports:
-        source = Exports.open(spark, data_dir, export_name, schema)
+        source = Exports.open(spark, data_dir, export_name, schema=schema)
         version_before = warehouse.version
         try:
             warehouse = loading.load_strictly(source, schema, warehouse)
@@ -118,7 +118,7 @@ def load_with_quarantine(
     export: str = NEW_EXPORT,
 ) -> DataFrame:
     """Load the usable records of a damaged export, and set the others aside with a reason."""
-    source = Exports.open(spark, data_dir, export, schema)
+    source = Exports.open(spark, data_dir, export, schema=schema)
     warehouse = loading.load_leniently(source, schema, Warehouse.open(spark, target))
     return loading.count_outcomes(warehouse, schema)
 
@@ -136,6 +136,7 @@ def export_snapshot_diff(
 
     The table `export_changes` in `target` also holds the new record of each insert and update.
     """
-    changes = snapshot_changes(Exports.open(spark, data_dir), schema, old, new)
+    exports = Exports.open(spark, data_dir, old, new, schema=schema)
+    changes = snapshot_changes(exports, schema, old, new)
     warehouse = Warehouse.open(spark, target).commit(Write("export_changes", changes))
     return warehouse.read("export_changes").drop("new_record")

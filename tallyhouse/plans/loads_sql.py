@@ -83,8 +83,9 @@ with {TYPED_EXPORTS}, named_cells as (
   from named_cells join declared_columns d using (table_name, column_name)
   where is_key
   group by export_name, table_name, record_id
-  having count(value)
-    = (select count(*) from declared_columns k where k.table_name = named_cells.table_name and k.is_key)
+  having count(value) = (
+    select count(*) from declared_columns k where k.table_name = named_cells.table_name and k.is_key
+  )
 ), versions as (
   select table_name, key_text,
     max(record_id) filter (export_name = 'baseline') as old_id,

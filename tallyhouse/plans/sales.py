@@ -47,7 +47,7 @@ def product_margin_and_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sales_fact_table(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
-    """Publish the sold lines with order, product, category and profit as `sales_facts`, by month."""
+    """Publish sold lines with order, product, category and profit as `sales_facts`, by month."""
     facts = sales.sales_facts(ErpTables.open(spark, data_dir))
     warehouse = Warehouse.open(spark, target).commit(Write("sales_facts", facts, part="month"))
     return warehouse.read("sales_facts")
@@ -96,7 +96,7 @@ def dashboard_report(
     anchor_product: str = ANCHOR_PRODUCT,
     test: Months = TEST_QUARTER,
 ) -> DataFrame:
-    """Publish the dashboard's nine datasets as the JSON file `target`, and list its chart points."""
+    """Publish the dashboard's nine datasets as the JSON file `target`; list its chart points."""
     erp = ErpTables.open(spark, data_dir)
     document = dashboard.dashboard_document(erp, forecast_product, anchor_product, test)
     path = target or f"{scratch_path(spark, 'dashboard')}.json"

@@ -63,8 +63,8 @@ table_files as (
   from records join header_columns using (file_id)
 )"""
 
-# Adds declared_columns, declared_tables, typed_cells with their fault, judged records with is_valid,
-# and valid_records with their key_text and their values by column name.
+# Adds declared_columns, declared_tables, typed_cells with their fault, judged records with
+# is_valid, and valid_records with their key_text and their values by column name.
 TYPED_EXPORTS = f"""{RAW_EXPORTS},
 declared_columns (
   table_name, position, column_name, kind, max_length, nullable, is_key, ref_table
@@ -80,7 +80,8 @@ declared_columns (
     case
       when value is null then case when not nullable then 'missing' end
       when kind = 'string' then case when length(value) > max_length then 'oversize' end
-      when kind = 'boolean' then case when lower(value) not in ('true', 'false') then 'malformed' end
+      when kind = 'boolean' then case
+        when lower(value) not in ('true', 'false') then 'malformed' end
       when kind in ('date', 'timestamp_ntz') then case
         when not regexp_full_match(value, if(kind = 'date', '{DAY}', '{MOMENT}'))
           or try_cast(value[:10] as date) is null or value like '0000%'

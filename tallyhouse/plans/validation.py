@@ -24,7 +24,7 @@ def column_violations(
 
 
 def duplicate_keys(spark: SparkSession, data_dir: str, *, schema: Schema = ERP_SCHEMA) -> DataFrame:
-    """List the primary keys that several valid records hold, and whether those are exact repeats."""
+    """List the primary keys that several valid records hold, and whether they are copies."""
     return constraints.repeated_keys(check_records(Exports.open(spark, data_dir), schema), schema)
 
 
@@ -37,8 +37,8 @@ def orphan_keys(spark: SparkSession, data_dir: str, *, schema: Schema = ERP_SCHE
 def cascading_orphans(
     spark: SparkSession, data_dir: str, *, export: str = NEW_EXPORT, schema: Schema = ERP_SCHEMA
 ) -> DataFrame:
-    """List the records that must go, directly or after their parents, before all references hold."""
-    checked = check_records(Exports.open(spark, data_dir, export, schema), schema)
+    """List the records that must go, directly or with their parents, for foreign keys to hold."""
+    checked = check_records(Exports.open(spark, data_dir, export, schema=schema), schema)
     return constraints.cascade_removals(checked, schema).withColumnRenamed("wave", "removal_round")
 
 
@@ -64,7 +64,7 @@ def variant_attribute_typing(
     spark: SparkSession, data_dir: str, *, export: str = OLD_EXPORT
 ) -> DataFrame:
     """Turn the product attributes, exported as text, into numbers, booleans and text."""
-    exports = Exports.open(spark, data_dir, export, export_reports.ATTRIBUTE_TABLES)
+    exports = Exports.open(spark, data_dir, export, schema=export_reports.ATTRIBUTE_TABLES)
     return export_reports.typed_attributes(exports)
 
 

@@ -16,13 +16,17 @@ class Files:
     def __init__(self, spark: SparkSession) -> None:
         self._gateway = spark.sparkContext._gateway
         self._settings = spark._jsparkSession.sessionState().newHadoopConf()
-        self._hadoop = spark._jvm.org.apache.hadoop.fs
-        self._path = self._hadoop.Path
+        self._path = self._hadoop_class("Path")
 
     def exists(self, path: str) -> bool:
         system, target = self._locate(path)
         return system.exists(target)
 
+    def any_match(self, pattern: str) -> bool:
+        """Whether any file or folder matches a glob pattern."""
+        system, target = self._locate(pattern)
+        return bool(system.globStatus(target))
+
     def file_names(self, folder: str) -> list[str]:
         """The files directly in a folder, sorted."""
         system, target = self._locate(folder)
@@ -54,10 +58,10 @@ class Files:
             stream.write(text.encode("utf-8"))
         finally:
             stream.close()
-        rename = self._hadoop.Options.Rename
+        rename = self._hadoop_class("Options$Rename")
         options = self._gateway.new_array(rename, 1)
         options[0] = rename.OVERWRITE if replace else rename.NONE
-        context = self._hadoop.FileContext.getFileContext(system.getUri(), self._settings)
+        context = self._hadoop_class("FileContext").getFileContext(system.getUri(), self._settings)
         context.rename(draft, target, options)
 
     def make_application_folder(self, parent: str, prefix: str) -> str:
@@ -79,6 +83,9 @@ class Files:
         finally:
             system.delete(target, True)
 
+    def _hadoop_class(self, name: str):
+        return getattr(self._gateway.jvm, f"org.apache.hadoop.fs.{name}")
+
     def _locate(self, path: str):
         target = self._path(path)
         system = target.getFileSystem(self._settings)

@@ -9,6 +9,10 @@ several are regrouped.
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+from functools import reduce
+from itertools import count
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,39 +20,42 @@ from tallyhouse.errors import ExportError
 from tallyhouse.runtime.files import Files, escape_glob
 from tallyhouse.runtime.scratch import materialize
 from tallyhouse.sources.local import local_frame
+from tallyhouse.sources.schema import Schema
 
 # A record id is its file id in the high bits and its number within the file in these low ones.
 _RECORD_NUMBER_BITS = 44
 
+_LISTING = "file_id bigint, export_name string, file_name string"
 
-def table_file_names(spark: SparkSession, folder: str) -> list[str]:
-    """The CSV files directly in a folder, without those that Spark treats as hidden."""
-    files = Files(spark)
-    found = files.file_names(folder) if files.exists(folder) else []
-    names = [n for n in found if n.lower().endswith(".csv") and not n.startswith((".", "_"))]
-    if not names:
-        raise ExportError(f"{folder} holds no CSV files")
-    return names
 
+def export_folders(spark: SparkSession, location: str, names: Sequence[str]) -> dict[str, str]:
+    """The folder of each export by name: a subfolder of the location, or the location itself."""
+    location = location.rstrip("/")
+    if len(names) > 1 or (names and Files(spark).exists(f"{location}/{names[0]}")):
+        return {name: f"{location}/{name}" for name in names}
+    return {names[0] if names else location.rpartition("/")[2]: location}
 
-def read_csv_files(
-    spark: SparkSession, folder: str, file_names: list[str], export_name: str
+
+def read_csv_exports(
+    spark: SparkSession, folders: Mapping[str, str], schema: Schema | None
 ) -> tuple[DataFrame, DataFrame]:
-    """The listing and the raw records of some UTF-8 CSV files, laid out as `Exports` wants them."""
-    listing = local_frame(spark, enumerate(file_names, 1), "file_id bigint, file_name string")
-    paths = [escape_glob(f"{folder.rstrip('/')}/{name}") for name in file_names]
-    lines = materialize(_lines_by_split(spark, paths, listing), "csv-lines")
+    """The listing and the raw records of folders of UTF-8 CSV files, as `Exports` holds them."""
+    file_ids, entries, scans = count(1), [], []
+    for export_name, folder in folders.items():
+        names = _table_file_names(spark, folder, schema)
+        own = [(next(file_ids), export_name, name) for name in names]
+        paths = [escape_glob(f"{folder}/{name}") for name in names]
+        scans.append(_lines_by_split(spark, paths, local_frame(spark, own, _LISTING)))
+        entries += own
+    listing = local_frame(spark, entries, _LISTING)
+    lines = materialize(reduce(lambda left, right: left.union(right), scans), "csv-lines")
     splits = materialize(_split_offsets(lines), "csv-splits")
-    _require_closed_quotes(splits, listing, folder)
+    _require_closed_quotes(splits, listing)
     records = materialize(_assemble_records(lines, splits), "csv-records")
 
     headers = records.where("record_number = 0").select("file_id", "record_text")
-    files = listing.join(headers, "file_id", "left").select(
-        "file_id",
-        F.lit(export_name).alias("export_name"),
-        "file_name",
-        F.coalesce("record_text", F.lit("")).alias("header_text"),
-    )
+    header_text = F.coalesce("record_text", F.lit("")).alias("header_text")
+    files = listing.join(headers, "file_id", "left").select(*listing.columns, header_text)
     record_id = F.shiftleft("file_id", _RECORD_NUMBER_BITS) + F.col("record_number")
     body = records.where("record_number > 0")
     return (
@@ -57,6 +64,16 @@ def read_csv_files(
     )
 
 
+def _table_file_names(spark: SparkSession, folder: str, schema: Schema | None) -> list[str]:
+    """The wanted CSV files directly in a folder, without those that Spark treats as hidden."""
+    files = Files(spark)
+    found = files.file_names(folder) if files.exists(folder) else []
+    names = [n for n in found if n.lower().endswith(".csv") and not n.startswith((".", "_"))]
+    if not names:
+        raise ExportError(f"{folder} holds no CSV files")
+    return names if schema is None else [t.file_name for t in schema if t.file_name in names]
+
+
 def _lines_by_split(spark: SparkSession, paths: list[str], listing: DataFrame) -> DataFrame:
     """Number the lines of each split and count, from the split's start, quotes and even lines."""
     lines = spark.read.text(paths, lineSep="\n").select(
@@ -102,11 +119,11 @@ def _split_offsets(lines: DataFrame) -> DataFrame:
     )
 
 
-def _require_closed_quotes(splits: DataFrame, listing: DataFrame, folder: str) -> None:
+def _require_closed_quotes(splits: DataFrame, listing: DataFrame) -> None:
     parities = splits.groupBy("file_id").agg((F.sum("split_parity") % 2).alias("parity"))
     broken = parities.where("parity = 1").join(listing, "file_id").first()
     if broken:
-        raise ExportError(f"{broken.file_name} in {folder} has a quote that is never closed")
+        raise ExportError(f"a quote in {broken.export_name}/{broken.file_name} is never closed")
 
 
 def _assemble_records(lines: DataFrame, splits: DataFrame) -> DataFrame:

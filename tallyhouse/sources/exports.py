@@ -14,7 +14,7 @@ from tallyhouse.functions.literals import text_array
 from tallyhouse.functions.text import matches
 from tallyhouse.runtime.tuning import spread_if_small, with_once
 from tallyhouse.sources import parquet
-from tallyhouse.sources.csv_folder import read_csv_files, table_file_names
+from tallyhouse.sources.csv_folder import export_folders, read_csv_exports
 from tallyhouse.sources.schema import Schema
 
 _MAX_PUSHED_FILE_IDS = 1000
@@ -34,29 +34,23 @@ class Exports:
 
     @classmethod
     def open(
-        cls,
-        spark: SparkSession,
-        location: str,
-        export_name: str | None = None,
-        schema: Schema | None = None,
+        cls, spark: SparkSession, location: str, *export_names: str, schema: Schema | None = None
     ) -> Exports:
-        """Open the export tables of a data folder, or a folder of CSV files as one export.
+        """Open the export tables of a data folder, or CSV files.
 
-        `export_name` picks an export from the tables, or names the folder's. With `schema`, only
+        `export_names` picks exports from the tables. Among CSV files each name is a subfolder,
+        unless a single one is asked for and the location is itself that export. With `schema`, only
         the files of its tables are read.
         """
         if not parquet.has_table(spark, location, "export_files"):
-            names = table_file_names(spark, location)
-            if schema is not None:
-                names = [table.file_name for table in schema if table.file_name in names]
-            label = export_name or location.rstrip("/").rpartition("/")[2]
-            return cls(*read_csv_files(spark, location, names, label))
+            folders = export_folders(spark, location, export_names)
+            return cls(*read_csv_exports(spark, folders, schema))
 
         exports = cls(
             parquet.read_table(spark, location, "export_files"),
             parquet.read_table(spark, location, "export_records"),
         )
-        conditions = [] if export_name is None else [F.col("export_name") == export_name]
+        conditions = [F.col("export_name").isin(*export_names)] if export_names else []
         if schema is not None:
             conditions.append(_is_declared(schema))
         return exports.where(reduce(and_, conditions)) if conditions else exports

@@ -31,7 +31,8 @@ def table_columns(table: str) -> str:
 
 
 def has_table(spark: SparkSession, data_dir: str, table: str) -> bool:
-    return Files(spark).exists(table_path(data_dir, table))
+    """Whether a folder holds a table, or with `*` any table."""
+    return Files(spark).any_match(table_path(escape_glob(data_dir), table))
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import ExportError
-from tallyhouse.runtime.files import Files
 from tallyhouse.runtime.scratch import materialize
 from tallyhouse.sources import parquet
 from tallyhouse.sources.erp_schema import ERP_SCHEMA
@@ -30,13 +29,11 @@ class ErpTables:
     @classmethod
     def open(cls, spark: SparkSession, location: str) -> ErpTables:
         """Open a loaded warehouse, a folder of CSV files, or a folder of Parquet tables."""
+        if parquet.has_table(spark, location, "*"):
+            return cls(partial(parquet.read_table, spark, location))
         warehouse = Warehouse.open(spark, location)
         if warehouse.version:
             return cls(warehouse.read)
-        files = Files(spark)
-        names = files.file_names(location) + files.folder_names(location)
-        if any(name.endswith(".parquet") for name in names):
-            return cls(partial(parquet.read_table, spark, location))
         return cls(partial(_read_csv_table, spark, location))
 
     @classmethod
@@ -44,6 +41,11 @@ class ErpTables:
         """Use frames that the caller already has."""
         return cls(tables.__getitem__)
 
+    def create_views(self, *tables: str) -> None:
+        """Make tables available to `spark.sql` under their names, replacing earlier views."""
+        for table in tables:
+            self[table].createOrReplaceTempView(table)
+
     def replacing(self, **tables: DataFrame) -> ErpTables:
         """The same tables with some swapped, say for a filtered version."""
         return ErpTables(lambda name: tables[name] if name in tables else self[name])

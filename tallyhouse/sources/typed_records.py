@@ -122,9 +122,8 @@ def _careful_cells(schema: Schema) -> Column:
 @cache
 def _key(schema: Schema) -> Column:
     specs = _specs(schema, lambda table: table.key)
-    longest = max(len(table.key) for table in schema)
-    parts = [_key_text(F.get(specs, at), schema) for at in range(longest)]
-    return F.when(F.size(specs) > 0, F.concat_ws("|", *parts))
+    parts = F.transform(specs, lambda spec: _key_text(spec, schema))
+    return F.when(F.size(specs) > 0, F.concat_ws("|", parts))
 
 
 @cache
@@ -136,9 +135,7 @@ def _links(schema: Schema) -> Column:
         key = _key_text(spec, schema).alias("key")
         return F.struct(spec["ref_number"].alias("ref_number"), spec["slot"].alias("slot"), key)
 
-    specs = _specs(schema, linked_columns)
-    most = max(1, *(len(linked_columns(table)) for table in schema))
-    return F.slice(F.array(*(link(F.get(specs, at)) for at in range(most))), 1, F.size(specs))
+    return F.transform(_specs(schema, linked_columns), link)
 
 
 def _all_specs(schema: Schema) -> Column:
@@ -182,7 +179,10 @@ def _key_text(spec: Column, schema: Schema) -> Column:
         if (field.references or field.name in table.key) and field.spark_type != "string"
     }
     retyped = {name: value.cast(kind).cast("string") for name, kind in spark_types.items()}
-    return switch(spec["sql_type"], retyped, F.regexp_replace(value, r"[\\|]", r"\\$0"))
+    # Most keys are plain integers without a sign or leading zero, and so need no work.
+    is_canonical = F.col("is_plain") & (spec["family"] == "integer") & (cell >= "1")
+    escaped = F.regexp_replace(value, r"[\\|]", r"\\$0")
+    return F.when(is_canonical, cell).otherwise(switch(spec["sql_type"], retyped, escaped))
 
 
 def _fault(cell: Column, spec: Column, schema: Schema) -> Column:

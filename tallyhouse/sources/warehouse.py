@@ -118,7 +118,7 @@ class Warehouse:
         return Warehouse(self.spark, self.root, self.version + 1, tables, last_batch)
 
     def retired_folders(self) -> list[str]:
-        """Data folders of this or earlier commits, finished or not, that no table reads any more."""
+        """Data folders of this or earlier commits, finished or not, that no table reads."""
         if self.version == 0:
             return []
         live = {
@@ -160,7 +160,7 @@ def parts_of(rows: DataFrame, part: str) -> set[str]:
     return {row[0] for row in rows.select(_label(part)).distinct().collect()}
 
 
-def id_stripe(column: str, ids_per_stripe: int = 1_000_000, stripes: int = 1024) -> str:
+def id_stripe(column: str, ids_per_stripe: int = 250_000, stripes: int = 1024) -> str:
     """A part for tables keyed by id.
 
     Neighbouring ids share a part, so changes to recent rows touch few parts, and however the ids

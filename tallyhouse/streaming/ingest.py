@@ -41,7 +41,7 @@ def export_ingest_job(files: DataFrame, records: DataFrame, schema: Schema) -> S
 
 
 def ingest_progress(warehouse: Warehouse, schema: Schema) -> DataFrame:
-    """Per export and table: the stored valid_records and invalid_records, and the last_record_id."""
+    """Per export and table: the stored valid_records, invalid_records and last_record_id."""
     rejected = QUARANTINE.read(warehouse).selectExpr(*_ORIGIN, "false as valid")
     accepted = [
         warehouse.read(name).selectExpr(*_ORIGIN, "true as valid")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.errors import WarehouseError
-from tallyhouse.runtime.scratch import scratch_path, scratch_scope
+from tallyhouse.runtime.scratch import materialize, scratch_path, scratch_scope
 from tallyhouse.sources.local import local_frame
 from tallyhouse.sources.warehouse import Warehouse, Write, parts_of
 
@@ -41,6 +41,16 @@ class StreamTable:
     def replace(self, parts: Collection[str], rows: DataFrame) -> Write:
         return Write(self.name, rows, self.part, parts)
 
+    def merge(
+        self, warehouse: Warehouse, added: DataFrame, add_up: Callable[[DataFrame], DataFrame]
+    ) -> Write:
+        """Fold totals into the stored ones; `add_up` leaves one row of all that share a key."""
+        if self.name not in warehouse:
+            return self.replace((), added)
+        added = materialize(added, self.name)
+        parts = self.touched_by(warehouse, added)
+        return self.replace(parts, add_up(self.read(warehouse, parts).unionByName(added)))
+
     def append(self, rows: DataFrame) -> Write:
         return Write.append(self.name, rows, self.part)
 

@@ -79,9 +79,12 @@ def payment_matching_job(
 
     def confirm(paid: DataFrame, placed: DataFrame) -> DataFrame:
         delay = time_between("placed_at", "paid_at")
-        in_time = paid.join(placed, "order_id").where(delay.between(hours(0), hours(deadline_hours)))
         seconds = delay.cast("bigint").alias("seconds_to_pay")
-        return in_time.select("payment_id", "order_id", "channel", "amount", seconds)
+        return (
+            paid.join(placed, "order_id")
+            .where(delay.between(hours(0), hours(deadline_hours)))
+            .select("payment_id", "order_id", "channel", "amount", seconds)
+        )
 
     def writes(batch: DataFrame, warehouse: Warehouse) -> list[Write]:
         parts = SEEN_ORDERS.touched_by(warehouse, batch)
@@ -90,7 +93,8 @@ def payment_matching_job(
         new_orders = batch.where("payment_id is null").select(*old_orders.columns)
         new_orders = materialize(new_orders, "orders")
         arrived = batch.where("payment_id is not null").select(*old_payments.columns).distinct()
-        new_payments = materialize(arrived.join(old_payments, "payment_id", "left_anti"), "payments")
+        unseen = arrived.join(old_payments, "payment_id", "left_anti")
+        new_payments = materialize(unseen, "payments")
         matches = confirm(new_payments, old_orders.union(new_orders)).union(
             confirm(old_payments, new_orders)
         )

@@ -64,10 +64,7 @@ def product_demand_job(lines: DataFrame, erp: ErpTables) -> StreamJob:
         arrived = dated_lines(erp.replacing(order_items=batch)).selectExpr(
             "*", "1 as line_count", "quantity as units", "line_total as revenue"
         )
-        added = materialize(add_up(arrived), "demand")
-        parts = PRODUCT_DEMAND.touched_by(warehouse, added)
-        merged = add_up(PRODUCT_DEMAND.read(warehouse, parts).unionByName(added))
-        return [PRODUCT_DEMAND.replace(parts, merged)]
+        return [PRODUCT_DEMAND.merge(warehouse, add_up(arrived), add_up)]
 
     return StreamJob(lines.drop("icms_rate", "ipi_rate"), writes)
 
@@ -81,11 +78,9 @@ def loyal_customers_job(
     """
 
     def writes(batch: DataFrame, warehouse: Warehouse) -> list[Write]:
-        tallies = materialize(loyalty.customer_tallies(erp.replacing(orders=batch)), "tallies")
-        parts = CUSTOMER_TALLIES.touched_by(warehouse, tallies)
-        if parts:
-            both = CUSTOMER_TALLIES.read(warehouse, parts).unionByName(tallies)
-            tallies = materialize(loyalty.add_tallies(both), "tallies")
+        added = loyalty.customer_tallies(erp.replacing(orders=batch))
+        merged = CUSTOMER_TALLIES.merge(warehouse, added, loyalty.add_tallies)
+        parts, tallies = merged.replaces, materialize(merged.rows, "tallies")
         loyal = (
             loyalty.metrics_from_tallies(tallies)
             .where(F.col("diversity") >= min_categories)

@@ -25,8 +25,8 @@ def run_sql(data_dir: Path | str, sql: str) -> tuple[list[tuple[str, str]], list
             database.execute(f"create view {path.stem} as select * from '{files}'")
         result = database.sql(sql)
         types = [str(kind).lower() for kind in result.types]
-        columns = [(name, _SPARK_NAMES.get(kind, kind)) for name, kind in zip(result.columns, types)]
-        return columns, result.fetchall()
+        spark_types = [_SPARK_NAMES.get(kind, kind) for kind in types]
+        return list(zip(result.columns, spark_types)), result.fetchall()
 
 
 def sql_rows(data_dir: Path | str, sql: str) -> list[tuple]:

@@ -7,6 +7,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
+from unicodedata import normalize
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -129,7 +130,8 @@ def _moment(draw: random.Random) -> datetime:
     """A time in 2023 to 2026, now and then in or beside the hour that Chile's clocks skip."""
     if draw.random() < 0.1:
         return datetime(2025, 9, 7) + timedelta(minutes=30 * draw.randint(-3, 3))
-    return datetime(2023, 9, 1) + timedelta(hours=12 * draw.randrange(2000), seconds=-draw.randrange(2))
+    offset = timedelta(hours=12 * draw.randrange(2000), seconds=-draw.randrange(2))
+    return datetime(2023, 9, 1) + offset
 
 
 def _with_repeats(draw: random.Random, rows: list[Row]) -> list[Row]:
@@ -142,7 +144,7 @@ def _catalog(draw: random.Random) -> dict[str, list[Row]]:
     # A chain of nine, a self-loop, a loop of three with a tail, and an unknown parent.
     parents = [None, 1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 13, 11, 13, 14, 99, 16, None]
     category_names = ["Peças", "peças", "Peças ", "Ａnchor", "\U0001d400nchor", "Rope", "Sail"]
-    product_names = [ANCHOR_PRODUCT, FORECAST_PRODUCT, "Barômetro Alísio 310"] * 2
+    product_names = [ANCHOR_PRODUCT, FORECAST_PRODUCT, normalize("NFD", FORECAST_PRODUCT)] * 2
     product_names += [f"{draw.choice(['Oar', 'Jib', 'Buoy'])} {n % 23}" for n in range(74)]
     return {
         "categories": [
@@ -267,7 +269,7 @@ def _change(draw: random.Random, number: int) -> Row:
 # Fields of each family, some acceptable and some not.
 _ODD_FIELDS = {
     "integer": [
-        *("007", " 3", "\t4 ", '"5"', "-0", "99", "2147483647", "2147483648", "+1", "1.0"),
+        *("007", " 3", "\t4\xa0", '"5"', "-0", "99", "2147483647", "2147483648", "+1", "1.0"),
         *("9223372036854775807", "9223372036854775808", "0" * 30 + "2", "٣", '"1\n"'),
     ],
     "decimal": [

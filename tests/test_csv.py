@@ -47,10 +47,11 @@ def test_a_field_of_a_million_quotes_is_read_whole(spark):
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_records_come_back_whole_however_a_file_is_split(spark, tmp_path, line_end):
     draw = random.Random(5)
-    records = [
-        as_record(["".join(draw.choices(ALPHABET, k=draw.choice([0, 3, 9, 400]))) for _ in range(n)])
-        for n in draw.choices([1, 2, 3], k=60)
-    ]
+
+    def field() -> str:
+        return "".join(draw.choices(ALPHABET, k=draw.choice([0, 3, 9, 400])))
+
+    records = [as_record([field() for _ in range(draw.randint(1, 3))]) for _ in range(60)]
     folder = write_csv_folder(tmp_path, {"notes.csv": ['"a\nb",c', *records]}, line_end)
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "300")

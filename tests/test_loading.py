@@ -103,7 +103,8 @@ def test_a_stop_in_mid_load_is_invisible_and_a_restart_completes_it(
     spark, data_dir, tmp_path, monkeypatch
 ):
     target = str(tmp_path)
-    Warehouse.open(spark, target).commit(Write("docks", spark.range(1)), Write("own", spark.range(7)))
+    earlier = [Write("docks", spark.range(1)), Write("own", spark.range(7))]
+    Warehouse.open(spark, target).commit(*earlier)
 
     def stop(*_, **__):
         raise KeyboardInterrupt
@@ -150,3 +151,17 @@ def test_a_report_on_csv_files_refuses_to_skip_a_bad_record(spark, tmp_path):
     assert validation.typed_orders_scan(spark, folder).count() == 6
     with pytest.raises(ExportError, match="lacks"):
         sales.category_revenue(spark, folder)
+
+
+def test_two_exports_in_subfolders_give_their_changes_with_the_new_records(spark, tmp_path):
+    files = {
+        "may/docks.csv": ["id,name,gone", "1,a,x", "2,b,x", "3,c,x"],
+        "june/docks.csv": ["name,id", " a ,1", "old,2", "B,2", "d,4", "no key,"],
+    }
+    folder, target = write_csv_folder(tmp_path / "exports", files), str(tmp_path / "tables")
+    loads.export_snapshot_diff(spark, folder, target=target, schema=SCHEMA, old="may", new="june")
+    assert rows_of(Warehouse.open(spark, target).read("export_changes")) == [
+        ("docks", "2", "update", "name", "B,2"),
+        ("docks", "3", "delete", None, None),
+        ("docks", "4", "insert", None, "d,4"),
+    ]

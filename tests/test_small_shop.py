@@ -11,6 +11,7 @@ import pytest
 from tallyhouse.errors import ProductError
 from tallyhouse.operators.demand import Months
 from tallyhouse.plans import customers, quality, recommendations, sales
+from tallyhouse.sources.tables import ErpTables
 from tallyhouse.sources.warehouse import Warehouse
 from tests.comparison import rows_of
 from tests.datasets import table, write_data
@@ -106,6 +107,13 @@ def test_an_anchor_without_buyers_is_an_error(spark, shop, job):
         job(spark, shop, product="Unsold")
 
 
+def test_the_tables_can_be_queried_in_sql(spark, shop):
+    session = spark.newSession()
+    ErpTables.open(session, shop).create_views("orders", "order_items")
+    statement = "select id from orders where id not in (select order_id from order_items)"
+    assert rows_of(session.sql(statement)) == [(5,)]
+
+
 def test_summary_is_written_with_every_field_quoted(spark, shop, tmp_path):
     quality.orders_summary_report(spark, shop, target=str(tmp_path / "summary"))
     (file,) = (tmp_path / "summary").glob("*.csv")
@@ -143,7 +151,7 @@ def test_one_month_of_facts_can_be_read_alone(spark, awkward_dir, tmp_path):
     assert rows_of(september) == rows_of(facts.where("month = '2025-09-01'").distinct()) != []
 
 
-def test_clean_orders_keeps_every_order_unchanged_in_one_of_two_tables(spark, awkward_dir, tmp_path):
+def test_cleaning_keeps_every_order_unchanged_in_one_of_two_tables(spark, awkward_dir, tmp_path):
     for _ in range(2):
         quality.clean_orders(spark, awkward_dir, target=str(tmp_path))
     warehouse = Warehouse.open(spark, str(tmp_path))
