@@ -1,32 +1,33 @@
 """Exact counts of the items that occur together in baskets, however large a basket is.
 
 A basket is any set of items, such as an order or a customer's whole history. Counting shared
-baskets is a sparse matrix product, whose work grows with the square of a basket's size. Two
-measures keep that in check without dropping anything:
+baskets is a sparse matrix product, whose work grows with the square of a basket's size. Three
+measures keep that in check without losing any result:
 
 - The largest baskets, the giants, are not expanded. Each item carries a bit mask of the giants that
   hold it, and their share of any count is the number of bits that the masks have in common. Only
   those items of a giant are paired that could reach the result through giants alone.
 - What must be paired is cut into tiles of bounded size, which are spread over all tasks.
+- Items take their statistics along, so pairs are weeded out where they arise and shuffled once.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.relational import top_per_group, union_all
 from tallyhouse.runtime.scratch import materialize
-from tallyhouse.runtime.tuning import broadcast_if_small, fan_out
+from tallyhouse.runtime.tuning import fan_out, fit_broadcast
 
 TILE_SIZE = 512
 MAX_GIANTS = 64
 
-_SIGNATURE_WORDS = 4
-_TOLERANCE = 1e-9
+_PAIR = ("a", "support_a", "b", "support_b")
+_SIGNATURE = tuple(f"signature_{word}" for word in range(4))
+_ROUNDING_SLACK = 1e-9
 
 
 @dataclass(frozen=True, eq=False)
@@ -34,7 +35,8 @@ class Baskets:
     """Baskets prepared for counting.
 
     `entries` has basket, item and the number of tiles of that basket. `items` has item, its support
-    (the baskets that hold it) and its mask over the `giants`.
+    (the baskets that hold it), its mask over the `giants`, and a signature with a bit set for the
+    hash of each of its baskets.
     """
 
     entries: DataFrame
@@ -57,45 +59,43 @@ class Baskets:
         entries = rows.select(F.col(basket).alias("basket"), F.col(item).alias("item"))
         wide = entries.groupBy("basket").count().where(F.col("count") > tile_size)
         giants = [row.basket for row in wide.orderBy(F.desc("count"), "basket").take(max_giants)]
-
-        if giants:
-            place = F.array_position(F.lit(giants), F.col("basket")).cast("int")
-            bit = F.when(place > 0, F.call_function("shiftleft", F.lit(1).cast("long"), place - 1))
-            mask = F.coalesce(F.bit_or(bit), F.lit(0))
-            tiles = wide.select("basket", F.ceil(F.col("count") / tile_size).alias("tiles"))
-            tiled = entries.join(materialize(tiles, "tiles"), "basket", "left").fillna(1, "tiles")
-        else:
-            mask = F.lit(0)
-            tiled = entries.withColumn("tiles", F.lit(1))
-        items = entries.groupBy("item").agg(F.count("*").alias("support"), mask.alias("mask"))
-        return cls(tiled, materialize(items, "items"), giants)
+        items = materialize(_item_statistics(entries, giants), "items")
+        if not giants:
+            return cls(entries.withColumn("tiles", F.lit(1)), items, giants)
+        tiles = wide.select("basket", F.ceil(F.col("count") / tile_size).alias("tiles"))
+        tiled = entries.join(materialize(tiles, "tiles"), "basket", "left").fillna(1, "tiles")
+        return cls(tiled, items, giants)
 
     def pairs(self, min_shared: int = 1, min_cosine: float = 0.0) -> DataFrame:
-        """The pairs a < b that reach both thresholds: shared, support_a, support_b and cosine."""
-        needed = F.greatest(F.lit(min_shared), F.col("support") * min_cosine**2)
-        entries = self._entries_for(min_shared, needed_in_giants=needed)
-        found = self._plausible_pairs(entries, min_cosine) if min_cosine else _pairs_within(entries)
-        counted = self._count(found, ["a", "b"], min_shared)
+        """The pairs a < b that reach both thresholds: support_a, support_b, shared and cosine."""
+        needed = F.greatest(F.lit(min_shared), F.col("support") * (min_cosine**2 - _ROUNDING_SLACK))
+        entries = self._promising_entries(min_shared, needed)
+        if min_cosine > 0:
+            found = _pairs_within(entries, "support", "mask", *_SIGNATURE)
+            found = found.where(_might_reach(min_cosine))
+        else:
+            found = _pairs_within(entries, "support", "mask")
         # Comparing squares avoids the root, so a cosine that equals the threshold passes.
-        strong = _shared_squared() >= F.expr("double(support_a) * support_b") * min_cosine**2
-        return counted.where(strong).withColumn("cosine", _cosine())
+        is_strong = _shared_squared() >= F.expr("double(support_a) * support_b") * min_cosine**2
+        kept = _add_up(self._meetings(found)).where((F.col("shared") >= min_shared) & is_strong)
+        return kept.withColumn("cosine", _cosine())
 
     def nearest(self, size: int, damping: int = 0) -> DataFrame:
-        """For each item a, the items b with the highest positive cosine: rank, shared and cosine.
+        """For each item a, the items b with the highest positive cosine, as in `pairs`, by rank.
 
-        Ties go to the lower id. `damping` is added to both supports, which keeps a coincidence
+        Ties go to the lower id. `damping` is added to all supports, which keeps a coincidence
         between two rare items from scoring like a habit.
         """
-        found = _pairs_within(self.entries.where(~self._in_giant()))
-        counts = both_ways(found.groupBy("a", "b").agg(F.count("*").alias("shared")))
+        items = self.items.select("item", (F.col("support") + damping).alias("support"), "mask")
+        ordinary = self.entries.where(~self._in_giant()).join(items, "item")
+        meetings = self._meetings(_pairs_within(ordinary, "support", "mask"))
         if self.giants:
-            candidates = self._nearest_through_giants(size, damping).withColumn("shared", F.lit(0))
-            merged = counts.unionByName(candidates)
-            counts = merged.groupBy("a", "b").agg(F.sum("shared").alias("shared"))
-        scored = self._add_giants(counts, ["a", "b"])
-        contenders = self._contenders(scored.withColumn("closeness", _closeness(damping)), size)
-        best = top_per_group(contenders, ["a"], size, F.desc("closeness"), "b")
-        return best.select("a", "rank", "b", "shared", _cosine(damping).alias("cosine"))
+            meetings = meetings.unionByName(self._best_meetings_in_giants(items, size))
+        scored = both_ways(_add_up(meetings)).withColumn("closeness", _closeness())
+        if fit_broadcast(items):
+            scored = _contenders(scored, size)
+        best = top_per_group(scored, ["a"], size, F.desc("closeness"), "b")
+        return best.drop("closeness").withColumn("cosine", _cosine())
 
     def frequent_sets(self, min_shared: int, max_size: int) -> DataFrame:
         """The sets of 2 to `max_size` items in enough baskets: items, ascending, and shared.
@@ -103,157 +103,168 @@ class Baskets:
         Sets grow by one item per pass. Within a basket, only two frequent sets that differ in their
         last item are combined, so the subsets of a large basket are never enumerated.
         """
-        entries = self._entries_for(min_shared, needed_in_giants=F.lit(min_shared))
-        prefix: list[str] = []
+        entries = self._promising_entries(min_shared, F.lit(min_shared))
+        shared = F.count_if(~self._in_giant()) + F.max(F.bit_count("mask"))
+        prefix: tuple[str, ...] = ()
         levels = []
         for size in range(2, max_size + 1):
-            members = [*prefix, "a", "b"]
-            found = _pairs_within(entries)
-            frequent = self._count(found, members, min_shared).select(*members, "shared")
+            found = _pairs_within(entries, "mask", within=prefix)
+            prefix += (f"item_{size - 1}",)
+            grown = found.withColumns(
+                {prefix[-1]: F.col("a.item"), "item": F.col("b.item"), "mask": _common_giants()}
+            )
+            members = [*prefix, "item"]
+            counted = grown.groupBy(*members).agg(shared.alias("shared"))
+            frequent = counted.where(F.col("shared") >= min_shared)
             if size < max_size:
                 frequent = materialize(frequent, "frequent-sets")
-                prefix.append(f"item_{size - 1}")
-                kept = found.join(frequent, members, "left_semi")
-                entries = kept.withColumnsRenamed({"a": prefix[-1], "b": "item"})
-                entries = materialize(entries, "occurrences")
+                kept = grown.drop("a", "b").join(frequent, members, "left_semi")
+                entries = materialize(kept, "occurrences")
             levels.append(frequent.select(F.array(*members).alias("items"), "shared"))
         return union_all(levels)
 
     def _in_giant(self) -> Column:
         return F.col("basket").isin(self.giants) if self.giants else F.lit(False)
 
-    def _entries_for(self, min_support: int, needed_in_giants: Column) -> DataFrame:
-        """The entries worth pairing; from giants only items that enough giants hold."""
-        ordinary = self.entries.where(~self._in_giant())
-        if min_support > 1:
-            common = self.items.where(F.col("support") >= min_support)
-            ordinary = ordinary.join(common, "item", "left_semi")
-        if not self.giants:
-            return ordinary
-        self_sufficient = self.items.where(F.bit_count("mask") >= needed_in_giants)
-        return ordinary.unionByName(self._giant_entries(self_sufficient))
-
-    def _giant_entries(self, items: DataFrame) -> DataFrame:
-        return self.entries.where(self._in_giant()).join(items, "item", "left_semi")
-
-    def _plausible_pairs(self, entries: DataFrame, min_cosine: float) -> DataFrame:
-        """`_pairs_within`, but pairs that cannot reach a cosine are dropped before any shuffle.
-
-        An item's signature has a bit set for the hash of each of its baskets. Every bit in which
-        two signatures differ proves one basket that the items do not share (Sandes, Teodoro and
-        Melo, 2020), which bounds their cosine from above.
-        """
-        bit = "shiftleft(1L, hash(basket) & 63)"
-        word = f"pmod(shiftright(hash(basket), 6), {_SIGNATURE_WORDS})"
-        words = range(_SIGNATURE_WORDS)
-        signature = F.struct(
-            "item",
-            F.count("*").alias("support"),
-            *(F.expr(f"bit_or(if({word} = {at}, {bit}, 0)) as word_{at}") for at in words),
-        )
-        signatures = self.entries.groupBy("item").agg(signature.alias("signature"))
-        signed = entries.join(materialize(signatures, "signatures"), "item")
-
-        differing = " + ".join(f"bit_count(x.word_{at} ^ y.word_{at})" for at in words)
-        unshared = F.expr(f"greatest({differing}, abs(x.support - y.support))")
-        least_shared = F.expr("sqrt(double(x.support) * y.support)") * (min_cosine - _TOLERANCE)
-        plausible = F.expr("x.support + y.support") - unshared >= 2 * least_shared
-        found = _pairs_within(signed.selectExpr("basket", "tiles", "signature as item"), plausible)
-        return found.selectExpr("basket", "a.item as a", "b.item as b")
-
-    def _count(self, found: DataFrame, members: list[str], min_shared: int) -> DataFrame:
-        """Count the baskets of each combination found, and keep those with enough of them."""
-        counts = found.groupBy(*members).agg(F.count_if(~self._in_giant()).alias("shared"))
-        hopeful = counts.where(F.col("shared") >= min_shared - len(self.giants))
-        return self._add_giants(hopeful, members).where(F.col("shared") >= min_shared)
-
-    def _add_giants(self, counts: DataFrame, members: list[str]) -> DataFrame:
-        """Add to `shared` the giants that hold all members, and attach each member's support."""
-        masks = [f"mask_{member}" for member in members]
-        for member, mask in zip(members, masks):
-            counts = counts.join(self.items.toDF(member, f"support_{member}", mask), member)
-        in_common = F.bit_count(reduce(lambda x, y: x.bitwiseAND(y), map(F.col, masks)))
-        return counts.withColumn("shared", F.col("shared") + in_common).drop(*masks)
-
-    def _contenders(self, scored: DataFrame, size: int) -> DataFrame:
-        """Discard, without sorting, the partners that cannot be among an item's closest.
-
-        Its repeated partners are dealt into `size` lanes. If each lane has one that is at least so
-        close, no partner below that mark can make the list.
-        """
-        marks = (
-            scored.where("shared > 1")
-            .groupBy("a", F.pmod(F.hash("b"), F.lit(size)))
-            .agg(F.max("closeness").alias("best"))
-            .groupBy("a")
-            .agg(F.when(F.count("*") == size, F.min("best")).alias("mark"))
+    def _promising_entries(self, min_support: int, needed_in_giants: Column) -> DataFrame:
+        """The entries worth pairing, with statistics; of a giant only what many giants hold."""
+        common = self.entries.join(self.items.where(F.col("support") >= min_support), "item")
+        return common.where(~self._in_giant() | (F.bit_count("mask") >= needed_in_giants))
+
+    def _meetings(self, found: DataFrame) -> DataFrame:
+        """Pairs for `_add_up`. Giants enter by the masks, so a meeting in one does not count."""
+        in_giants = F.bit_count(_common_giants()) if self.giants else F.lit(0)
+        return found.select(
+            F.col("a.item").alias("a"),
+            F.col("a.support").alias("support_a"),
+            F.col("b.item").alias("b"),
+            F.col("b.support").alias("support_b"),
+            in_giants.alias("in_giants"),
+            (~self._in_giant()).alias("counts"),
         )
-        marked = scored.join(broadcast_if_small(marks, self.items), "a", "left")
-        return marked.where("mark is null or closeness >= mark")
 
-    def _nearest_through_giants(self, size: int, damping: int) -> DataFrame:
-        """Every pair (a, b) that could make a's list although the two meet in giants only.
+    def _best_meetings_in_giants(self, items: DataFrame, size: int) -> DataFrame:
+        """The `_meetings` that could make an item's list although the two meet in giants only.
 
         Items with the same mask look alike to the giants. Among them the rarest score highest, so
-        the first few stand for all as b, and the very first stands for all as a. Lists are one
-        longer than asked because they may hold a itself.
+        the first few stand for all as partners, and the very first draws up a shortlist for all.
+        That is one longer than asked, because it may hold the item itself.
         """
-        marked = self.items.where("mask != 0")
+        marked = items.where("mask != 0")
         stand_ins = top_per_group(marked, ["mask"], size + 1, "support", "item")
         stand_ins = materialize(stand_ins, "stand-ins")
-        firsts = stand_ins.where("rank = 1").selectExpr("item as a", "mask")
-
-        meetings = both_ways(_pairs_within(self._giant_entries(stand_ins)).select("a", "b"))
-        offers = meetings.union(firsts.selectExpr("a", "a as b")).join(firsts, "a").distinct()
-        scored = self._add_giants(offers.withColumn("shared", F.lit(0)), ["a", "b"])
-        lists = top_per_group(scored, ["mask"], size + 1, _closeness(damping).desc(), "b")
-        lists = materialize(lists.select("mask", "b"), "shortlists")
-        return marked.join(lists, "mask").selectExpr("item as a", "b").where("a != b")
+        entries = self.entries.where(self._in_giant()).join(stand_ins, "item")
+        offers = (
+            _pairs_within(entries, "support", "mask", "rank")
+            .selectExpr("stack(4, a, b, b, a, a, a, b, b) as (a, b)")
+            .where("a.rank = 1")
+            .select("a.mask", "b", F.bit_count(_common_giants()).alias("shared"))
+            .withColumn("support_b", F.col("b.support"))
+            .distinct()
+        )
+        shortlists = top_per_group(offers, ["mask"], size + 1, _closeness().desc(), "b.item")
+        shortlists = shortlists.select("mask", F.col("b").dropFields("rank").alias("y"))
+        found = marked.withColumn("x", F.struct("*")).join(materialize(shortlists, "lists"), "mask")
+        pairs = _in_item_order(found.where("x.item != y.item"))
+        return self._meetings(pairs.withColumn("basket", F.lit(self.giants[0])))
 
 
 def both_ways(pairs: DataFrame) -> DataFrame:
-    """Each row as it is and once more with a and b swapped, from a single pass."""
-    directions = F.expr("stack(2, a, b, b, a)").alias("a", "b")
-    return pairs.select(directions, *pairs.drop("a", "b").columns)
+    """Each counted pair as it is and once more with its two sides swapped, from a single pass."""
+    directions = F.expr("stack(2, a, support_a, b, support_b, b, support_b, a, support_a)")
+    return pairs.select(directions.alias(*_PAIR), "shared")
+
 
+def _item_statistics(entries: DataFrame, giants: list[int]) -> DataFrame:
+    place = f"array_position(cast(array({', '.join(map(str, giants))}) as array<bigint>), basket)"
+    word = f"pmod(shiftright(hash(basket), 6), {len(_SIGNATURE)})"
+    statistics = {
+        "support": "count(*)",
+        "mask": f"bit_or(if({place} > 0, shiftleft(1L, int({place}) - 1), 0))",
+        **{
+            name: f"bit_or(if({word} = {number}, shiftleft(1L, hash(basket) & 63), 0))"
+            for number, name in enumerate(_SIGNATURE)
+        },
+    }
+    return entries.groupBy("item").agg(*(F.expr(x).alias(name) for name, x in statistics.items()))
 
-def _pairs_within(entries: DataFrame, condition: Column | str = "true") -> DataFrame:
-    """Pair the items of entries that agree in all other columns, as a < b beside those columns.
+
+def _pairs_within(entries: DataFrame, *traits: str, within: tuple[str, ...] = ()) -> DataFrame:
+    """Pair the entries of a basket that agree in `within`, as structs a and b of item and `traits`.
 
     A basket's items are hashed into its tiles, and each pair of tiles is a unit of work of its own.
-    `condition` picks pairs by their two items, x and y, which it sees in either order.
     """
-    group = entries.drop("item").columns
-    placed = entries.withColumn("tile", F.expr("pmod(xxhash64(item), tiles)"))
-    copies = placed.withColumn("partner", F.expr("explode(sequence(0, tiles - 1))")).selectExpr(
-        *group, "item", "tile", "least(tile, partner) as low", "greatest(tile, partner) as high"
+    block = ["basket", *within, "low", "high"]
+    copies = (
+        entries.withColumn("tile", F.expr("pmod(xxhash64(item), tiles)"))
+        .withColumn("partner", F.expr("explode(sequence(0, tiles - 1))"))
+        .selectExpr("*", "least(tile, partner) as low", "greatest(tile, partner) as high")
+        .withColumn("member", F.struct("item", *traits))
     )
     blocks = (
-        fan_out(copies, *(name for name in group if name != "tiles"), "low", "high")
-        .groupBy(*group, "low", "high")
+        fan_out(copies, *block)
+        .groupBy(*block, "tiles")
         .agg(
-            F.expr("collect_list(item) filter (where tile = low)").alias("low_items"),
-            F.expr("collect_list(item) filter (where tile != low)").alias("high_items"),
+            F.expr("collect_list(member) filter (where tile = low)").alias("low_members"),
+            F.expr("collect_list(member) filter (where tile != low)").alias("high_members"),
         )
     )
-    later_items = "if(low = high, slice(low_items, at + 2, size(low_items)), high_items)"
-    return (
-        blocks.selectExpr("*", "posexplode(low_items) as (at, x)")
-        .selectExpr("*", f"explode({later_items}) as y")
-        .where(condition)
-        .selectExpr(*group, "least(x, y) as a", "greatest(x, y) as b")
+    others = "if(low = high, slice(low_members, at + 2, size(low_members)), high_members)"
+    firsts = blocks.selectExpr("*", "posexplode(low_members) as (at, x)")
+    pairs = _in_item_order(firsts.selectExpr("*", f"explode({others}) as y"))
+    return pairs.select("basket", "tiles", *within, "a", "b")
+
+
+def _in_item_order(pairs: DataFrame) -> DataFrame:
+    """Name the members x and y of each pair a and b, the lower item first."""
+    return pairs.selectExpr("*", "if(x.item < y.item, x, y) as a", "if(x.item < y.item, y, x) as b")
+
+
+def _add_up(meetings: DataFrame) -> DataFrame:
+    counts = meetings.groupBy(*_PAIR, "in_giants").agg(F.count_if("counts").alias("elsewhere"))
+    return counts.selectExpr(*_PAIR, "elsewhere + in_giants as shared")
+
+
+def _might_reach(cosine: float) -> Column:
+    """Rule out most weak pairs by their signatures (Sandes, Teodoro and Melo, 2020).
+
+    Every bit in which the two differ proves one basket that the items do not share.
+    """
+    differing = " + ".join(f"bit_count(a.{word} ^ b.{word})" for word in _SIGNATURE)
+    unshared = F.expr(f"greatest({differing}, abs(a.support - b.support))")
+    needed = F.expr("sqrt(double(a.support) * b.support)") * (cosine - _ROUNDING_SLACK)
+    return F.expr("a.support + b.support") - unshared >= 2 * needed
+
+
+def _contenders(scored: DataFrame, size: int) -> DataFrame:
+    """Discard, without sorting, most partners that cannot be among an item's closest.
+
+    Its repeated partners are dealt into `size` lanes. If each lane has one that is at least so
+    close, no partner below that mark can make the list. The marks, one per item, are broadcast.
+    """
+    marks = (
+        scored.where("shared > 1")
+        .groupBy("a", F.pmod(F.hash("b"), F.lit(size)))
+        .agg(F.max("closeness").alias("best"))
+        .groupBy("a")
+        .agg(F.when(F.count("*") == size, F.min("best")).alias("mark"))
     )
+    marked = scored.join(F.broadcast(marks), "a", "left")
+    return marked.where("mark is null or closeness >= mark").drop("mark")
+
+
+def _common_giants() -> Column:
+    return F.expr("a.mask & b.mask")
 
 
 def _shared_squared() -> Column:
     return F.expr("double(shared) * shared")
 
 
-def _closeness(damping: int) -> Column:
+def _closeness() -> Column:
     """Orders one item's partners like their cosines, and ties exactly where those are equal."""
-    return _shared_squared() / (F.col("support_b") + damping)
+    return _shared_squared() / F.col("support_b")
 
 
-def _cosine(damping: int = 0) -> Column:
-    sizes = (F.col("support_a") + damping).cast("double") * (F.col("support_b") + damping)
-    return F.col("shared") / F.sqrt(sizes)
+def _cosine() -> Column:
+    return F.expr("shared / sqrt(double(support_a) * support_b)")

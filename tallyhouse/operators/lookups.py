@@ -85,7 +85,7 @@ def catalog_lines(erp: ErpTables, *columns: str, of_orders: DataFrame | None = N
     """The order lines that reach the named `catalog` columns, with those columns.
 
     `of_orders` keeps the lines of some orders and adds their columns. That join comes first, while
-    the lines are still narrow.
+    the lines are still narrow and too varied to hide a huge order from Spark by compressing well.
     """
     chosen = lines(erp) if of_orders is None else lines(erp).join(of_orders, "order_id")
     return chosen.join(catalog(erp, *columns), "product_variant_id")

@@ -28,11 +28,8 @@ def customer_tallies(erp: ErpTables) -> DataFrame:
     holds order_count and revenue. Revenue thus comes from the orders alone, whatever their lines.
     """
     orders = lookups.orders(erp, "customer_id", "total").where(F.col("customer_id").isNotNull())
-    bought = (
-        lookups.catalog_lines(erp, "category_id")
-        .join(orders, "order_id")
-        .select("customer_id", "category_id")
-    )
+    lines = lookups.catalog_lines(erp, "category_id", of_orders=orders)
+    bought = lines.select("customer_id", "category_id")
     spent = orders.selectExpr("customer_id", "1L as order_count", "total as revenue")
     return add_tallies(bought.unionByName(spent, allowMissingColumns=True))
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import lookups
-from tallyhouse.operators.cooccurrence import Baskets
+from tallyhouse.operators.cooccurrence import Baskets, both_ways
 from tallyhouse.runtime.scratch import materialize
 from tallyhouse.sources.tables import ErpTables
 
@@ -17,8 +17,8 @@ def order_baskets(erp: ErpTables) -> Baskets:
     """The set of products of each order that exists."""
     contents = (
         lookups.lines(erp)
-        .join(lookups.variants(erp), "product_variant_id")
         .join(lookups.orders(erp), "order_id", "left_semi")
+        .join(lookups.variants(erp), "product_variant_id")
         .select("order_id", "product_id")
     )
     return Baskets.of(materialize(contents.distinct(), "baskets"), "order_id", "product_id")
@@ -27,12 +27,13 @@ def order_baskets(erp: ErpTables) -> Baskets:
 def association_rules(baskets: Baskets, min_orders: int = MIN_ORDERS) -> DataFrame:
     """For both directions of each frequent pair: shared_orders, confidence and lift."""
     basket_count = baskets.entries.agg(F.count_distinct("basket")).scalar()
-    lift = F.col("shared") / F.col("support_a") * basket_count / F.col("support_b")
-    directions = F.expr("stack(2, a, b, shared / support_a, b, a, shared / support_b)")
-    rules = baskets.pairs(min_orders).withColumn("lift", lift)
-    rules = rules.select(directions.alias("product_id", "other_id", "confidence"), "shared", "lift")
-    return rules.selectExpr(
-        "product_id", "other_id", "shared as shared_orders", "confidence", "lift"
+    supports = F.col("support_a").cast("double") * F.col("support_b")
+    return both_ways(baskets.pairs(min_orders)).select(
+        F.col("a").alias("product_id"),
+        F.col("b").alias("other_id"),
+        F.col("shared").alias("shared_orders"),
+        (F.col("shared") / F.col("support_a")).alias("confidence"),
+        (F.col("shared") / supports * basket_count).alias("lift"),
     )
 
 

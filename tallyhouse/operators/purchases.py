@@ -55,5 +55,5 @@ def buyer_counts(pairs: DataFrame) -> DataFrame:
 
 def _bought_lines(erp: ErpTables, *required: str) -> DataFrame:
     orders = lookups.orders(erp, "customer_id", *required).dropna()
-    lines = lookups.lines(erp).join(lookups.variants(erp), "product_variant_id")
-    return lines.join(orders, "order_id")
+    lines = lookups.lines(erp).join(orders, "order_id")
+    return lines.join(lookups.variants(erp), "product_variant_id")

@@ -43,12 +43,11 @@ def learned_lists(
     share of its buyers who also bought the neighbour, shrunk by `prior_buyers` where they are few.
     Short lists are filled from the `fallback` lists, whose products get negative scores.
     """
-    baskets = customer_baskets(pairs)
-    links = baskets.nearest(neighbours).join(baskets.items, F.col("a") == F.col("item"))
+    links = customer_baskets(pairs).nearest(neighbours)
     model = links.select(
         F.col("a").alias("product_id"),
         F.col("b").alias("neighbour_id"),
-        (F.col("shared") / (F.col("support") + prior_buyers)).alias("weight"),
+        (F.col("shared") / (F.col("support_a") + prior_buyers)).alias("weight"),
     )
     predicted = _best_per_customer(_follow_links(pairs, model), size).drop("rank")
     reserves = fallback.select(*PAIR, (-F.col("rank")).cast("double").alias("score"))

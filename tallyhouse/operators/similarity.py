@@ -38,7 +38,9 @@ def similar_pairs(pairs: DataFrame, min_shared: int = 1, min_cosine: float = 0.0
 def nearest_products(pairs: DataFrame, size: int = SHELF_SIZE) -> DataFrame:
     """Every product's closest others: rank, neighbour_id, shared_buyers and cosine."""
     nearest = customer_baskets(pairs).nearest(size)
-    return nearest.toDF("product_id", "rank", "neighbour_id", "shared_buyers", "cosine")
+    return nearest.selectExpr(
+        "a as product_id", "rank", "b as neighbour_id", "shared as shared_buyers", "cosine"
+    )
 
 
 def group_into_families(

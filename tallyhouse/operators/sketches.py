@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_label, month_of
+from tallyhouse.functions.text import quoted_name
 from tallyhouse.operators import lookups
 from tallyhouse.sources.tables import ErpTables
 
@@ -35,9 +36,9 @@ def buyers_by_category_and_period(erp: ErpTables) -> DataFrame:
     The lines are sketched once, by month; years and the total are unions of those sketches.
     """
     orders = lookups.orders(erp, "customer_id", "placed_at").dropna()
+    dated = orders.withColumn("month", month_of("placed_at"))
     monthly = (
-        lookups.catalog_lines(erp, "category_id")
-        .join(orders.withColumn("month", month_of("placed_at")), "order_id")
+        lookups.catalog_lines(erp, "category_id", of_orders=dated)
         .groupBy("category_id", "month")
         .agg(F.count("*").alias("lines"), distinct_sketch("customer_id").alias("sketch"))
     )
@@ -60,18 +61,19 @@ def frequent_values(rows: DataFrame, column: str, min_share: float, error: float
     of the share by more than `error` is reported. Sketches are merged in two steps, so that no task
     receives one from every partition.
     """
-    counters = F.lit(math.ceil(2 * _COUNTER_ERROR_FACTOR / error))
+    if not 0 < error <= min_share:
+        raise ValueError("the error must be positive and at most the share")
+    counters = math.ceil(2 * _COUNTER_ERROR_FACTOR / error)
     cut = min_share - error / 2
-    # Spark cannot merge no sketches at all; a null, which is not counted, makes sure of one.
-    values = rows.select(column).union(rows.sparkSession.sql("select null"))
-    partial = values.groupBy(F.spark_partition_id() % _MERGE_GROUPS).agg(
-        F.call_function("approx_top_k_accumulate", F.col(column), counters).alias("sketch"),
-        F.count(column).alias("row_count"),
+    partial = rows.groupBy(F.spark_partition_id() % _MERGE_GROUPS).agg(
+        F.expr(f"approx_top_k_accumulate({quoted_name(column)}, {counters})").alias("sketch"),
+        F.count("*").alias("row_count"),
     )
-    merged = partial.agg(
-        F.call_function("approx_top_k_combine", F.col("sketch"), counters).alias("sketch"),
+    # Without a grouping key, an empty partition would yield a sketch that Spark cannot serialise.
+    merged = partial.groupBy(F.lit(True)).agg(
+        F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"),
         F.sum("row_count").alias("total_rows"),
     )
-    leaders = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(math.ceil(2 / cut)))
+    leaders = F.expr(f"approx_top_k_estimate(sketch, {math.ceil(2 / cut)})")
     found = merged.select(F.inline(leaders).alias(column, "estimate"), "total_rows")
-    return found.where(F.col(column).isNotNull() & (F.col("estimate") >= F.col("total_rows") * cut))
+    return found.where(F.col("estimate") >= F.col("total_rows") * cut)

@@ -23,15 +23,19 @@ def estimated_bytes(frame: DataFrame) -> int:
     return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def fit_broadcast(*frames: DataFrame) -> bool:
+    """Whether some scans are together within the session's broadcast threshold."""
+    settings = frames[0].sparkSession._jsparkSession.sessionState().conf()
+    return sum(map(estimated_bytes, frames)) <= settings.autoBroadcastJoinThreshold()
+
+
 def broadcast_if_small(lookup: DataFrame, *sources: DataFrame) -> DataFrame:
-    """Broadcast a many-to-one join of `sources` if together they fit the session's threshold.
+    """Broadcast a many-to-one join of `sources` if those are small enough to be broadcast.
 
     Spark sizes a join as the product of its sides and so would never broadcast one. Beyond the
     threshold the lookup is returned as it is, for a shuffle join that splits hot keys.
     """
-    settings = lookup.sparkSession._jsparkSession.sessionState().conf()
-    fits = sum(map(estimated_bytes, sources)) <= settings.autoBroadcastJoinThreshold()
-    return F.broadcast(lookup) if fits else lookup
+    return F.broadcast(lookup) if fit_broadcast(*sources) else lookup
 
 
 def spread_if_small(frame: DataFrame, *keys: Column | str) -> DataFrame:

@@ -29,9 +29,9 @@ _LISTING = "file_id bigint, export_name string, file_name string"
 
 
 def export_folders(spark: SparkSession, location: str, names: Sequence[str]) -> dict[str, str]:
-    """The folder of each export by name: a subfolder of the location, or the location itself."""
+    """The folder of each export by name: the location if it holds the files, else a subfolder."""
     location = location.rstrip("/")
-    if len(names) > 1 or (names and Files(spark).exists(f"{location}/{names[0]}")):
+    if len(names) > 1 or (names and not _csv_file_names(spark, location)):
         return {name: f"{location}/{name}" for name in names}
     return {names[0] if names else location.rpartition("/")[2]: location}
 
@@ -42,7 +42,10 @@ def read_csv_exports(
     """The listing and the raw records of folders of UTF-8 CSV files, as `Exports` holds them."""
     file_ids, entries, scans = count(1), [], []
     for export_name, folder in folders.items():
-        names = _table_file_names(spark, folder, schema)
+        if not (names := _csv_file_names(spark, folder)):
+            raise ExportError(f"{folder} holds no CSV files")
+        if schema is not None:
+            names = [table.file_name for table in schema if table.file_name in names]
         own = [(next(file_ids), export_name, name) for name in names]
         paths = [escape_glob(f"{folder}/{name}") for name in names]
         scans.append(_lines_by_split(spark, paths, local_frame(spark, own, _LISTING)))
@@ -64,14 +67,11 @@ def read_csv_exports(
     )
 
 
-def _table_file_names(spark: SparkSession, folder: str, schema: Schema | None) -> list[str]:
-    """The wanted CSV files directly in a folder, without those that Spark treats as hidden."""
+def _csv_file_names(spark: SparkSession, folder: str) -> list[str]:
+    """The CSV files directly in a folder, without those that Spark treats as hidden."""
     files = Files(spark)
     found = files.file_names(folder) if files.exists(folder) else []
-    names = [n for n in found if n.lower().endswith(".csv") and not n.startswith((".", "_"))]
-    if not names:
-        raise ExportError(f"{folder} holds no CSV files")
-    return names if schema is None else [t.file_name for t in schema if t.file_name in names]
+    return [name for name in found if name.lower().endswith(".csv") and name[0] not in "._"]
 
 
 def _lines_by_split(spark: SparkSession, paths: list[str], listing: DataFrame) -> DataFrame:

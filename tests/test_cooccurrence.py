@@ -61,7 +61,8 @@ def test_nearest(baskets, size, damping):
         for a, options in partners.items()
         for rank, (_, b, shared) in enumerate(sorted(options)[:size], 1)
     ]
-    assert rows_of(baskets.nearest(size, damping).drop("cosine")) == sorted(expected)
+    found = baskets.nearest(size, damping).select("a", "rank", "b", "shared")
+    assert rows_of(found) == sorted(expected)
 
 
 def test_frequent_sets(baskets):

@@ -54,6 +54,13 @@ def test_best_sellers(spark, data_dir, min_share, error):
         assert abs(estimate - exact[variant]) <= error * total
 
 
+def test_best_sellers_with_empty_partitions(spark, awkward_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    expected = rows_of(sales.approx_best_sellers(spark, awkward_dir))
+    assert rows_of(sales.approx_best_sellers(session, awkward_dir)) == expected
+
+
 def test_outlier_fences(spark, data_dir):
     statement = """select location_id, list(total order by total)
         from erp_orders where total is not null group by all"""
