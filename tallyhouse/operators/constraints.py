@@ -5,6 +5,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from dataclasses import asdict
 
 from pyspark.sql import Column, DataFrame
@@ -100,18 +101,18 @@ def orphans_by_foreign_key(exports: Exports, schema: Schema, checked: DataFrame)
 
 def audit_references(erp: ErpTables, schema: Schema) -> DataFrame:
     """Per foreign key between typed tables: row_count, null_refs, orphans and missing_ids."""
-    entries: dict[str, set[str]] = {}
+    roles: dict[str, set[tuple[int, int, str]]] = defaultdict(set)
     for key in schema.foreign_keys:
         parent = schema.number_of(key.ref_table)
-        (parent_key,) = schema[key.ref_table].key
-        entries.setdefault(key.table_name, set()).add(f"{parent}, {key.slot}, {key.column_name}")
-        entries.setdefault(key.ref_table, set()).add(f"{parent}, {_HOLDER}, {parent_key}")
-    mentions = union_all(
-        erp[table].selectExpr(
-            f"stack({len(own)}, {', '.join(sorted(own))}) as (ref_number, slot, key)"
-        )
-        for table, own in entries.items()
-    )
+        roles[key.table_name].add((parent, key.slot, key.column_name))
+        roles[key.ref_table].add((parent, _HOLDER, *schema[key.ref_table].key))
+
+    def mentions_in(table: str) -> DataFrame:
+        rows = [f"{parent}, {slot}, bigint({name})" for parent, slot, name in sorted(roles[table])]
+        stacked = f"stack({len(rows)}, {', '.join(rows)}) as (ref_number, slot, key)"
+        return erp[table].selectExpr(stacked)
+
+    mentions = union_all(map(mentions_in, roles))
     return _count_orphans(mentions, schema, scopes=mentions.sparkSession.range(1).select())
 
 

@@ -14,6 +14,7 @@ measures keep that in check without losing any result:
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,13 +36,13 @@ class Baskets:
     """Baskets prepared for counting.
 
     `entries` has basket, item and the number of tiles of that basket. `items` has item, its support
-    (the baskets that hold it), its mask over the `giants`, and a signature with a bit set for the
-    hash of each of its baskets.
+    (the baskets that hold it), its mask over the giants, and a signature with a bit set for the
+    hash of each of its baskets. `giants` has their sizes by id, largest first like the mask's bits.
     """
 
     entries: DataFrame
     items: DataFrame
-    giants: list[int]
+    giants: dict[int, int]
 
     @classmethod
     def of(
@@ -58,8 +59,8 @@ class Baskets:
             raise ValueError(f"a mask holds 1 to {MAX_GIANTS} giants")
         entries = rows.select(F.col(basket).alias("basket"), F.col(item).alias("item"))
         wide = entries.groupBy("basket").count().where(F.col("count") > tile_size)
-        giants = [row.basket for row in wide.orderBy(F.desc("count"), "basket").take(max_giants)]
-        items = materialize(_item_statistics(entries, giants), "items")
+        giants = dict(wide.orderBy(F.desc("count"), "basket").take(max_giants))
+        items = materialize(_item_statistics(entries, list(giants)), "items")
         if not giants:
             return cls(entries.withColumn("tiles", F.lit(1)), items, giants)
         tiles = wide.select("basket", F.ceil(F.col("count") / tile_size).alias("tiles"))
@@ -86,11 +87,10 @@ class Baskets:
         Ties go to the lower id. `damping` is added to all supports, which keeps a coincidence
         between two rare items from scoring like a habit.
         """
-        items = self.items.select("item", (F.col("support") + damping).alias("support"), "mask")
-        ordinary = self.entries.where(~self._in_giant()).join(items, "item")
-        meetings = self._meetings(_pairs_within(ordinary, "support", "mask"))
-        if self.giants:
-            meetings = meetings.unionByName(self._best_meetings_in_giants(items, size))
+        giants = self._giants_worth_masking(size)
+        support = (F.col("support") + damping).alias("support")
+        items = self.items.select("item", support, _leading_bits(len(giants)).alias("mask"))
+        meetings = Baskets(self.entries, items, giants)._meetings_for_lists(size)
         scored = both_ways(_add_up(meetings)).withColumn("closeness", _closeness())
         if fit_broadcast(items):
             scored = _contenders(scored, size)
@@ -111,20 +111,24 @@ class Baskets:
             found = _pairs_within(entries, "mask", within=prefix)
             prefix += (f"item_{size - 1}",)
             grown = found.withColumns(
-                {prefix[-1]: F.col("a.item"), "item": F.col("b.item"), "mask": _common_giants()}
+                {
+                    prefix[-1]: F.least("x.item", "y.item"),
+                    "item": F.greatest("x.item", "y.item"),
+                    "mask": _common_giants(),
+                }
             )
             members = [*prefix, "item"]
             counted = grown.groupBy(*members).agg(shared.alias("shared"))
             frequent = counted.where(F.col("shared") >= min_shared)
             if size < max_size:
                 frequent = materialize(frequent, "frequent-sets")
-                kept = grown.drop("a", "b").join(frequent, members, "left_semi")
+                kept = grown.drop("x", "y").join(frequent, members, "left_semi")
                 entries = materialize(kept, "occurrences")
             levels.append(frequent.select(F.array(*members).alias("items"), "shared"))
         return union_all(levels)
 
     def _in_giant(self) -> Column:
-        return F.col("basket").isin(self.giants) if self.giants else F.lit(False)
+        return F.col("basket").isin(*self.giants) if self.giants else F.lit(False)
 
     def _promising_entries(self, min_support: int, needed_in_giants: Column) -> DataFrame:
         """The entries worth pairing, with statistics; of a giant only what many giants hold."""
@@ -135,38 +139,63 @@ class Baskets:
         """Pairs for `_add_up`. Giants enter by the masks, so a meeting in one does not count."""
         in_giants = F.bit_count(_common_giants()) if self.giants else F.lit(0)
         return found.select(
-            F.col("a.item").alias("a"),
-            F.col("a.support").alias("support_a"),
-            F.col("b.item").alias("b"),
-            F.col("b.support").alias("support_b"),
+            F.least("x.item", "y.item").alias("a"),
+            F.expr("if(x.item < y.item, x.support, y.support)").alias("support_a"),
+            F.greatest("x.item", "y.item").alias("b"),
+            F.expr("if(x.item < y.item, y.support, x.support)").alias("support_b"),
             in_giants.alias("in_giants"),
             (~self._in_giant()).alias("counts"),
         )
 
-    def _best_meetings_in_giants(self, items: DataFrame, size: int) -> DataFrame:
+    def _giants_worth_masking(self, size: int) -> dict[int, int]:
+        """As many of the largest giants as leave the fewest pairs when lists are drawn up.
+
+        Many overlapping giants give nearly every item a mask of its own, so none stands for others.
+        """
+        if len(self.giants) < 2:
+            return self.giants
+        sizes = list(self.giants.values())
+        options = sorted({min(2**power, len(sizes)) for power in range(MAX_GIANTS.bit_length())})
+        masks = self.items.agg(*(F.approx_count_distinct(_leading_bits(n)) for n in options))
+        stand_ins = {kept: count * (size + 1) for kept, count in zip(options, masks.first())}
+
+        def work(kept: int) -> int:
+            thinned = [min(items, stand_ins[kept]) for items in sizes[:kept]]
+            return sum(items**2 for items in thinned + sizes[kept:])
+
+        return dict(islice(self.giants.items(), min(options, key=work)))
+
+    def _meetings_for_lists(self, size: int) -> DataFrame:
+        ordinary = self.entries.where(~self._in_giant()).join(self.items, "item")
+        meetings = self._meetings(_pairs_within(ordinary, "support", "mask"))
+        return meetings.union(self._best_meetings_in_giants(size)) if self.giants else meetings
+
+    def _best_meetings_in_giants(self, size: int) -> DataFrame:
         """The `_meetings` that could make an item's list although the two meet in giants only.
 
         Items with the same mask look alike to the giants. Among them the rarest score highest, so
         the first few stand for all as partners, and the very first draws up a shortlist for all.
         That is one longer than asked, because it may hold the item itself.
         """
-        marked = items.where("mask != 0")
+        marked = self.items.where("mask != 0")
         stand_ins = top_per_group(marked, ["mask"], size + 1, "support", "item")
         stand_ins = materialize(stand_ins, "stand-ins")
         entries = self.entries.where(self._in_giant()).join(stand_ins, "item")
+        itself = stand_ins.select(F.struct("*").alias("x")).withColumn("y", F.col("x"))
         offers = (
             _pairs_within(entries, "support", "mask", "rank")
-            .selectExpr("stack(4, a, b, b, a, a, a, b, b) as (a, b)")
-            .where("a.rank = 1")
-            .select("a.mask", "b", F.bit_count(_common_giants()).alias("shared"))
-            .withColumn("support_b", F.col("b.support"))
+            .selectExpr("stack(2, x, y, y, x) as (x, y)")
+            .union(itself)
+            .where("x.rank = 1")
+            .select("x.mask", "y", F.bit_count(_common_giants()).alias("shared"))
+            .withColumn("support_b", F.col("y.support"))
             .distinct()
         )
-        shortlists = top_per_group(offers, ["mask"], size + 1, _closeness().desc(), "b.item")
-        shortlists = shortlists.select("mask", F.col("b").dropFields("rank").alias("y"))
+        shortlists = top_per_group(offers, ["mask"], size + 1, _closeness().desc(), "y.item")
+        shortlists = shortlists.select("mask", F.col("y").dropFields("rank").alias("y"))
         found = marked.withColumn("x", F.struct("*")).join(materialize(shortlists, "lists"), "mask")
-        pairs = _in_item_order(found.where("x.item != y.item"))
-        return self._meetings(pairs.withColumn("basket", F.lit(self.giants[0])))
+        in_a_giant = found.where("x.item != y.item").withColumn("basket", F.lit(min(self.giants)))
+        return self._meetings(in_a_giant)
 
 
 def both_ways(pairs: DataFrame) -> DataFrame:
@@ -190,7 +219,7 @@ def _item_statistics(entries: DataFrame, giants: list[int]) -> DataFrame:
 
 
 def _pairs_within(entries: DataFrame, *traits: str, within: tuple[str, ...] = ()) -> DataFrame:
-    """Pair the entries of a basket that agree in `within`, as structs a and b of item and `traits`.
+    """Pair the entries of a basket that agree in `within`, as structs x and y of item and `traits`.
 
     A basket's items are hashed into its tiles, and each pair of tiles is a unit of work of its own.
     """
@@ -211,13 +240,7 @@ def _pairs_within(entries: DataFrame, *traits: str, within: tuple[str, ...] = ()
     )
     others = "if(low = high, slice(low_members, at + 2, size(low_members)), high_members)"
     firsts = blocks.selectExpr("*", "posexplode(low_members) as (at, x)")
-    pairs = _in_item_order(firsts.selectExpr("*", f"explode({others}) as y"))
-    return pairs.select("basket", "tiles", *within, "a", "b")
-
-
-def _in_item_order(pairs: DataFrame) -> DataFrame:
-    """Name the members x and y of each pair a and b, the lower item first."""
-    return pairs.selectExpr("*", "if(x.item < y.item, x, y) as a", "if(x.item < y.item, y, x) as b")
+    return firsts.selectExpr("basket", "tiles", *within, "x", f"explode({others}) as y")
 
 
 def _add_up(meetings: DataFrame) -> DataFrame:
@@ -230,10 +253,10 @@ def _might_reach(cosine: float) -> Column:
 
     Every bit in which the two differ proves one basket that the items do not share.
     """
-    differing = " + ".join(f"bit_count(a.{word} ^ b.{word})" for word in _SIGNATURE)
-    unshared = F.expr(f"greatest({differing}, abs(a.support - b.support))")
-    needed = F.expr("sqrt(double(a.support) * b.support)") * (cosine - _ROUNDING_SLACK)
-    return F.expr("a.support + b.support") - unshared >= 2 * needed
+    differing = " + ".join(f"bit_count(x.{word} ^ y.{word})" for word in _SIGNATURE)
+    unshared = F.expr(f"greatest({differing}, abs(x.support - y.support))")
+    needed = F.expr("sqrt(double(x.support) * y.support)") * (cosine - _ROUNDING_SLACK)
+    return F.expr("x.support + y.support") - unshared >= 2 * needed
 
 
 def _contenders(scored: DataFrame, size: int) -> DataFrame:
@@ -253,8 +276,13 @@ def _contenders(scored: DataFrame, size: int) -> DataFrame:
     return marked.where("mark is null or closeness >= mark").drop("mark")
 
 
+def _leading_bits(count: int) -> Column:
+    """An item's mask over the first few giants only."""
+    return F.col("mask").bitwiseAND(2**count - 1 if count < MAX_GIANTS else -1)
+
+
 def _common_giants() -> Column:
-    return F.expr("a.mask & b.mask")
+    return F.expr("x.mask & y.mask")
 
 
 def _shared_squared() -> Column:

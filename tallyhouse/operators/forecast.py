@@ -31,9 +31,7 @@ def forecast_product(erp: ErpTables, name: str, test: Months, window: int = WIND
 
     Every row also holds the mae and the forecast_total of those months.
     """
-    named = erp.replacing(products=lookups.products_named(erp, name))
-    own_lines = erp["order_items"].join(lookups.catalog(named), "product_variant_id", "left_semi")
-    series = demand_series(named.replacing(order_items=own_lines), test.last)
+    series = demand_series(lookups.only_product(erp, name), test.last)
     scored = series.withColumn("forecast", F.when(test.hold(), _exact_average(window)))
     scored = scored.withColumn("abs_error", F.abs(F.col("forecast") - F.col("units")))
     whole = Window.partitionBy("product_name")

@@ -64,7 +64,8 @@ def _component_labels(edges: DataFrame, edges_per_task: int) -> DataFrame:
     constant factor. What is left once it fits one task is finished there.
     """
     merges = []
-    edges = materialize(edges.select("a", "b").where("a != b"), "edges")
+    ends = edges.selectExpr("bigint(a) as a", "bigint(b) as b")
+    edges = materialize(ends.where("a != b"), "edges")
     while edges.count() > edges_per_task:
         merge = materialize(_lowest_neighbours(edges, seed=len(merges)), "merges")
         edges = materialize(_contract(edges, merge), "edges")

@@ -12,14 +12,11 @@ from pyspark.sql import functions as F
 from tallyhouse.errors import LoadRefused, WarehouseError
 from tallyhouse.functions.literals import text_array
 from tallyhouse.functions.money import or_zero
-from tallyhouse.functions.text import quoted_name
 from tallyhouse.operators.constraints import faults_by_column, keyed_records, orphans_by_foreign_key
-from tallyhouse.operators.relational import union_all
 from tallyhouse.runtime.scratch import materialize
 from tallyhouse.runtime.tuning import run_concurrently
 from tallyhouse.sources.exports import Exports
-from tallyhouse.sources.local import local_frame
-from tallyhouse.sources.schema import Schema, Table
+from tallyhouse.sources.schema import Schema
 from tallyhouse.sources.typed_records import (
     FAULTS,
     check_records,
@@ -60,14 +57,16 @@ def load_strictly(
 ) -> Warehouse:
     """Replace the declared tables with an export, or raise `LoadRefused` and change nothing.
 
-    Tables outside the schema stay. Without `reset`, a declared table that exists is an error.
+    Files, records and keys are checked in that order, from cheap to costly, up to the first step
+    that fails. Other tables stay. Without `reset`, a declared table that exists is an error.
     """
     if not reset and (existing := [name for name in schema.table_names if name in warehouse]):
         raise WarehouseError(f"tables exist and reset is off: {', '.join(existing)}")
     require_files(export, schema)
     staged = stage(check_records(export, schema))
-    if violations := _violations(export, schema, staged):
-        raise LoadRefused(violations)
+    for check in (_record_violations, _key_violations):
+        if violations := check(export, schema, staged):
+            raise LoadRefused(violations)
     return warehouse.commit(*_typed_tables(staged, schema))
 
 
@@ -96,101 +95,38 @@ def load_leniently(export: Exports, schema: Schema, warehouse: Warehouse) -> War
     return warehouse.commit(*tables, Write(QUARANTINE, invalid.union(superseded)))
 
 
-def measure_tables(warehouse: Warehouse, schema: Schema) -> DataFrame:
-    """Control totals of the stored tables: row_count, null_count, text_length and decimal_sum."""
-
-    def per_row(table: Table) -> DataFrame:
-        def total(template: str, storage: str = "") -> str:
-            names = [quoted_name(f.name) for f in table.fields if f.spark_type.startswith(storage)]
-            return " + ".join(["0L", *map(template.format, names)])
-
-        return warehouse.read(table.name).select(
-            F.lit(table.name).alias("table_name"),
-            F.expr(f"{total('int({} is null)')} as null_count"),
-            F.expr(f"{total('coalesce(length({}), 0)', 'string')} as text_length"),
-            F.expr(f"cast({total('coalesce({}, 0)', 'decimal')} as decimal(38,10)) as decimal_sum"),
-        )
-
-    totals = (
-        union_all(map(per_row, schema))
-        .groupBy("table_name")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.sum("null_count").alias("null_count"),
-            F.sum("text_length").alias("text_length"),
-            F.sum("decimal_sum").cast("decimal(28,3)").alias("decimal_sum"),
-        )
-    )
-    return for_every_table(totals, schema)
-
-
-def stored_rows(warehouse: Warehouse, schema: Schema, *columns: str) -> DataFrame:
-    """One row per row of the declared tables that exist: table_name and the named columns."""
-    return union_all(
-        warehouse.read(name).select(F.lit(name).alias("table_name"), *columns)
-        for name in schema.table_names
-        if name in warehouse
-    )
-
-
-def count_stored_rows(warehouse: Warehouse, schema: Schema) -> DataFrame:
-    """table_name and row_count of every declared table, 0 for one that does not exist."""
-    if not any(name in warehouse for name in schema.table_names):
-        counts = local_frame(warehouse.spark, [], "table_name string, row_count bigint")
-    else:
-        rows = stored_rows(warehouse, schema)
-        counts = rows.groupBy("table_name").agg(F.count("*").alias("row_count"))
-    return for_every_table(counts, schema)
-
-
-def count_outcomes(warehouse: Warehouse, schema: Schema) -> DataFrame:
-    """What became of each table's records in `load_leniently`, counted in what it wrote."""
-    loaded = stored_rows(warehouse, schema).withColumn("outcome", F.lit("loaded"))
-    records = loaded.union(warehouse.read(QUARANTINE).select("table_name", "outcome"))
-    counts = records.groupBy("table_name").agg(
-        F.count("*").alias("record_count"),
-        *(F.count_if(F.col("outcome") == name).alias(name) for name in (*REJECTIONS, "loaded")),
-    )
-    return for_every_table(counts, schema)
-
-
-def for_every_table(figures: DataFrame, schema: Schema) -> DataFrame:
-    """Figures by table_name, with zeros for the declared tables that have none."""
-    names = local_frame(figures.sparkSession, zip(schema.table_names), "table_name string")
-    return names.join(figures, "table_name", "left").fillna(0)
-
-
 def _typed_tables(staged: DataFrame, schema: Schema) -> list[Write]:
     parsed = parse_valid(staged, schema)
     return [Write(name, typed_rows(parsed, schema, name)) for name in schema.table_names]
 
 
-def _violations(export: Exports, schema: Schema, staged: DataFrame) -> list[str]:
-    """A sentence for each column, table or foreign key that fails, so never many."""
-    faults = faults_by_column(export, schema, staged)
-    repeats = (
-        keyed_records(staged, schema)
-        .where("key is not null")
-        .groupBy("table_name", "key")
-        .count()
-        .where("count > 1")
-        .groupBy("table_name")
-        .agg(F.count("*").alias("repeated"), F.min("key").alias("example"))
-    )
-    orphans = orphans_by_foreign_key(export, schema, staged).where("orphans > 0")
-    columns, tables, links = run_concurrently(
-        staged.sparkSession, lambda findings: findings.collect(), (faults, repeats, orphans)
-    )
-
+def _record_violations(export: Exports, schema: Schema, staged: DataFrame) -> list[str]:
+    """A sentence for each table or column with invalid records."""
     found = set()
-    for row in columns:
+    for row in faults_by_column(export, schema, staged).collect():
         if row.wrong_width:
             found.add(f"{row.table_name}: {row.wrong_width} record(s) of the wrong width")
         for fault in FAULTS:
             if row[fault]:
                 found.add(f"{row.table_name}.{row.column_name}: {row[fault]} {fault} value(s)")
-    for row in tables:
-        found.add(f"{row.table_name}: {row.repeated} repeated key(s), such as {row.example}")
-    for row in links:
-        found.add(f"{row.table_name}.{row.column_name}: {row.orphans} not in {row.ref_table}")
     return sorted(found)
+
+
+def _key_violations(export: Exports, schema: Schema, staged: DataFrame) -> list[str]:
+    """A sentence for each primary or foreign key that does not hold."""
+    repeats = (
+        keyed_records(staged, schema)
+        .groupBy("table_name", "key")
+        .agg(F.count("key").alias("holders"))
+        .where("holders > 1")
+        .groupBy("table_name")
+        .agg(F.count("*").alias("keys"), F.min("key").alias("example"))
+    )
+    orphans = orphans_by_foreign_key(export, schema, staged).where("orphans > 0")
+    tables, links = run_concurrently(
+        staged.sparkSession, lambda findings: findings.collect(), (repeats, orphans)
+    )
+    return sorted(
+        [f"{row.table_name}: {row.keys} repeated key(s), such as {row.example}" for row in tables]
+        + [f"{r.table_name}.{r.column_name}: {r.orphans} not in {r.ref_table}" for r in links]
+    )

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import ProductError
-from tallyhouse.runtime.tuning import broadcast_if_small
+from tallyhouse.runtime.tuning import broadcast_if_small, sized_selection
 from tallyhouse.sources.tables import ErpTables
 
 
@@ -48,6 +48,22 @@ def products_named(erp: ErpTables, name: str) -> DataFrame:
     return erp["products"].where(F.col("name") == name)
 
 
+def only_product(erp: ErpTables, name: str) -> ErpTables:
+    """The tables with only the products of one name, their variants and their order lines."""
+    named = products_named(erp, name)
+    all_variants, all_lines = erp["product_variants"], erp["order_items"]
+    product_ids = named.selectExpr("id as product_id")
+    own_variants = all_variants.join(product_ids, "product_id", "left_semi")
+    own_variants = sized_selection(own_variants, all_variants)
+    variant_ids = own_variants.selectExpr("id as product_variant_id")
+    own_lines = all_lines.join(variant_ids, "product_variant_id", "left_semi")
+    return erp.replacing(
+        products=named,
+        product_variants=own_variants,
+        order_items=sized_selection(own_lines, all_lines),
+    )
+
+
 def lowest_product_ids(erp: ErpTables, name: str, count: int) -> list[int]:
     """The lowest ids of the products with a name. An unknown name is an error."""
     rows = products_named(erp, name).select("id").orderBy("id").take(count)

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import exact_mean, money, money_sum
 from tallyhouse.operators import lookups
-from tallyhouse.operators.relational import top
+from tallyhouse.operators.relational import rank_few, top
+from tallyhouse.runtime.tuning import sized_selection
 from tallyhouse.sources.tables import ErpTables
 
 MIN_CATEGORIES = 13
@@ -70,13 +71,11 @@ def cohort_category_mix(
 ) -> DataFrame:
     """The categories that the loyal cohort bought from, ranked by units."""
     cohort = F.broadcast(loyal_cohort(erp, min_categories, size).select("customer_id"))
-    cohort_orders = lookups.orders(erp, "customer_id").join(cohort, "customer_id", "left_semi")
+    orders = lookups.orders(erp, "customer_id")
+    cohort_orders = sized_selection(orders.join(cohort, "customer_id", "left_semi"), orders)
     units = (
-        lookups.lines(erp)
-        .join(cohort_orders, "order_id", "left_semi")
-        .join(lookups.catalog(erp, "category_id", "category_name"), "product_variant_id")
+        lookups.catalog_lines(erp, "category_id", "category_name", of_orders=cohort_orders)
         .groupBy("category_id", "category_name")
         .agg(F.sum("quantity").alias("units"))
     )
-    rank = F.row_number().over(Window.orderBy(F.desc("units"), "category_id"))
-    return units.select(rank.alias("rank"), "*")
+    return rank_few(units, F.desc("units"), "category_id")

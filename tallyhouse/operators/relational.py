@@ -21,10 +21,14 @@ def union_all(frames: Iterable[DataFrame], *, fill_missing: bool = False) -> Dat
     return left.unionByName(right, allowMissingColumns=fill_missing)
 
 
+def rank_few(rows: DataFrame, *order: Column | str) -> DataFrame:
+    """Add a leading rank in one task. For short lists only; `with_position` takes any length."""
+    return rows.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "*")
+
+
 def top(rows: DataFrame, size: int, *order: Column | str) -> DataFrame:
     """The first rows with a leading rank. Each task keeps its own best, so nothing is sorted."""
-    rank = F.row_number().over(Window.orderBy(*order))
-    return rows.orderBy(*order).limit(size).select(rank.alias("rank"), "*")
+    return rank_few(rows.orderBy(*order).limit(size), *order)
 
 
 def top_per_group(

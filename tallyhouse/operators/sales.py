@@ -5,14 +5,14 @@ Orders of every status count, and a missing total counts as 0.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_label, month_of
 from tallyhouse.functions.money import UNITS, exact_mean, line_profit, money, money_sum, or_zero
 from tallyhouse.operators import lookups
 from tallyhouse.operators.graph import ancestors
-from tallyhouse.operators.relational import top
+from tallyhouse.operators.relational import rank_few, top
 from tallyhouse.sources.erp_schema import STORE_CHANNEL, WEB_CHANNEL
 from tallyhouse.sources.tables import ErpTables
 
@@ -64,8 +64,7 @@ def rank_categories(erp: ErpTables) -> DataFrame:
         .groupBy("category_name")
         .agg(money_sum("line_total").alias("revenue"), F.sum("quantity").alias("units"))
     )
-    rank = F.row_number().over(Window.orderBy(F.desc("revenue"), "category_name"))
-    return totals.select(rank.alias("rank"), "*")
+    return rank_few(totals, F.desc("revenue"), "category_name")
 
 
 def roll_up_categories(erp: ErpTables) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.money import money_sum
 from tallyhouse.operators.quantiles import order_statistics
 from tallyhouse.runtime.scratch import materialize
+from tallyhouse.runtime.tuning import fan_out
 
 _TOP_SCORE = 5
 _KMEANS_SEED = 7
@@ -73,7 +74,9 @@ def cluster_habits(habits: DataFrame, segments: int = 5) -> DataFrame:
         for x, (mean, deviation) in zip(logs, moments)
     ]
 
-    features = habits.select(array_to_vector(F.array(*point)).alias("features"))
+    # A fixed layout makes the random start, and so the segments, repeatable.
+    laid_out = fan_out(habits, "customer_id").sortWithinPartitions("customer_id")
+    features = laid_out.select(array_to_vector(F.array(*point)).alias("features"))
     model = KMeans(k=segments, seed=_KMEANS_SEED, maxIter=100, tol=0.01).fit(features)
     centres = sorted((centre.tolist() for centre in model.clusterCenters()), reverse=True)
     distances = F.array(*(sum((x - at) ** 2 for x, at in zip(point, c)) for c in centres))

@@ -14,6 +14,7 @@ from tallyhouse.operators.cooccurrence import Baskets
 from tallyhouse.operators.graph import connected_groups
 from tallyhouse.operators.relational import top
 from tallyhouse.runtime.scratch import materialize
+from tallyhouse.runtime.tuning import sized_selection
 from tallyhouse.sources.local import local_frame
 
 SHELF_SIZE = 5
@@ -65,7 +66,7 @@ def closest_to_anchor(
     fans = pairs.where(F.col("product_id") == anchor).selectExpr("customer_id", "true as is_fan")
     overlaps = (
         pairs.where(F.col("product_id") != anchor)
-        .join(fans, "customer_id", "left")
+        .join(sized_selection(fans, pairs), "customer_id", "left")
         .groupBy("product_id")
         .agg(F.count("is_fan").cast("double").alias("shared"), F.count("*").alias("buyers"))
     )

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import LoadRefused
-from tallyhouse.operators import loading
+from tallyhouse.operators import load_totals, loading
 from tallyhouse.operators.relational import union_all
 from tallyhouse.operators.snapshots import snapshot_changes
 from tallyhouse.plans.defaults import NEW_EXPORT, OLD_EXPORT
@@ -39,7 +39,7 @@ def load(
     reset: bool = True,
     dry_run: bool = False,
 ) -> DataFrame:
-    """Load an export unchanged, all tables or none, and fail naming every violation.
+    """Load an export unchanged, all tables or none, and fail naming what is wrong.
 
     Returns control totals of the written tables. A dry run only makes sure that every declared file
     is there, and returns their record counts. With `reset` off, an existing table is an error.
@@ -49,7 +49,7 @@ def load(
         loading.require_files(source, schema)
         return loading.plan_load(source, schema)
     warehouse = loading.load_strictly(source, schema, Warehouse.open(spark, target), reset=reset)
-    totals = loading.measure_tables(warehouse, schema).collect()
+    totals = load_totals.control_totals(warehouse, schema).collect()
     core_rows = sum(row.row_count for row in totals if row.table_name in CORE_TABLES)
     log.info("loaded %d tables; %s hold %d rows", len(totals), " + ".join(CORE_TABLES), core_rows)
     return local_frame(spark, sorted(totals), _CONTROL_TOTALS)
@@ -96,7 +96,7 @@ def load_export_rollback(
             log.warning("%s: %s", export_name, refusal)
         records = loading.plan_load(source, schema).select("table_name", "record_count")
         attempts.append(
-            loading.count_stored_rows(warehouse, schema)
+            load_totals.row_counts(warehouse, schema)
             .join(records, "table_name", "left")
             .select(
                 F.lit(export_name).alias("export_name"),
@@ -120,7 +120,7 @@ def load_with_quarantine(
     """Load the usable records of a damaged export, and set the others aside with a reason."""
     source = Exports.open(spark, data_dir, export, schema=schema)
     warehouse = loading.load_leniently(source, schema, Warehouse.open(spark, target))
-    return loading.count_outcomes(warehouse, schema)
+    return load_totals.outcome_counts(warehouse, schema)
 
 
 def export_snapshot_diff(

@@ -15,6 +15,7 @@ from tallyhouse.operators.market_baskets import MIN_ORDERS
 from tallyhouse.operators.similarity import SHELF_SIZE, STRONG_COSINE, STRONG_SHARED_BUYERS
 from tallyhouse.plans.defaults import ANCHOR_PRODUCT, HOLDOUT_START
 from tallyhouse.runtime.scratch import materialize
+from tallyhouse.runtime.tuning import run_concurrently
 from tallyhouse.sources.tables import ErpTables
 from tallyhouse.sources.warehouse import Warehouse, Write
 
@@ -117,11 +118,9 @@ def recommender_holdout(
 ) -> DataFrame:
     """Test the cosine recommender against a best-seller list on purchases that neither has seen."""
     training, test = purchases.split_purchases(ErpTables.open(spark, data_dir), cutoff)
-    lists = {
-        "popular": recommend.best_seller_lists(training),
-        "cosine": recommend.cosine_lists(training),
-    }
-    return recommend.hit_rates(lists, training, test)
+    methods = {"popular": recommend.best_seller_lists, "cosine": recommend.cosine_lists}
+    lists = run_concurrently(spark, lambda method: method(training), methods.values())
+    return recommend.hit_rates(dict(zip(methods, lists)), training, test)
 
 
 def learned_recommendations(

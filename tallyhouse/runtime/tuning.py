@@ -11,10 +11,12 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.runtime.scratch import materialize
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-_SMALL_INPUT_BYTES_PER_CORE = 4 << 20
+_SMALL_INPUT_BYTES_PER_CORE = 16 << 20
 _CONCURRENT_JOBS = 8
 
 
@@ -38,6 +40,17 @@ def broadcast_if_small(lookup: DataFrame, *sources: DataFrame) -> DataFrame:
     return F.broadcast(lookup) if fit_broadcast(*sources) else lookup
 
 
+def sized_selection(selection: DataFrame, *sources: DataFrame) -> DataFrame:
+    """Prepare a few rows picked from `sources` for a join with a large table.
+
+    Spark sizes a selection like the tables it came from. Where those are large it is written first,
+    so that its real size decides whether the other side has to be shuffled.
+    """
+    if fit_broadcast(*sources):
+        return F.broadcast(selection)
+    return materialize(selection, "selection")
+
+
 def spread_if_small(frame: DataFrame, *keys: Column | str) -> DataFrame:
     """Deal an input of few file splits to all cores before costly work on each row."""
     cores = frame.sparkSession.sparkContext.defaultParallelism

@@ -53,7 +53,7 @@ def read_csv_exports(
     listing = local_frame(spark, entries, _LISTING)
     lines = materialize(reduce(lambda left, right: left.union(right), scans), "csv-lines")
     splits = materialize(_split_offsets(lines), "csv-splits")
-    _require_closed_quotes(splits, listing)
+    _require_well_formed(splits, listing)
     records = materialize(_assemble_records(lines, splits), "csv-records")
 
     headers = records.where("record_number = 0").select("file_id", "record_text")
@@ -93,6 +93,7 @@ def _lines_by_split(spark: SparkSession, paths: list[str], listing: DataFrame) -
             "split",
             "line",
             "parity",
+            F.is_valid_utf8("line").alias("is_text"),
             F.count("*").over(so_far).alias("line_number"),
             F.count_if(F.col("parity") == 0).over(so_far).alias("even_lines"),
         )
@@ -102,6 +103,7 @@ def _lines_by_split(spark: SparkSession, paths: list[str], listing: DataFrame) -
 def _split_offsets(lines: DataFrame) -> DataFrame:
     """For each split, the quote parity at its start and the records that end before it."""
     totals = lines.groupBy("file_id", "split").agg(
+        F.bool_and("is_text").alias("is_text"),
         F.max("line_number").alias("line_number"),
         F.max("even_lines").alias("even_lines"),
         F.max_by("parity", "line_number").alias("split_parity"),
@@ -113,17 +115,21 @@ def _split_offsets(lines: DataFrame) -> DataFrame:
     return totals.withColumn("start_parity", start_parity).select(
         "file_id",
         "split",
+        "is_text",
         "split_parity",
         "start_parity",
         F.coalesce(F.sum(_record_ends()).over(earlier), F.lit(0)).alias("records_before"),
     )
 
 
-def _require_closed_quotes(splits: DataFrame, listing: DataFrame) -> None:
-    parities = splits.groupBy("file_id").agg((F.sum("split_parity") % 2).alias("parity"))
-    broken = parities.where("parity = 1").join(listing, "file_id").first()
-    if broken:
-        raise ExportError(f"a quote in {broken.export_name}/{broken.file_name} is never closed")
+def _require_well_formed(splits: DataFrame, listing: DataFrame) -> None:
+    files = splits.groupBy("file_id").agg(
+        F.when(~F.bool_and("is_text"), "is not UTF-8")
+        .when(F.sum("split_parity") % 2 == 1, "has a quote that is never closed")
+        .alias("problem")
+    )
+    if broken := files.dropna().join(listing, "file_id").first():
+        raise ExportError(f"{broken.export_name}/{broken.file_name} {broken.problem}")
 
 
 def _assemble_records(lines: DataFrame, splits: DataFrame) -> DataFrame:

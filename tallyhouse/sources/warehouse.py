@@ -48,7 +48,9 @@ class Write:
 
 
 @dataclass(frozen=True)
-class _StoredTable:
+class StoredTable:
+    """A manifest's entry for one table: its Spark schema and where each of its parts lies."""
+
     columns: dict
     folders_by_part: dict[str, list[str]]
 
@@ -60,7 +62,7 @@ class Warehouse:
     spark: SparkSession
     root: str
     version: int
-    tables: Mapping[str, _StoredTable]
+    tables: Mapping[str, StoredTable]
     last_batch: int | None
 
     @classmethod
@@ -72,7 +74,7 @@ class Warehouse:
         if version == 0:
             return cls(spark, root, 0, {}, None)
         manifest = json.loads(files.read_text(_manifest_path(root, version)))
-        tables = {name: _StoredTable(**entry) for name, entry in manifest["tables"].items()}
+        tables = {name: StoredTable(**entry) for name, entry in manifest["tables"].items()}
         return cls(spark, root, version, tables, manifest["last_batch"])
 
     def __contains__(self, table: str) -> bool:
@@ -99,7 +101,7 @@ class Warehouse:
         """Apply all writes at once, recording the stream batch that they belong to."""
         commit_id = f"{self.version + 1:08d}-{uuid.uuid4().hex[:12]}"
 
-        def store(numbered: tuple[int, Write]) -> tuple[str, _StoredTable]:
+        def store(numbered: tuple[int, Write]) -> tuple[str, StoredTable]:
             number, write = numbered
             readable_name = re.sub(r"[^A-Za-z0-9_]", "_", write.table)
             return write.table, self._store(write, f"{commit_id}-{number}-{readable_name}")
@@ -133,7 +135,7 @@ class Warehouse:
             if name not in live and int(name.partition("-")[0]) <= self.version
         ]
 
-    def _store(self, write: Write, folder: str) -> _StoredTable:
+    def _store(self, write: Write, folder: str) -> StoredTable:
         """Write the rows to a new folder and describe the table as it will be afterwards."""
         path = f"{self.root}/data/{folder}"
         if write.part is None:
@@ -152,7 +154,7 @@ class Warehouse:
             parts = {part: folders for part, folders in old.items() if part not in write.replaces}
         for part, new_folder in written.items():
             parts[part] = [*parts.get(part, []), new_folder]
-        return _StoredTable(write.rows.schema.jsonValue(), parts)
+        return StoredTable(write.rows.schema.jsonValue(), parts)
 
 
 def parts_of(rows: DataFrame, part: str) -> set[str]:

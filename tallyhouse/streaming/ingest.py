@@ -27,7 +27,7 @@ def export_ingest_job(files: DataFrame, records: DataFrame, schema: Schema) -> S
     `files` is the fixed listing. Keys are not checked, since a stream is never complete.
     """
 
-    def writes(batch: DataFrame, _: Warehouse) -> list[Write]:
+    def writes(batch: DataFrame, warehouse: Warehouse) -> list[Write]:
         staged = stage(check_records(Exports(files, batch), schema))
         parsed = parse_valid(staged, schema)
         typed = [
@@ -35,7 +35,7 @@ def export_ingest_job(files: DataFrame, records: DataFrame, schema: Schema) -> S
             for name in sorted(parts_of(staged.where("valid"), "table_name"))
         ]
         rejected = staged.where("not valid").select(*_ORIGIN, "record_text")
-        return [*typed, QUARANTINE.append(rejected)]
+        return [*typed, QUARANTINE.append(warehouse, rejected)]
 
     return StreamJob(records, writes)
 

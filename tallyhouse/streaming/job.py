@@ -27,6 +27,7 @@ class StreamTable:
     name: str
     columns: str
     part: str | None = None
+    max_pieces: int = 32
 
     def read(self, warehouse: Warehouse, parts: Collection[str] | None = None) -> DataFrame:
         """The stored rows; none before the first batch."""
@@ -51,8 +52,13 @@ class StreamTable:
         parts = self.touched_by(warehouse, added)
         return self.replace(parts, add_up(self.read(warehouse, parts).unionByName(added)))
 
-    def append(self, rows: DataFrame) -> Write:
-        return Write.append(self.name, rows, self.part)
+    def append(self, warehouse: Warehouse, rows: DataFrame) -> Write:
+        """Add rows, and rewrite the parts that many batches have left in small pieces."""
+        if self.part is None or self.name not in warehouse:
+            return Write.append(self.name, rows, self.part)
+        pieces = warehouse.tables[self.name].folders_by_part
+        crowded = {part for part, folders in pieces.items() if len(folders) >= self.max_pieces}
+        return self.replace(crowded, self.read(warehouse, crowded).unionByName(rows))
 
 
 @dataclass(frozen=True, eq=False)

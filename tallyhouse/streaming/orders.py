@@ -59,7 +59,7 @@ def order_state_job(changes: DataFrame) -> StreamJob:
         )
         return [
             ORDER_STATE.replace(parts, merged.select(*states.columns)),
-            SEEN_CHANGES.append(fresh.select(*seen.columns)),
+            SEEN_CHANGES.append(warehouse, fresh.select(*seen.columns)),
         ]
 
     essentials = changes.select(
@@ -99,9 +99,9 @@ def payment_matching_job(
             confirm(old_payments, new_orders)
         )
         return [
-            CONFIRMED_PAYMENTS.append(matches),
-            SEEN_ORDERS.append(new_orders),
-            SEEN_PAYMENTS.append(new_payments),
+            CONFIRMED_PAYMENTS.append(warehouse, matches),
+            SEEN_ORDERS.append(warehouse, new_orders),
+            SEEN_PAYMENTS.append(warehouse, new_payments),
         ]
 
     placed = orders.selectExpr("id as order_id", "channel", "placed_at").dropna(subset="placed_at")

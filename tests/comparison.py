@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import importlib
 import math
 from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
 
+from tallyhouse.cli import jobs
+
 _SPARK_NAMES = {
     "integer": "int",
     "varchar": "string",
@@ -17,6 +20,11 @@ _SPARK_NAMES = {
 }
 
 
+def statement_of(job: str) -> str | None:
+    """The SQL that stands beside a job under its name, if its result is exact."""
+    return getattr(importlib.import_module(f"{jobs()[job].__module__}_sql"), job.upper(), None)
+
+
 def run_sql(data_dir: Path | str, sql: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The columns, with Spark's names for their types, and the rows of a statement."""
     with duckdb.connect() as database:

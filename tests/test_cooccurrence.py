@@ -90,3 +90,20 @@ def test_a_basket_of_the_whole_catalog_is_not_paired_up(spark):
         *[(size - 1, 1, first_single), (size - 1, 2, first_single + 1)],
     ]
     assert baskets.pairs(min_shared=2).count() == size // 4
+
+
+def test_many_separate_giants_are_all_masked(spark):
+    """Any one of them would have fifty million pairs."""
+    size = 10_000
+    rows = spark.range(64 * size).selectExpr(f"id div {size} as cart", "id as article")
+    nearest = Baskets.of(rows, "cart", "article").nearest(1)
+    first_other = f"if(a % {size} = 0, a + 1, a - a % {size})"
+    assert nearest.where(f"b = {first_other} and cosine = 1").count() == 64 * size
+
+
+def test_overlapping_wide_baskets_do_not_spoil_the_masks_of_a_huge_one(spark):
+    everything = spark.range(100_000).selectExpr("-1L as cart", "id as article")
+    wide = spark.range(63 * 600).selectExpr("id div 600", "pmod(xxhash64(id), 9000)").distinct()
+    baskets = Baskets.of(everything.union(wide), "cart", "article")
+    assert len(baskets.giants) == 64
+    assert 1 <= len(baskets._giants_worth_masking(5)) <= 8

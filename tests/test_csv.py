@@ -90,3 +90,9 @@ def test_a_file_cut_off_inside_quotes_is_an_error(spark, tmp_path):
     folder = write_csv_folder(tmp_path, {"notes.csv": ["id,text", '1,"cut off']})
     with pytest.raises(ExportError, match="notes.csv"):
         raw_csv_scan(spark, folder)
+
+
+def test_a_file_in_another_encoding_is_an_error(spark, tmp_path):
+    (tmp_path / "parts.csv").write_text("name\nPeças\n", encoding="latin-1")
+    with pytest.raises(ExportError, match="parts.csv is not UTF-8"):
+        raw_csv_scan(spark, str(tmp_path))

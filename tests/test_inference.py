@@ -74,7 +74,7 @@ def test_an_inferred_schema_loads_the_folder_it_came_from(spark, tmp_path):
     files = {
         "boats.CSV": ["id,name,Name,,serial,it`s", f"1, Ann,b,,{'7' * 44},1.5", "2,c,d,,8,2"],
         "trips.csv": ["boat_id,buyer_id,day", "1,5,2024-02-29", "02,5,"],
-        "log.csv": ["line", "same", "same"],
+        "log.csv": ["stamp", "9" * 38, "9" * 38],
     }
     folder = write_csv_folder(tmp_path / "monday", files)
     infer_export_schema(spark, folder, target=str(tmp_path / "schemas"))

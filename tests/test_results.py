@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import importlib
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tallyhouse.cli import jobs
 from tallyhouse.errors import ProductError
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, statement_of
 
 NEED_A_NAMED_PRODUCT = (
     "dashboard_report",
@@ -19,11 +18,6 @@ NEED_A_NAMED_PRODUCT = (
 )
 FORBIDDEN_PLAN_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
-
-def statement_of(name: str) -> str | None:
-    return getattr(importlib.import_module(f"{jobs()[name].__module__}_sql"), name.upper(), None)
-
-
 CASES = [
     (name, data)
     for data in ("sample", "awkward", "empty")

@@ -9,8 +9,10 @@ import pytest
 from tallyhouse.errors import WarehouseError
 from tallyhouse.plans import incremental, incremental_sql
 from tallyhouse.sources.parquet import read_table
+from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.streaming.job import StreamTable
 from tallyhouse.streaming.totals import daily_revenue_job
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, rows_of
 from tests.datasets import add_file, awkward_tables, write_data
 
 STREAMED_TABLES = {
@@ -58,3 +60,12 @@ def test_a_checkpoint_that_does_not_belong_to_the_tables_is_an_error(spark, empt
     orders = read_table(spark, empty_dir, "orders")
     with pytest.raises(WarehouseError, match="expects batch 0"):
         daily_revenue_job(orders).apply(orders, 7, str(tmp_path))
+
+
+def test_a_part_that_many_batches_added_to_is_compacted(spark):
+    seen = StreamTable("seen", "id bigint", part="id % 2", max_pieces=2)
+    warehouse = Warehouse.open(spark)
+    for number in (1, 0, 2, 4):
+        warehouse = warehouse.commit(seen.append(warehouse, spark.range(number, number + 1)))
+    assert len(warehouse.folders("seen")) == 2
+    assert rows_of(seen.read(warehouse)) == [(0,), (1,), (2,), (4,)]
