@@ -18,7 +18,7 @@ from tallyhouse.functions.literals import switch, text_array
 from tallyhouse.operators.relational import top_per_group, with_position
 from tallyhouse.operators.similarity import SHELF_SIZE, customer_baskets
 from tallyhouse.runtime.scratch import materialize
-from tallyhouse.runtime.tuning import spread_if_small
+from tallyhouse.runtime.tuning import run_concurrently, spread_if_small
 from tallyhouse.sources.tables import ErpTables
 
 # How far each kind of trait is trusted, before its rarity is taken into account.
@@ -39,11 +39,14 @@ BUYER_DAMPING = 2
 def similar_by_content(erp: ErpTables, pairs: DataFrame, size: int = SHELF_SIZE) -> DataFrame:
     """Every registered product's closest others: rank, similar_id, score and the reason for it."""
     registered = erp["products"].selectExpr("id as product_id")
-    baskets = customer_baskets(pairs.join(registered, "product_id", "left_semi"))
-    by_buyers = baskets.nearest(size, BUYER_DAMPING).selectExpr(
-        "a", "b", "cosine as score", "'buyers' as reason"
+    known_pairs = pairs.join(registered, "product_id", "left_semi")
+    by_traits, nearest = run_concurrently(
+        pairs.sparkSession,
+        lambda: _price_neighbours(weighted_traits(erp), size),
+        lambda: materialize(customer_baskets(known_pairs).nearest(size, BUYER_DAMPING), "nearest"),
     )
-    evidence = _price_neighbours(weighted_traits(erp), size).unionByName(by_buyers)
+    by_buyers = nearest.selectExpr("a", "b", "cosine as score", "'buyers' as reason")
+    evidence = by_traits.unionByName(by_buyers)
     strongest = top_per_group(evidence, ["a", "b"], 1, F.desc("score"), "reason")
     best = top_per_group(strongest, ["a"], size, F.desc("score"), "b")
     return best.selectExpr("a as product_id", "rank", "b as similar_id", "score", "reason")

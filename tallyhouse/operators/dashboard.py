@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -81,7 +82,7 @@ def dashboard_document(
         return name, _as_one_struct(builders[name](), SECTIONS[name].order).toArrow()[0]
 
     spark = erp["orders"].sparkSession
-    computed = dict(run_concurrently(spark, compute, builders))
+    computed = dict(run_concurrently(spark, *(partial(compute, name) for name in builders)))
     return spark.createDataFrame(pa.table({name: computed[name] for name in SECTIONS}))
 
 

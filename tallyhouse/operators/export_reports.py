@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,7 +40,8 @@ def monthly_category_sales(exports: Exports) -> DataFrame:
         "categories": ("id as category_id", "name as category_name"),
     }
     lines, orders, variants, products, categories = run_concurrently(
-        exports.files.sparkSession, lambda table: _current(exports, table, *wanted[table]), wanted
+        exports.files.sparkSession,
+        *(partial(_current, exports, table, *columns) for table, columns in wanted.items()),
     )
     named_products = products.join(categories, ["export_name", "category_id"])
     catalog = variants.join(named_products, ["export_name", "product_id"])

@@ -123,9 +123,7 @@ def _key_violations(export: Exports, schema: Schema, staged: DataFrame) -> list[
         .agg(F.count("*").alias("keys"), F.min("key").alias("example"))
     )
     orphans = orphans_by_foreign_key(export, schema, staged).where("orphans > 0")
-    tables, links = run_concurrently(
-        staged.sparkSession, lambda findings: findings.collect(), (repeats, orphans)
-    )
+    tables, links = run_concurrently(staged.sparkSession, repeats.collect, orphans.collect)
     return sorted(
         [f"{row.table_name}: {row.keys} repeated key(s), such as {row.example}" for row in tables]
         + [f"{r.table_name}.{r.column_name}: {r.orphans} not in {r.ref_table}" for r in links]

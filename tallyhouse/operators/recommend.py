@@ -31,17 +31,12 @@ def cosine_lists(
 
 
 def learned_lists(
-    pairs: DataFrame,
-    fallback: DataFrame,
-    size: int = SHELF_SIZE,
-    neighbours: int = 20,
-    prior_buyers: int = 5,
+    pairs: DataFrame, size: int = SHELF_SIZE, neighbours: int = 20, prior_buyers: int = 5
 ) -> DataFrame:
     """Rank products by how likely a customer's purchases lead to them.
 
     The model (Deshpande and Karypis, 2004) holds, for each product and its nearest neighbours, the
     share of its buyers who also bought the neighbour, shrunk by `prior_buyers` where they are few.
-    Short lists are filled from the `fallback` lists, whose products get negative scores.
     """
     links = customer_baskets(pairs).nearest(neighbours)
     model = links.select(
@@ -49,10 +44,14 @@ def learned_lists(
         F.col("b").alias("neighbour_id"),
         (F.col("shared") / (F.col("support_a") + prior_buyers)).alias("weight"),
     )
-    predicted = _best_per_customer(_follow_links(pairs, model), size).drop("rank")
-    reserves = fallback.select(*PAIR, (-F.col("rank")).cast("double").alias("score"))
+    return _best_per_customer(_follow_links(pairs, model), size)
+
+
+def fill_short_lists(lists: DataFrame, fallback: DataFrame, size: int = SHELF_SIZE) -> DataFrame:
+    """Top up scored lists from `fallback` lists, whose products get negative scores."""
+    reserves = fallback.withColumn("score", -F.col("rank").cast("double"))
     score = F.round(F.max("score"), _SCORE_DECIMALS).alias("score")
-    return _best_per_customer(predicted.unionByName(reserves).groupBy(*PAIR).agg(score), size)
+    return _best_per_customer(lists.unionByName(reserves).groupBy(*PAIR).agg(score), size)
 
 
 def best_seller_lists(pairs: DataFrame, size: int = SHELF_SIZE) -> DataFrame:

@@ -14,7 +14,7 @@ from tallyhouse.operators.cooccurrence import Baskets
 from tallyhouse.operators.graph import connected_groups
 from tallyhouse.operators.relational import top
 from tallyhouse.runtime.scratch import materialize
-from tallyhouse.runtime.tuning import sized_selection
+from tallyhouse.runtime.tuning import run_concurrently, sized_selection
 from tallyhouse.sources.local import local_frame
 
 SHELF_SIZE = 5
@@ -85,8 +85,11 @@ def walk_from_anchor(
     The walk reaches products that share no buyer with the anchor, and its scores add up to 1.
     """
     _require_buyers(pairs, anchor)
-    buyers = _neighbour_lists(pairs.selectExpr("product_id as node", "customer_id as neighbour"))
-    baskets = _neighbour_lists(pairs.selectExpr("customer_id as node", "product_id as neighbour"))
+    buyers, baskets = run_concurrently(
+        pairs.sparkSession,
+        lambda: _neighbour_lists(pairs, "product_id", "customer_id"),
+        lambda: _neighbour_lists(pairs, "customer_id", "product_id"),
+    )
 
     def at_anchor(score: float) -> DataFrame:
         return local_frame(pairs.sparkSession, [(anchor, score)], "node bigint, score double")
@@ -107,11 +110,12 @@ def walk_from_anchor(
     return scores.where("score > 0").withColumnRenamed("node", "product_id")
 
 
-def _neighbour_lists(edges: DataFrame) -> DataFrame:
+def _neighbour_lists(pairs: DataFrame, node: str, neighbour: str) -> DataFrame:
     """Each node's degree and neighbours, so that a step joins nodes rather than edges.
 
     A node with many neighbours has several rows with lists of bounded length.
     """
+    edges = pairs.select(node, neighbour).toDF("node", "neighbour")
     degrees = materialize(edges.groupBy("node").agg(F.count("*").alias("degree")), "degrees")
     page = F.expr(f"pmod(xxhash64(neighbour), ceil(degree / {_NEIGHBOURS_PER_ROW}))")
     pages = edges.join(degrees, "node").groupBy("node", "degree", page.alias("page"))

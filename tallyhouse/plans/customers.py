@@ -14,7 +14,10 @@ from tallyhouse.sources.tables import ErpTables
 
 
 def customer_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute revenue, order count, average order value and category diversity per buyer."""
+    """Describe every buyer by what they spend, how often, and across how many categories.
+
+    These are the figures behind the loyalty ranking, for all customers instead of the best.
+    """
     return loyalty.customer_value(ErpTables.open(spark, data_dir))
 
 
@@ -25,7 +28,10 @@ def loyal_customers(
     min_categories: int = MIN_CATEGORIES,
     size: int = COHORT_SIZE,
 ) -> DataFrame:
-    """Rank by average order value the customers who bought from many categories."""
+    """Name the elite customers: those who buy across the range and spend the most per order.
+
+    Orders of every status count, and so do orders without lines.
+    """
     return loyalty.loyal_cohort(ErpTables.open(spark, data_dir), min_categories, size)
 
 
@@ -37,7 +43,10 @@ def loyal_customers_by_status(
     min_categories: int = MIN_CATEGORIES,
     size: int = COHORT_SIZE,
 ) -> DataFrame:
-    """Rank the loyal customers on real sales only, leaving out orders of some statuses."""
+    """Repeat the loyalty ranking without the orders that never became sales.
+
+    Statuses are matched exactly, and an excluded order's lines add nothing to diversity.
+    """
     erp = loyalty.without_statuses(ErpTables.open(spark, data_dir), excluded_statuses)
     return loyalty.loyal_cohort(erp, min_categories, size)
 
@@ -49,23 +58,35 @@ def loyal_category_mix(
     min_categories: int = MIN_CATEGORIES,
     size: int = COHORT_SIZE,
 ) -> DataFrame:
-    """Rank the categories by the units that the top loyal customers bought."""
+    """Show what the elite customers buy, as units per category.
+
+    Only the top of the loyalty ranking counts, not everyone who has enough categories.
+    """
     return loyalty.cohort_category_mix(ErpTables.open(spark, data_dir), min_categories, size)
 
 
 def customer_profit_ranking(spark: SparkSession, data_dir: str, *, size: int = 10) -> DataFrame:
-    """Rank the customers whose purchases have earned the most."""
+    """Name the customers on whom the business has earned the most.
+
+    Profit is price less today's cost, before discounts, taxes and returns.
+    """
     return sales.rank_customer_profit(ErpTables.open(spark, data_dir), size)
 
 
 def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every buyer's recency, frequency and revenue from 1 to 5."""
+    """Grade each buyer against all others on how recently, how often and how much they bought.
+
+    5 is the best fifth. Equal values get equal grades, so the fifths may differ in size.
+    """
     habits = segments.purchase_habits(ErpTables.open(spark, data_dir)["orders"])
     return segments.score_habits(habits)
 
 
 def learned_customer_segments(spark: SparkSession, data_dir: str, *, count: int = 5) -> DataFrame:
-    """Learn customer segments from recency, frequency and revenue; segment 1 spends the most."""
+    """Let k-means find groups of buyers with like habits, where fixed grades would cut across them.
+
+    Segment 1 spends the most.
+    """
     habits = segments.purchase_habits(ErpTables.open(spark, data_dir)["orders"])
     return segments.cluster_habits(habits, count).select(
         "customer_id", "order_count", "revenue", "recency_days", "segment"
@@ -73,5 +94,9 @@ def learned_customer_segments(spark: SparkSession, data_dir: str, *, count: int
 
 
 def duplicate_customer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the customer records of one buyer, whose revenue the rankings would otherwise split."""
+    """Detect customers who registered more than once.
+
+    Records that share a tax number, phone or e-mail, directly or through others, get one group_id
+    under which their purchases can be added up.
+    """
     return identity.group_duplicate_customers(ErpTables.open(spark, data_dir)["customers"])

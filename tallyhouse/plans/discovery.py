@@ -18,7 +18,10 @@ log = logging.getLogger(__name__)
 
 
 def raw_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read every table file as text fields, padding short records and cutting long ones."""
+    """Split the records of all table files into text fields, with no schema assumed.
+
+    Each gets as many fields as its header has names; field_count shows how many it really had.
+    """
     return inference.raw_fields(Exports.open(spark, data_dir))
 
 
@@ -40,33 +43,52 @@ def infer_export_schema(
 def sampled_type_inference(
     spark: SparkSession, data_dir: str, *, sample_size: int = 2000, seed: int = 0
 ) -> DataFrame:
-    """Judge each column's family of types on a random sample, for files too large to parse."""
+    """Get a quick idea of each column's kind of values from a sample of each file.
+
+    Only the sample is parsed, so a rare odd value can go unseen. Small files are judged whole.
+    """
     return inference.sampled_families(Exports.open(spark, data_dir), sample_size, seed)
 
 
 def mixed_number_formats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the columns that write numbers both ways, such as `2` and `2.000`."""
+    """List the columns in which `107` stands beside `107.000`.
+
+    Such a column must be loaded as a decimal, even if its first records look like integers.
+    """
     return inference.columns_with_mixed_numbers(Exports.open(spark, data_dir))
 
 
 def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many different values each column has, to spot keys and code lists."""
+    """Sketch how many different values each column holds.
+
+    Nearly as many as it has values suggests a key; a handful suggests a list of codes.
+    """
     return inference.estimate_cardinalities(Exports.open(spark, data_dir))
 
 
 def discover_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Guess each table's primary key from its header, and test whether the data bears it out."""
+    """Propose a key for each table file and show the evidence for it.
+
+    The proposal is `id`, or else all `*_id` columns. It holds if no record repeats or lacks it.
+    """
     return key_discovery.primary_key_evidence(Exports.open(spark, data_dir))
 
 
 def discover_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Resolve the `*_id` columns to tables by name, and measure how many of their values match."""
+    """Propose a parent table for each `*_id` column and show the evidence for it.
+
+    A containment far below 1 exposes a wrong guess before a load fails on it. A column that points
+    to no table keeps its row, for someone to look at.
+    """
     return key_discovery.foreign_key_evidence(Exports.open(spark, data_dir))
 
 
 def export_schema_drift(
     spark: SparkSession, data_dir: str, *, old: str = OLD_EXPORT, new: str = NEW_EXPORT
 ) -> DataFrame:
-    """List the columns whose inferred declaration differs between two exports."""
+    """Warn of columns that appeared, vanished, moved or changed type since the last export.
+
+    Loads take fields by position, so any of these can break the next one.
+    """
     exports = Exports.open(spark, data_dir, old, new)
     return inference.schema_changes(inference.infer_columns(exports), old, new)

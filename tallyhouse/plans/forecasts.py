@@ -43,7 +43,10 @@ def product_demand_forecast(
 def catalog_monthly_forecast(
     spark: SparkSession, data_dir: str, *, until: date = TEST_QUARTER.last, window: int = WINDOW
 ) -> DataFrame:
-    """Build gap-free monthly demand and its moving-average forecast for all products at once."""
+    """Give every product name its monthly units and what a moving average would have predicted.
+
+    A series starts at the first sale, and months without sales count as 0.
+    """
     series = demand_series(ErpTables.open(spark, data_dir), until)
     return series.withColumn("forecast", forecast.moving_average(window))
 
@@ -51,21 +54,30 @@ def catalog_monthly_forecast(
 def catalog_forecast_accuracy(
     spark: SparkSession, data_dir: str, *, test: Months = TEST_QUARTER, window: int = WINDOW
 ) -> DataFrame:
-    """Score every product's moving-average forecast on the test months."""
+    """Show for which products the moving average can be relied on.
+
+    Each gets its mean absolute error and its predicted and real units over the test months.
+    """
     return forecast.score_moving_average(ErpTables.open(spark, data_dir), test, window)
 
 
 def forecast_window_backtest(
     spark: SparkSession, data_dir: str, *, test: Months = TEST_QUARTER
 ) -> DataFrame:
-    """Choose each product's best window on the year before the test, then score that choice."""
+    """Test whether a window tuned per product does better than three months for all.
+
+    The window is picked on the year before the test months, so the test stays unseen.
+    """
     return forecast.choose_windows(ErpTables.open(spark, data_dir), test)
 
 
 def seasonal_forecast_backtest(
     spark: SparkSession, data_dir: str, *, test: Months = TEST_YEAR, window: int = WINDOW
 ) -> DataFrame:
-    """Find the products for which last year's same month beats the moving average."""
+    """Pit the moving average against simply repeating the same month of last year.
+
+    The average lags behind a season, so the products where it loses are the seasonal ones.
+    """
     return forecast.compare_with_last_year(ErpTables.open(spark, data_dir), test, window)
 
 

@@ -17,7 +17,11 @@ from tallyhouse.streaming import ingest, orders, totals
 
 
 def orders_upsert(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
-    """Merge the order changes into the table `orders`, which starts as a copy of the ERP's."""
+    """Bring the table `orders` up to date with the change feed.
+
+    The first run copies the ERP's orders. The newest version of each order wins, whenever it
+    arrives.
+    """
     erp = ErpTables.open(spark, data_dir)
     warehouse = Warehouse.open(spark, target)
     if changes.APPLIED_CHANGES not in warehouse:
@@ -28,7 +32,10 @@ def orders_upsert(spark: SparkSession, data_dir: str, *, target: str | None = No
 def order_status_history(
     spark: SparkSession, data_dir: str, *, target: str | None = None
 ) -> DataFrame:
-    """Publish each order's states as periods of validity in `order_status_history`."""
+    """Record in `order_status_history` which state each order was in from when to when.
+
+    This answers questions about a past day, which the current row cannot.
+    """
     erp = ErpTables.open(spark, data_dir)
     periods = changes.status_periods(erp["orders"], erp["order_changes"])
     warehouse = Warehouse.open(spark, target).commit(Write("order_status_history", periods))
@@ -38,7 +45,10 @@ def order_status_history(
 def monthly_revenue_refresh(
     spark: SparkSession, data_dir: str, *, target: str | None = None
 ) -> DataFrame:
-    """Keep the table `monthly_revenue` current by restating only the months that changes touch."""
+    """Correct the table `monthly_revenue` for the change feed, leaving settled months alone.
+
+    The first run builds it from the ERP's orders.
+    """
     erp = ErpTables.open(spark, data_dir)
     warehouse = Warehouse.open(spark, target)
     if changes.MONTHLY_REVENUE not in warehouse:
@@ -54,7 +64,10 @@ def stream_export_ingest(
     target: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Type the valid export records as they arrive, and quarantine the others."""
+    """Feed the typed tables from export records as they come in.
+
+    Records that do not fit go to `quarantine`. The result counts both per export and table.
+    """
     files = read_table(spark, data_dir, "export_files")
     records = stream_table(spark, data_dir, "export_records", files_per_batch)
     warehouse = ingest.export_ingest_job(files, records, ERP_SCHEMA).catch_up(target)
@@ -68,7 +81,10 @@ def stream_order_state(
     target: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Keep the latest state of every changed order from a stream of late and repeated changes."""
+    """Maintain `order_state`: one row per changed order, as of its newest change.
+
+    A change that comes late or twice never undoes a newer one.
+    """
     job = orders.order_state_job(stream_table(spark, data_dir, "order_changes", files_per_batch))
     return orders.ORDER_STATE.read(job.catch_up(target))
 
@@ -80,7 +96,10 @@ def stream_order_payments(
     target: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Match a stream of payments to a stream of orders, to confirm those made within a week."""
+    """Add to `confirmed_payments` each payment made within a week of its order.
+
+    It does not matter which of the two is seen first, or how long the other takes.
+    """
     job = orders.payment_matching_job(
         stream_table(spark, data_dir, "orders", files_per_batch),
         stream_table(spark, data_dir, "payments", files_per_batch),
@@ -95,7 +114,10 @@ def stream_daily_revenue(
     target: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Keep daily revenue per channel current, restating the days that get late orders."""
+    """Maintain `daily_revenue` per channel from incoming orders.
+
+    An order counts on the day it was placed, even if it is stored months later.
+    """
     job = totals.daily_revenue_job(stream_table(spark, data_dir, "orders", files_per_batch))
     return totals.DAILY_REVENUE.read(job.catch_up(target))
 
@@ -107,7 +129,7 @@ def stream_product_demand(
     target: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Keep each product's monthly demand, the input of the forecast, current as lines arrive."""
+    """Maintain `product_demand`, the monthly sales per product name, from incoming order lines."""
     lines = stream_table(spark, data_dir, "order_items", files_per_batch)
     job = totals.product_demand_job(lines, ErpTables.open(spark, data_dir))
     return totals.PRODUCT_DEMAND.read(job.catch_up(target))
@@ -120,7 +142,10 @@ def stream_loyal_customers(
     target: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Track every customer who has bought from 13 categories, with their running order value."""
+    """Maintain `loyal_customers` from incoming orders.
+
+    A customer enters on reaching enough categories, with all their orders so far.
+    """
     arriving = stream_table(spark, data_dir, "orders", files_per_batch)
     job = totals.loyal_customers_job(arriving, ErpTables.open(spark, data_dir))
     return totals.LOYAL_CUSTOMERS.read(job.catch_up(target))

@@ -72,7 +72,10 @@ def load_export(
 
 
 def load_dry_run(spark: SparkSession, data_dir: str, *, schema: Schema = ERP_SCHEMA) -> DataFrame:
-    """Find each declared table's file in every export and count its records, writing nothing."""
+    """Preview a load: which declared files each export has, and how many records they hold.
+
+    No record is parsed and nothing is written.
+    """
     return loading.plan_load(Exports.open(spark, data_dir), schema)
 
 
@@ -84,7 +87,10 @@ def load_export_rollback(
     schema: Schema = ERP_SCHEMA,
     exports: tuple[str, ...] = (OLD_EXPORT, NEW_EXPORT),
 ) -> DataFrame:
-    """Load exports one over the other; a refused one leaves the last good tables in place."""
+    """Try exports in turn on one target, and show what the tables hold after each try.
+
+    A refused export is logged with its reasons, and readers keep the last accepted one.
+    """
     warehouse = Warehouse.open(spark, target)
     attempts = []
     for export_name in exports:
@@ -117,7 +123,11 @@ def load_with_quarantine(
     schema: Schema = ERP_SCHEMA,
     export: str = NEW_EXPORT,
 ) -> DataFrame:
-    """Load the usable records of a damaged export, and set the others aside with a reason."""
+    """Salvage a damaged export instead of refusing it.
+
+    The last valid record of each key is loaded. Every other goes unchanged to the table
+    `quarantine` with the reason, so the counts account for each record.
+    """
     source = Exports.open(spark, data_dir, export, schema=schema)
     warehouse = loading.load_leniently(source, schema, Warehouse.open(spark, target))
     return load_totals.outcome_counts(warehouse, schema)
@@ -132,7 +142,7 @@ def export_snapshot_diff(
     old: str = OLD_EXPORT,
     new: str = NEW_EXPORT,
 ) -> DataFrame:
-    """Derive inserts, updates and deletes from two exports, so tables can be merged, not rebuilt.
+    """Turn two full exports into a change feed, for consumers that cannot afford a reload.
 
     The table `export_changes` in `target` also holds the new record of each insert and update.
     """

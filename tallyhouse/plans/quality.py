@@ -46,7 +46,11 @@ def orders_summary_report(
 
 
 def order_column_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count nulls, zeros and negatives by channel, which tells expected gaps from faults."""
+    """Show per channel how often each order column is null, zero or negative.
+
+    The split matters: a web order without a salesperson is normal, a store order without one is
+    not.
+    """
     return profiling.column_quality(
         ErpTables.open(spark, data_dir)["orders"],
         by=["channel"],
@@ -56,48 +60,75 @@ def order_column_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_date_checks(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
-    """Count the orders that are dated in the future or whose timestamps disagree."""
+    """Count the orders whose dates would distort a time series.
+
+    The future begins after `as_of`, never at the clock, so that a run can be repeated.
+    """
     return profiling.date_faults(ErpTables.open(spark, data_dir)["orders"], as_of)
 
 
 def order_total_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the order totals more than 1.5 interquartile ranges outside the exact quartiles."""
+    """Tell how unusual the extreme order totals are.
+
+    The fences lie 1.5 interquartile ranges outside the exact quartiles.
+    """
     return outliers.outlier_summary(ErpTables.open(spark, data_dir)["orders"], "total")
 
 
 def approx_outlier_fences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each location's quartiles of order totals and count its outliers, for monitoring."""
+    """Give each location outlier fences of its own, from sketched quartiles.
+
+    The count of outliers is exact for the quartiles shown.
+    """
     orders = ErpTables.open(spark, data_dir)["orders"]
     return outliers.estimate_outliers_by_group(orders, "location_id", "total")
 
 
 def outlier_order_review(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell large orders from entry errors by checking each outlying total against its lines."""
+    """List the orders with an extreme total, and whether their lines account for it.
+
+    An explained one is a real bulk order. The others are probably typing errors.
+    """
     return outliers.review_outlying_orders(ErpTables.open(spark, data_dir))
 
 
 def order_total_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the orders whose amounts disagree with their lines or with each other."""
+    """Recompute every order from its lines and list those that do not add up.
+
+    Each gap shows where it fails: from the lines to the subtotal, or from there to the total.
+    """
     return reconciliation.unbalanced_orders(ErpTables.open(spark, data_dir))
 
 
 def order_payment_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each order its real financial state from the payments received."""
+    """Tell from the money received whether each order is settled, unpaid, underpaid or overpaid.
+
+    An order's own status does not say. A payment that was exported twice counts once.
+    """
     return reconciliation.payment_states(ErpTables.open(spark, data_dir))
 
 
 def order_net_after_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each order its total net of refunds, and say how much of it came back."""
+    """Show what is left of each order's total once its refunds are taken off.
+
+    return_state compares the units that came back with those that were bought.
+    """
     return reconciliation.net_of_returns(ErpTables.open(spark, data_dir))
 
 
 def product_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the product names that several ids share, which reports by name would merge."""
+    """List the product names that are not unique, each with its ids.
+
+    The forecasts and the refund ranking go by name, and so treat such products as one.
+    """
     return profiling.name_collisions(ErpTables.open(spark, data_dir)["products"])
 
 
 def table_reference_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the rows whose parent is missing, and which the reports' joins therefore lose."""
+    """Measure for each reference between the analysis tables how many rows point nowhere.
+
+    Those rows vanish from every report that joins along the reference.
+    """
     audit = audit_references(ErpTables.open(spark, data_dir), ERP_SCHEMA.only(*ANALYSIS_TABLES))
     return audit.withColumns(
         {name: F.concat(F.lit(TABLE_PREFIX), name) for name in ("table_name", "ref_table")}

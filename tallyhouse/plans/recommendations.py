@@ -23,12 +23,15 @@ log = logging.getLogger(__name__)
 
 
 def purchase_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List which customer has ever bought which product."""
+    """Reduce all orders to the distinct pairs of a customer and a product they have bought.
+
+    This sparse matrix is all that the recommenders know about tastes.
+    """
     return purchases.purchase_pairs(ErpTables.open(spark, data_dir))
 
 
 def interaction_density(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure the size and density of the customer-by-product purchase matrix."""
+    """Tell how much the recommenders have to go on: the share of possible pairs bought."""
     return purchases.matrix_density(purchase_interactions(spark, data_dir))
 
 
@@ -49,14 +52,21 @@ def similar_products(
 def random_walk_recommendations(
     spark: SparkSession, data_dir: str, *, product: str = ANCHOR_PRODUCT, steps: int = 10
 ) -> DataFrame:
-    """Score products by their closeness to a named product through chains of buyers."""
+    """Spread interest from a named product to its buyers, their other products, and so on.
+
+    Unlike the cosine, this also scores products that no buyer of the named one has bought.
+    """
     erp = ErpTables.open(spark, data_dir)
     (anchor,) = lookups.lowest_product_ids(erp, product, 1)
     return similarity.walk_from_anchor(purchases.stored_purchase_pairs(erp), anchor, steps)
 
 
 def product_similarity_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute the cosine of all pairs of products that share a buyer."""
+    """Export the whole product similarity matrix, without its zeros and its mirror half.
+
+    It grows with the square of the longest purchase history; shelves need only
+    `product_neighbours`.
+    """
     return similarity.similar_pairs(_stored_pairs(spark, data_dir))
 
 
@@ -67,7 +77,11 @@ def approx_similar_products(
     min_shared: int = STRONG_SHARED_BUYERS,
     min_cosine: float = STRONG_COSINE,
 ) -> DataFrame:
-    """Find the strongly similar pairs of products, skipping only pairs that cannot qualify."""
+    """List only the pairs of products with largely the same buyers.
+
+    Fixed-size signatures of the buyers discard weak pairs before they are counted. They never
+    discard a strong one, so the list is complete.
+    """
     return similarity.similar_pairs(_stored_pairs(spark, data_dir), min_shared, min_cosine)
 
 
@@ -78,7 +92,10 @@ def product_families(
     min_shared: int = STRONG_SHARED_BUYERS,
     min_cosine: float = STRONG_COSINE,
 ) -> DataFrame:
-    """Group the products that are connected by strong similarity of their buyers."""
+    """Find ranges of products that sell to the same customers.
+
+    Strongly similar pairs are chained into families, each named after its lowest product id.
+    """
     return similarity.group_into_families(_stored_pairs(spark, data_dir), min_shared, min_cosine)
 
 
@@ -94,13 +111,19 @@ def product_neighbours(
 def content_similar_products(
     spark: SparkSession, data_dir: str, *, size: int = SHELF_SIZE
 ) -> DataFrame:
-    """Find similar products by words, brand, category and price as well as by their buyers."""
+    """Give every product a shelf of similar ones, even before its first sale.
+
+    Words, brand, category and price count beside shared buyers, and `reason` says which decided.
+    """
     erp = ErpTables.open(spark, data_dir)
     return content.similar_by_content(erp, purchases.stored_purchase_pairs(erp), size)
 
 
 def cold_start_fallback(spark: SparkSession, data_dir: str, *, size: int = SHELF_SIZE) -> DataFrame:
-    """Fill the shelf of each product without buyers with the best sellers of its category."""
+    """Suggest something beside the products that the cosine recommender knows nothing about.
+
+    A product without buyers gets those of its category that have the most.
+    """
     erp = ErpTables.open(spark, data_dir)
     pairs = purchases.purchase_pairs(erp)
     return recommend.category_best_sellers_for_unsold(pairs, erp["products"], size)
@@ -109,18 +132,28 @@ def cold_start_fallback(spark: SparkSession, data_dir: str, *, size: int = SHELF
 def customer_recommendations(
     spark: SparkSession, data_dir: str, *, size: int = SHELF_SIZE
 ) -> DataFrame:
-    """Offer every customer new products from the neighbours of those they have bought."""
+    """Draw up a personal list for each customer.
+
+    Everything they own votes for its nearest neighbours, and what they already have is left out.
+    """
     return recommend.cosine_lists(_stored_pairs(spark, data_dir), size)
 
 
 def recommender_holdout(
     spark: SparkSession, data_dir: str, *, cutoff: date = HOLDOUT_START
 ) -> DataFrame:
-    """Test the cosine recommender against a best-seller list on purchases that neither has seen."""
+    """Check that personal lists are worth having, by replaying the past.
+
+    They and plain best-seller lists are built from purchases before `cutoff`, and a hit is a
+    customer who later bought something listed.
+    """
     training, test = purchases.split_purchases(ErpTables.open(spark, data_dir), cutoff)
-    methods = {"popular": recommend.best_seller_lists, "cosine": recommend.cosine_lists}
-    lists = run_concurrently(spark, lambda method: method(training), methods.values())
-    return recommend.hit_rates(dict(zip(methods, lists)), training, test)
+    popular, cosine = run_concurrently(
+        spark,
+        lambda: recommend.best_seller_lists(training),
+        lambda: recommend.cosine_lists(training),
+    )
+    return recommend.hit_rates({"popular": popular, "cosine": cosine}, training, test)
 
 
 def learned_recommendations(
@@ -131,15 +164,22 @@ def learned_recommendations(
     The hit rate on later purchases is logged beside that of the best-seller list.
     """
     training, test = purchases.split_purchases(ErpTables.open(spark, data_dir), cutoff)
-    popular = materialize(recommend.best_seller_lists(training, size), "popular")
-    learned = materialize(recommend.learned_lists(training, popular, size), "learned")
+    popular, predicted = run_concurrently(
+        spark,
+        lambda: materialize(recommend.best_seller_lists(training, size), "popular"),
+        lambda: recommend.learned_lists(training, size),
+    )
+    learned = materialize(recommend.fill_short_lists(predicted, popular, size), "learned")
     rates = recommend.hit_rates({"learned": learned, "popular": popular}, training, test)
     log.info("hit rates: %s", {row.method: row.hit_rate for row in rates.collect()})
     return learned
 
 
 def basket_rules(spark: SparkSession, data_dir: str, *, min_orders: int = MIN_ORDERS) -> DataFrame:
-    """Find products bought in the same order, with confidence and lift, for cross-selling."""
+    """Tell what else to offer once a product is in the order.
+
+    Confidence is how often the other product follows; lift is how far that exceeds chance.
+    """
     baskets = market_baskets.order_baskets(ErpTables.open(spark, data_dir))
     return market_baskets.association_rules(baskets, min_orders)
 
@@ -147,7 +187,7 @@ def basket_rules(spark: SparkSession, data_dir: str, *, min_orders: int = MIN_OR
 def frequent_product_sets(
     spark: SparkSession, data_dir: str, *, min_orders: int = MIN_ORDERS, max_size: int = 4
 ) -> DataFrame:
-    """Find small sets of products that are often ordered together, as candidates for kits."""
+    """Propose kits: small sets of products that keep turning up in the same order."""
     baskets = market_baskets.order_baskets(ErpTables.open(spark, data_dir))
     return market_baskets.kit_candidates(baskets, min_orders, max_size)
 

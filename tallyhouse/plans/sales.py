@@ -17,32 +17,50 @@ from tallyhouse.sources.warehouse import Warehouse, Write
 
 
 def sales_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute revenue, orders, customers, average order value, time span and channel split."""
+    """Sum up the whole business in one row, for the top of the dashboard.
+
+    Channels other than the stores and the web shop count in the overall figures only.
+    """
     return sales.headline_figures(ErpTables.open(spark, data_dir))
 
 
 def monthly_channel_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the monthly revenue of the stores and the web shop side by side."""
+    """Compare store and web revenue month by month.
+
+    A month without any order has no row.
+    """
     return sales.revenue_by_month_and_channel(ErpTables.open(spark, data_dir)["orders"])
 
 
 def category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank all category names by revenue, with the units sold."""
+    """Show which category names bring in the most, with their units.
+
+    It adds up order lines as they are, whatever became of their orders.
+    """
     return sales.rank_categories(ErpTables.open(spark, data_dir))
 
 
 def category_tree_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add each category's revenue to all its ancestors, at any depth."""
+    """Credit each category with the revenue of everything below it.
+
+    Depth has no limit. Categories whose parents form a loop are kept, without root and depth.
+    """
     return sales.roll_up_categories(ErpTables.open(spark, data_dir))
 
 
 def refund_loss_ranking(spark: SparkSession, data_dir: str, *, size: int = 10) -> DataFrame:
-    """Rank the product names that lose the most money to refunds."""
+    """Show which product names cost the most in refunds.
+
+    Every returned item counts, whether or not its return was accepted.
+    """
     return sales.rank_refund_losses(ErpTables.open(spark, data_dir), size)
 
 
 def product_margin_and_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set every sold product's profit beside its refund loss and return rate."""
+    """Show whether a product's returns eat up its profit.
+
+    Profit is taken at today's cost, because the ERP keeps no history of costs.
+    """
     return sales.product_margins(ErpTables.open(spark, data_dir))
 
 
@@ -54,36 +72,54 @@ def sales_fact_table(spark: SparkSession, data_dir: str, *, target: str | None =
 
 
 def approx_distinct_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each category's distinct buyers per month, per year and overall."""
+    """Sketch how many different customers each category reaches by month, by year and in all.
+
+    Buyers do not add up across months, but their sketches do. The standard error is about 1%.
+    """
     return sketches.buyers_by_category_and_period(ErpTables.open(spark, data_dir))
 
 
 def approx_best_sellers(
     spark: SparkSession, data_dir: str, *, min_share: float = 0.001, error: float = 0.0002
 ) -> DataFrame:
-    """Find the variants on a large share of all order lines without counting every variant."""
+    """Pick out, in fixed memory, the variants on at least `min_share` of all order lines.
+
+    Counts are off by at most `error` times the number of lines.
+    """
     lines = ErpTables.open(spark, data_dir)["order_items"]
     found = sketches.frequent_values(lines, "product_variant_id", min_share, error)
     return found.toDF("product_variant_id", "line_count", "total_lines")
 
 
 def calendar_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build a gap-free calendar of the sales period, with weekday names."""
+    """List every day from the first to the last order, with its weekday.
+
+    Joining sales to it is what makes the days without any visible.
+    """
     return store_calendar.sales_calendar(ErpTables.open(spark, data_dir)["orders"])
 
 
 def weekday_store_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the weekdays by mean store revenue, worst first, counting the days without sales."""
+    """Answer on which weekday the stores take in least.
+
+    Grouping the orders alone would skip the days without a sale and flatter the weakest weekdays.
+    """
     return store_calendar.weekday_sales(ErpTables.open(spark, data_dir)["orders"])
 
 
 def daily_store_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every store a daily revenue series in which days without sales appear as zero."""
+    """Lay out each store's orders and revenue on the full calendar, ready for charts and averages.
+
+    All stores share one calendar, so a store shows zeros before it opened.
+    """
     return store_calendar.daily_sales_by_location(ErpTables.open(spark, data_dir)["orders"])
 
 
 def weekday_average_bias(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each store's worst weekday, and how much ignoring idle days inflates its averages."""
+    """Compare per store the honest weekday mean with the one over selling days only.
+
+    The smaller the store, the more the second overstates. is_worst marks its weakest weekday.
+    """
     return store_calendar.weekday_bias_by_location(ErpTables.open(spark, data_dir)["orders"])
 
 

@@ -18,18 +18,28 @@ from tallyhouse.sources.typed_records import check_records
 def column_violations(
     spark: SparkSession, data_dir: str, *, schema: Schema = ERP_SCHEMA
 ) -> DataFrame:
-    """Count for each declared column the missing, malformed and oversize values."""
+    """Show column by column why records would be refused.
+
+    A value is missing, malformed or oversize. Records with the wrong number of fields are counted
+    apart, since their values cannot be placed.
+    """
     exports = Exports.open(spark, data_dir)
     return constraints.faults_by_column(exports, schema, check_records(exports, schema))
 
 
 def duplicate_keys(spark: SparkSession, data_dir: str, *, schema: Schema = ERP_SCHEMA) -> DataFrame:
-    """List the primary keys that several valid records hold, and whether they are copies."""
+    """List the keys that more than one valid record holds.
+
+    A version_count of 1 means mere copies; more means that the records contradict each other.
+    """
     return constraints.repeated_keys(check_records(Exports.open(spark, data_dir), schema), schema)
 
 
 def orphan_keys(spark: SparkSession, data_dir: str, *, schema: Schema = ERP_SCHEMA) -> DataFrame:
-    """Count for each declared foreign key the valid records that point at no valid record."""
+    """Measure how badly each declared foreign key is broken in each export.
+
+    Only valid records take part, on both sides, and a null reference is no fault.
+    """
     exports = Exports.open(spark, data_dir)
     return constraints.orphans_by_foreign_key(exports, schema, check_records(exports, schema))
 
@@ -37,13 +47,20 @@ def orphan_keys(spark: SparkSession, data_dir: str, *, schema: Schema = ERP_SCHE
 def cascading_orphans(
     spark: SparkSession, data_dir: str, *, export: str = NEW_EXPORT, schema: Schema = ERP_SCHEMA
 ) -> DataFrame:
-    """List the records that must go, directly or with their parents, for foreign keys to hold."""
+    """Work out what it would cost to make a damaged export's references sound.
+
+    Dropping an orphan makes orphans of its children. Each row is a record that would have to go,
+    and removal_round says how many steps it is from the original gap.
+    """
     checked = check_records(Exports.open(spark, data_dir, export, schema=schema), schema)
     return constraints.cascade_removals(checked, schema).withColumnRenamed("wave", "removal_round")
 
 
 def polymorphic_reference_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check the stock movements' references, which name their own target table row by row."""
+    """Follow each stock movement to the document that caused it.
+
+    The movement itself names the table to look in, which no declared constraint can express.
+    """
     findings = constraints.polymorphic_references(
         Exports.open(spark, data_dir),
         ERP_SCHEMA,
@@ -55,7 +72,10 @@ def polymorphic_reference_check(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def typed_orders_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the valid records of the exported orders as typed rows."""
+    """Use the exported orders as a typed table without loading anything.
+
+    A record that does not fit the declaration is left out whole; no bad value becomes a null.
+    """
     exports = Exports.open(spark, data_dir, schema=ERP_SCHEMA.only("orders"))
     return export_reports.scan_table(exports, "orders")
 
@@ -63,12 +83,19 @@ def typed_orders_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def variant_attribute_typing(
     spark: SparkSession, data_dir: str, *, export: str = OLD_EXPORT
 ) -> DataFrame:
-    """Turn the product attributes, exported as text, into numbers, booleans and text."""
+    """Make the variants' attribute values usable as numbers, booleans or text.
+
+    The ERP stores them all as text, with the intended type in a lookup table. `conforms` is false
+    where a value cannot be read that way.
+    """
     exports = Exports.open(spark, data_dir, export, schema=export_reports.ATTRIBUTE_TABLES)
     return export_reports.typed_attributes(exports)
 
 
 def export_to_sales_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report each month's sales per category straight from the raw export."""
+    """Get sales by month and category out of an export that has not been, or cannot be, loaded.
+
+    It uses the last valid record of each id, and skips the lines that then lack a parent.
+    """
     exports = Exports.open(spark, data_dir, schema=export_reports.SALES_TABLES)
     return export_reports.monthly_category_sales(exports)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 from typing import TypeVar
@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from tallyhouse.runtime.scratch import materialize
 
-Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 _SMALL_INPUT_BYTES_PER_CORE = 16 << 20
@@ -74,13 +73,12 @@ def with_once(frame: DataFrame, name: str, value: Column) -> DataFrame:
     return frame.withColumn(name, value).withColumn(name, F.explode(F.array(name)))
 
 
-def run_concurrently(
-    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
-) -> list[Result]:
-    """Submit independent Spark actions side by side, so that small ones do not idle the cluster."""
+def run_concurrently(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
+    """Run independent steps side by side, so that small Spark jobs do not idle the cluster."""
     with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:
+        # Each step needs its own copy of the caller's job group and scratch scope.
         pending = [
-            pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
-            for item in items
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(step))
+            for step in steps
         ]
         return [future.result() for future in pending]

@@ -13,6 +13,7 @@ import re
 import uuid
 from collections.abc import Collection, Mapping
 from dataclasses import asdict, dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -100,13 +101,9 @@ class Warehouse:
     def commit(self, *writes: Write, batch: int | None = None) -> Warehouse:
         """Apply all writes at once, recording the stream batch that they belong to."""
         commit_id = f"{self.version + 1:08d}-{uuid.uuid4().hex[:12]}"
-
-        def store(numbered: tuple[int, Write]) -> tuple[str, StoredTable]:
-            number, write = numbered
-            readable_name = re.sub(r"[^A-Za-z0-9_]", "_", write.table)
-            return write.table, self._store(write, f"{commit_id}-{number}-{readable_name}")
-
-        tables = {**self.tables, **dict(run_concurrently(self.spark, store, enumerate(writes)))}
+        steps = (partial(self._store, write, f"{commit_id}-{n}") for n, write in enumerate(writes))
+        stored = run_concurrently(self.spark, *steps)
+        tables = {**self.tables, **{write.table: table for write, table in zip(writes, stored)}}
         last_batch = self.last_batch if batch is None else batch
         manifest = {
             "tables": {name: asdict(table) for name, table in tables.items()},
@@ -135,8 +132,9 @@ class Warehouse:
             if name not in live and int(name.partition("-")[0]) <= self.version
         ]
 
-    def _store(self, write: Write, folder: str) -> StoredTable:
+    def _store(self, write: Write, write_id: str) -> StoredTable:
         """Write the rows to a new folder and describe the table as it will be afterwards."""
+        folder = f"{write_id}-{re.sub('[^A-Za-z0-9_]', '_', write.table)}"
         path = f"{self.root}/data/{folder}"
         if write.part is None:
             write.rows.write.parquet(path)
