@@ -1,10 +1,10 @@
-"""Cut a folder of CSV files into numbered raw records, with every file split across tasks.
+"""Cut folders of CSV files into raw records, with every file split across tasks.
 
 Spark's CSV reader gives a file with quoted line breaks to a single task, skips blank lines and
-drops the raw text. Here the files are read as lines instead. A line ends a record when the quotes
-up to its end are even in number. Each file split counts its own quotes, a running sum over the
-splits tells each whether it starts inside a quoted field, and only the lines of records that span
-several are regrouped.
+drops the raw text. Here the files are read as lines instead. A line with an odd number of quotes
+opens a record of several lines, and the next such line closes it. Running sums over the file splits
+tell each split how many lines, and how many odd ones, come before it. Only the splits that hold
+parts of such records are shuffled.
 """
 
 from __future__ import annotations
@@ -22,10 +22,11 @@ from tallyhouse.runtime.scratch import materialize
 from tallyhouse.sources.local import local_frame
 from tallyhouse.sources.schema import Schema
 
-# A record id is its file id in the high bits and its number within the file in these low ones.
-_RECORD_NUMBER_BITS = 44
+# A record id reads as the id of its file followed by the number of the line on which it starts.
+_LINES_PER_FILE = 10**13
 
 _LISTING = "file_id bigint, export_name string, file_name string"
+_SPLIT = ["file_id", "split"]
 
 
 def export_folders(spark: SparkSession, location: str, names: Sequence[str]) -> dict[str, str]:
@@ -48,19 +49,22 @@ def read_csv_exports(
             names = [table.file_name for table in schema if table.file_name in names]
         own = [(next(file_ids), export_name, name) for name in names]
         paths = [escape_glob(f"{folder}/{name}") for name in names]
-        scans.append(_lines_by_split(spark, paths, local_frame(spark, own, _LISTING)))
+        scans.append(_read_lines(spark, paths).join(local_frame(spark, own, _LISTING), "file_name"))
         entries += own
     listing = local_frame(spark, entries, _LISTING)
-    lines = materialize(reduce(lambda left, right: left.union(right), scans), "csv-lines")
-    splits = materialize(_split_offsets(lines), "csv-splits")
+
+    # Writing the lines pins their splits and serial numbers for the passes that follow.
+    lines = reduce(lambda left, right: left.union(right), scans).drop("export_name", "file_name")
+    lines = materialize(lines, "csv-lines")
+    splits = materialize(_describe_splits(lines), "csv-splits")
     _require_well_formed(splits, listing)
     records = materialize(_assemble_records(lines, splits), "csv-records")
 
-    headers = records.where("record_number = 0").select("file_id", "record_text")
+    headers = records.where("line_number = 1")
     header_text = F.coalesce("record_text", F.lit("")).alias("header_text")
     files = listing.join(headers, "file_id", "left").select(*listing.columns, header_text)
-    record_id = F.shiftleft("file_id", _RECORD_NUMBER_BITS) + F.col("record_number")
-    body = records.where("record_number > 0")
+    record_id = F.col("file_id") * _LINES_PER_FILE + F.col("line_number")
+    body = records.where("line_number > 1")
     return (
         materialize(files, "csv-files"),
         body.select(record_id.alias("record_id"), "file_id", "record_text"),
@@ -74,58 +78,40 @@ def _csv_file_names(spark: SparkSession, folder: str) -> list[str]:
     return [name for name in found if name.lower().endswith(".csv") and name[0] not in "._"]
 
 
-def _lines_by_split(spark: SparkSession, paths: list[str], listing: DataFrame) -> DataFrame:
-    """Number the lines of each split and count, from the split's start, quotes and even lines."""
-    lines = spark.read.text(paths, lineSep="\n").select(
+def _read_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    return spark.read.text(paths, lineSep="\n").select(
         _decoded_name(F.col("_metadata.file_name")).alias("file_name"),
         F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("read_order"),
+        F.monotonically_increasing_id().alias("serial"),
         F.col("value").alias("line"),
-    )
-    in_order = Window.partitionBy("file_id", "split").orderBy("read_order")
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    quotes = F.octet_length("line") - F.octet_length(F.replace("line", F.lit('"')))
-    return (
-        lines.join(listing, "file_name")
-        .withColumn("parity", F.sum(quotes).over(so_far) % 2)
-        .select(
-            "file_id",
-            "split",
-            "line",
-            "parity",
-            F.is_valid_utf8("line").alias("is_text"),
-            F.count("*").over(so_far).alias("line_number"),
-            F.count_if(F.col("parity") == 0).over(so_far).alias("even_lines"),
-        )
+        (quotes % 2 == 1).alias("is_odd"),
+        F.is_valid_utf8("value").alias("is_text"),
     )
 
 
-def _split_offsets(lines: DataFrame) -> DataFrame:
-    """For each split, the quote parity at its start and the records that end before it."""
-    totals = lines.groupBy("file_id", "split").agg(
-        F.bool_and("is_text").alias("is_text"),
-        F.max("line_number").alias("line_number"),
-        F.max("even_lines").alias("even_lines"),
-        F.max_by("parity", "line_number").alias("split_parity"),
-    )
-    earlier = (
-        Window.partitionBy("file_id").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+def _describe_splits(lines: DataFrame) -> DataFrame:
+    """Per split: its odd lines, those before it, and what turns its serials into line numbers."""
+    totals = lines.groupBy(*_SPLIT).agg(
+        F.count("*").alias("lines"),
+        F.count_if("is_odd").alias("odd_lines"),
+        F.max("serial").alias("last_serial"),
+        F.bool_and("is_text").alias("all_text"),
     )
-    start_parity = F.coalesce(F.sum("split_parity").over(earlier), F.lit(0)) % 2
-    return totals.withColumn("start_parity", start_parity).select(
-        "file_id",
-        "split",
-        "is_text",
-        "split_parity",
-        "start_parity",
-        F.coalesce(F.sum(_record_ends()).over(earlier), F.lit(0)).alias("records_before"),
+    so_far = Window.partitionBy("file_id").orderBy("split")
+    return totals.select(
+        *_SPLIT,
+        "all_text",
+        "odd_lines",
+        (F.sum("odd_lines").over(so_far) - F.col("odd_lines")).alias("odd_before"),
+        (F.sum("lines").over(so_far) - F.col("last_serial")).alias("shift"),
     )
 
 
 def _require_well_formed(splits: DataFrame, listing: DataFrame) -> None:
     files = splits.groupBy("file_id").agg(
-        F.when(~F.bool_and("is_text"), "is not UTF-8")
-        .when(F.sum("split_parity") % 2 == 1, "has a quote that is never closed")
+        F.when(~F.bool_and("all_text"), "is not UTF-8")
+        .when(F.sum("odd_lines") % 2 == 1, "has a quote that is never closed")
         .alias("problem")
     )
     if broken := files.dropna().join(listing, "file_id").first():
@@ -133,32 +119,32 @@ def _require_well_formed(splits: DataFrame, listing: DataFrame) -> None:
 
 
 def _assemble_records(lines: DataFrame, splits: DataFrame) -> DataFrame:
-    ends_record = F.col("parity") == F.col("start_parity")
-    even_quotes = F.regexp_count("line", F.lit('"')) % 2 == 0
-    numbered = lines.join(splits, ["file_id", "split"]).withColumns(
-        {
-            "record_number": F.col("records_before") + _record_ends() - ends_record.cast("int"),
-            "is_whole": ends_record & even_quotes,
-        }
-    )
-    whole = numbered.where("is_whole").select("file_id", "record_number", "line")
-    pieces = F.sort_array(F.collect_list(F.struct("split", "line_number", "line")))
-    joined = (
-        numbered.where("not is_whole")
-        .groupBy("file_id", "record_number")
-        .agg(F.array_join(pieces["line"], "\n").alias("line"))
+    """file_id, the line_number on which a record starts, and its record_text."""
+    columns = ["file_id", "line_number", "line"]
+    numbered = lines.join(splits, _SPLIT).withColumn("line_number", F.expr("serial + shift"))
+    is_simple = F.expr("odd_lines = 0 and odd_before % 2 = 0")
+
+    in_order = Window.partitionBy(*_SPLIT).orderBy("serial")
+    odd_so_far = F.col("odd_before") + F.count_if("is_odd").over(in_order)
+    mixed = numbered.where(~is_simple).withColumn("odd_so_far", odd_so_far)
+    is_piece = F.expr("is_odd or odd_so_far % 2 = 1")
+    pieces = F.sort_array(F.collect_list(F.struct("line_number", "line")))
+    rejoined = (
+        mixed.where(is_piece)
+        .groupBy("file_id", F.expr("(odd_so_far + 1) div 2"))
+        .agg(
+            F.min("line_number").alias("line_number"),
+            F.array_join(pieces["line"], "\n").alias("line"),
+        )
     )
+
+    whole = numbered.where(is_simple).select(columns).union(mixed.where(~is_piece).select(columns))
     line = F.col("line")
     text = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-    return whole.unionByName(joined).select("file_id", "record_number", text.alias("record_text"))
-
-
-def _record_ends() -> Column:
-    """How many lines of a split, up to the current one, end a record."""
-    even, total = F.col("even_lines"), F.col("line_number")
-    return F.when(F.col("start_parity") == 0, even).otherwise(total - even)
+    return whole.union(rejoined.select(columns)).withColumn("record_text", text).drop("line")
 
 
 def _decoded_name(uri_name: Column) -> Column:
     """File metadata is percent-encoded, and a plus in it is a real plus."""
-    return F.url_decode(F.replace(uri_name, F.lit("+"), F.lit("%2B")))
+    decoded = F.url_decode(F.replace(uri_name, F.lit("+"), F.lit("%2B")))
+    return F.when(uri_name.contains("%"), decoded).otherwise(uri_name)

@@ -96,3 +96,8 @@ def test_a_file_in_another_encoding_is_an_error(spark, tmp_path):
     (tmp_path / "parts.csv").write_text("name\nPeças\n", encoding="latin-1")
     with pytest.raises(ExportError, match="parts.csv is not UTF-8"):
         raw_csv_scan(spark, str(tmp_path))
+
+
+def test_a_record_id_ends_in_the_line_on_which_the_record_starts(spark, tmp_path):
+    folder = write_csv_folder(tmp_path, {"notes.csv": ["text", '"a\n\nb","c\nd"', "e"]})
+    assert [row[0] % 1000 for row in rows_of(Exports.open(spark, folder).records)] == [2, 6]
