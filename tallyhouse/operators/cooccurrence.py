@@ -8,20 +8,22 @@ measures keep that in check without losing any result:
   hold it, and their share of any count is the number of bits that the masks have in common. Only
   those items of a giant are paired that could reach the result through giants alone.
 - What must be paired is cut into tiles of bounded size, which are spread over all tasks.
-- Items take their statistics along, so pairs are weeded out where they arise and shuffled once.
+- Items take their statistics along, so pairs are weeded out where they arise.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import islice
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.money import or_zero
+from tallyhouse.operators.partner_counts import closest_partners
 from tallyhouse.operators.relational import top_per_group, union_all
 from tallyhouse.runtime.scratch import materialize
-from tallyhouse.runtime.tuning import fan_out, fit_broadcast
+from tallyhouse.runtime.tuning import fan_out
 
 TILE_SIZE = 512
 MAX_GIANTS = 64
@@ -36,13 +38,16 @@ class Baskets:
     """Baskets prepared for counting.
 
     `entries` has basket, item and the number of tiles of that basket. `items` has item, its support
-    (the baskets that hold it), its mask over the giants, and a signature with a bit set for the
-    hash of each of its baskets. `giants` has their sizes by id, largest first like the mask's bits.
+    (the baskets that hold it), the tiles_met in them, its mask over the giants, and a signature
+    with a bit set for the hash of each of its baskets. `giants` has their sizes by id, largest first
+    like the mask's bits. `narrow_pairs` counts the ordered pairs in the baskets of a single tile.
     """
 
     entries: DataFrame
     items: DataFrame
     giants: dict[int, int]
+    basket_count: int
+    narrow_pairs: float
 
     @classmethod
     def of(
@@ -58,14 +63,27 @@ class Baskets:
         if not 0 < max_giants <= MAX_GIANTS:
             raise ValueError(f"a mask holds 1 to {MAX_GIANTS} giants")
         entries = rows.select(F.col(basket).alias("basket"), F.col(item).alias("item"))
-        wide = entries.groupBy("basket").count().where(F.col("count") > tile_size)
-        giants = dict(wide.orderBy(F.desc("count"), "basket").take(max_giants))
+        sizes = entries.groupBy("basket").agg(F.count("*").alias("size"))
+        is_wide = F.col("size") > tile_size
+        # Wide baskets keep a row each, after one that sums up all the others.
+        census = (
+            sizes.groupBy(F.when(is_wide, F.col("basket")).alias("basket"))
+            .agg(F.count("*").alias("baskets"), F.sum(F.pow("size", 2)).alias("pairs"))
+            .orderBy(F.col("basket").isNotNull(), F.desc("pairs"), "basket")
+            .take(max_giants + 1)
+        )
+        narrow = [row for row in census if row.basket is None]
+        giants = {row.basket: round(row.pairs**0.5) for row in census[len(narrow) :][:max_giants]}
+        basket_count = sum(row.baskets for row in narrow)
+        if giants:
+            tiles = F.ceil(F.col("size") / tile_size).alias("tiles")
+            wide = materialize(sizes.where(is_wide).select("basket", tiles), "tiles")
+            basket_count += wide.count()
+            entries = entries.join(wide, "basket", "left").fillna(1, "tiles")
+        else:
+            entries = entries.withColumn("tiles", F.lit(1))
         items = materialize(_item_statistics(entries, list(giants)), "items")
-        if not giants:
-            return cls(entries.withColumn("tiles", F.lit(1)), items, giants)
-        tiles = wide.select("basket", F.ceil(F.col("count") / tile_size).alias("tiles"))
-        tiled = entries.join(materialize(tiles, "tiles"), "basket", "left").fillna(1, "tiles")
-        return cls(tiled, items, giants)
+        return cls(entries, items, giants, basket_count, sum(row.pairs for row in narrow))
 
     def pairs(self, min_shared: int = 1, min_cosine: float = 0.0) -> DataFrame:
         """The pairs a < b that reach both thresholds: support_a, support_b, shared and cosine."""
@@ -88,12 +106,12 @@ class Baskets:
         between two rare items from scoring like a habit.
         """
         giants = self._giants_worth_masking(size)
-        support = (F.col("support") + damping).alias("support")
-        items = self.items.select("item", support, _leading_bits(len(giants)).alias("mask"))
-        meetings = Baskets(self.entries, items, giants)._meetings_for_lists(size)
-        scored = both_ways(_add_up(meetings)).withColumn("closeness", _closeness())
-        if fit_broadcast(items):
-            scored = _contenders(scored, size)
+        traits = {"support": F.col("support") + damping, "mask": _leading_bits(len(giants))}
+        masked = replace(self, items=self.items.withColumns(traits), giants=giants)
+        meetings = masked._best_meetings_outside_giants(size)
+        if giants:
+            meetings = meetings.union(masked._best_meetings_in_giants(size))
+        scored = _add_up(meetings).withColumn("closeness", _closeness())
         best = top_per_group(scored, ["a"], size, F.desc("closeness"), "b")
         return best.drop("closeness").withColumn("cosine", _cosine())
 
@@ -144,7 +162,7 @@ class Baskets:
             F.greatest("x.item", "y.item").alias("b"),
             F.expr("if(x.item < y.item, y.support, x.support)").alias("support_b"),
             in_giants.alias("in_giants"),
-            (~self._in_giant()).alias("counts"),
+            (~self._in_giant()).cast("int").alias("elsewhere"),
         )
 
     def _giants_worth_masking(self, size: int) -> dict[int, int]:
@@ -165,37 +183,37 @@ class Baskets:
 
         return dict(islice(self.giants.items(), min(options, key=work)))
 
-    def _meetings_for_lists(self, size: int) -> DataFrame:
-        ordinary = self.entries.where(~self._in_giant()).join(self.items, "item")
-        meetings = self._meetings(_pairs_within(ordinary, "support", "mask"))
-        return meetings.union(self._best_meetings_in_giants(size)) if self.giants else meetings
+    def _best_meetings_outside_giants(self, size: int) -> DataFrame:
+        """Each item a with the partners b that could make its list by way of ordinary baskets."""
+        ordinary = self.entries.where(~self._in_giant())
+        pair_count = self.narrow_pairs
+        if self.giants:
+            wide = ordinary.where("tiles > 1").groupBy("basket").count()
+            pair_count += wide.agg(or_zero(F.sum(F.pow("count", 2)))).first()[0]
+        return closest_partners(ordinary.join(self.items, "item"), pair_count, size)
 
     def _best_meetings_in_giants(self, size: int) -> DataFrame:
-        """The `_meetings` that could make an item's list although the two meet in giants only.
+        """Each item a with the partners b that could make its list by way of giants alone.
 
         Items with the same mask look alike to the giants. Among them the rarest score highest, so
         the first few stand for all as partners, and the very first draws up a shortlist for all.
         That is one longer than asked, because it may hold the item itself.
         """
-        marked = self.items.where("mask != 0")
+        marked = self.items.where("mask != 0").select("item", "support", "mask")
         stand_ins = top_per_group(marked, ["mask"], size + 1, "support", "item")
         stand_ins = materialize(stand_ins, "stand-ins")
         entries = self.entries.where(self._in_giant()).join(stand_ins, "item")
-        itself = stand_ins.select(F.struct("*").alias("x")).withColumn("y", F.col("x"))
-        offers = (
+        others = (
             _pairs_within(entries, "support", "mask", "rank")
             .selectExpr("stack(2, x, y, y, x) as (x, y)")
-            .union(itself)
-            .where("x.rank = 1")
-            .select("x.mask", "y", F.bit_count(_common_giants()).alias("shared"))
-            .withColumn("support_b", F.col("y.support"))
-            .distinct()
+            .select("x.rank", "x.mask", "y.item", "y.support", F.bit_count(_common_giants()))
         )
-        shortlists = top_per_group(offers, ["mask"], size + 1, _closeness().desc(), "y.item")
-        shortlists = shortlists.select("mask", F.col("y").dropFields("rank").alias("y"))
-        found = marked.withColumn("x", F.struct("*")).join(materialize(shortlists, "lists"), "mask")
-        in_a_giant = found.where("x.item != y.item").withColumn("basket", F.lit(min(self.giants)))
-        return self._meetings(in_a_giant)
+        itself = stand_ins.select("rank", "mask", "item", "support", F.bit_count("mask"))
+        offers = others.union(itself).toDF("own_rank", "mask", "b", "support_b", "shared")
+        offers = offers.where("own_rank = 1").drop("own_rank").distinct()
+        shortlists = top_per_group(offers, ["mask"], size + 1, _closeness().desc(), "b")
+        found = marked.join(materialize(shortlists, "lists"), "mask").where("item != b")
+        return found.selectExpr("item", "support", "b", "support_b", "shared", "0 as elsewhere")
 
 
 def both_ways(pairs: DataFrame) -> DataFrame:
@@ -209,6 +227,7 @@ def _item_statistics(entries: DataFrame, giants: list[int]) -> DataFrame:
     word = f"pmod(shiftright(hash(basket), 6), {len(_SIGNATURE)})"
     statistics = {
         "support": "count(*)",
+        "tiles_met": "sum(tiles)",
         "mask": f"bit_or(if({place} > 0, shiftleft(1L, int({place}) - 1), 0))",
         **{
             name: f"bit_or(if({word} = {number}, shiftleft(1L, hash(basket) & 63), 0))"
@@ -223,28 +242,22 @@ def _pairs_within(entries: DataFrame, *traits: str, within: tuple[str, ...] = ()
 
     A basket's items are hashed into its tiles, and each pair of tiles is a unit of work of its own.
     """
-    block = ["basket", *within, "low", "high"]
+    unit = ["basket", *within, "low", "high"]
     copies = (
         entries.withColumn("tile", F.expr("pmod(xxhash64(item), tiles)"))
         .withColumn("partner", F.expr("explode(sequence(0, tiles - 1))"))
         .selectExpr("*", "least(tile, partner) as low", "greatest(tile, partner) as high")
-        .withColumn("member", F.struct("item", *traits))
+        .select(*unit, F.struct("item", "tile", "tiles", *traits).alias("x"))
     )
-    blocks = (
-        fan_out(copies, *block)
-        .groupBy(*block, "tiles")
-        .agg(
-            F.expr("collect_list(member) filter (where tile = low)").alias("low_members"),
-            F.expr("collect_list(member) filter (where tile != low)").alias("high_members"),
-        )
-    )
-    others = "if(low = high, slice(low_members, at + 2, size(low_members)), high_members)"
-    firsts = blocks.selectExpr("*", "posexplode(low_members) as (at, x)")
-    return firsts.selectExpr("basket", "tiles", *within, "x", f"explode({others}) as y")
+    # Both sides read the same shuffle.
+    members = fan_out(copies, *unit)
+    met = members.join(members.withColumnRenamed("x", "y").hint("merge"), unit)
+    once = met.where("if(low = high, x.item < y.item, x.tile < y.tile)")
+    return once.select("basket", "x.tiles", *within, "x", "y")
 
 
 def _add_up(meetings: DataFrame) -> DataFrame:
-    counts = meetings.groupBy(*_PAIR, "in_giants").agg(F.count_if("counts").alias("elsewhere"))
+    counts = meetings.groupBy(*_PAIR, "in_giants").agg(F.sum("elsewhere").alias("elsewhere"))
     return counts.selectExpr(*_PAIR, "elsewhere + in_giants as shared")
 
 
@@ -259,23 +272,6 @@ def _might_reach(cosine: float) -> Column:
     return F.expr("x.support + y.support") - unshared >= 2 * needed
 
 
-def _contenders(scored: DataFrame, size: int) -> DataFrame:
-    """Discard, without sorting, most partners that cannot be among an item's closest.
-
-    Its repeated partners are dealt into `size` lanes. If each lane has one that is at least so
-    close, no partner below that mark can make the list. The marks, one per item, are broadcast.
-    """
-    marks = (
-        scored.where("shared > 1")
-        .groupBy("a", F.pmod(F.hash("b"), F.lit(size)))
-        .agg(F.max("closeness").alias("best"))
-        .groupBy("a")
-        .agg(F.when(F.count("*") == size, F.min("best")).alias("mark"))
-    )
-    marked = scored.join(F.broadcast(marks), "a", "left")
-    return marked.where("mark is null or closeness >= mark").drop("mark")
-
-
 def _leading_bits(count: int) -> Column:
     """An item's mask over the first few giants only."""
     return F.col("mask").bitwiseAND(2**count - 1 if count < MAX_GIANTS else -1)

@@ -26,14 +26,13 @@ def order_baskets(erp: ErpTables) -> Baskets:
 
 def association_rules(baskets: Baskets, min_orders: int = MIN_ORDERS) -> DataFrame:
     """For both directions of each frequent pair: shared_orders, confidence and lift."""
-    basket_count = baskets.entries.agg(F.count_distinct("basket")).scalar()
     supports = F.col("support_a").cast("double") * F.col("support_b")
     return both_ways(baskets.pairs(min_orders)).select(
         F.col("a").alias("product_id"),
         F.col("b").alias("other_id"),
         F.col("shared").alias("shared_orders"),
         (F.col("shared") / F.col("support_a")).alias("confidence"),
-        (F.col("shared") / supports * basket_count).alias("lift"),
+        (F.col("shared") / supports * baskets.basket_count).alias("lift"),
     )
 
 

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -82,3 +83,8 @@ def run_concurrently(spark: SparkSession, *steps: Callable[[], Result]) -> list[
             for step in steps
         ]
         return [future.result() for future in pending]
+
+
+def ship_with_tasks(module_name: str) -> None:
+    """Send a module's functions along with each task, so that executors need not import it."""
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])

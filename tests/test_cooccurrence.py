@@ -9,6 +9,7 @@ from itertools import combinations
 
 import pytest
 
+from tallyhouse.operators import partner_counts
 from tallyhouse.operators.cooccurrence import Baskets
 from tallyhouse.sources.local import local_frame
 from tests.comparison import rows_of
@@ -50,8 +51,17 @@ def test_pairs(baskets, min_shared, min_cosine):
     assert rows_of(found) == sorted(expected)
 
 
-@pytest.mark.parametrize(("size", "damping"), [(1, 0), (3, 2)])
-def test_nearest(baskets, size, damping):
+@pytest.mark.parametrize(
+    ("size", "damping", "limits"),
+    [
+        (1, 0, {}),
+        (3, 2, {}),
+        (3, 0, {"TILES_PER_ITEM": 25, "PAIRS_PER_BLOCK": 200, "_PAIRS_PER_SORT": 30}),
+    ],
+)
+def test_nearest(baskets, monkeypatch, size, damping, limits):
+    for name, limit in limits.items():
+        monkeypatch.setattr(partner_counts, name, limit)
     partners = {item: [] for item in SUPPORT}
     for pair, shared in together(2).items():
         for a, b in (pair, pair[::-1]):
@@ -65,6 +75,20 @@ def test_nearest(baskets, size, damping):
     assert rows_of(found) == sorted(expected)
 
 
+def test_narrow_and_wide_baskets_are_all_counted(baskets):
+    assert baskets.basket_count == len(CONTENTS)
+
+
+def test_an_item_in_every_basket_is_counted_in_parts_that_add_up(spark):
+    carts = 4 * partner_counts.TILES_PER_ITEM
+    rows = spark.range(carts).selectExpr("id as cart", "explode(array(-1, id % 8)) as article")
+    nearest = Baskets.of(rows, "cart", "article").nearest(2).where("a <= 0")
+    assert rows_of(nearest.select("a", "rank", "b", "shared")) == [
+        *[(-1, 1, 0, carts // 8), (-1, 2, 1, carts // 8)],
+        (0, 1, -1, carts // 8),
+    ]
+
+
 def test_frequent_sets(baskets):
     expected = [
         (list(items), shared)
