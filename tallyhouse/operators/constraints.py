@@ -32,7 +32,7 @@ _HOLDER = -1
 
 def keyed_records(checked: DataFrame, schema: Schema) -> DataFrame:
     """The valid records with their key and links."""
-    return with_keys(parse_valid(checked, schema), schema)
+    return with_keys(parse_valid(checked), schema)
 
 
 def last_of_each_key(keyed: DataFrame) -> DataFrame:
@@ -83,11 +83,8 @@ def repeated_keys(checked: DataFrame, schema: Schema) -> DataFrame:
 
 def orphans_by_foreign_key(exports: Exports, schema: Schema, checked: DataFrame) -> DataFrame:
     """Per export and foreign key: the references checked, the orphans and their missing_ids."""
-    own_key = f"struct(table_number as ref_number, {_HOLDER} as slot, key as key)"
-    mentions = keyed_records(checked, schema).selectExpr(
-        "export_name", f"inline(array_append(links, {own_key}))"
-    )
-    counts = _count_orphans(mentions, schema, exports.files.select("export_name").distinct())
+    every_export = exports.files.select("export_name").distinct()
+    counts = _count_orphans(_key_mentions(checked, schema), schema, every_export)
     return counts.selectExpr(
         "export_name",
         "table_name",
@@ -99,6 +96,25 @@ def orphans_by_foreign_key(exports: Exports, schema: Schema, checked: DataFrame)
     )
 
 
+def broken_keys(checked: DataFrame, schema: Schema) -> DataFrame:
+    """Check all primary and foreign keys of one export in a single pass.
+
+    There is a row for each ref_number, a table with keys that are not held exactly once. It has the
+    number of repeated_keys, an example of them, and by slot the orphans that refer to the table.
+    """
+    keys = _tally_mentions(_key_mentions(checked, schema), schema)
+    orphans = ", ".join(f"sum(if(holders = 0, counts[{slot}], 0))" for slot in _slots(schema))
+    return (
+        keys.where("key is not null and holders != 1")
+        .groupBy("ref_number")
+        .agg(
+            F.expr("count_if(holders > 1)").alias("repeated_keys"),
+            F.expr("min(key) filter (where holders > 1)").alias("example"),
+            F.expr(f"array({orphans})").alias("orphans"),
+        )
+    )
+
+
 def audit_references(erp: ErpTables, schema: Schema) -> DataFrame:
     """Per foreign key between typed tables: row_count, null_refs, orphans and missing_ids."""
     roles: dict[str, set[tuple[int, int, str]]] = defaultdict(set)
@@ -129,7 +145,7 @@ def polymorphic_references(
         return check_records(exports.declared_in(schema.only(*tables)), schema)
 
     target = ["export_name", "table_name", "key"]
-    rows = typed_rows(parse_valid(checked(table), schema), schema, table, "export_name")
+    rows = typed_rows(parse_valid(checked(table)), schema, table, "export_name")
     references = rows.select("export_name", table_column, F.col(id_column).cast("string"))
     references = materialize(references.toDF(*target).groupBy(*target).count(), "references")
 
@@ -177,21 +193,37 @@ def cascade_removals(checked: DataFrame, schema: Schema) -> DataFrame:
     return removed.select("record_id", "table_name", "wave")
 
 
-def _count_orphans(mentions: DataFrame, schema: Schema, scopes: DataFrame) -> DataFrame:
-    """For each row of `scopes` and foreign key: row_count, null_refs, orphans and missing_ids.
+def _key_mentions(checked: DataFrame, schema: Schema) -> DataFrame:
+    own_key = f"struct(table_number as ref_number, {_HOLDER} as slot, key as key)"
+    mentions = f"inline(array_append(links, {own_key}))"
+    return keyed_records(checked, schema).selectExpr("export_name", mentions)
+
+
+def _slots(schema: Schema) -> list[int]:
+    return sorted({0, *(key.slot for key in schema.foreign_keys)})
+
+
+def _tally_mentions(mentions: DataFrame, schema: Schema, *scope: str) -> DataFrame:
+    """Per key, the number of its holders and by slot the counts of the references to it.
 
     A mention names a key of the table ref_number, from one of the slots that refer to that table or
     from the key's own row. One aggregation brings all of them together, so children and parents
     take one pass and one shuffle, and the most popular key is counted where its rows lie.
     """
-    parent = [*scopes.columns, "ref_number"]
-    slots = sorted({0, *(key.slot for key in schema.foreign_keys)})
-    per_key = mentions.groupBy(*parent, "key").agg(
-        F.expr(f"key is not null and min(slot) != {_HOLDER}").alias("is_missing"),
-        F.expr(f"array({', '.join(f'count_if(slot = {slot})' for slot in slots)})").alias("counts"),
+    counts = ", ".join(f"count_if(slot = {slot})" for slot in _slots(schema))
+    return mentions.groupBy(*scope, "ref_number", "key").agg(
+        F.expr(f"count_if(slot = {_HOLDER})").alias("holders"),
+        F.expr(f"array({counts})").alias("counts"),
     )
+
+
+def _count_orphans(mentions: DataFrame, schema: Schema, scopes: DataFrame) -> DataFrame:
+    """For each row of `scopes` and foreign key: row_count, null_refs, orphans and missing_ids."""
+    parent = [*scopes.columns, "ref_number"]
     found = (
-        per_key.selectExpr("*", "posexplode(counts) as (slot, count)")
+        _tally_mentions(mentions, schema, *scopes.columns)
+        .withColumn("is_missing", F.expr("key is not null and holders = 0"))
+        .selectExpr("*", "posexplode(counts) as (slot, count)")
         .where("count > 0")
         .groupBy(*parent, "slot")
         .agg(

@@ -26,8 +26,7 @@ ATTRIBUTE_TABLES = ERP_SCHEMA.only("attributes", "variant_attribute_values")
 def scan_table(exports: Exports, table: str) -> DataFrame:
     """The valid records of one table in every export: record_id, export_name and typed columns."""
     checked = check_records(exports.declared_in(ERP_SCHEMA.only(table)), ERP_SCHEMA)
-    parsed = parse_valid(checked, ERP_SCHEMA)
-    return typed_rows(parsed, ERP_SCHEMA, table, "record_id", "export_name")
+    return typed_rows(parse_valid(checked), ERP_SCHEMA, table, "record_id", "export_name")
 
 
 def monthly_category_sales(exports: Exports) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallyhouse.errors import LoadRefused, WarehouseError
 from tallyhouse.functions.literals import text_array
 from tallyhouse.functions.money import or_zero
-from tallyhouse.operators.constraints import faults_by_column, keyed_records, orphans_by_foreign_key
+from tallyhouse.operators.constraints import broken_keys, faults_by_column, keyed_records
 from tallyhouse.runtime.scratch import materialize
 from tallyhouse.runtime.tuning import run_concurrently
 from tallyhouse.sources.exports import Exports
@@ -64,9 +64,8 @@ def load_strictly(
         raise WarehouseError(f"tables exist and reset is off: {', '.join(existing)}")
     require_files(export, schema)
     staged = stage(check_records(export, schema))
-    for check in (_record_violations, _key_violations):
-        if violations := check(export, schema, staged):
-            raise LoadRefused(violations)
+    if violations := _record_violations(export, schema, staged) or _key_violations(schema, staged):
+        raise LoadRefused(violations)
     return warehouse.commit(*_typed_tables(staged, schema))
 
 
@@ -96,14 +95,17 @@ def load_leniently(export: Exports, schema: Schema, warehouse: Warehouse) -> War
 
 
 def _typed_tables(staged: DataFrame, schema: Schema) -> list[Write]:
-    parsed = parse_valid(staged, schema)
+    parsed = parse_valid(staged)
     return [Write(name, typed_rows(parsed, schema, name)) for name in schema.table_names]
 
 
 def _record_violations(export: Exports, schema: Schema, staged: DataFrame) -> list[str]:
     """A sentence for each table or column with invalid records."""
+    invalid = staged.where("not valid")
+    if invalid.isEmpty():
+        return []
     found = set()
-    for row in faults_by_column(export, schema, staged).collect():
+    for row in faults_by_column(export, schema, invalid).collect():
         if row.wrong_width:
             found.add(f"{row.table_name}: {row.wrong_width} record(s) of the wrong width")
         for fault in FAULTS:
@@ -112,19 +114,16 @@ def _record_violations(export: Exports, schema: Schema, staged: DataFrame) -> li
     return sorted(found)
 
 
-def _key_violations(export: Exports, schema: Schema, staged: DataFrame) -> list[str]:
+def _key_violations(schema: Schema, staged: DataFrame) -> list[str]:
     """A sentence for each primary or foreign key that does not hold."""
-    repeats = (
-        keyed_records(staged, schema)
-        .groupBy("table_name", "key")
-        .agg(F.count("key").alias("holders"))
-        .where("holders > 1")
-        .groupBy("table_name")
-        .agg(F.count("*").alias("keys"), F.min("key").alias("example"))
-    )
-    orphans = orphans_by_foreign_key(export, schema, staged).where("orphans > 0")
-    tables, links = run_concurrently(staged.sparkSession, repeats.collect, orphans.collect)
-    return sorted(
-        [f"{row.table_name}: {row.keys} repeated key(s), such as {row.example}" for row in tables]
-        + [f"{r.table_name}.{r.column_name}: {r.orphans} not in {r.ref_table}" for r in links]
-    )
+    found = []
+    for row in broken_keys(staged, schema).collect():
+        table = schema.table_names[row.ref_number]
+        if row.repeated_keys:
+            found.append(f"{table}: {row.repeated_keys} repeated key(s), such as {row.example}")
+        found += [
+            f"{key.table_name}.{key.column_name}: {row.orphans[key.slot]} not in {table}"
+            for key in schema.foreign_keys
+            if key.ref_table == table and row.orphans[key.slot]
+        ]
+    return sorted(found)

@@ -61,4 +61,4 @@ def _read_csv_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     unfit = checked.where(~F.col("valid")).select("record_text").first()
     if unfit:
         raise ExportError(f"{table.file_name} has an invalid record: {unfit.record_text!r}")
-    return materialize(typed_rows(parse_valid(checked, schema), schema, name), name)
+    return materialize(typed_rows(parse_valid(checked), schema, name), name)

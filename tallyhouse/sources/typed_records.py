@@ -58,11 +58,14 @@ def check_records(exports: Exports, schema: Schema) -> DataFrame:
 
     - faults: null if the record has the wrong number of fields, else by position one of `FAULTS`,
       or nothing for a sound field;
-    - valid: the right number of fields and no fault.
+    - valid: the right number of fields and no fault;
+    - cleaned: the unquoted and stripped fields of a valid record, unless its commas alone split it.
     """
     records = exports.records_of(declared_files(exports, schema)).drop("file_id")
     valid = F.expr("faults is not null and array_max(faults) is null")
-    return with_once(records, "faults", _faults(schema)).withColumn("valid", valid)
+    cleaned = F.when(valid & (F.size("faults") > 0), _careful_cells(schema))
+    judged = with_once(records, "faults", _faults(schema))
+    return judged.withColumns({"valid": valid, "cleaned": cleaned})
 
 
 def stage(checked: DataFrame) -> DataFrame:
@@ -70,10 +73,10 @@ def stage(checked: DataFrame) -> DataFrame:
     return materialize(checked, "staging", partition_by="table_number")
 
 
-def parse_valid(checked: DataFrame, schema: Schema) -> DataFrame:
+def parse_valid(checked: DataFrame) -> DataFrame:
     """The valid records, split into the cells that `typed_rows` and `with_keys` read."""
-    valid = checked.where("valid").withColumn("is_plain", F.expr("size(faults) = 0"))
-    return with_once(valid, "cells", _cells(schema))
+    valid = checked.where("valid").withColumn("is_plain", F.col("cleaned").isNull())
+    return with_once(valid, "cells", F.expr("coalesce(cleaned, split(record_text, ','))"))
 
 
 def typed_rows(parsed: DataFrame, schema: Schema, table: str, *keep: str) -> DataFrame:
@@ -105,11 +108,6 @@ def _faults(schema: Schema) -> Column:
     )
 
 
-@cache
-def _cells(schema: Schema) -> Column:
-    return F.when(F.col("is_plain"), F.split("record_text", ",")).otherwise(_careful_cells(schema))
-
-
 @cache
 def _careful_cells(schema: Schema) -> Column:
     def cell(token: Column, spec: Column) -> Column:

@@ -29,7 +29,7 @@ def export_ingest_job(files: DataFrame, records: DataFrame, schema: Schema) -> S
 
     def writes(batch: DataFrame, warehouse: Warehouse) -> list[Write]:
         staged = stage(check_records(Exports(files, batch), schema))
-        parsed = parse_valid(staged, schema)
+        parsed = parse_valid(staged)
         typed = [
             Write.append(name, typed_rows(parsed, schema, name, *_ORIGIN))
             for name in sorted(parts_of(staged.where("valid"), "table_name"))
