@@ -1,8 +1,15 @@
-"""Connected groups and ancestor chains, both in a logarithmic number of passes."""
+"""Connected groups of any size and shape, in a logarithmic number of passes.
+
+In each pass every task first collapses the edges that it happens to hold into stars. Every node
+then merges into its neighbour with the lowest hash, which shrinks any graph, long chains included,
+by a constant factor (Bögeholz, Brand and Todor, 2020).
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import partial
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -10,19 +17,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.runtime.scratch import materialize
+from tallyhouse.runtime.tuning import ship_with_tasks
+
+ship_with_tasks(__name__)
 
-# A graph of this many edges takes some tens of megabytes as arrays.
-EDGES_PER_TASK = 1_000_000
+# This many edges take some tens of megabytes as arrays.
+EDGES_AT_ONCE = 1_000_000
 
 
 def connected_groups(
-    nodes: DataFrame, edges: DataFrame, *, edges_per_task: int = EDGES_PER_TASK
+    nodes: DataFrame, edges: DataFrame, *, edges_at_once: int = EDGES_AT_ONCE
 ) -> DataFrame:
     """For every row of `nodes` (node), its group under `edges` (a, b): group_id and group_size.
 
     A group is named after its lowest node, and a node without edges is a group of one.
     """
-    labels = _component_labels(edges, edges_per_task)
+    labels = _component_labels(edges, edges_at_once)
     groups = labels.groupBy("label").agg(F.min("node").alias("lowest"), F.count("*").alias("size"))
     # With both sides written, Spark can split the join of a group that holds most nodes.
     members = labels.join(materialize(groups, "groups"), "label")
@@ -33,89 +43,73 @@ def connected_groups(
     )
 
 
-def ancestors(links: DataFrame) -> DataFrame:
-    """Follow `links` (node, parent) upward: node, ancestor and the distance between them.
-
-    A node is its own ancestor at distance 0. A chain ends at a parent that is no node, and a loop
-    is walked once. Each pass doubles the distance covered.
-    """
-    selves = links.selectExpr("node", "node as ancestor", "0 as distance")
-    parents = links.selectExpr("node", "parent as ancestor", "1 as distance")
-    known = parents.join(selves.select("ancestor"), "ancestor", "left_semi")
-    paths = materialize(selves.unionByName(known.where("node != ancestor")), "paths")
-    reach = 1
-    while not (longest := paths.where(F.col("distance") == reach)).isEmpty():
-        extended = (
-            longest.selectExpr("node", "ancestor as via")
-            .join(paths.withColumnRenamed("node", "via"), "via")
-            .select("node", "ancestor", (F.col("distance") + reach).alias("distance"))
+def _component_labels(edges: DataFrame, edges_at_once: int) -> DataFrame:
+    """(node, label) for every node with an edge; nodes share a label if they are connected."""
+    merges = []
+    for seed in count():
+        stars = materialize(_local_stars(edges, seed, edges_at_once), "stars")
+        # A star's hub has its lowest hash, so a node's lowest neighbour is one of its hubs.
+        merge = stars.groupBy("node").agg(
+            F.min_by("hub", F.xxhash64("hub", F.lit(seed))).alias("label"),
+            F.count("*").alias("hubs"),
         )
-        both = paths.unionByName(extended).groupBy("node", "ancestor")
-        paths = materialize(both.agg(F.min("distance").alias("distance")), "paths")
-        reach *= 2
-    return paths
+        if merge.where("hubs > 1").isEmpty():
+            break
+        merges.append(materialize(merge.drop("hubs"), "merges"))
+        edges = _contract(stars, merges[-1])
 
-
-def _component_labels(edges: DataFrame, edges_per_task: int) -> DataFrame:
-    """(node, label) for every node with an edge; nodes share a label if they are connected.
-
-    This is randomised contraction (Bögeholz, Brand and Todor, 2020). Each pass merges every node
-    into the neighbour with the lowest hash, which shrinks any graph, long chains included, by a
-    constant factor. What is left once it fits one task is finished there.
-    """
-    merges = []
-    ends = edges.selectExpr("bigint(a) as a", "bigint(b) as b")
-    edges = materialize(ends.where("a != b"), "edges")
-    while edges.count() > edges_per_task:
-        merge = materialize(_lowest_neighbours(edges, seed=len(merges)), "merges")
-        edges = materialize(_contract(edges, merge), "edges")
-        merges.append(merge)
-
-    labels = materialize(_label_small_graph(edges), "labels")
+    labels = stars.withColumnRenamed("hub", "label")
     for merge in reversed(merges):
-        later = labels.selectExpr("node as label", "label as final")
-        resolved = merge.join(later, "label", "left")
+        resolved = merge.join(labels.toDF("label", "final"), "label", "left")
         labels = resolved.selectExpr("node", "coalesce(final, label) as label")
         labels = materialize(labels, "labels")
     return labels
 
 
-def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node the one with the lowest hash among itself and its neighbours."""
-    a_is_lower = F.xxhash64("a", F.lit(seed)) <= F.xxhash64("b", F.lit(seed))
-    ends = edges.select(
-        F.explode(F.array("a", "b")).alias("node"),
-        F.when(a_is_lower, F.col("a")).otherwise(F.col("b")).alias("label"),
-    )
-    lowest = F.min_by("label", F.xxhash64("label", F.lit(seed)))
-    return ends.groupBy("node").agg(lowest.alias("label"))
+def _local_stars(edges: DataFrame, seed: int, edges_at_once: int) -> DataFrame:
+    """The same groups as (node, hub). A node has a row for each slice of the edges that holds it."""
+    ends = edges.selectExpr("bigint(a) as a", "bigint(b) as b").hint("rebalance", "a")
+    hashed = ends.withColumns({f"hash_{end}": F.xxhash64(end, F.lit(seed)) for end in "ab"})
+    return hashed.mapInArrow(partial(_collapse, size=edges_at_once), "node bigint, hub bigint")
 
 
-def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
+def _contract(stars: DataFrame, merge: DataFrame) -> DataFrame:
     return (
-        edges.join(merge.selectExpr("node as a", "label as new_a"), "a")
-        .join(merge.selectExpr("node as b", "label as new_b"), "b")
-        .where("new_a != new_b")
-        .selectExpr("least(new_a, new_b) as a", "greatest(new_a, new_b) as b")
+        stars.join(merge.toDF("node", "a"), "node")
+        .join(merge.toDF("hub", "b"), "hub")
+        .where("a != b")
+        .selectExpr("least(a, b) as a", "greatest(a, b) as b")
         .distinct()
     )
 
 
-def _label_small_graph(edges: DataFrame) -> DataFrame:
-    # Nested so that it is shipped by value and executors need not import this package.
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = [np.stack([batch["a"].to_numpy(), batch["b"].to_numpy()]) for batch in batches]
-        if not pairs:
-            return
-        nodes, ends = np.unique(np.concatenate(pairs, axis=1), return_inverse=True)
-        ends = ends.reshape(2, -1)
-        root = np.arange(len(nodes))
-        while ends.size:
-            np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
-            while not np.array_equal(root, shortened := root[root]):
-                root = shortened
-            ends = root[ends]
-            ends = ends[:, ends[0] != ends[1]]
-        yield pa.RecordBatch.from_pydict({"node": nodes, "label": nodes[root]})
-
-    return edges.coalesce(1).mapInArrow(label, "node bigint, label bigint")
+def _collapse(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    for edges in _slices(batches, size):
+        ids = np.concatenate([edges["a"], edges["b"]])
+        hashes = np.concatenate([edges["hash_a"], edges["hash_b"]])
+        nodes, examples, ends = np.unique(ids, return_index=True, return_inverse=True)
+        by_hash = np.argsort(hashes[examples], kind="stable")
+        nodes, ends = nodes[by_hash], np.argsort(by_hash)[ends].reshape(2, -1)
+        yield pa.record_batch({"node": nodes, "hub": nodes[_lowest_reachable(len(nodes), ends)]})
+
+
+def _slices(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+    held = None
+    for batch in batches:
+        held = pa.Table.from_batches([*held.to_batches(), batch] if held else [batch])
+        while len(held) >= size:
+            yield held[:size]
+            held = held[size:]
+    if held:
+        yield held
+
+
+def _lowest_reachable(node_count: int, ends: np.ndarray) -> np.ndarray:
+    root = np.arange(node_count)
+    while ends.size:
+        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+        while not np.array_equal(root, shortened := root[root]):
+            root = shortened
+        ends = root[ends]
+        ends = ends[:, ends[0] != ends[1]]
+    return root

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import exact_mean, money, money_sum
 from tallyhouse.operators import lookups
-from tallyhouse.operators.relational import rank_few, top
+from tallyhouse.operators.relational import rank_all, top
 from tallyhouse.runtime.tuning import sized_selection
 from tallyhouse.sources.tables import ErpTables
 
@@ -78,4 +78,4 @@ def cohort_category_mix(
         .groupBy("category_id", "category_name")
         .agg(F.sum("quantity").alias("units"))
     )
-    return rank_few(units, F.desc("units"), "category_id")
+    return rank_all(units, F.desc("units"), "category_id", one_per=erp["categories"])

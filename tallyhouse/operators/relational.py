@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.runtime.scratch import materialize
+from tallyhouse.runtime.tuning import fit_broadcast
 
 
 def union_all(frames: Iterable[DataFrame], *, fill_missing: bool = False) -> DataFrame:
@@ -21,14 +22,20 @@ def union_all(frames: Iterable[DataFrame], *, fill_missing: bool = False) -> Dat
     return left.unionByName(right, allowMissingColumns=fill_missing)
 
 
-def rank_few(rows: DataFrame, *order: Column | str) -> DataFrame:
-    """Add a leading rank in one task. For short lists only; `with_position` takes any length."""
-    return rows.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "*")
+def rank_all(rows: DataFrame, *order: Column | str, one_per: DataFrame) -> DataFrame:
+    """Add a leading rank to rows of which there is at most one per row of a table.
+
+    They are ranked in a single task only while that table is small enough to be broadcast.
+    """
+    if fit_broadcast(one_per):
+        return _rank_few(rows, *order)
+    numbered = with_position(materialize(rows, "unranked"), *order)
+    return numbered.select(F.col("position").cast("int").alias("rank"), *rows.columns)
 
 
 def top(rows: DataFrame, size: int, *order: Column | str) -> DataFrame:
     """The first rows with a leading rank. Each task keeps its own best, so nothing is sorted."""
-    return rank_few(rows.orderBy(*order).limit(size), *order)
+    return _rank_few(rows.orderBy(*order).limit(size), *order)
 
 
 def top_per_group(
@@ -62,3 +69,7 @@ def with_position(rows: DataFrame, *order: Column | str) -> DataFrame:
     shifts = F.broadcast(ranges.select("range", shift.alias("shift")))
     position = F.col("serial") + F.col("shift")
     return stamped.join(shifts, "range").select(*rows.columns, position.alias("position"))
+
+
+def _rank_few(rows: DataFrame, *order: Column | str) -> DataFrame:
+    return rows.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "*")

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import month_label, month_of
 from tallyhouse.functions.money import UNITS, exact_mean, line_profit, money, money_sum, or_zero
 from tallyhouse.operators import lookups
-from tallyhouse.operators.graph import ancestors
-from tallyhouse.operators.relational import rank_few, top
+from tallyhouse.operators.hierarchy import roll_up
+from tallyhouse.operators.relational import rank_all, top
 from tallyhouse.sources.erp_schema import STORE_CHANNEL, WEB_CHANNEL
 from tallyhouse.sources.tables import ErpTables
 
@@ -64,7 +64,7 @@ def rank_categories(erp: ErpTables) -> DataFrame:
         .groupBy("category_name")
         .agg(money_sum("line_total").alias("revenue"), F.sum("quantity").alias("units"))
     )
-    return rank_few(totals, F.desc("revenue"), "category_name")
+    return rank_all(totals, F.desc("revenue"), "category_name", one_per=erp["categories"])
 
 
 def roll_up_categories(erp: ErpTables) -> DataFrame:
@@ -72,27 +72,21 @@ def roll_up_categories(erp: ErpTables) -> DataFrame:
 
     A category whose chain of parents runs into a loop has no root and no depth.
     """
-    links = erp["categories"].selectExpr("id as node", "parent_category_id as parent")
-    paths = ancestors(links)
-    own = (
+    sold = (
         lookups.catalog_lines(erp, "category_id")
-        .groupBy(F.col("category_id").alias("node"))
-        .agg(F.sum("line_total").alias("revenue"))
-    )
-    subtrees = (
-        paths.join(own, "node", "left")
-        .groupBy(F.col("ancestor").alias("category_id"))
-        .agg(
-            money_sum(F.when(F.col("distance") == 0, F.col("revenue"))).alias("own_revenue"),
-            F.count("*").alias("subtree_size"),
-            money_sum("revenue").alias("subtree_revenue"),
-        )
+        .groupBy(F.col("category_id").alias("id"))
+        .agg(money_sum("line_total").alias("revenue"))
     )
-    roots = links.join(links.selectExpr("node as parent"), "parent", "left_anti")
-    rooted = paths.join(roots.selectExpr("node as ancestor"), "ancestor").selectExpr(
-        "node as category_id", "ancestor as root_id", "distance as depth"
+    categories = erp["categories"].join(sold, "id", "left")
+    nodes = categories.select("id", "parent_category_id", or_zero("revenue"))
+    return roll_up(nodes.toDF("node", "parent", "amount")).select(
+        F.col("node").alias("category_id"),
+        F.col("root").alias("root_id"),
+        "depth",
+        F.col("amount").alias("own_revenue"),
+        "subtree_size",
+        money(F.col("subtree_amount")).alias("subtree_revenue"),
     )
-    return rooted.join(subtrees, "category_id", "right")
 
 
 def rank_refund_losses(erp: ErpTables, size: int = 10) -> DataFrame:

@@ -9,15 +9,16 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.graph import ancestors, connected_groups
+from tallyhouse.operators.graph import connected_groups
+from tallyhouse.operators.hierarchy import roll_up
 from tallyhouse.operators.quantiles import quartiles
 from tallyhouse.operators.relational import with_position
 from tallyhouse.sources.local import local_frame
 from tests.comparison import rows_of
 
 
-@pytest.mark.parametrize("edges_per_task", [5, 10_000], ids=["by contraction", "in one task"])
-def test_connected_groups_follow_long_chains_and_hubs(spark, edges_per_task):
+@pytest.mark.parametrize("edges_at_once", [5, 10_000], ids=["by contraction", "within tasks"])
+def test_connected_groups_follow_long_chains_and_hubs(spark, edges_at_once):
     nodes = random.Random(2).sample(range(-500, 500), 700)
     chain, star, ring, alone = nodes[:300], nodes[300:600], nodes[600:690], nodes[690:]
     edges = [
@@ -32,22 +33,36 @@ def test_connected_groups_follow_long_chains_and_hubs(spark, edges_per_task):
     found = connected_groups(
         local_frame(spark, zip(nodes), "node bigint"),
         local_frame(spark, edges, "a bigint, b bigint"),
-        edges_per_task=edges_per_task,
+        edges_at_once=edges_at_once,
     )
 
     assert rows_of(found) == sorted((n, min(group), len(group)) for group in groups for n in group)
 
 
-def test_ancestors_have_no_depth_limit_and_walk_a_loop_once(spark):
-    parents = {node: node - 1 for node in range(130)} | {200: 201, 201: 202, 202: 200, 203: 202}
-    expected = []
-    for node in parents:
-        chain = [node]
+CHAIN = {node: node - 1 for node in range(130)}
+SMALL_LOOP = {200: 201, 201: 202, 202: 200, 203: 202}
+LOOP_WITH_TAILS = {node: 300 + (node + 1) % 37 for node in range(300, 337)} | {
+    node: node + 3 for node in range(260, 300)
+}
+
+
+@pytest.mark.parametrize(
+    "parents",
+    [CHAIN | SMALL_LOOP, LOOP_WITH_TAILS | {1: 1, 2: 1, 3: None, 4: 3, 5: 3}],
+    ids=["a deep chain and a loop", "long loops with tails"],
+)
+def test_a_roll_up_has_no_depth_limit_and_walks_a_loop_once(spark, parents):
+    chains = {node: [node] for node in parents}
+    for chain in chains.values():
         while parents[chain[-1]] in parents and parents[chain[-1]] not in chain:
             chain.append(parents[chain[-1]])
-        expected += [(node, ancestor, distance) for distance, ancestor in enumerate(chain)]
+    expected = []
+    for node, chain in chains.items():
+        origin = (None, None) if parents[chain[-1]] in parents else (chain[-1], len(chain) - 1)
+        subtree = [other for other in parents if node in chains[other]]
+        expected.append((node, *origin, node, len(subtree), sum(subtree)))
     links = local_frame(spark, parents.items(), "node bigint, parent bigint")
-    assert rows_of(ancestors(links)) == sorted(expected)
+    assert rows_of(roll_up(links.withColumn("amount", F.col("node")))) == sorted(expected)
 
 
 @pytest.mark.parametrize("count", [2, 3, 4, 5, 2000])

@@ -14,6 +14,7 @@ from tests.comparison import assert_matches_sql, statement_of
 @pytest.fixture
 def cramped_session(spark, monkeypatch):
     monkeypatch.setattr(Baskets, "of", partial(Baskets.of, tile_size=8, max_giants=2))
+    monkeypatch.setattr("tallyhouse.operators.partner_counts.TILES_PER_ITEM", 6)
     monkeypatch.setattr("tallyhouse.operators.recommend._CHART_PAGE", 7)
     monkeypatch.setattr("tallyhouse.operators.similarity._NEIGHBOURS_PER_ROW", 5)
     monkeypatch.setattr("tallyhouse.sources.exports._MAX_PUSHED_FILE_IDS", 1)
@@ -27,6 +28,8 @@ def cramped_session(spark, monkeypatch):
     "name",
     [
         "basket_rules",
+        "category_revenue",
+        "category_tree_rollup",
         "loyal_category_mix",
         "polymorphic_reference_check",
         "product_demand_forecast",
