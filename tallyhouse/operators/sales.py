@@ -1,6 +1,7 @@
 """Revenue, profit and refunds by channel, category, product and customer.
 
-Orders of every status count, and a missing total counts as 0.
+Orders of every status count, and a missing total counts as 0. Where orders play no part, lines are
+summed by variant before they meet the catalog, so that a best seller is shuffled as a single row.
 """
 
 from __future__ import annotations
@@ -60,9 +61,10 @@ def channel_totals(orders: DataFrame, period: Column) -> DataFrame:
 def rank_categories(erp: ErpTables) -> DataFrame:
     """All category names by revenue, with units. Namesakes merge and orders are not consulted."""
     totals = (
-        lookups.catalog_lines(erp, "category_name")
+        _sales_by_variant(erp)
+        .join(lookups.catalog(erp, "category_name"), "product_variant_id")
         .groupBy("category_name")
-        .agg(money_sum("line_total").alias("revenue"), F.sum("quantity").alias("units"))
+        .agg(money_sum("revenue").alias("revenue"), F.sum("units").alias("units"))
     )
     return rank_all(totals, F.desc("revenue"), "category_name", one_per=erp["categories"])
 
@@ -73,9 +75,10 @@ def roll_up_categories(erp: ErpTables) -> DataFrame:
     A category whose chain of parents runs into a loop has no root and no depth.
     """
     sold = (
-        lookups.catalog_lines(erp, "category_id")
+        _sales_by_variant(erp)
+        .join(lookups.catalog(erp, "category_id"), "product_variant_id")
         .groupBy(F.col("category_id").alias("id"))
-        .agg(money_sum("line_total").alias("revenue"))
+        .agg(money_sum("revenue").alias("revenue"))
     )
     categories = erp["categories"].join(sold, "id", "left")
     nodes = categories.select("id", "parent_category_id", or_zero("revenue"))
@@ -92,7 +95,7 @@ def roll_up_categories(erp: ErpTables) -> DataFrame:
 def rank_refund_losses(erp: ErpTables, size: int = 10) -> DataFrame:
     """The product names that lose most to refunds. Every returned item counts, accepted or not."""
     losses = (
-        _returned_lines(erp)
+        _returns_by_variant(erp)
         .join(lookups.catalog(erp, "product_name"), "product_variant_id")
         .groupBy("product_name")
         .agg(F.sum("refund").alias("loss"))
@@ -120,22 +123,9 @@ def rank_customer_profit(erp: ErpTables, size: int = 10) -> DataFrame:
 
 def product_margins(erp: ErpTables) -> DataFrame:
     """Every sold product's units, revenue and profit beside what came back of it."""
-    sold = (
-        lookups.lines(erp)
-        .groupBy("product_variant_id")
-        .agg(
-            F.sum("quantity").alias("units"),
-            money_sum("line_total").alias("revenue"),
-            money_sum(F.col("unit_price") * F.col("quantity")).alias("list_value"),
-        )
-    )
-    returned = (
-        _returned_lines(erp)
-        .groupBy("product_variant_id")
-        .agg(F.sum("returned_units").alias("returned_units"), F.sum("refund").alias("refund"))
-    )
     totals = (
-        sold.join(returned, "product_variant_id", "left")
+        _sales_by_variant(erp)
+        .join(_returns_by_variant(erp), "product_variant_id", "left")
         .join(lookups.catalog(erp, "product_id", "cost_price"), "product_variant_id")
         .groupBy("product_id")
         .agg(
@@ -170,13 +160,24 @@ def sales_facts(erp: ErpTables) -> DataFrame:
     )
 
 
-def _returned_lines(erp: ErpTables) -> DataFrame:
-    """product_variant_id, returned_units and refund of each returned item whose line exists."""
+def _sales_by_variant(erp: ErpTables) -> DataFrame:
+    """units, revenue, and the list_value of those units at the prices on their lines."""
+    by_variant = lookups.lines(erp).groupBy("product_variant_id")
+    return by_variant.agg(
+        F.sum("quantity").alias("units"),
+        money_sum("line_total").alias("revenue"),
+        money_sum(F.col("unit_price") * F.col("quantity")).alias("list_value"),
+    )
+
+
+def _returns_by_variant(erp: ErpTables) -> DataFrame:
+    """returned_units and unrounded refund of the returned items whose line exists."""
     items = erp["return_items"].selectExpr(
         "order_item_id", "quantity as returned_units", "quantity * unit_refund_amount as refund"
     )
     lines = lookups.lines(erp).select("order_item_id", "product_variant_id")
-    return items.join(lines, "order_item_id")
+    by_variant = items.join(lines, "order_item_id").groupBy("product_variant_id")
+    return by_variant.agg(*(F.sum(name).alias(name) for name in ("returned_units", "refund")))
 
 
 def _channel_revenue(channel: str) -> Column:

@@ -6,6 +6,8 @@ counts. `pairs` is always a stored frame of distinct customer_id and product_id.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from tallyhouse.operators.cooccurrence import Baskets
 from tallyhouse.operators.graph import connected_groups
 from tallyhouse.operators.relational import top
 from tallyhouse.runtime.scratch import materialize
-from tallyhouse.runtime.tuning import run_concurrently, sized_selection
+from tallyhouse.runtime.tuning import fan_out, fit_broadcast, run_concurrently, sized_selection
 from tallyhouse.sources.local import local_frame
 
 SHELF_SIZE = 5
@@ -87,17 +89,13 @@ def walk_from_anchor(
     _require_buyers(pairs, anchor)
     buyers, baskets = run_concurrently(
         pairs.sparkSession,
-        lambda: _neighbour_lists(pairs, "product_id", "customer_id"),
-        lambda: _neighbour_lists(pairs, "customer_id", "product_id"),
+        lambda: _Adjacency.of(pairs, "product_id", "customer_id"),
+        lambda: _Adjacency.of(pairs, "customer_id", "product_id"),
     )
 
     def at_anchor(score: float) -> DataFrame:
         return local_frame(pairs.sparkSession, [(anchor, score)], "node bigint, score double")
 
-    def hand_on(scores: DataFrame, lists: DataFrame, share: float) -> DataFrame:
-        portions = ("explode(neighbours) as node", f"score / degree * {share!r}D as score")
-        return lists.join(scores, "node").selectExpr(*portions)
-
     def gather(portions: DataFrame) -> DataFrame:
         return portions.groupBy("node").agg(F.sum("score").alias("score"))
 
@@ -105,22 +103,40 @@ def walk_from_anchor(
     for step in range(steps):
         if step and step % _WALK_STEPS_PER_PLAN == 0:
             scores = materialize(scores, "scores")
-        received = gather(hand_on(scores, buyers, 1.0))
-        scores = gather(hand_on(received, baskets, 1 - restart).union(restarts))
+        received = gather(buyers.hand_on(scores, 1.0))
+        scores = gather(baskets.hand_on(received, 1 - restart).union(restarts))
     return scores.where("score > 0").withColumnRenamed("node", "product_id")
 
 
-def _neighbour_lists(pairs: DataFrame, node: str, neighbour: str) -> DataFrame:
+@dataclass(frozen=True, eq=False)
+class _Adjacency:
     """Each node's degree and neighbours, so that a step joins nodes rather than edges.
 
     A node with many neighbours has several rows with lists of bounded length.
     """
-    edges = pairs.select(node, neighbour).toDF("node", "neighbour")
-    degrees = materialize(edges.groupBy("node").agg(F.count("*").alias("degree")), "degrees")
-    page = F.expr(f"pmod(xxhash64(neighbour), ceil(degree / {_NEIGHBOURS_PER_ROW}))")
-    pages = edges.join(degrees, "node").groupBy("node", "degree", page.alias("page"))
-    lists = pages.agg(F.collect_list("neighbour").alias("neighbours")).drop("page")
-    return materialize(lists, "neighbours")
+
+    lists: DataFrame
+    has_few_nodes: bool
+
+    @classmethod
+    def of(cls, pairs: DataFrame, node: str, neighbour: str) -> _Adjacency:
+        edges = pairs.select(node, neighbour).toDF("node", "neighbour")
+        degrees = materialize(edges.groupBy("node").agg(F.count("*").alias("degree")), "degrees")
+        page = F.expr(f"pmod(xxhash64(neighbour), ceil(degree / {_NEIGHBOURS_PER_ROW}))")
+        lists = (
+            fan_out(edges.join(degrees, "node").withColumn("page", page), "node", "page")
+            .groupBy("node", "page", "degree")
+            .agg(F.collect_list("neighbour").alias("neighbours"))
+        )
+        return cls(materialize(lists.drop("page"), "neighbours"), fit_broadcast(degrees))
+
+    def hand_on(self, scores: DataFrame, share: float) -> DataFrame:
+        """Split a share of each node's score equally among its neighbours."""
+        if not self.has_few_nodes:
+            # With both sides written, Spark can split the join of a node that has most edges.
+            scores = materialize(scores, "scores")
+        portions = ("explode(neighbours) as node", f"score / degree * {share!r}D as score")
+        return self.lists.join(scores, "node").selectExpr(*portions)
 
 
 def _require_buyers(pairs: DataFrame, product_id: int) -> int:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tallyhouse.errors import ExportError
 from tallyhouse.runtime.files import Files, escape_glob
 from tallyhouse.runtime.scratch import materialize
+from tallyhouse.runtime.tuning import fit_broadcast
 from tallyhouse.sources.local import local_frame
 from tallyhouse.sources.schema import Schema
 
@@ -27,6 +28,7 @@ _LINES_PER_FILE = 10**13
 
 _LISTING = "file_id bigint, export_name string, file_name string"
 _SPLIT = ["file_id", "split"]
+_RECORD = [*_SPLIT, "line_number", "line"]
 
 
 def export_folders(spark: SparkSession, location: str, names: Sequence[str]) -> dict[str, str]:
@@ -58,9 +60,9 @@ def read_csv_exports(
     lines = materialize(lines, "csv-lines")
     splits = materialize(_describe_splits(lines), "csv-splits")
     _require_well_formed(splits, listing)
-    records = materialize(_assemble_records(lines, splits), "csv-records")
+    records = _assemble_records(lines, splits)
 
-    headers = records.where("line_number = 1")
+    headers = records.where("split = 0 and line_number = 1")
     header_text = F.coalesce("record_text", F.lit("")).alias("header_text")
     files = listing.join(headers, "file_id", "left").select(*listing.columns, header_text)
     record_id = F.col("file_id") * _LINES_PER_FILE + F.col("line_number")
@@ -119,29 +121,39 @@ def _require_well_formed(splits: DataFrame, listing: DataFrame) -> None:
 
 
 def _assemble_records(lines: DataFrame, splits: DataFrame) -> DataFrame:
-    """file_id, the line_number on which a record starts, and its record_text."""
-    columns = ["file_id", "line_number", "line"]
+    """file_id, the split and line_number on which a record starts, and its record_text.
+
+    Where every line of a split is a record, the stored lines serve as they are.
+    """
     numbered = lines.join(splits, _SPLIT).withColumn("line_number", F.expr("serial + shift"))
+    if not fit_broadcast(splits):
+        numbered = materialize(numbered, "csv-numbered")
     is_simple = F.expr("odd_lines = 0 and odd_before % 2 = 0")
+    records = numbered.where(is_simple).select(_RECORD)
+    if not splits.where(~is_simple).isEmpty():
+        records = records.union(materialize(_rejoin(numbered.where(~is_simple)), "csv-records"))
+    line = F.col("line")
+    text = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+    return records.withColumn("record_text", text).drop("line")
+
 
+def _rejoin(lines: DataFrame) -> DataFrame:
+    """Merge the lines from each one that opens a quote to the one that closes it."""
     in_order = Window.partitionBy(*_SPLIT).orderBy("serial")
     odd_so_far = F.col("odd_before") + F.count_if("is_odd").over(in_order)
-    mixed = numbered.where(~is_simple).withColumn("odd_so_far", odd_so_far)
+    counted = lines.withColumn("odd_so_far", odd_so_far)
     is_piece = F.expr("is_odd or odd_so_far % 2 = 1")
     pieces = F.sort_array(F.collect_list(F.struct("line_number", "line")))
     rejoined = (
-        mixed.where(is_piece)
+        counted.where(is_piece)
         .groupBy("file_id", F.expr("(odd_so_far + 1) div 2"))
         .agg(
+            F.min("split").alias("split"),
             F.min("line_number").alias("line_number"),
             F.array_join(pieces["line"], "\n").alias("line"),
         )
     )
-
-    whole = numbered.where(is_simple).select(columns).union(mixed.where(~is_piece).select(columns))
-    line = F.col("line")
-    text = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-    return whole.union(rejoined.select(columns)).withColumn("record_text", text).drop("line")
+    return counted.where(~is_piece).select(_RECORD).union(rejoined.select(_RECORD))
 
 
 def _decoded_name(uri_name: Column) -> Column:
