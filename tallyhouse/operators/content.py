@@ -15,8 +15,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.literals import switch, text_array
+from tallyhouse.operators.purchases import buyer_counts
+from tallyhouse.operators.recommend import category_best_sellers_for_unsold, hit_rates
 from tallyhouse.operators.relational import top_per_group, with_position
-from tallyhouse.operators.similarity import SHELF_SIZE, customer_baskets
+from tallyhouse.operators.similarity import SHELF_SIZE, customer_baskets, nearest_products
 from tallyhouse.runtime.scratch import materialize
 from tallyhouse.runtime.tuning import run_concurrently, spread_if_small
 from tallyhouse.sources.tables import ErpTables
@@ -52,6 +54,26 @@ def similar_by_content(erp: ErpTables, pairs: DataFrame, size: int = SHELF_SIZE)
     return best.selectExpr("a as product_id", "rank", "b as similar_id", "score", "reason")
 
 
+def score_new_product_shelves(erp: ErpTables, training: DataFrame, test: DataFrame) -> DataFrame:
+    """`hit_rates` of the shelves that the products without `training` purchases would have got.
+
+    A shelf hits if it holds one of the neighbours that the product's buyers later revealed.
+    """
+    by_content, by_category, revealed = run_concurrently(
+        training.sparkSession,
+        lambda: similar_by_content(erp, training),
+        lambda: category_best_sellers_for_unsold(training, erp["products"]),
+        lambda: materialize(nearest_products(training.union(test)), "revealed"),
+    )
+    shelves = {
+        "content": by_content.withColumnRenamed("similar_id", "neighbour_id"),
+        "category": by_category.withColumnRenamed("suggested_id", "neighbour_id"),
+    }
+    registered = erp["products"].selectExpr("id as product_id")
+    new = registered.join(buyer_counts(training), "product_id", "left_anti")
+    return hit_rates(shelves, new, revealed.select("product_id", "neighbour_id"))
+
+
 def weighted_traits(erp: ErpTables) -> DataFrame:
     """product_id, price, reason, trait, holders and weight, for the traits that are shared."""
     traits = materialize(_product_traits(erp), "traits")

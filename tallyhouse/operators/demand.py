@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -31,6 +31,12 @@ class Months:
         first, _, last = text.partition(":")
         return cls(date.fromisoformat(f"{first}-01"), date.fromisoformat(f"{last or first}-01"))
 
+    @classmethod
+    def in_progress_after(cls, day: date) -> Months:
+        """The first month that is not yet complete when a day ends."""
+        month = (day + timedelta(days=1)).replace(day=1)
+        return cls(month, month)
+
     def __len__(self) -> int:
         return (self.last.year - self.first.year) * 12 + self.last.month - self.first.month + 1
 

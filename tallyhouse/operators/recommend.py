@@ -73,33 +73,38 @@ def best_seller_lists(pairs: DataFrame, size: int = SHELF_SIZE) -> DataFrame:
     return best.join(chart, "position").select("customer_id", "rank", "product_id")
 
 
-def hit_rates(lists: Mapping[str, DataFrame], training: DataFrame, test: DataFrame) -> DataFrame:
-    """Per method, how many customers with training and test pairs had a test product listed."""
+def hit_rates(lists: Mapping[str, DataFrame], eligible: DataFrame, answers: DataFrame) -> DataFrame:
+    """Per method, how many of the `eligible` owners with an answer found one on their list.
+
+    `answers` has two columns, whose names the lists share: the id of a list's owner, such as
+    customer_id, and a product that would be a hit for that owner.
+    """
+    owner, _ = answers.columns
     flags = [
-        training.selectExpr("customer_id", "true as trained"),
-        test.selectExpr("customer_id", "true as tested"),
+        eligible.selectExpr(owner, "true as is_eligible"),
+        answers.selectExpr(owner, "true as has_answer"),
         *(
-            listed.join(test, PAIR, "left_semi").selectExpr("customer_id", f"true as hit_{number}")
-            for number, listed in enumerate(lists.values())
+            listed.join(answers, answers.columns, "left_semi").selectExpr(owner, f"true as hit_{n}")
+            for n, listed in enumerate(lists.values())
         ),
     ]
     names = [frame.columns[-1] for frame in flags]
-    customers = (
+    owners = (
         union_all(flags, fill_missing=True)
-        .groupBy("customer_id")
+        .groupBy(owner)
         .agg(*(F.max(name).alias(name) for name in names))
-        .where("trained and tested")
+        .where("is_eligible and has_answer")
     )
     results = [
         F.struct(
             F.lit(method).alias("method"),
-            F.count("*").alias("customer_count"),
+            F.count("*").alias(owner.removesuffix("_id") + "_count"),
             F.count(f"hit_{number}").alias("hit_count"),
             F.try_divide(F.count(f"hit_{number}"), F.count("*")).alias("hit_rate"),
         )
         for number, method in enumerate(lists)
     ]
-    return customers.agg(F.array(*results).alias("results")).select(F.inline("results"))
+    return owners.agg(F.array(*results).alias("results")).select(F.inline("results"))
 
 
 def category_best_sellers_for_unsold(

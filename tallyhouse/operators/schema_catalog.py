@@ -2,26 +2,38 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from itertools import count, groupby
 from operator import attrgetter
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import functions as F
 
+from tallyhouse.functions.literals import switch
 from tallyhouse.operators.inference import COLUMN, TypeRules, infer_columns
-from tallyhouse.operators.key_discovery import resolve_foreign_keys
+from tallyhouse.operators.key_discovery import TABLE_ALIASES, resolve_foreign_keys
 from tallyhouse.runtime.files import Files
 from tallyhouse.sources.exports import Exports
-from tallyhouse.sources.schema import Field, Schema, Table
+from tallyhouse.sources.schema import MAX_DECIMAL_DIGITS, Field, Schema, Table
 
 
-def infer_catalog(exports: Exports, rules: TypeRules = TypeRules()) -> DataFrame:
+def infer_catalog(
+    exports: Exports, rules: TypeRules = TypeRules(), aliases: Mapping[str, str] = TABLE_ALIASES
+) -> DataFrame:
     """One row per header column: its type, nullability, part in the key, and ref_table."""
-    links = resolve_foreign_keys(exports).select(*COLUMN, "ref_table")
+    links = resolve_foreign_keys(exports, aliases).select(*COLUMN, "ref_table")
     return infer_columns(exports, rules).join(links, COLUMN, "left")
 
 
+def annotate_catalog(catalog: DataFrame) -> DataFrame:
+    """Add the spark_type that a load would store, and mark references that lead to no table."""
+    is_unresolved = F.col("column_name").endswith("_id") & F.col("ref_table").isNull()
+    return catalog.withColumns(
+        {"is_unresolved": is_unresolved, "spark_type": _spark_type(F.col("sql_type"))}
+    )
+
+
 def write_schemas(catalog: DataFrame, folder: str) -> dict[str, list[str]]:
     """Write `<export name>.schema.json` for each export; return each path's unresolved columns."""
     files = Files(catalog.sparkSession)
@@ -41,6 +53,14 @@ def write_schemas(catalog: DataFrame, folder: str) -> dict[str, list[str]]:
     return written
 
 
+def _spark_type(sql_type: Column) -> Column:
+    precision = F.regexp_substr(sql_type, F.lit(r"(?<=NUMERIC\()[0-9]+")).cast("bigint")
+    decimal = F.replace(sql_type, F.lit("NUMERIC"), F.lit("decimal"))
+    plain = ("BOOLEAN", "DATE", "TIMESTAMP", "INTEGER", "BIGINT")
+    others = switch(sql_type, {name: Field("any", name).spark_type for name in plain}, "string")
+    return F.when(precision <= MAX_DECIMAL_DIGITS, decimal).otherwise(others)
+
+
 def _schema_of(columns: Sequence[Row]) -> Schema:
     """One export's schema. A reference is declared only if its target has an id to point at."""
     by_file = {name: list(rows) for name, rows in groupby(columns, attrgetter("file_name"))}

@@ -40,6 +40,16 @@ def infer_export_schema(
     return catalog.drop("ref_table")
 
 
+def export_data_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lay out all that inference finds as one table, to go through before the first load.
+
+    Beside type and key, each column shows the table it refers to and how Spark would store it.
+    is_unresolved marks the `*_id` columns whose parent someone has to name by hand.
+    """
+    catalog = schema_catalog.infer_catalog(Exports.open(spark, data_dir))
+    return schema_catalog.annotate_catalog(catalog)
+
+
 def sampled_type_inference(
     spark: SparkSession, data_dir: str, *, sample_size: int = 2000, seed: int = 0
 ) -> DataFrame:

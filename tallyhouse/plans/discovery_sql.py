@@ -126,6 +126,20 @@ left join ids using (export_name, ref_table, value)
 group by export_name, file_name, position, column_name, ref_table
 """
 
+EXPORT_DATA_DICTIONARY = f"""
+select inferred.*, ref_table, suffix(column_name, '_id') and ref_table is null as is_unresolved,
+  case
+    when sql_type in ('BOOLEAN', 'DATE', 'BIGINT') then lower(sql_type)
+    when sql_type = 'INTEGER' then 'int'
+    when sql_type = 'TIMESTAMP' then 'timestamp_ntz'
+    when try_cast(regexp_extract(sql_type, 'NUMERIC.([0-9]+)', 1) as bigint) <= 38
+      then replace(sql_type, 'NUMERIC', 'decimal')
+    else 'string'
+  end as spark_type
+from ({INFER_EXPORT_SCHEMA}) inferred
+left join ({DISCOVER_FOREIGN_KEYS}) using (export_name, file_name, position, column_name)
+"""
+
 EXPORT_SCHEMA_DRIFT = f"""
 with firsts as (
   select * from ({INFER_EXPORT_SCHEMA})

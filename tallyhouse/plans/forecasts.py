@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.operators import forecast, lookups, seasonal_model
 from tallyhouse.operators.demand import Months, demand_series
 from tallyhouse.operators.forecast import WINDOW
-from tallyhouse.plans.defaults import FORECAST_PRODUCT, TEST_QUARTER, TEST_YEAR
+from tallyhouse.plans.defaults import AS_OF, FORECAST_PRODUCT, TEST_QUARTER, TEST_YEAR
 from tallyhouse.sources.tables import ErpTables
 
 log = logging.getLogger(__name__)
@@ -89,3 +89,14 @@ def learned_demand_forecast(
     errors = seasonal_model.mean_errors(forecasts).first()
     log.info("mean absolute error: model %s, baseline %s", errors.model_mae, errors.baseline_mae)
     return forecasts
+
+
+def next_month_demand(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
+    """Tell purchasing how many units of each product name to expect in the coming month.
+
+    It shows the seasonal forecast beside the moving average. Only the months that are complete on
+    `as_of` count, so neither a half month nor orders dated in the future distort them.
+    """
+    month = Months.in_progress_after(as_of)
+    forecasts = seasonal_model.forecast_with_seasons(ErpTables.open(spark, data_dir), month)
+    return forecasts.drop("units")

@@ -129,6 +129,19 @@ def cold_start_fallback(spark: SparkSession, data_dir: str, *, size: int = SHELF
     return recommend.category_best_sellers_for_unsold(pairs, erp["products"], size)
 
 
+def cold_start_holdout(
+    spark: SparkSession, data_dir: str, *, cutoff: date = HOLDOUT_START
+) -> DataFrame:
+    """Check whether the shelf of a new product shows others that are really like it.
+
+    The content and the category shelf are built from purchases before `cutoff` for the products
+    first bought later. A hit is a shelf that foresaw one of the product's cosine neighbours of
+    today. Best sellers are seldom such neighbours, so this measures likeness and not sales.
+    """
+    erp = ErpTables.open(spark, data_dir)
+    return content.score_new_product_shelves(erp, *purchases.split_purchases(erp, cutoff))
+
+
 def customer_recommendations(
     spark: SparkSession, data_dir: str, *, size: int = SHELF_SIZE
 ) -> DataFrame:

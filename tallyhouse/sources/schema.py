@@ -25,7 +25,7 @@ _TYPES = {
     "VARCHAR": ("text", "string"),
     "TEXT": ("text", "string"),
 }
-_MAX_DECIMAL_DIGITS = 38
+MAX_DECIMAL_DIGITS = 38
 
 
 @dataclass(frozen=True)
@@ -54,7 +54,7 @@ class Field:
     @property
     def spark_type(self) -> str:
         """Its storage type. Numbers too wide for Spark's decimals are kept as their digits."""
-        if self.family == "decimal" and self.limits[0] > _MAX_DECIMAL_DIGITS:
+        if self.family == "decimal" and self.limits[0] > MAX_DECIMAL_DIGITS:
             return "string"
         return _TYPES[self.sql_type.partition("(")[0]][1].format(*self.limits)
 

@@ -104,3 +104,21 @@ def test_the_learned_model_never_sees_the_month_it_forecasts(spark, tmp_path):
         return rows_of(result.where("month <= '2026-02-01'").drop("units"))
 
     assert_same_rows(forecasts_up_to_february("calm", 1), forecasts_up_to_february("boom", 5000))
+
+
+@pytest.mark.parametrize("as_of", [date(2025, 12, 31), date(2026, 1, 30)])
+def test_the_coming_month_is_forecast_from_complete_months_only(spark, tmp_path, as_of):
+    history = {f"{y}-{m:02d}": 30 if m < 3 else m for y in (2024, 2025) for m in range(1, 13)}
+    known = sales_of(tmp_path / "known", oar=history, jib={"2025-12": -4})
+    with_future = sales_of(
+        tmp_path / "with future",
+        oar=history | {"2026-01": 900, "2026-07": 900},
+        jib={"2025-12": -4},
+        novelty={"2026-01": 5},
+    )
+
+    outlook = rows_of(forecasts.next_month_demand(spark, with_future, as_of=as_of))
+
+    january = date(2026, 1, 1)
+    assert [row[:3] for row in outlook] == [("jib", january, -4), ("oar", january, 11)]
+    assert_same_rows(outlook, rows_of(forecasts.next_month_demand(spark, known, as_of=as_of)))

@@ -120,3 +120,33 @@ def test_a_product_that_never_sold_finds_its_kind(spark, tmp_path):
         *[(2, "name and category"), (1, "name and category")],
         *[(4, "description"), (3, "description")],
     ]
+
+
+def test_new_products_are_judged_by_the_neighbours_that_their_buyers_reveal(spark, tmp_path):
+    names = ["Teak Paddle", "Carbon Paddle", "Flare", "Unsold", *["Rope"] * 7, "Kettle"]
+    categories = [1, 2, 3, 3, *[3] * 7, 4]
+    early, late = datetime(2025, 6, 1), datetime(2026, 6, 1)
+    sales = [
+        *[(1, 0, early), (1, 1, late), (1, 1, late)],
+        *[(2, 11, early), (2, 2, late)],
+        *[(3, 4, early), (None, 3, late), (3, 3, None)],
+    ]
+    data_dir = write_data(
+        tmp_path,
+        products=table("id name category_id brand_id", *zip(range(12), names, *[categories] * 2)),
+        product_variants=[{"id": n, "product_id": n} for n in range(12)],
+        orders=[{"id": n, "customer_id": c, "placed_at": at} for n, (c, _, at) in enumerate(sales)],
+        order_items=[
+            {"id": n, "order_id": n, "product_variant_id": sale[1]} for n, sale in enumerate(sales)
+        ],
+    )
+    # The new paddle's buyer has the old one, but nothing about the flare points to a kettle.
+    assert rows_of(recommendations.cold_start_holdout(spark, data_dir)) == [
+        ("category", 2, 0, 0.0),
+        ("content", 2, 1, 0.5),
+    ]
+
+
+def test_without_new_products_there_is_no_hit_rate(spark, empty_dir):
+    rates = recommendations.cold_start_holdout(spark, empty_dir)
+    assert rows_of(rates) == [("category", 0, 0, None), ("content", 0, 0, None)]
