@@ -8,7 +8,7 @@ measures keep that in check without losing any result:
   hold it, and their share of any count is the number of bits that the masks have in common. Only
   those items of a giant are paired that could reach the result through giants alone.
 - What must be paired is cut into tiles of bounded size, which are spread over all tasks.
-- Items take their statistics along, so pairs are weeded out where they arise.
+- Items take their statistics along, so `partner_counts` can weed out pairs where they arise.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import or_zero
-from tallyhouse.operators.partner_counts import closest_partners
+from tallyhouse.operators.partner_counts import closest_partners, strong_partners
 from tallyhouse.operators.relational import top_per_group, union_all
 from tallyhouse.runtime.scratch import materialize
 from tallyhouse.runtime.tuning import fan_out
@@ -29,7 +29,6 @@ TILE_SIZE = 512
 MAX_GIANTS = 64
 
 _PAIR = ("a", "support_a", "b", "support_b")
-_SIGNATURE = tuple(f"signature_{word}" for word in range(4))
 _ROUNDING_SLACK = 1e-9
 
 
@@ -38,9 +37,9 @@ class Baskets:
     """Baskets prepared for counting.
 
     `entries` has basket, item and the number of tiles of that basket. `items` has item, its support
-    (the baskets that hold it), the tiles_met in them, its mask over the giants, and a signature
-    with a bit set for the hash of each of its baskets. `giants` has their sizes by id, largest first
-    like the mask's bits. `narrow_pairs` counts the ordered pairs in the baskets of a single tile.
+    (the baskets that hold it), the tiles_met in them, and its mask over the giants. `giants` has
+    their sizes by id, largest first like the mask's bits. `narrow_pairs` counts the ordered pairs
+    in the baskets of a single tile.
     """
 
     entries: DataFrame
@@ -89,14 +88,15 @@ class Baskets:
         """The pairs a < b that reach both thresholds: support_a, support_b, shared and cosine."""
         needed = F.greatest(F.lit(min_shared), F.col("support") * (min_cosine**2 - _ROUNDING_SLACK))
         entries = self._promising_entries(min_shared, needed)
-        if min_cosine > 0:
-            found = _pairs_within(entries, "support", "mask", *_SIGNATURE)
-            found = found.where(_might_reach(min_cosine))
-        else:
-            found = _pairs_within(entries, "support", "mask")
+        ordinary = entries.where(~self._in_giant())
+        meetings = strong_partners(ordinary, self._ordinary_pair_count(), min_shared, min_cosine)
+        if self.giants:
+            found = _pairs_within(entries.where(self._in_giant()), "support", "mask")
+            sides = ("x.item", "x.support", "y.item", "y.support")
+            meetings = meetings.union(found.select(*sides, F.bit_count(_common_giants()), F.lit(0)))
         # Comparing squares avoids the root, so a cosine that equals the threshold passes.
         is_strong = _shared_squared() >= F.expr("double(support_a) * support_b") * min_cosine**2
-        kept = _add_up(self._meetings(found)).where((F.col("shared") >= min_shared) & is_strong)
+        kept = _add_up(_lower_id_first(meetings)).where((F.col("shared") >= min_shared) & is_strong)
         return kept.withColumn("cosine", _cosine())
 
     def nearest(self, size: int, damping: int = 0) -> DataFrame:
@@ -108,7 +108,8 @@ class Baskets:
         giants = self._giants_worth_masking(size)
         traits = {"support": F.col("support") + damping, "mask": _leading_bits(len(giants))}
         masked = replace(self, items=self.items.withColumns(traits), giants=giants)
-        meetings = masked._best_meetings_outside_giants(size)
+        ordinary = self.entries.where(~masked._in_giant()).join(masked.items, "item")
+        meetings = closest_partners(ordinary, masked._ordinary_pair_count(), size)
         if giants:
             meetings = meetings.union(masked._best_meetings_in_giants(size))
         scored = _add_up(meetings).withColumn("closeness", _closeness())
@@ -134,14 +135,15 @@ class Baskets:
                     "item": F.greatest("x.item", "y.item"),
                     "mask": _common_giants(),
                 }
-            )
+            ).drop("x", "y")
+            if size < max_size:
+                grown = materialize(grown, "occurrences")
             members = [*prefix, "item"]
             counted = grown.groupBy(*members).agg(shared.alias("shared"))
             frequent = counted.where(F.col("shared") >= min_shared)
             if size < max_size:
                 frequent = materialize(frequent, "frequent-sets")
-                kept = grown.drop("x", "y").join(frequent, members, "left_semi")
-                entries = materialize(kept, "occurrences")
+                entries = grown.join(frequent, members, "left_semi")
             levels.append(frequent.select(F.array(*members).alias("items"), "shared"))
         return union_all(levels)
 
@@ -153,17 +155,12 @@ class Baskets:
         common = self.entries.join(self.items.where(F.col("support") >= min_support), "item")
         return common.where(~self._in_giant() | (F.bit_count("mask") >= needed_in_giants))
 
-    def _meetings(self, found: DataFrame) -> DataFrame:
-        """Pairs for `_add_up`. Giants enter by the masks, so a meeting in one does not count."""
-        in_giants = F.bit_count(_common_giants()) if self.giants else F.lit(0)
-        return found.select(
-            F.least("x.item", "y.item").alias("a"),
-            F.expr("if(x.item < y.item, x.support, y.support)").alias("support_a"),
-            F.greatest("x.item", "y.item").alias("b"),
-            F.expr("if(x.item < y.item, y.support, x.support)").alias("support_b"),
-            in_giants.alias("in_giants"),
-            (~self._in_giant()).cast("int").alias("elsewhere"),
-        )
+    def _ordinary_pair_count(self) -> float:
+        """The ordered pairs in all baskets but the giants."""
+        if not self.giants:
+            return self.narrow_pairs
+        wide = self.entries.where(~self._in_giant()).where("tiles > 1").groupBy("basket").count()
+        return self.narrow_pairs + wide.agg(or_zero(F.sum(F.pow("count", 2)))).first()[0]
 
     def _giants_worth_masking(self, size: int) -> dict[int, int]:
         """As many of the largest giants as leave the fewest pairs when lists are drawn up.
@@ -183,15 +180,6 @@ class Baskets:
 
         return dict(islice(self.giants.items(), min(options, key=work)))
 
-    def _best_meetings_outside_giants(self, size: int) -> DataFrame:
-        """Each item a with the partners b that could make its list by way of ordinary baskets."""
-        ordinary = self.entries.where(~self._in_giant())
-        pair_count = self.narrow_pairs
-        if self.giants:
-            wide = ordinary.where("tiles > 1").groupBy("basket").count()
-            pair_count += wide.agg(or_zero(F.sum(F.pow("count", 2)))).first()[0]
-        return closest_partners(ordinary.join(self.items, "item"), pair_count, size)
-
     def _best_meetings_in_giants(self, size: int) -> DataFrame:
         """Each item a with the partners b that could make its list by way of giants alone.
 
@@ -224,17 +212,11 @@ def both_ways(pairs: DataFrame) -> DataFrame:
 
 def _item_statistics(entries: DataFrame, giants: list[int]) -> DataFrame:
     place = f"array_position(cast(array({', '.join(map(str, giants))}) as array<bigint>), basket)"
-    word = f"pmod(shiftright(hash(basket), 6), {len(_SIGNATURE)})"
-    statistics = {
-        "support": "count(*)",
-        "tiles_met": "sum(tiles)",
-        "mask": f"bit_or(if({place} > 0, shiftleft(1L, int({place}) - 1), 0))",
-        **{
-            name: f"bit_or(if({word} = {number}, shiftleft(1L, hash(basket) & 63), 0))"
-            for number, name in enumerate(_SIGNATURE)
-        },
-    }
-    return entries.groupBy("item").agg(*(F.expr(x).alias(name) for name, x in statistics.items()))
+    return entries.groupBy("item").agg(
+        F.count("*").alias("support"),
+        F.sum("tiles").alias("tiles_met"),
+        F.expr(f"bit_or(if({place} > 0, shiftleft(1L, int({place}) - 1), 0))").alias("mask"),
+    )
 
 
 def _pairs_within(entries: DataFrame, *traits: str, within: tuple[str, ...] = ()) -> DataFrame:
@@ -256,22 +238,17 @@ def _pairs_within(entries: DataFrame, *traits: str, within: tuple[str, ...] = ()
     return once.select("basket", "x.tiles", *within, "x", "y")
 
 
+def _lower_id_first(meetings: DataFrame) -> DataFrame:
+    mirrored = zip(_PAIR, _PAIR[2:] + _PAIR[:2])
+    return meetings.withColumns({x: F.expr(f"if(a < b, {x}, {y})") for x, y in mirrored})
+
+
 def _add_up(meetings: DataFrame) -> DataFrame:
+    """Giants enter by the masks, so a row for a meeting in one has nothing `elsewhere`."""
     counts = meetings.groupBy(*_PAIR, "in_giants").agg(F.sum("elsewhere").alias("elsewhere"))
     return counts.selectExpr(*_PAIR, "elsewhere + in_giants as shared")
 
 
-def _might_reach(cosine: float) -> Column:
-    """Rule out most weak pairs by their signatures (Sandes, Teodoro and Melo, 2020).
-
-    Every bit in which the two differ proves one basket that the items do not share.
-    """
-    differing = " + ".join(f"bit_count(x.{word} ^ y.{word})" for word in _SIGNATURE)
-    unshared = F.expr(f"greatest({differing}, abs(x.support - y.support))")
-    needed = F.expr("sqrt(double(x.support) * y.support)") * (cosine - _ROUNDING_SLACK)
-    return F.expr("x.support + y.support") - unshared >= 2 * needed
-
-
 def _leading_bits(count: int) -> Column:
     """An item's mask over the first few giants only."""
     return F.col("mask").bitwiseAND(2**count - 1 if count < MAX_GIANTS else -1)

@@ -67,7 +67,7 @@ def _component_labels(edges: DataFrame, edges_at_once: int) -> DataFrame:
 
 
 def _local_stars(edges: DataFrame, seed: int, edges_at_once: int) -> DataFrame:
-    """The same groups as (node, hub). A node has a row for each slice of the edges that holds it."""
+    """The same groups as (node, hub). A node has a row for each slice of edges that holds it."""
     ends = edges.selectExpr("bigint(a) as a", "bigint(b) as b").hint("rebalance", "a")
     hashed = ends.withColumns({f"hash_{end}": F.xxhash64(end, F.lit(seed)) for end in "ab"})
     return hashed.mapInArrow(partial(_collapse, size=edges_at_once), "node bigint, hub bigint")

@@ -1,23 +1,28 @@
-"""Each item's closest partners in a set of baskets, without shuffling a row per pair.
+"""Count the baskets that items share, without shuffling a row per pair.
 
 This is a sparse matrix product taken row by row (Gustavson, 1978). Items are hashed into blocks of
-bounded work. One shuffle gathers each basket, and a second sends it, as a list, to the blocks of its
-items. A block then holds all partners of its items, counts them and passes on only the closest.
+bounded work. One shuffle gathers each basket, and a second sends it, as a list, to the blocks of
+its items. A block then holds all partners of its items, and passes on only the counts that matter.
 
 No task has to hold a hot key. A wide basket travels as tiles, and the baskets of a very common item
 are dealt to many blocks, which pass on all their counts for Spark to add up.
+
+`entries` always has basket, tiles, item, support, mask and tiles_met, as `Baskets` describes them,
+and forms at most `pair_count` ordered pairs. In a result, the baskets that a and b share are their
+in_giants plus the sum of `elsewhere` over their rows.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.runtime.tuning import ship_with_tasks
+from tallyhouse.runtime.tuning import ship_with_tasks, shuffle_width
 
 ship_with_tasks(__name__)
 
@@ -33,20 +38,42 @@ _PARTNER = np.dtype(_TRAITS)
 _ANCHOR = np.dtype([*_TRAITS, ("is_split", "?"), ("opens_list", "?"), ("list_length", "i4")])
 
 _PARCELS = "block int, anchors binary, partners binary"
-_COUNTS = (
-    "a bigint, support_a bigint, b bigint, support_b bigint, in_giants bigint, elsewhere bigint"
-)
+_COUNTS = ("a", "support_a", "b", "support_b", "in_giants", "elsewhere")
+
+Columns = dict[str, np.ndarray]
+Selection = Callable[[Columns], np.ndarray]
 
 
 def closest_partners(entries: DataFrame, pair_count: float, size: int) -> DataFrame:
-    """Counts for at least the `size` closest partners b of every item a.
+    """Counts for at least the `size` partners b with the highest cosine, for every item a."""
 
-    `entries` has basket, tiles, item, support, mask and tiles_met, as `Baskets` describes them, and
-    forms at most `pair_count` ordered pairs. A pair's shared baskets are its in_giants plus the sum
-    of `elsewhere` over its rows.
-    """
-    cores = entries.sparkSession.sparkContext.defaultParallelism
-    blocks = max(math.ceil(pair_count / PAIRS_PER_BLOCK), cores)
+    def is_wanted(pairs: Columns) -> np.ndarray:
+        is_other = pairs["a"] != pairs["b"]
+        closeness = is_other * pairs["shared"] ** 2.0 / pairs["support_b"]
+        is_best = _is_among_best(pairs["anchor"], closeness, pairs["b"], size)
+        return is_other & (is_best | pairs["is_split"])
+
+    return _count_in_blocks(entries, pair_count, is_wanted)
+
+
+def strong_partners(
+    entries: DataFrame, pair_count: float, min_shared: int, min_cosine: float
+) -> DataFrame:
+    """Counts for at least the pairs that reach both thresholds, with the rarer item as a."""
+
+    def is_wanted(pairs: Columns) -> np.ndarray:
+        own, other, shared = pairs["support_a"], pairs["support_b"], pairs["shared"]
+        is_rarer = (own < other) | ((own == other) & (pairs["a"] < pairs["b"]))
+        is_strong = (shared >= min_shared) & (shared**2.0 >= 1.0 * own * other * min_cosine**2)
+        return is_rarer & (is_strong | pairs["is_split"])
+
+    return _count_in_blocks(entries, pair_count, is_wanted)
+
+
+def _count_in_blocks(entries: DataFrame, pair_count: float, is_wanted: Selection) -> DataFrame:
+    spark = entries.sparkSession
+    blocks = max(math.ceil(pair_count / PAIRS_PER_BLOCK), spark.sparkContext.defaultParallelism)
+    tasks = min(blocks, shuffle_width(spark))
     salt = f"pmod(xxhash64(basket), ceil(tiles_met / {TILES_PER_ITEM}))"
     # A cell sets one tile's items as anchors against another's, or its own, as partners.
     cells = (
@@ -62,14 +89,15 @@ def closest_partners(entries: DataFrame, pair_count: float, size: int) -> DataFr
             f"int(pmod(hash(item) + {salt}, {blocks})) as block",
         )
     )
+    counts = ", ".join(f"{name} bigint" for name in _COUNTS)
     return (
         cells.withColumn("bundle", F.pmod(F.hash("basket", "cell"), F.lit(blocks)))
-        .repartitionById(blocks, "bundle")
+        .repartitionById(tasks, "bundle")
         .groupBy("bundle")
         .applyInArrow(lambda bundle: _pack_for_blocks(bundle), _PARCELS)
-        .repartitionById(blocks, "block")
+        .repartitionById(tasks, "block")
         .groupBy("block")
-        .applyInArrow(lambda parcels: _count_block(parcels, size), _COUNTS)
+        .applyInArrow(lambda parcels: _count_block(parcels, is_wanted), counts)
     )
 
 
@@ -92,15 +120,23 @@ def _pack_for_blocks(bundle: pa.Table) -> pa.Table:
     lists = partners.take(_ranges(np.cumsum(lengths)[cell], sent))
 
     firsts = np.flatnonzero(_opens_run(block))
-    parcels = {
-        "anchors": np.split(anchors, firsts)[1:],
-        "partners": np.split(lists, (np.cumsum(sent) - sent)[firsts])[1:],
-    }
-    packed = {name: pa.array(map(bytes, parts), pa.binary()) for name, parts in parcels.items()}
-    return pa.table({"block": block[firsts], **packed})
+    return pa.table(
+        {
+            "block": block[firsts],
+            "anchors": _cut_into_bytes(anchors, firsts),
+            "partners": _cut_into_bytes(lists, (np.cumsum(sent) - sent)[firsts]),
+        }
+    )
 
 
-def _count_block(parcels: pa.Table, size: int) -> pa.Table:
+def _cut_into_bytes(records: np.ndarray, starts: np.ndarray) -> pa.Array:
+    """Runs of records as binary values, which Spark shuffles far faster than nested lists."""
+    offsets = (np.append(starts, len(records)) * records.itemsize).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(records.tobytes())]
+    return pa.Array.from_buffers(pa.binary(), len(starts), buffers)
+
+
+def _count_block(parcels: pa.Table, is_wanted: Selection) -> pa.Table:
     anchors = np.frombuffer(b"".join(parcels["anchors"].to_pylist()), _ANCHOR)
     partners = np.frombuffer(b"".join(parcels["partners"].to_pylist()), _PARTNER)
     lengths = anchors["list_length"]
@@ -111,25 +147,22 @@ def _count_block(parcels: pa.Table, size: int) -> pa.Table:
     def count(chosen: np.ndarray) -> pa.Table:
         meetings = np.repeat(own_codes[chosen] << 32, lengths[chosen])
         meetings |= other_codes[_ranges(ends[chosen], lengths[chosen])]
-        pairs, elsewhere = np.unique(meetings, return_counts=True)
-        a, b = pairs >> 32, pairs & 0xFFFFFFFF
+        codes, elsewhere = np.unique(meetings, return_counts=True)
+        a, b = codes >> 32, codes & 0xFFFFFFFF
         in_giants = np.bitwise_count((own["mask"][a] & others["mask"][b]).view(np.uint64))
-        is_other = own["item"][a] != (ids := others["item"][b])
-        closeness = is_other * (elsewhere + in_giants) ** 2.0 / others["support"][b]
-
-        is_kept = own["is_split"][a]
-        is_kept[_best_of_each(a, closeness, ids, size)] = True
-        kept = np.flatnonzero(is_kept & is_other)
-        return pa.table(
-            {
-                "a": own["item"][a[kept]],
-                "support_a": own["support"][a[kept]],
-                "b": ids[kept],
-                "support_b": others["support"][b[kept]],
-                "in_giants": in_giants[kept].astype(np.int64),
-                "elsewhere": elsewhere[kept],
-            }
-        )
+        pairs = {
+            "anchor": a,
+            "is_split": own["is_split"][a],
+            "a": own["item"][a],
+            "support_a": own["support"][a],
+            "b": others["item"][b],
+            "support_b": others["support"][b],
+            "in_giants": in_giants,
+            "elsewhere": elsewhere,
+            "shared": in_giants + elsewhere,
+        }
+        kept = np.flatnonzero(is_wanted(pairs))
+        return pa.table({name: pairs[name][kept].astype(np.int64) for name in _COUNTS})
 
     # A few anchors at a time keep the arrays small.
     turns = lengths.sum() // _PAIRS_PER_SORT + 1
@@ -137,7 +170,7 @@ def _count_block(parcels: pa.Table, size: int) -> pa.Table:
     return pa.concat_tables(count(np.flatnonzero(turn == number)) for number in range(turns))
 
 
-def _distinct(members: np.ndarray) -> tuple[dict[str, np.ndarray], np.ndarray]:
+def _distinct(members: np.ndarray) -> tuple[Columns, np.ndarray]:
     """The traits of the different items, and each member's place among them."""
     encoded = pa.array(members["item"]).dictionary_encode()
     codes = encoded.indices.to_numpy().astype(np.int64)
@@ -146,8 +179,10 @@ def _distinct(members: np.ndarray) -> tuple[dict[str, np.ndarray], np.ndarray]:
     return {name: members[name][examples] for name in members.dtype.names}, codes
 
 
-def _best_of_each(groups: np.ndarray, scores: np.ndarray, ids: np.ndarray, size: int) -> np.ndarray:
-    """The places of the `size` highest scores in each of the ascending groups, low ids first.
+def _is_among_best(
+    groups: np.ndarray, scores: np.ndarray, ids: np.ndarray, size: int
+) -> np.ndarray:
+    """Mark the `size` highest scores in each of the ascending groups, ties to the lower id.
 
     Sorting on several keys is slow, so one sort of rounded scores first discards all but the best
     and their near ties. Floats that are not negative sort like their bits.
@@ -158,7 +193,9 @@ def _best_of_each(groups: np.ndarray, scores: np.ndarray, ids: np.ndarray, size:
     close = np.flatnonzero(rough <= marks[groups])
     ranked = close[np.lexsort((ids[close], -scores[close], groups[close]))]
     rank = np.arange(len(ranked)) - np.searchsorted(groups[ranked], groups[ranked])
-    return ranked[rank < size]
+    is_best = np.zeros(len(groups), bool)
+    is_best[ranked] = rank < size
+    return is_best
 
 
 def _opens_run(values: np.ndarray) -> np.ndarray:

@@ -79,8 +79,8 @@ def approx_similar_products(
 ) -> DataFrame:
     """List only the pairs of products with largely the same buyers.
 
-    Fixed-size signatures of the buyers discard weak pairs before they are counted. They never
-    discard a strong one, so the list is complete.
+    Products without a shared buyer are never compared, and weak pairs are dropped where they are
+    counted. That is cheap enough to need no sampling, so the list is complete.
     """
     return similarity.similar_pairs(_stored_pairs(spark, data_dir), min_shared, min_cosine)
 

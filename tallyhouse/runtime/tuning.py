@@ -59,10 +59,14 @@ def spread_if_small(frame: DataFrame, *keys: Column | str) -> DataFrame:
     return frame
 
 
+def shuffle_width(spark: SparkSession) -> int:
+    """The number of partitions that the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def fan_out(frame: DataFrame, *keys: str) -> DataFrame:
     """Partition rows that are about to multiply, at a width that Spark will not coalesce."""
-    width = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return frame.repartition(width, *keys)
+    return frame.repartition(shuffle_width(frame.sparkSession), *keys)
 
 
 def with_once(frame: DataFrame, name: str, value: Column) -> DataFrame:

@@ -40,8 +40,16 @@ def baskets(spark, request):
     return prepared
 
 
+@pytest.fixture(params=[False, True], ids=["roomy blocks", "cramped blocks"])
+def any_blocks(request, monkeypatch):
+    if request.param:
+        monkeypatch.setattr(partner_counts, "TILES_PER_ITEM", 25)
+        monkeypatch.setattr(partner_counts, "PAIRS_PER_BLOCK", 200)
+        monkeypatch.setattr(partner_counts, "_PAIRS_PER_SORT", 30)
+
+
 @pytest.mark.parametrize(("min_shared", "min_cosine"), [(1, 0.0), (3, 0.5)])
-def test_pairs(baskets, min_shared, min_cosine):
+def test_pairs(baskets, any_blocks, min_shared, min_cosine):
     expected = [
         (a, b, shared)
         for (a, b), shared in together(2).items()
@@ -51,17 +59,8 @@ def test_pairs(baskets, min_shared, min_cosine):
     assert rows_of(found) == sorted(expected)
 
 
-@pytest.mark.parametrize(
-    ("size", "damping", "limits"),
-    [
-        (1, 0, {}),
-        (3, 2, {}),
-        (3, 0, {"TILES_PER_ITEM": 25, "PAIRS_PER_BLOCK": 200, "_PAIRS_PER_SORT": 30}),
-    ],
-)
-def test_nearest(baskets, monkeypatch, size, damping, limits):
-    for name, limit in limits.items():
-        monkeypatch.setattr(partner_counts, name, limit)
+@pytest.mark.parametrize(("size", "damping"), [(1, 0), (3, 2)])
+def test_nearest(baskets, any_blocks, size, damping):
     partners = {item: [] for item in SUPPORT}
     for pair, shared in together(2).items():
         for a, b in (pair, pair[::-1]):
