@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
+from collections import ChainMap
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import WEEKDAY_NAMES, day_literal
 from tallyhouse.operators import forecast, lookups, loyalty, sales, similarity, store_calendar
 from tallyhouse.operators.demand import Months
-from tallyhouse.operators.purchases import stored_purchase_pairs
+from tallyhouse.operators.purchases import stored_purchase_profits
 from tallyhouse.operators.relational import union_all
 from tallyhouse.runtime.tuning import run_concurrently
 from tallyhouse.sources.local import local_frame
@@ -54,35 +55,38 @@ def dashboard_document(
     """One row with a struct per section.
 
     Every section is a top list or has a row per month, weekday or category, so the row stays small.
-    The sections are independent and are computed side by side.
+    The sections are computed side by side, and those about customers share one join of the lines
+    to their orders.
     """
+    spark = erp["orders"].sparkSession
+    lookups.lowest_product_ids(erp, forecast_name, 1)
+    (anchor,) = lookups.lowest_product_ids(erp, anchor_name, 1)
 
     def recent_forecast() -> DataFrame:
-        lookups.lowest_product_ids(erp, forecast_name, 1)
         shown = F.col("month") >= day_literal(test.preceding(HISTORY_MONTHS).first)
         return forecast.forecast_product(erp, forecast_name, test).where(shown)
 
-    def anchor_shelf() -> DataFrame:
-        (anchor,) = lookups.lowest_product_ids(erp, anchor_name, 1)
-        return similarity.closest_to_anchor(stored_purchase_pairs(erp), erp["products"], anchor)
-
-    builders: dict[str, Callable[[], DataFrame]] = {
-        "similar_products": anchor_shelf,
-        "product_demand_forecast": recent_forecast,
-        "loyal_customers": lambda: loyalty.loyal_cohort(erp),
-        "customer_profit_ranking": lambda: sales.rank_customer_profit(erp),
-        "refund_loss_ranking": lambda: sales.rank_refund_losses(erp),
-        "category_revenue": lambda: sales.rank_categories(erp),
-        "weekday_store_sales": lambda: _whole_week(erp["orders"]),
-        "monthly_channel_revenue": lambda: sales.revenue_by_month_and_channel(erp["orders"]),
-        "sales_kpis": lambda: sales.headline_figures(erp),
-    }
+    def customer_sections() -> dict[str, pa.ChunkedArray]:
+        bought = stored_purchase_profits(erp)
+        return _compute_sections(
+            spark,
+            similar_products=lambda: similarity.closest_to_anchor(bought, erp["products"], anchor),
+            loyal_customers=lambda: loyalty.loyal_cohort(erp, purchases=bought),
+            customer_profit_ranking=lambda: sales.rank_customer_profit(erp, purchases=bought),
+        )
 
-    def compute(name: str) -> tuple[str, pa.ChunkedArray]:
-        return name, _as_one_struct(builders[name](), SECTIONS[name].order).toArrow()[0]
+    def sales_sections() -> dict[str, pa.ChunkedArray]:
+        return _compute_sections(
+            spark,
+            product_demand_forecast=recent_forecast,
+            refund_loss_ranking=lambda: sales.rank_refund_losses(erp),
+            category_revenue=lambda: sales.rank_categories(erp),
+            weekday_store_sales=lambda: _whole_week(erp["orders"]),
+            monthly_channel_revenue=lambda: sales.revenue_by_month_and_channel(erp["orders"]),
+            sales_kpis=lambda: sales.headline_figures(erp),
+        )
 
-    spark = erp["orders"].sparkSession
-    computed = dict(run_concurrently(spark, *(partial(compute, name) for name in builders)))
+    computed = ChainMap(*run_concurrently(spark, customer_sections, sales_sections))
     return spark.createDataFrame(pa.table({name: computed[name] for name in SECTIONS}))
 
 
@@ -103,6 +107,15 @@ def chart_points(document: DataFrame) -> DataFrame:
     return union_all(points(name, section) for name, section in SECTIONS.items())
 
 
+def _compute_sections(
+    spark: SparkSession, **builders: Callable[[], DataFrame]
+) -> dict[str, pa.ChunkedArray]:
+    def compute(name: str) -> tuple[str, pa.ChunkedArray]:
+        return name, _as_one_struct(builders[name](), SECTIONS[name].order).toArrow()[0]
+
+    return dict(run_concurrently(spark, *(partial(compute, name) for name in builders)))
+
+
 def _whole_week(orders: DataFrame) -> DataFrame:
     """The weekday sales, with zeros for the weekdays that a short calendar lacks."""
     week = local_frame(

@@ -22,14 +22,18 @@ def without_statuses(erp: ErpTables, statuses: Sequence[str]) -> ErpTables:
     return erp.replacing(orders=erp["orders"].where(~F.col("status").isin(list(statuses))))
 
 
-def customer_tallies(erp: ErpTables) -> DataFrame:
+def customer_tallies(erp: ErpTables, purchases: DataFrame | None = None) -> DataFrame:
     """What `metrics_from_tallies` needs, in a form that adds up across batches of orders.
 
     A customer has one row per category_id bought from, and one row with a null category_id that
     holds order_count and revenue. Revenue thus comes from the orders alone, whatever their lines.
+    `purchases`, with customer_id and product_id, saves joining the lines to their orders again.
     """
     orders = lookups.orders(erp, "customer_id", "total").where(F.col("customer_id").isNotNull())
-    lines = lookups.catalog_lines(erp, "category_id", of_orders=orders)
+    if purchases is None:
+        lines = lookups.catalog_lines(erp, "category_id", of_orders=orders)
+    else:
+        lines = purchases.join(lookups.products(erp), "product_id")
     bought = lines.select("customer_id", "category_id")
     spent = orders.selectExpr("customer_id", "1L as order_count", "total as revenue")
     return add_tallies(bought.unionByName(spent, allowMissingColumns=True))
@@ -53,16 +57,20 @@ def metrics_from_tallies(tallies: DataFrame) -> DataFrame:
     return totals.select("customer_id", "revenue", "order_count", average, "diversity")
 
 
-def customer_value(erp: ErpTables) -> DataFrame:
+def customer_value(erp: ErpTables, purchases: DataFrame | None = None) -> DataFrame:
     """The metrics of every buying customer, registered or not."""
-    return metrics_from_tallies(customer_tallies(erp))
+    return metrics_from_tallies(customer_tallies(erp, purchases))
 
 
 def loyal_cohort(
-    erp: ErpTables, min_categories: int = MIN_CATEGORIES, size: int = COHORT_SIZE
+    erp: ErpTables,
+    min_categories: int = MIN_CATEGORIES,
+    size: int = COHORT_SIZE,
+    *,
+    purchases: DataFrame | None = None,
 ) -> DataFrame:
     """Of the customers who bought from enough categories, the best by unrounded order value."""
-    qualified = customer_value(erp).where(F.col("diversity") >= min_categories)
+    qualified = customer_value(erp, purchases).where(F.col("diversity") >= min_categories)
     return top(qualified, size, exact_mean("revenue", "order_count").desc(), "customer_id")
 
 

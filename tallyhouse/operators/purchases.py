@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import day_literal
+from tallyhouse.functions.money import line_profit, money, money_sum
 from tallyhouse.operators import lookups
 from tallyhouse.runtime.scratch import materialize
 from tallyhouse.sources.tables import ErpTables
@@ -29,6 +30,12 @@ def stored_purchase_pairs(erp: ErpTables) -> DataFrame:
     return materialize(purchase_pairs(erp), "purchases")
 
 
+def stored_purchase_profits(erp: ErpTables) -> DataFrame:
+    """The stored pairs with the profit on each, from which several reports can be drawn."""
+    profit = money_sum(money(line_profit())).alias("profit")
+    return materialize(_bought_lines(erp).groupBy(*PAIR).agg(profit), "purchases")
+
+
 def split_purchases(erp: ErpTables, cutoff: date) -> tuple[DataFrame, DataFrame]:
     """The stored pairs first bought before a day, for training, and the others, for testing."""
     is_early = F.to_date("placed_at") < day_literal(cutoff)

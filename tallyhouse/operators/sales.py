@@ -104,17 +104,22 @@ def rank_refund_losses(erp: ErpTables, size: int = 10) -> DataFrame:
     return ranked.withColumn("loss", money(F.col("loss")))
 
 
-def rank_customer_profit(erp: ErpTables, size: int = 10) -> DataFrame:
-    """The customers with the highest profit. An unregistered one leaves a gap in the ranks."""
-    buyers = lookups.orders(erp, "customer_id").where(F.col("customer_id").isNotNull())
-    profits = (
-        lookups.lines(erp)
-        .join(lookups.variants(erp), "product_variant_id")
-        .select("order_id", money(line_profit()).alias("profit"))
-        .join(buyers, "order_id")
-        .groupBy("customer_id")
-        .agg(money_sum("profit").alias("profit"))
-    )
+def rank_customer_profit(
+    erp: ErpTables, size: int = 10, *, purchases: DataFrame | None = None
+) -> DataFrame:
+    """The customers with the highest profit. An unregistered one leaves a gap in the ranks.
+
+    `purchases`, with customer_id and profit, saves joining the lines to their orders again.
+    """
+    if purchases is None:
+        buyers = lookups.orders(erp, "customer_id").where(F.col("customer_id").isNotNull())
+        purchases = (
+            lookups.lines(erp)
+            .join(lookups.variants(erp), "product_variant_id")
+            .select("order_id", money(line_profit()).alias("profit"))
+            .join(buyers, "order_id")
+        )
+    profits = purchases.groupBy("customer_id").agg(money_sum("profit").alias("profit"))
     best = top(profits, size, F.desc("profit"), "customer_id")
     names = erp["customers"].selectExpr("id as customer_id", "legal_name")
     named = names.join(F.broadcast(best), "customer_id")
