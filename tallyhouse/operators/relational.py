@@ -7,8 +7,9 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.literals import nested_literal
 from tallyhouse.runtime.scratch import materialize
-from tallyhouse.runtime.tuning import fit_broadcast
+from tallyhouse.runtime.tuning import fit_broadcast, shuffle_width
 
 
 def union_all(frames: Iterable[DataFrame], *, fill_missing: bool = False) -> DataFrame:
@@ -64,11 +65,13 @@ def with_position(rows: DataFrame, *order: Column | str) -> DataFrame:
     stamps = {"range": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}
     stamped = materialize(ranged.withColumns(stamps), "ranges")
     ranges = stamped.groupBy("range").agg(F.count("*").alias("size"), F.max("serial").alias("last"))
-    shift = F.sum("size").over(Window.orderBy("range")) - F.col("last")
+    shifts, stop = [0] * shuffle_width(rows.sparkSession), 0
     # One row per shuffle partition.
-    shifts = F.broadcast(ranges.select("range", shift.alias("shift")))
-    position = F.col("serial") + F.col("shift")
-    return stamped.join(shifts, "range").select(*rows.columns, position.alias("position"))
+    for number, size, last in sorted(ranges.collect()):
+        stop += size
+        shifts[number] = stop - last
+    position = F.col("serial") + F.get(nested_literal(shifts, "array<bigint>"), "range")
+    return stamped.select(*rows.columns, position.alias("position"))
 
 
 def _rank_few(rows: DataFrame, *order: Column | str) -> DataFrame:

@@ -49,6 +49,8 @@ def read_csv_exports(
             raise ExportError(f"{folder} holds no CSV files")
         if schema is not None:
             names = [table.file_name for table in schema if table.file_name in names]
+        if hidden := [name for name in names if name.startswith("_")]:
+            raise ExportError(f"Spark does not read {folder}/{hidden[0]}; drop its leading _")
         own = [(next(file_ids), export_name, name) for name in names]
         paths = [escape_glob(f"{folder}/{name}") for name in names]
         scans.append(_read_lines(spark, paths).join(local_frame(spark, own, _LISTING), "file_name"))
@@ -74,10 +76,10 @@ def read_csv_exports(
 
 
 def _csv_file_names(spark: SparkSession, folder: str) -> list[str]:
-    """The CSV files directly in a folder, without those that Spark treats as hidden."""
+    """The CSV files directly in a folder, without hidden ones."""
     files = Files(spark)
     found = files.file_names(folder) if files.exists(folder) else []
-    return [name for name in found if name.lower().endswith(".csv") and name[0] not in "._"]
+    return [name for name in found if name.lower().endswith(".csv") and name[0] != "."]
 
 
 def _read_lines(spark: SparkSession, paths: list[str]) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import asdict, dataclass
 from functools import partial
 
@@ -98,6 +98,11 @@ class Warehouse:
         schema = StructType.fromJson(self.tables[table].columns)
         return self.spark.read.schema(schema).parquet(*folders)
 
+    def read_together(self, tables: Iterable[str], columns: str) -> DataFrame:
+        """Scan columns that several tables have, given as a schema string, as if they were one."""
+        folders = (escape_glob(folder) for table in tables for folder in self.folders(table))
+        return self.spark.read.schema(columns).parquet(*folders)
+
     def commit(self, *writes: Write, batch: int | None = None) -> Warehouse:
         """Apply all writes at once, recording the stream batch that they belong to."""
         commit_id = f"{self.version + 1:08d}-{uuid.uuid4().hex[:12]}"

@@ -6,19 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import loading
-from tallyhouse.operators.relational import union_all
 from tallyhouse.sources.exports import Exports
 from tallyhouse.sources.schema import Schema
 from tallyhouse.sources.typed_records import check_records, parse_valid, stage, typed_rows
 from tallyhouse.sources.warehouse import Warehouse, Write, parts_of
 from tallyhouse.streaming.job import StreamJob, StreamTable
 
-QUARANTINE = StreamTable(
-    loading.QUARANTINE,
-    "export_name string, table_name string, record_id bigint, record_text string",
-)
-
 _ORIGIN = ("export_name", "table_name", "record_id")
+_ORIGIN_COLUMNS = "export_name string, table_name string, record_id bigint"
+
+QUARANTINE = StreamTable(loading.QUARANTINE, f"{_ORIGIN_COLUMNS}, record_text string")
 
 
 def export_ingest_job(files: DataFrame, records: DataFrame, schema: Schema) -> StreamJob:
@@ -43,13 +40,10 @@ def export_ingest_job(files: DataFrame, records: DataFrame, schema: Schema) -> S
 def ingest_progress(warehouse: Warehouse, schema: Schema) -> DataFrame:
     """Per export and table: the stored valid_records, invalid_records and last_record_id."""
     rejected = QUARANTINE.read(warehouse).selectExpr(*_ORIGIN, "false as valid")
-    accepted = [
-        warehouse.read(name).selectExpr(*_ORIGIN, "true as valid")
-        for name in schema.table_names
-        if name in warehouse
-    ]
+    filled = [name for name in schema.table_names if name in warehouse]
+    accepted = warehouse.read_together(filled, _ORIGIN_COLUMNS).withColumn("valid", F.lit(True))
     return (
-        union_all([rejected, *accepted])
+        rejected.union(accepted)
         .groupBy("export_name", "table_name")
         .agg(
             F.count_if("valid").alias("valid_records"),

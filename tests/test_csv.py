@@ -86,6 +86,12 @@ def test_a_folder_without_table_files_is_an_error(spark, tmp_path):
         raw_csv_scan(spark, folder)
 
 
+def test_a_table_file_that_spark_would_skip_is_an_error(spark, tmp_path):
+    folder = write_csv_folder(tmp_path, {"orders.csv": ["id"], "_notes.csv": ["id", "1"]})
+    with pytest.raises(ExportError, match="_notes.csv"):
+        raw_csv_scan(spark, folder)
+
+
 def test_a_file_cut_off_inside_quotes_is_an_error(spark, tmp_path):
     folder = write_csv_folder(tmp_path, {"notes.csv": ["id,text", '1,"cut off']})
     with pytest.raises(ExportError, match="notes.csv"):

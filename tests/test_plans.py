@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from tallyhouse.plans import customers, sales, validation
+from tallyhouse.plans import customers, recommendations, sales, validation
 
 
 def plan_of(frame) -> str:
@@ -23,6 +23,7 @@ def test_the_catalog_is_broadcast_only_while_it_is_small(spark, sample_dir):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "100")
     assert "Broadcast" not in plan_of(sales.category_revenue(session, sample_dir))
+    assert "Broadcast" not in plan_of(sales.product_margin_and_returns(session, sample_dir))
 
 
 def test_the_channel_filter_reaches_the_scan(spark, sample_dir):
@@ -32,3 +33,8 @@ def test_the_channel_filter_reaches_the_scan(spark, sample_dir):
 def test_reading_one_exported_table_skips_the_records_of_other_files(spark, sample_dir):
     plan = plan_of(validation.typed_orders_scan(spark, sample_dir))
     assert re.search(r"PushedFilters: \[.*In\(file_id", plan)
+
+
+def test_strong_pairs_are_found_without_joining_the_purchases_to_themselves(spark, sample_dir):
+    plan = plan_of(recommendations.approx_similar_products(spark, sample_dir))
+    assert plan.count("ReadSchema: struct<customer_id:bigint,product_id:bigint>") == 1
