@@ -72,8 +72,9 @@ def strong_partners(
 
 def _count_in_blocks(entries: DataFrame, pair_count: float, is_wanted: Selection) -> DataFrame:
     spark = entries.sparkSession
-    blocks = max(math.ceil(pair_count / PAIRS_PER_BLOCK), spark.sparkContext.defaultParallelism)
-    tasks = min(blocks, shuffle_width(spark))
+    needed = max(math.ceil(pair_count / PAIRS_PER_BLOCK), spark.sparkContext.defaultParallelism)
+    tasks = min(needed, shuffle_width(spark))
+    blocks = math.ceil(needed / tasks) * tasks
     salt = f"pmod(xxhash64(basket), ceil(tiles_met / {TILES_PER_ITEM}))"
     # A cell sets one tile's items as anchors against another's, or its own, as partners.
     cells = (

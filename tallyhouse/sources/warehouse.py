@@ -25,16 +25,17 @@ from tallyhouse.runtime.scratch import scratch_path
 from tallyhouse.runtime.tuning import run_concurrently
 
 _PART = "table_part"
-_WHOLE_TABLE = "all"
+# The part that takes the rows of a write without one.
+DEFAULT_PART = "all"
 
 
 @dataclass(frozen=True, eq=False)
 class Write:
     """Rows for one table.
 
-    `part` is a SQL expression for a number or date with few values. It splits the table into parts
-    that are read and replaced separately. `replaces` lists the parts whose old rows go; None means
-    all of them.
+    `part` is a SQL expression for a number, date or word with few values. It splits the table into
+    parts that are read and replaced separately. `replaces` lists the parts whose old rows go; None
+    means all of them.
     """
 
     table: str
@@ -143,7 +144,7 @@ class Warehouse:
         path = f"{self.root}/data/{folder}"
         if write.part is None:
             write.rows.write.parquet(path)
-            written = {_WHOLE_TABLE: folder}
+            written = {DEFAULT_PART: folder}
         else:
             # Rebalancing gives each part few files, yet splits a part that holds most rows.
             labelled = write.rows.withColumn(_PART, _label(write.part)).hint("rebalance", _PART)

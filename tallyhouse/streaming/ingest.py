@@ -23,12 +23,13 @@ def export_ingest_job(files: DataFrame, records: DataFrame, schema: Schema) -> S
 
     `files` is the fixed listing. Keys are not checked, since a stream is never complete.
     """
+    tables = {t.name: StreamTable(t.name, f"{_ORIGIN_COLUMNS}, {t.ddl}") for t in schema}
 
     def writes(batch: DataFrame, warehouse: Warehouse) -> list[Write]:
         staged = stage(check_records(Exports(files, batch), schema))
         parsed = parse_valid(staged)
         typed = [
-            Write.append(name, typed_rows(parsed, schema, name, *_ORIGIN))
+            tables[name].append(warehouse, typed_rows(parsed, schema, name, *_ORIGIN))
             for name in sorted(parts_of(staged.where("valid"), "table_name"))
         ]
         rejected = staged.where("not valid").select(*_ORIGIN, "record_text")

@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyhouse.errors import WarehouseError
 from tallyhouse.runtime.scratch import materialize, scratch_path, scratch_scope
 from tallyhouse.sources.local import local_frame
-from tallyhouse.sources.warehouse import Warehouse, Write, parts_of
+from tallyhouse.sources.warehouse import DEFAULT_PART, Warehouse, Write, parts_of
 
 
 @dataclass(frozen=True)
@@ -53,12 +53,18 @@ class StreamTable:
         return self.replace(parts, add_up(self.read(warehouse, parts).unionByName(added)))
 
     def append(self, warehouse: Warehouse, rows: DataFrame) -> Write:
-        """Add rows, and rewrite the parts that many batches have left in small pieces."""
-        if self.part is None or self.name not in warehouse:
-            return Write.append(self.name, rows, self.part)
-        pieces = warehouse.tables[self.name].folders_by_part
+        """Add rows, and rewrite the parts that many batches have left in small pieces.
+
+        In a table without parts the merged pieces are set aside, so each row is rewritten once.
+        """
+        pieces = warehouse.tables[self.name].folders_by_part if self.name in warehouse else {}
         crowded = {part for part, folders in pieces.items() if len(folders) >= self.max_pieces}
-        return self.replace(crowded, self.read(warehouse, crowded).unionByName(rows))
+        if self.part is None:
+            crowded &= {DEFAULT_PART}
+        if not crowded:
+            return Write.append(self.name, rows, self.part)
+        merged = self.read(warehouse, crowded).unionByName(rows)
+        return Write(self.name, merged, self.part or "'settled'", crowded)
 
 
 @dataclass(frozen=True, eq=False)

@@ -69,3 +69,13 @@ def test_a_part_that_many_batches_added_to_is_compacted(spark):
         warehouse = warehouse.commit(seen.append(warehouse, spark.range(number, number + 1)))
     assert len(warehouse.folders("seen")) == 2
     assert rows_of(seen.read(warehouse)) == [(0,), (1,), (2,), (4,)]
+
+
+def test_a_table_without_parts_rewrites_each_row_once(spark):
+    log = StreamTable("log", "id bigint", max_pieces=2)
+    history = [Warehouse.open(spark)]
+    for number in range(9):
+        history.append(history[-1].commit(log.append(history[-1], spark.range(number, number + 1))))
+    assert [len(state.folders("log")) for state in history[1:]] == [1, 2, 1, 2, 3, 2, 3, 4, 3]
+    assert set(history[6].folders("log")) < set(history[9].folders("log"))
+    assert rows_of(log.read(history[9])) == list(zip(range(9)))
