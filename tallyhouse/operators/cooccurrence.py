@@ -30,6 +30,8 @@ MAX_GIANTS = 64
 
 _PAIR = ("a", "support_a", "b", "support_b")
 _ROUNDING_SLACK = 1e-9
+# Baskets with fewer ordered pairs on average are cheaper to pair up than to send around as lists.
+_PAIRS_WORTH_A_LIST = 100
 
 
 @dataclass(frozen=True, eq=False)
@@ -88,12 +90,15 @@ class Baskets:
         """The pairs a < b that reach both thresholds: support_a, support_b, shared and cosine."""
         needed = F.greatest(F.lit(min_shared), F.col("support") * (min_cosine**2 - _ROUNDING_SLACK))
         entries = self._promising_entries(min_shared, needed)
-        ordinary = entries.where(~self._in_giant())
-        meetings = strong_partners(ordinary, self._ordinary_pair_count(), min_shared, min_cosine)
-        if self.giants:
-            found = _pairs_within(entries.where(self._in_giant()), "support", "mask")
-            sides = ("x.item", "x.support", "y.item", "y.support")
-            meetings = meetings.union(found.select(*sides, F.bit_count(_common_giants()), F.lit(0)))
+        pair_count = self._ordinary_pair_count()
+        is_selective = min_shared > 1 or min_cosine > 0
+        if is_selective and pair_count > _PAIRS_WORTH_A_LIST * self.basket_count:
+            ordinary = entries.where(~self._in_giant())
+            meetings = strong_partners(ordinary, pair_count, min_shared, min_cosine)
+            if self.giants:
+                meetings = meetings.union(self._meetings(entries.where(self._in_giant())))
+        else:
+            meetings = self._meetings(entries)
         # Comparing squares avoids the root, so a cosine that equals the threshold passes.
         is_strong = _shared_squared() >= F.expr("double(support_a) * support_b") * min_cosine**2
         kept = _add_up(_lower_id_first(meetings)).where((F.col("shared") >= min_shared) & is_strong)
@@ -155,6 +160,15 @@ class Baskets:
         common = self.entries.join(self.items.where(F.col("support") >= min_support), "item")
         return common.where(~self._in_giant() | (F.bit_count("mask") >= needed_in_giants))
 
+    def _meetings(self, entries: DataFrame) -> DataFrame:
+        """Pairs for `_add_up`. Giants enter by the masks, so a meeting in one does not count."""
+        found = _pairs_within(entries, "support", "mask").select(
+            *("x.item", "x.support", "y.item", "y.support"),
+            F.bit_count(_common_giants()),
+            (~self._in_giant()).cast("int"),
+        )
+        return found.toDF(*_PAIR, "in_giants", "elsewhere")
+
     def _ordinary_pair_count(self) -> float:
         """The ordered pairs in all baskets but the giants."""
         if not self.giants:
@@ -224,18 +238,17 @@ def _pairs_within(entries: DataFrame, *traits: str, within: tuple[str, ...] = ()
 
     A basket's items are hashed into its tiles, and each pair of tiles is a unit of work of its own.
     """
-    unit = ["basket", *within, "low", "high"]
+    unit = ["basket", *within, "tiles", "low", "high"]
     copies = (
         entries.withColumn("tile", F.expr("pmod(xxhash64(item), tiles)"))
         .withColumn("partner", F.expr("explode(sequence(0, tiles - 1))"))
         .selectExpr("*", "least(tile, partner) as low", "greatest(tile, partner) as high")
-        .select(*unit, F.struct("item", "tile", "tiles", *traits).alias("x"))
+        .select(*unit, F.struct("item", "tile", *traits).alias("x"))
     )
     # Both sides read the same shuffle.
     members = fan_out(copies, *unit)
     met = members.join(members.withColumnRenamed("x", "y").hint("merge"), unit)
-    once = met.where("if(low = high, x.item < y.item, x.tile < y.tile)")
-    return once.select("basket", "x.tiles", *within, "x", "y")
+    return met.where("if(low = high, x.item < y.item, x.tile < y.tile)").drop("low", "high")
 
 
 def _lower_id_first(meetings: DataFrame) -> DataFrame:
@@ -244,7 +257,6 @@ def _lower_id_first(meetings: DataFrame) -> DataFrame:
 
 
 def _add_up(meetings: DataFrame) -> DataFrame:
-    """Giants enter by the masks, so a row for a meeting in one has nothing `elsewhere`."""
     counts = meetings.groupBy(*_PAIR, "in_giants").agg(F.sum("elsewhere").alias("elsewhere"))
     return counts.selectExpr(*_PAIR, "elsewhere + in_giants as shared")
 

@@ -40,9 +40,10 @@ def baskets(spark, request):
     return prepared
 
 
-@pytest.fixture(params=[False, True], ids=["roomy blocks", "cramped blocks"])
+@pytest.fixture(params=[False, True], ids=["usual limits", "many small blocks"])
 def any_blocks(request, monkeypatch):
     if request.param:
+        monkeypatch.setattr("tallyhouse.operators.cooccurrence._PAIRS_WORTH_A_LIST", 0)
         monkeypatch.setattr(partner_counts, "TILES_PER_ITEM", 25)
         monkeypatch.setattr(partner_counts, "PAIRS_PER_BLOCK", 200)
         monkeypatch.setattr(partner_counts, "_PAIRS_PER_SORT", 30)
