@@ -14,7 +14,6 @@ from tallyhouse.functions.literals import text_array
 from tallyhouse.functions.money import or_zero
 from tallyhouse.operators.constraints import broken_keys, faults_by_column, keyed_records
 from tallyhouse.runtime.scratch import materialize
-from tallyhouse.runtime.tuning import run_concurrently
 from tallyhouse.sources.exports import Exports
 from tallyhouse.sources.schema import Schema
 from tallyhouse.sources.typed_records import (

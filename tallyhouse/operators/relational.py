@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.literals import nested_literal
 from tallyhouse.runtime.scratch import materialize
-from tallyhouse.runtime.tuning import fit_broadcast, shuffle_width
+from tallyhouse.runtime.tuning import fit_broadcast
 
 
 def union_all(frames: Iterable[DataFrame], *, fill_missing: bool = False) -> DataFrame:
@@ -65,11 +65,11 @@ def with_position(rows: DataFrame, *order: Column | str) -> DataFrame:
     stamps = {"range": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}
     stamped = materialize(ranged.withColumns(stamps), "ranges")
     ranges = stamped.groupBy("range").agg(F.count("*").alias("size"), F.max("serial").alias("last"))
-    shifts, stop = [0] * shuffle_width(rows.sparkSession), 0
-    # One row per shuffle partition.
+    shifts, stop = [], 0
+    # One row per shuffle partition that is not empty.
     for number, size, last in sorted(ranges.collect()):
         stop += size
-        shifts[number] = stop - last
+        shifts += [stop - last] * (number + 1 - len(shifts))
     position = F.col("serial") + F.get(nested_literal(shifts, "array<bigint>"), "range")
     return stamped.select(*rows.columns, position.alias("position"))
 

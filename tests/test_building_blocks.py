@@ -80,9 +80,13 @@ def test_quartiles_of_one_value_and_of_none(spark):
     assert quartiles(spark.range(0), "id") is None
 
 
-def test_positions_run_on_across_partitions(spark):
+@pytest.mark.parametrize("coalesced", [False, True], ids=["as configured", "adaptively more"])
+def test_positions_run_on_across_partitions(spark, coalesced):
     session = spark.newSession()
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", str(coalesced))
+    session.conf.set("spark.sql.adaptive.coalescePartitions.initialPartitionNum", "20")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1")
     rows = session.range(3000).withColumn("weight", F.expr("if(id % 3 = 0, 5, id % 11)"))
     numbered = with_position(rows, F.desc("weight"), "id").collect()
     in_order = sorted(numbered, key=lambda row: (-row.weight, row.id))

@@ -44,8 +44,8 @@ def test_a_field_of_a_million_quotes_is_read_whole(spark):
     assert texts.select(record_fields(F.col("text"))).first()[0] == fields
 
 
-@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_records_come_back_whole_however_a_file_is_split(spark, tmp_path, line_end):
+@pytest.mark.parametrize(("line_end", "broadcast"), [("\n", "10m"), ("\r\n", "10m"), ("\n", "-1")])
+def test_records_come_back_whole_however_a_file_is_split(spark, tmp_path, line_end, broadcast):
     draw = random.Random(5)
 
     def field() -> str:
@@ -55,6 +55,7 @@ def test_records_come_back_whole_however_a_file_is_split(spark, tmp_path, line_e
     folder = write_csv_folder(tmp_path, {"notes.csv": ['"a\nb",c', *records]}, line_end)
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "300")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
 
     export = Exports.open(session, folder)
 
