@@ -66,16 +66,7 @@ class Baskets:
         entries = rows.select(F.col(basket).alias("basket"), F.col(item).alias("item"))
         sizes = entries.groupBy("basket").agg(F.count("*").alias("size"))
         is_wide = F.col("size") > tile_size
-        # Wide baskets keep a row each, after one that sums up all the others.
-        census = (
-            sizes.groupBy(F.when(is_wide, F.col("basket")).alias("basket"))
-            .agg(F.count("*").alias("baskets"), F.sum(F.pow("size", 2)).alias("pairs"))
-            .orderBy(F.col("basket").isNotNull(), F.desc("pairs"), "basket")
-            .take(max_giants + 1)
-        )
-        narrow = [row for row in census if row.basket is None]
-        giants = {row.basket: round(row.pairs**0.5) for row in census[len(narrow) :][:max_giants]}
-        basket_count = sum(row.baskets for row in narrow)
+        giants, basket_count, narrow_pairs = _census(sizes, is_wide, max_giants)
         if giants:
             tiles = F.ceil(F.col("size") / tile_size).alias("tiles")
             wide = materialize(sizes.where(is_wide).select("basket", tiles), "tiles")
@@ -84,7 +75,7 @@ class Baskets:
         else:
             entries = entries.withColumn("tiles", F.lit(1))
         items = materialize(_item_statistics(entries, list(giants)), "items")
-        return cls(entries, items, giants, basket_count, sum(row.pairs for row in narrow))
+        return cls(entries, items, giants, basket_count, narrow_pairs)
 
     def pairs(self, min_shared: int = 1, min_cosine: float = 0.0) -> DataFrame:
         """The pairs a < b that reach both thresholds: support_a, support_b, shared and cosine."""
@@ -224,6 +215,21 @@ def both_ways(pairs: DataFrame) -> DataFrame:
     return pairs.select(directions.alias(*_PAIR), "shared")
 
 
+def _census(
+    sizes: DataFrame, is_wide: Column, max_giants: int
+) -> tuple[dict[int, int], int, float]:
+    """From one pass: the giants' sizes, and the number and ordered pairs of the narrow baskets."""
+    # Wide baskets keep a row each, after one that sums up all the others.
+    rows = (
+        sizes.groupBy(F.when(is_wide, F.col("basket")).alias("wide"))
+        .agg(F.max("size").alias("size"), F.count("*"), F.sum(F.pow("size", 2)))
+        .orderBy(F.col("wide").isNotNull(), F.desc("size"), "wide")
+        .take(max_giants + 1)
+    )
+    count, pairs = rows.pop(0)[2:] if rows and rows[0].wide is None else (0, 0.0)
+    return {row.wide: row.size for row in rows[:max_giants]}, count, pairs
+
+
 def _item_statistics(entries: DataFrame, giants: list[int]) -> DataFrame:
     place = f"array_position(cast(array({', '.join(map(str, giants))}) as array<bigint>), basket)"
     return entries.groupBy("item").agg(

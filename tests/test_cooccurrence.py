@@ -89,6 +89,16 @@ def test_an_item_in_every_basket_is_counted_in_parts_that_add_up(spark):
     ]
 
 
+def test_tiles_may_be_empty_and_ids_extreme(spark):
+    low, high = -(2**63), 2**63 - 1
+    contents = {1: [low, 0, 7, high], 2: [low, high], 3: [7]}
+    entries = [(basket, item) for basket, items in contents.items() for item in items]
+    rows = local_frame(spark, entries, "cart bigint, article bigint")
+    nearest = Baskets.of(rows, "cart", "article", tile_size=1, max_giants=1).nearest(1)
+    expected = [(low, high, 2), (0, low, 1), (7, 0, 1), (high, low, 2)]
+    assert rows_of(nearest.select("a", "b", "shared")) == expected
+
+
 def test_frequent_sets(baskets):
     expected = [
         (list(items), shared)
