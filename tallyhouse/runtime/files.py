@@ -22,6 +22,10 @@ class Files:
         system, target = self._locate(path)
         return system.exists(target)
 
+    def qualified(self, path: str) -> str:
+        """A path with its file system spelled out, which means the same on every machine."""
+        return self._locate(path)[1].toString()
+
     def any_match(self, pattern: str) -> bool:
         """Whether any file or folder matches a glob pattern."""
         system, target = self._locate(pattern)

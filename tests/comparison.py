@@ -28,7 +28,7 @@ def statement_of(job: str) -> str | None:
 def run_sql(data_dir: Path | str, sql: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The columns, with Spark's names for their types, and the rows of a statement."""
     with duckdb.connect() as database:
-        for path in Path(data_dir).glob("erp_*.parquet"):
+        for path in Path(data_dir).glob("*.parquet"):
             files = f"{path}/*.parquet" if path.is_dir() else path
             database.execute(f"create view {path.stem} as select * from '{files}'")
         result = database.sql(sql)
