@@ -28,7 +28,7 @@ ship_with_tasks(__name__)
 
 SEQUENCE_LENGTH = 2048
 
-_BYTES_AT_ONCE = 2 << 20
+_BYTES_AT_ONCE = 8 << 20
 _OUTPUT_ID_TYPE = np.dtype("<u4")
 _PIECE_COLUMNS = (
     "start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, "
@@ -63,7 +63,8 @@ def pack_along_curve(
         raise ValueError("packing needs a positive sequence length and 1 to 31 dimensions")
     spark = documents.sparkSession
     tokenizer = CorpusTokenizer(Path(tokenizer_file).read_text(encoding="utf-8"), end_id)
-    texts = documents.select(F.col(identifier).alias("id"), text_of(text).cast("binary"))
+    content = F.make_valid_utf8(text_of(text)).cast("binary")
+    texts = documents.select(F.col(identifier).alias("id"), content.alias("text"))
     id_column = f"id {texts.schema['id'].dataType.simpleString()}"
 
     tokenized = spread_if_small(texts).mapInArrow(
@@ -107,7 +108,7 @@ def _tokenize(
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         done = 0
-        for texts in text_bunches(batch.column(1), _BYTES_AT_ONCE):
+        for texts in text_bunches(batch["text"], _BYTES_AT_ONCE):
             ids, offsets = tokenizer.value.encode(texts)
             yield pa.record_batch(
                 {

@@ -1,97 +1,155 @@
-"""Token ids of many texts at once, with each distinct word encoded only once."""
+"""Token ids of many texts, by a tokenizer definition of the `tokenizers` library."""
 
 from __future__ import annotations
 
 import json
 from collections.abc import Sequence
+from contextlib import suppress
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
-from tallyhouse.llm.arrays import bunches, offsets_of
+from tallyhouse.llm.arrays import offsets_of
 from tallyhouse.runtime.tuning import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+# How a byte-level tokenizer splits a text before it merges bytes.
+_PIECES = r" ?\p{L}+|'(?:[sdmt]|ll|ve|re)| ?[^\s\p{L}\p{N}]+| ?\p{N}+|\s+(?!\S)|\s+"
+# The bytes that a byte-level vocabulary writes as themselves. The others follow from U+0100 on.
+_PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 # The first bytes of all white space characters in UTF-8.
 _WHITE_SPACE_LEADS = b"\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \xc2\xe1\xe2\xe3"
-
-# The remembered words take about 100 MB at most.
-_REMEMBERED_WORDS = 600_000
-_LONGEST_REMEMBERED = 48
-_BYTES_PER_CALL = 1 << 16
+_MODEL_OPTIONS = ("dropout", "continuing_subword_prefix", "end_of_word_suffix")
 
 
 class CorpusTokenizer:
-    """A `tokenizers` definition with a memory for words. Its ids equal that library's.
+    """Gives the ids that `tokenizers` gives without special tokens, truncation or padding.
 
-    A byte-level tokenizer never merges across the space before a word, so texts can be cut there
-    and the parts looked up. Any other kind of tokenizer gets whole texts. Broadcast the object to
-    let a worker keep its memory from task to task.
+    Broadcast the object, so that a worker builds its tables only once.
     """
 
     def __init__(self, definition: str, end_id: int) -> None:
-        self._definition = definition
-        self._known: dict[bytes, bytes] = {}
-        self._cuts_before = _word_openers(json.loads(definition))
+        self._definition, self._end_id = definition, end_id
         highest = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
         self.id_type = np.dtype("<u2" if highest < 1 << 16 else "<u4")
-        self.end_id = end_id
 
     def encode(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of UTF-8 texts, each followed by the end id, and the offsets between the texts."""
-        data = np.frombuffer(b"".join(texts), np.uint8)
-        bounds = offsets_of([len(text) for text in texts])
-        is_cut = np.zeros(len(data) + 1, bool)
-        spaces = np.flatnonzero(data[:-1] == ord(" "))
-        is_cut[spaces] = self._cuts_before[data[spaces + 1]]
-        # A space that ends a text opens no word of the next one.
-        is_cut[bounds[1:] - 1] = False
+        ids, offsets = self._engine.encode(texts)
+        ended = np.insert(ids.astype(self.id_type), offsets[1:], self._end_id)
+        return ended, offsets + np.arange(len(offsets))
+
+    @cached_property
+    def _engine(self) -> _AnyTokenizer:
+        ranks = _merge_ranks(json.loads(self._definition))
+        return _ByteLevelBpe(self._definition, ranks) if ranks else _AnyTokenizer(self._definition)
+
+
+class _AnyTokenizer:
+    def __init__(self, definition: str) -> None:
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+
+    def encode(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        encoded = [self._ids(text.decode()) for text in texts]
+        return np.concatenate(encoded), offsets_of([len(ids) for ids in encoded])
+
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+
+
+class _ByteLevelBpe(_AnyTokenizer):
+    """The same ids at a fraction of the cost.
+
+    Such a tokenizer never merges across the space before a word, so each distinct word of some
+    texts is encoded only once. The merges themselves are left to `tiktoken`, which is faster.
+    """
+
+    def __init__(self, definition: str, ranks: dict[bytes, int]) -> None:
+        super().__init__(definition)
+        self._merger = Encoding("corpus", pat_str=_PIECES, mergeable_ranks=ranks, special_tokens={})
+        added = self._tokenizer.get_added_tokens_decoder()
+        self._added = [token.content for token in added.values()]
+        sizes = {number: len(token) for token, number in ranks.items()}
+        sizes |= {number: len(token.content.encode()) for number, token in added.items()}
+        self._sizes = np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)])
+        unsafe = [*_WHITE_SPACE_LEADS, *(token.encode()[0] for token in self._added)]
+        self._opens_word = ~np.isin(np.arange(256), unsafe)
+
+    def encode(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        data, bounds = b"".join(texts), offsets_of([len(text) for text in texts])
+        if not data:
+            return super().encode(texts)
+        is_cut = self._word_starts(data, bounds)
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
+        words = _parts(np.frombuffer(data, np.uint8), cuts).dictionary_encode()
+        ids, offsets = _whole(self._encode_words(words.dictionary).take(words.indices), np.uint32)
+        return ids, offsets[np.searchsorted(cuts, bounds)]
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Encode words in runs, broken only before a word that must not follow another."""
+        symbols, bounds = _whole(words, np.uint8)
+        data = symbols.tobytes()
+        breaks = np.union1d(0, bounds[~self._word_starts(data, bounds)[bounds]])
+        ids, _ = super().encode([data[start:stop] for start, stop in zip(breaks, breaks[1:])])
+        return _parts(ids, np.searchsorted(offsets_of(self._sizes[ids]), bounds))
+
+    def _word_starts(self, data: bytes, bounds: np.ndarray) -> np.ndarray:
+        """Mark the spaces before which consecutive texts can be cut without changing an id."""
+        symbols, starts = np.frombuffer(data, np.uint8), np.zeros(len(data) + 1, bool)
+        spaces = np.flatnonzero(symbols[:-1] == ord(" "))
+        starts[spaces] = self._opens_word[symbols[spaces + 1]]
+        # A space that ends a text opens no word of the next one.
+        starts[bounds[1:] - 1] = False
+        return starts
 
-        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
-        words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
-        encoded = pa.array(self._look_up(words.dictionary.to_pylist()), pa.large_binary())
-        _, byte_offsets, ids = encoded.take(words.indices).buffers()
-        starts = np.frombuffer(byte_offsets, np.int64)[np.searchsorted(cuts, bounds)]
-        starts //= self.id_type.itemsize
-        ids = np.frombuffer(ids, self.id_type, starts[-1])
-        return np.insert(ids, starts[1:], self.end_id), starts + np.arange(len(starts))
-
-    def _look_up(self, words: list[bytes]) -> list[bytes]:
-        found = list(map(self._known.get, words))
-        missing = [at for at, ids in enumerate(found) if ids is None]
-        for bunch in bunches(missing, lambda at: len(words[at]), _BYTES_PER_CALL):
-            if len(self._known) > _REMEMBERED_WORDS:
-                self._known.clear()
-            strings = [words[at].decode(errors="replace") for at in bunch]
-            encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-            for at, encoding in zip(bunch, encodings):
-                found[at] = np.array(encoding.ids, self.id_type).tobytes()
-                if len(words[at]) <= _LONGEST_REMEMBERED:
-                    self._known[words[at]] = found[at]
-        return found
+    def _ids(self, text: str) -> np.ndarray:
+        if not any(token in text for token in self._added):
+            # The faster engine gives up on a piece of about a million characters.
+            with suppress(ValueError):
+                return self._merger.encode_to_numpy(text, disallowed_special=())
+        return super()._ids(text)
 
-    @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        tokenizer = Tokenizer.from_str(self._definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
-
-
-def _word_openers(definition: dict) -> np.ndarray:
-    """For each byte, whether a text may be cut before a space that the byte follows."""
-    splitter, added = definition.get("pre_tokenizer") or {}, definition.get("added_tokens", [])
-    separable = (
-        splitter.get("type") == "ByteLevel"
+
+def _parts(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """An array cut at some offsets into binary values, without a copy."""
+    buffers = [None, pa.py_buffer(offsets * values.itemsize), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
+
+
+def _whole(parts: pa.Array, dtype: type) -> tuple[np.ndarray, np.ndarray]:
+    """The reverse of `_parts`."""
+    _, byte_offsets, values = parts.buffers()
+    offsets = np.frombuffer(byte_offsets, np.int64, len(parts) + 1) // np.dtype(dtype).itemsize
+    return np.frombuffer(values, dtype, offsets[-1]), offsets
+
+
+def _merge_ranks(definition: dict) -> dict[bytes, int] | None:
+    """The ids by token of a plain byte-level BPE whose ids rise with its merges, else None."""
+    model, splitter = definition["model"], definition["pre_tokenizer"] or {}
+    is_plain = (
+        (model.get("type"), splitter.get("type")) == ("BPE", "ByteLevel")
         and splitter.get("use_regex", True)
-        and not definition.get("normalizer")
-        and not any(token["rstrip"] or " " in token["content"] for token in added)
+        and not (splitter["add_prefix_space"] or definition["normalizer"])
+        and not any(model.get(option) for option in _MODEL_OPTIONS)
+        and not any(
+            token["lstrip"] or token["rstrip"] or " " in token["content"]
+            for token in definition["added_tokens"]
+        )
     )
-    openers = np.full(256, bool(separable))
-    openers[[*_WHITE_SPACE_LEADS, *(token["content"].encode()[0] for token in added)]] = False
-    return openers
+    if not is_plain:
+        return None
+    others = sorted(set(range(256)) - set(_PRINTABLE_BYTES))
+    byte_of = {chr(byte): byte for byte in _PRINTABLE_BYTES}
+    byte_of |= {chr(code): byte for code, byte in enumerate(others, 0x100)}
+    merged = ["".join(pair).replace(" ", "") for pair in model["merges"]]
+    ids = [model["vocab"].get(token) for token in (*byte_of, *merged)]
+    if None in ids or (np.diff(ids[len(byte_of) :]) <= 0).any():
+        return None
+    return {bytes(map(byte_of.get, token)): at for token, at in zip((*byte_of, *merged), ids)}

@@ -6,7 +6,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -40,12 +40,13 @@ def in_stream_order(pieces, sequence_length: int):
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
-def test_remembered_words_give_the_ids_of_whole_texts(name):
+def test_ids_equal_those_of_the_tokenizers_library(name):
     file = Path(jobs.default_tokenizer()).with_name(name)
     ours, theirs = CorpusTokenizer(file.read_text("utf-8"), 1), Tokenizer.from_file(str(file))
 
     @settings(deadline=None, max_examples=400)
     @given(awkward_texts)
+    @example([" " * 1_200_000 + "a", "".join(f" {chr(code)}'s" for code in range(0xD800))])
     def check(texts):
         ids, offsets = ours.encode([text.encode() for text in texts])
         expected = [[*theirs.encode(text, add_special_tokens=False).ids, 1] for text in texts]
