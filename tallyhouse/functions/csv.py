@@ -14,6 +14,14 @@ from tallyhouse.functions.text import strip
 
 # Possessive quantifiers keep the match iterative, so fields may have any length.
 _TOKEN_AND_COMMA = r'("(?:[^"]++|"")*+"|[^,]*+),'
+_QUOTED = r'"(?:[^"]++|"")*+'
+_OPEN_LAST_FIELD = rf'\A(?:(?:{_QUOTED}"|(?!"))[^,]*+,)*+{_QUOTED}\z'
+
+
+def ends_inside_quotes(line: Column, *, begins_inside: bool) -> Column:
+    """Whether a quoted field is still open at the end of a line, so that its record goes on."""
+    whole = F.concat(F.lit('"'), line) if begins_inside else line
+    return F.when(line.contains('"'), whole.rlike(_OPEN_LAST_FIELD)).otherwise(begins_inside)
 
 
 def split_record(record: Column) -> Column:

@@ -68,6 +68,11 @@ class Files:
         context = self._hadoop_class("FileContext").getFileContext(system.getUri(), self._settings)
         context.rename(draft, target, options)
 
+    def copy(self, source: str, target: str) -> None:
+        """Copy a file to a path that does not exist yet, on any file system."""
+        places = (*self._locate(source), *self._locate(target))
+        self._hadoop_class("FileUtil").copy(*places, False, False, self._settings)
+
     def make_application_folder(self, parent: str, prefix: str) -> str:
         """Create a folder of a fresh name that is removed when the application ends."""
         path = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"

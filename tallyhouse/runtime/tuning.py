@@ -18,6 +18,7 @@ Result = TypeVar("Result")
 
 _SMALL_INPUT_BYTES_PER_CORE = 16 << 20
 _CONCURRENT_JOBS = 8
+_KEY_SPANS = 16
 
 
 def estimated_bytes(frame: DataFrame) -> int:
@@ -69,6 +70,30 @@ def fan_out(frame: DataFrame, *keys: str) -> DataFrame:
     return frame.repartition(shuffle_width(frame.sparkSession), *keys)
 
 
+def pin_partitions(frame: DataFrame) -> DataFrame:
+    """The same scan with its file splits fixed, so that every pass sees the same ones.
+
+    Spark otherwise cuts files anew for each action, by the number of cores it has at that time.
+    Nothing is stored, and lost partitions are read again.
+    """
+    spark = frame.sparkSession
+    pinned = spark._jsparkSession.createDataFrame(frame._jdf.rdd(), frame._jdf.schema())
+    return DataFrame(pinned, spark)
+
+
+def key_spans(rows: DataFrame, column: str) -> Callable[[str], Column]:
+    """Make filters that every integer key of some rows passes, and that reach a Parquet scan.
+
+    A few tight ranges let a lookup for a small batch skip most of a table that is clustered by key.
+    """
+    low, high = rows.agg(F.min(column), F.max(column)).first()
+    if low is None:
+        return lambda _: F.lit(False)
+    band = F.expr(f"{column} div {(high - low) // _KEY_SPANS + 1}")
+    spans = rows.groupBy(band).agg(F.min(column), F.max(column)).dropna().collect()
+    return lambda name: F.expr(" or ".join(f"{name} between {a}L and {b}L" for _, a, b in spans))
+
+
 def with_once(frame: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column so that it is evaluated once per row.
 

@@ -1,34 +1,47 @@
 """Cut folders of CSV files into raw records, with every file split across tasks.
 
 Spark's CSV reader gives a file with quoted line breaks to a single task, skips blank lines and
-drops the raw text. Here the files are read as lines instead. A line with an odd number of quotes
-opens a record of several lines, and the next such line closes it. Running sums over the file splits
-tell each split how many lines, and how many odd ones, come before it. Only the splits that hold
-parts of such records are shuffled.
+drops the raw text. Here the files are read as lines instead. A split does not know whether it
+begins inside a quoted field, so a first pass sums it up for both cases. Chaining those summaries
+settles where each split stands, and a second pass joins the lines into records where they lie.
+Nothing is stored, and only the few records that cross a split boundary are shuffled.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from functools import reduce
-from itertools import count
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from functools import partial, reduce
+from itertools import groupby, pairwise
+from operator import attrgetter, itemgetter
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import ExportError
+from tallyhouse.functions.csv import ends_inside_quotes
 from tallyhouse.runtime.files import Files, escape_glob
-from tallyhouse.runtime.scratch import materialize
-from tallyhouse.runtime.tuning import fit_broadcast
+from tallyhouse.runtime.scratch import scratch_path
+from tallyhouse.runtime.tuning import pin_partitions, ship_with_tasks
 from tallyhouse.sources.local import local_frame
 from tallyhouse.sources.schema import Schema
 
+ship_with_tasks(__name__)
+
 # A record id reads as the id of its file followed by the number of the line on which it starts.
 _LINES_PER_FILE = 10**13
 
-_LISTING = "file_id bigint, export_name string, file_name string"
-_SPLIT = ["file_id", "split"]
-_RECORD = [*_SPLIT, "line_number", "line"]
+_LISTING = "file_id bigint, export_name string, file_name string, header_text string"
+_SUMMARY = (
+    "file_id bigint, split bigint, lines bigint, is_text boolean, header binary, "
+    "complete_lines array<bigint>"
+)
+_PIECE = "file_id bigint, split bigint, line_number bigint, text string, is_whole boolean"
+
+# By (file_id, split): how many of the file's lines precede it, and how many are in finished records.
+Positions = dict[tuple[int, int], tuple[int, int]]
 
 
 def export_folders(spark: SparkSession, location: str, names: Sequence[str]) -> dict[str, str]:
@@ -42,120 +55,166 @@ def export_folders(spark: SparkSession, location: str, names: Sequence[str]) ->
 def read_csv_exports(
     spark: SparkSession, folders: Mapping[str, str], schema: Schema | None
 ) -> tuple[DataFrame, DataFrame]:
-    """The listing and the raw records of folders of UTF-8 CSV files, as `Exports` holds them."""
-    file_ids, entries, scans = count(1), [], []
+    """The listing and the raw records of folders of UTF-8 CSV files, as `Exports` holds them.
+
+    A quote is special only where it opens a field, so `Hose 3" blue` is plain text.
+    """
+    files: dict[int, tuple[str, str]] = {}
+    scans = []
     for export_name, folder in folders.items():
         if not (names := _csv_file_names(spark, folder)):
             raise ExportError(f"{folder} holds no CSV files")
         if schema is not None:
             names = [table.file_name for table in schema if table.file_name in names]
-        if hidden := [name for name in names if name.startswith("_")]:
-            raise ExportError(f"Spark does not read {folder}/{hidden[0]}; drop its leading _")
-        own = [(next(file_ids), export_name, name) for name in names]
-        paths = [escape_glob(f"{folder}/{name}") for name in names]
-        scans.append(_read_lines(spark, paths).join(local_frame(spark, own, _LISTING), "file_name"))
-        entries += own
-    listing = local_frame(spark, entries, _LISTING)
-
-    # Writing the lines pins their splits and serial numbers for the passes that follow.
-    lines = reduce(lambda left, right: left.union(right), scans).drop("export_name", "file_name")
-    lines = materialize(lines, "csv-lines")
-    splits = materialize(_describe_splits(lines), "csv-splits")
-    _require_well_formed(splits, listing)
-    records = _assemble_records(lines, splits)
-
-    headers = records.where("split = 0 and line_number = 1")
-    header_text = F.coalesce("record_text", F.lit("")).alias("header_text")
-    files = listing.join(headers, "file_id", "left").select(*listing.columns, header_text)
-    record_id = F.col("file_id") * _LINES_PER_FILE + F.col("line_number")
-    body = records.where("line_number > 1")
-    return (
-        materialize(files, "csv-files"),
-        body.select(record_id.alias("record_id"), "file_id", "record_text"),
-    )
+        own = dict(enumerate(names, len(files) + 1))
+        scans.append(_read_lines(spark, folder, own))
+        files |= {file_id: (export_name, name) for file_id, name in own.items()}
+    lines = pin_partitions(reduce(lambda left, right: left.union(right), scans))
+
+    summaries = sorted(lines.mapInArrow(_summarise_splits, _SUMMARY).collect())
+    positions, headers = {}, {}
+    for file_id, group in groupby(summaries, attrgetter("file_id")):
+        splits = list(group)
+        positions |= _chain_splits(splits, "/".join(files[file_id]))
+        headers[file_id] = splits[0].header.decode().removesuffix("\r")
+    listing = [(file_id, *names, headers.get(file_id, "")) for file_id, names in files.items()]
+    return local_frame(spark, listing, _LISTING), _records(lines, positions)
 
 
 def _csv_file_names(spark: SparkSession, folder: str) -> list[str]:
-    """The CSV files directly in a folder, without hidden ones."""
+    """The CSV files directly in a folder."""
     files = Files(spark)
     found = files.file_names(folder) if files.exists(folder) else []
-    return [name for name in found if name.lower().endswith(".csv") and name[0] != "."]
+    return [name for name in found if name.lower().endswith(".csv")]
 
 
-def _read_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    return spark.read.text(paths, lineSep="\n").select(
-        _decoded_name(F.col("_metadata.file_name")).alias("file_name"),
+def _read_lines(spark: SparkSession, folder: str, names: Mapping[int, str]) -> DataFrame:
+    """Each line, and whether it ends inside quotes if it begins outside or inside them."""
+    paths = {file_id: _readable_path(spark, folder, name) for file_id, name in names.items()}
+    ids = [(file_id, path.rpartition("/")[2]) for file_id, path in paths.items()]
+    line = F.col("value")
+    lines = spark.read.text(list(map(escape_glob, paths.values())), lineSep="\n").select(
+        _decoded_name(F.col("_metadata.file_name")).alias("name"),
         F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("serial"),
-        F.col("value").alias("line"),
-        (quotes % 2 == 1).alias("is_odd"),
-        F.is_valid_utf8("value").alias("is_text"),
+        line.alias("line"),
+        F.is_valid_utf8(line).alias("is_text"),
+        ends_inside_quotes(line, begins_inside=False).alias("from_outside"),
+        ends_inside_quotes(line, begins_inside=True).alias("from_inside"),
     )
+    return lines.join(F.broadcast(local_frame(spark, ids, "file_id bigint, name string")), "name")
+
+
+def _readable_path(spark: SparkSession, folder: str, name: str) -> str:
+    """Spark skips names that start with a dot or an underscore, so such a file is read as a copy."""
+    if not name.startswith((".", "_")):
+        return f"{folder}/{name}"
+    Files(spark).copy(f"{folder}/{name}", copy := scratch_path(spark, "hidden-table"))
+    return copy
+
+
+def _chain_splits(splits: Sequence[Row], file_name: str) -> Positions:
+    positions, before, finished = {}, 0, 0
+    for split in splits:
+        if not split.is_text:
+            raise ExportError(f"{file_name} is not UTF-8")
+        if before and not finished:
+            raise ExportError(f"{file_name} has a header that does not end")
+        positions[split.file_id, split.split] = (before, finished)
+        if complete := split.complete_lines[finished < before]:
+            finished = before + complete
+        before += split.lines
+    if finished < before:
+        raise ExportError(f"{file_name} has a quote that is never closed, from line {finished + 1}")
+    return positions
+
+
+def _records(lines: DataFrame, positions: Positions) -> DataFrame:
+    """The records after the headers: record_id, file_id and record_text."""
+    pieces = lines.mapInArrow(partial(_join_lines, positions), _PIECE)
+    records = pieces.where("is_whole").select("file_id", "line_number", "text")
+    if any(finished < before for before, finished in positions.values()):
+        in_order = F.sort_array(F.collect_list(F.struct("split", "text")))["text"]
+        crossing = pieces.where("not is_whole").groupBy("file_id", "line_number")
+        records = records.union(crossing.agg(F.array_join(in_order, "\n")))
+    text = F.col("text")
+    bare = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    record_id = F.col("file_id") * _LINES_PER_FILE + F.col("line_number")
+    body = records.where("line_number > 1")
+    return body.select(record_id.alias("record_id"), "file_id", bare.alias("record_text"))
+
+
+def _summarise_splits(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per split, the lines up to its last record end if it begins outside and if inside quotes."""
+    for (file_id, split), parts in _by_split(batches):
+        lines, is_text, header, complete = 0, True, [], [0, 0]
+        for _, part in parts:
+            inside = [done < lines for done in complete] if lines else [False, True]
+            ends = [_record_ends(part, state) for state in inside]
+            if split == 0 and complete[0] == 0:
+                header += part["line"][: ends[0].min(initial=len(part))].cast("binary").to_pylist()
+            complete = [lines + int(at[-1]) if len(at) else old for at, old in zip(ends, complete)]
+            lines, is_text = lines + len(part), is_text and not part["is_text"].false_count
+        summary = (file_id, split, lines, is_text, b"\n".join(header), complete)
+        names = [column.split()[0] for column in _SUMMARY.split(",")]
+        yield pa.RecordBatch.from_pylist([dict(zip(names, summary))])
+
+
+def _join_lines(
+    positions: Positions, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Each split's records, and the pieces of those that begin or end in another split."""
+    for place, parts in _by_split(batches):
+        before, finished = positions[place]
+        first_own_line, held = before + 1, []
+        for _, part in parts:
+            ends = _record_ends(part, finished < before)
+            if len(ends):
+                lines = pa.concat_arrays([*held, part["line"]])
+                starts = np.append(finished, before + ends[:-1]) + 1
+                offsets = np.append(0, len(lines) - len(part) + ends)
+                yield _pieces(place, lines, offsets, starts, starts >= first_own_line)
+                finished, held = before + ends[-1], [part["line"][ends[-1] :]]
+            else:
+                held.append(part["line"])
+            before += len(part)
+        if finished < before:
+            lines = pa.concat_arrays(held)
+            yield _pieces(place, lines, [0, len(lines)], [finished + 1], [False])
+
+
+def _pieces(
+    place: tuple[int, int], lines: pa.Array, offsets: Sequence, starts: Sequence, whole: Sequence
+) -> pa.RecordBatch:
+    file_ids, splits = (np.full(len(starts), number, np.int64) for number in place)
+    grouped = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), lines)
+    texts = pc.binary_join(grouped, pa.scalar("\n", lines.type))
+    names = [column.split()[0] for column in _PIECE.split(",")]
+    return pa.record_batch([file_ids, splits, starts, texts, whole], names)
+
+
+def _record_ends(lines: pa.RecordBatch, begins_inside: bool) -> np.ndarray:
+    """After how many of some consecutive lines each record ends.
+
+    A line either sets the state whatever it was, or keeps or flips it. So the state is the one
+    last set, flipped as often as the lines since then say.
+    """
+    outside, inside = (np.asarray(lines[name]) for name in ("from_outside", "from_inside"))
+    flips = np.cumsum(np.concatenate([[0, begins_inside], outside]))
+    last_set = np.maximum.accumulate(np.arange(1, len(lines) + 1) * (outside == inside))
+    return np.flatnonzero((flips[2:] - flips[last_set]) % 2 == 0) + 1
 
 
-def _describe_splits(lines: DataFrame) -> DataFrame:
-    """Per split: its odd lines, those before it, and what turns its serials into line numbers."""
-    totals = lines.groupBy(*_SPLIT).agg(
-        F.count("*").alias("lines"),
-        F.count_if("is_odd").alias("odd_lines"),
-        F.max("serial").alias("last_serial"),
-        F.bool_and("is_text").alias("all_text"),
-    )
-    so_far = Window.partitionBy("file_id").orderBy("split")
-    return totals.select(
-        *_SPLIT,
-        "all_text",
-        "odd_lines",
-        (F.sum("odd_lines").over(so_far) - F.col("odd_lines")).alias("odd_before"),
-        (F.sum("lines").over(so_far) - F.col("last_serial")).alias("shift"),
-    )
-
-
-def _require_well_formed(splits: DataFrame, listing: DataFrame) -> None:
-    files = splits.groupBy("file_id").agg(
-        F.when(~F.bool_and("all_text"), "is not UTF-8")
-        .when(F.sum("odd_lines") % 2 == 1, "has a quote that is never closed")
-        .alias("problem")
-    )
-    if broken := files.dropna().join(listing, "file_id").first():
-        raise ExportError(f"{broken.export_name}/{broken.file_name} {broken.problem}")
-
+def _by_split(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple[int, int], Iterator]]:
+    """Group a task's lines, which come in file order, by (file_id, split)."""
 
-def _assemble_records(lines: DataFrame, splits: DataFrame) -> DataFrame:
-    """file_id, the split and line_number on which a record starts, and its record_text.
+    def parts() -> Iterator[tuple[tuple[int, int], pa.RecordBatch]]:
+        for batch in batches:
+            places = np.stack([batch["file_id"], batch["split"]], axis=1)
+            changes = np.flatnonzero(np.diff(places, axis=0).any(axis=1)) + 1
+            for start, stop in pairwise([0, *changes, len(batch)]):
+                yield tuple(places[start].tolist()), batch[start:stop]
 
-    Where every line of a split is a record, the stored lines serve as they are.
-    """
-    numbered = lines.join(splits, _SPLIT).withColumn("line_number", F.expr("serial + shift"))
-    if not fit_broadcast(splits):
-        numbered = materialize(numbered, "csv-numbered")
-    is_simple = F.expr("odd_lines = 0 and odd_before % 2 = 0")
-    records = numbered.where(is_simple).select(_RECORD)
-    if not splits.where(~is_simple).isEmpty():
-        records = records.union(materialize(_rejoin(numbered.where(~is_simple)), "csv-records"))
-    line = F.col("line")
-    text = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-    return records.withColumn("record_text", text).drop("line")
-
-
-def _rejoin(lines: DataFrame) -> DataFrame:
-    """Merge the lines from each one that opens a quote to the one that closes it."""
-    in_order = Window.partitionBy(*_SPLIT).orderBy("serial")
-    odd_so_far = F.col("odd_before") + F.count_if("is_odd").over(in_order)
-    counted = lines.withColumn("odd_so_far", odd_so_far)
-    is_piece = F.expr("is_odd or odd_so_far % 2 = 1")
-    pieces = F.sort_array(F.collect_list(F.struct("line_number", "line")))
-    rejoined = (
-        counted.where(is_piece)
-        .groupBy("file_id", F.expr("(odd_so_far + 1) div 2"))
-        .agg(
-            F.min("split").alias("split"),
-            F.min("line_number").alias("line_number"),
-            F.array_join(pieces["line"], "\n").alias("line"),
-        )
-    )
-    return counted.where(~is_piece).select(_RECORD).union(rejoined.select(_RECORD))
+    return groupby(parts(), itemgetter(0))
 
 
 def _decoded_name(uri_name: Column) -> Column:

@@ -44,20 +44,23 @@ def test_a_field_of_a_million_quotes_is_read_whole(spark):
     assert texts.select(record_fields(F.col("text"))).first()[0] == fields
 
 
-@pytest.mark.parametrize(("line_end", "broadcast"), [("\n", "10m"), ("\r\n", "10m"), ("\n", "-1")])
-def test_records_come_back_whole_however_a_file_is_split(spark, tmp_path, line_end, broadcast):
+@pytest.mark.parametrize(("line_end", "split"), [("\n", "300"), ("\r\n", "300"), ("\n", "5000")])
+def test_records_come_back_whole_however_a_file_is_split(spark, tmp_path, line_end, split):
     draw = random.Random(5)
 
     def field() -> str:
         return "".join(draw.choices(ALPHABET, k=draw.choice([0, 3, 9, 400])))
 
     records = [as_record([field() for _ in range(draw.randint(1, 3))]) for _ in range(60)]
+    records[::4] = [f'3" hose,{record},5"' for record in records[::4]]
+    records[::7] = [f'2" pipe,{record}' for record in records[::7]]
     folder = write_csv_folder(tmp_path, {"notes.csv": ['"a\nb",c', *records]}, line_end)
     session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", "300")
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    session.conf.set("spark.sql.files.maxPartitionBytes", split)
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
 
     export = Exports.open(session, folder)
+    session.conf.set("spark.sql.files.maxPartitionBytes", "777")
 
     assert export.files.first().header_text == '"a\nb",c'
     assert [text for _, _, text in rows_of(export.records)] == records
@@ -87,15 +90,23 @@ def test_a_folder_without_table_files_is_an_error(spark, tmp_path):
         raw_csv_scan(spark, folder)
 
 
-def test_a_table_file_that_spark_would_skip_is_an_error(spark, tmp_path):
-    folder = write_csv_folder(tmp_path, {"orders.csv": ["id"], "_notes.csv": ["id", "1"]})
-    with pytest.raises(ExportError, match="_notes.csv"):
-        raw_csv_scan(spark, folder)
+def test_table_files_that_spark_would_skip_are_read(spark, tmp_path):
+    names = [".b.csv", "_b.csv", "b.csv"]
+    folder = write_csv_folder(tmp_path, {name: ["id", name] for name in names})
+    scanned = raw_csv_scan(spark, folder).select("file_name", "fields")
+    assert rows_of(scanned) == [(name, [name]) for name in names]
+
+
+def test_a_quote_inside_an_unquoted_field_is_text(spark, tmp_path):
+    names = ['Hose 3" blue', *["Rope"] * 998, 'Pipe 5" red']
+    lines = ["id,name", *(f"{number},{name}" for number, name in enumerate(names))]
+    scanned = raw_csv_scan(spark, write_csv_folder(tmp_path, {"parts.csv": lines}))
+    assert [row[-1][1] for row in rows_of(scanned)] == names
 
 
 def test_a_file_cut_off_inside_quotes_is_an_error(spark, tmp_path):
     folder = write_csv_folder(tmp_path, {"notes.csv": ["id,text", '1,"cut off']})
-    with pytest.raises(ExportError, match="notes.csv"):
+    with pytest.raises(ExportError, match="notes.csv .* line 2"):
         raw_csv_scan(spark, folder)
 
 
