@@ -2,115 +2,77 @@
 
 A basket is any set of items, such as an order or a customer's whole history. Counting shared
 baskets is a sparse matrix product, whose work grows with the square of a basket's size. Three
-measures keep that in check without losing any result:
+measures keep that in check without losing any result, for any number of large baskets:
 
-- The largest baskets, the giants, are not expanded. Each item carries a bit mask of the giants that
-  hold it, and their share of any count is the number of bits that the masks have in common. Only
-  those items of a giant are paired that could reach the result through giants alone.
+- Under a threshold, an item sits out its largest baskets, as long as those alone could not take it
+  to the threshold (after Bayardo, Ma and Srikant, 2007). They are looked up afterwards, and only
+  for the pairs that came close enough without them.
+- For nearest neighbours, the items that lie in the same giant baskets form a circle, and it is
+  circles that are paired there. A circle's rarest items stand in for all of it.
 - What must be paired is cut into tiles of bounded size, which are spread over all tasks.
-- Items take their statistics along, so `partner_counts` can weed out pairs where they arise.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
-from itertools import islice
+from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import or_zero
-from tallyhouse.operators.partner_counts import closest_partners, strong_partners
+from tallyhouse.operators.partner_counts import closest_partners
 from tallyhouse.operators.relational import top_per_group, union_all
 from tallyhouse.runtime.scratch import materialize
 from tallyhouse.runtime.tuning import fan_out
 
 TILE_SIZE = 512
-MAX_GIANTS = 64
 
 _PAIR = ("a", "support_a", "b", "support_b")
 _ROUNDING_SLACK = 1e-9
-# Baskets with fewer ordered pairs on average are cheaper to pair up than to send around as lists.
-_PAIRS_WORTH_A_LIST = 100
+# Pairing up a basket of this size costs less than looking it up afterwards.
+_ALWAYS_PAIRED = 8
+# A pair of circles is a shuffled row, and costs about as much as this many pairs counted in a task.
+_CIRCLE_PAIR_COST = 20
 
 
 @dataclass(frozen=True, eq=False)
 class Baskets:
-    """Baskets prepared for counting.
-
-    `entries` has basket, item and the number of tiles of that basket. `items` has item, its support
-    (the baskets that hold it), the tiles_met in them, and its mask over the giants. `giants` has
-    their sizes by id, largest first like the mask's bits. `narrow_pairs` counts the ordered pairs
-    in the baskets of a single tile.
-    """
+    """Baskets prepared for counting: `entries` (basket, item) and the stored `sizes` of baskets."""
 
     entries: DataFrame
-    items: DataFrame
-    giants: dict[int, int]
-    basket_count: int
-    narrow_pairs: float
+    sizes: DataFrame
+    tile_size: int
 
     @classmethod
-    def of(
-        cls,
-        rows: DataFrame,
-        basket: str,
-        item: str,
-        *,
-        tile_size: int = TILE_SIZE,
-        max_giants: int = MAX_GIANTS,
-    ) -> Baskets:
+    def of(cls, rows: DataFrame, basket: str, item: str, *, tile_size: int = TILE_SIZE) -> Baskets:
         """Prepare distinct pairs of ids. They are read several times, so they should be stored."""
-        if not 0 < max_giants <= MAX_GIANTS:
-            raise ValueError(f"a mask holds 1 to {MAX_GIANTS} giants")
         entries = rows.select(F.col(basket).alias("basket"), F.col(item).alias("item"))
         sizes = entries.groupBy("basket").agg(F.count("*").alias("size"))
-        is_wide = F.col("size") > tile_size
-        giants, basket_count, narrow_pairs = _census(sizes, is_wide, max_giants)
-        if giants:
-            tiles = F.ceil(F.col("size") / tile_size).alias("tiles")
-            wide = materialize(sizes.where(is_wide).select("basket", tiles), "tiles")
-            basket_count += wide.count()
-            entries = entries.join(wide, "basket", "left").fillna(1, "tiles")
-        else:
-            entries = entries.withColumn("tiles", F.lit(1))
-        items = materialize(_item_statistics(entries, list(giants)), "items")
-        return cls(entries, items, giants, basket_count, narrow_pairs)
+        tiled = materialize(sizes, "sizes").withColumn("tiles", F.ceil(F.col("size") / tile_size))
+        return cls(entries, tiled, tile_size)
+
+    @property
+    def basket_count(self) -> int:
+        return self.sizes.count()
 
     def pairs(self, min_shared: int = 1, min_cosine: float = 0.0) -> DataFrame:
         """The pairs a < b that reach both thresholds: support_a, support_b, shared and cosine."""
-        needed = F.greatest(F.lit(min_shared), F.col("support") * (min_cosine**2 - _ROUNDING_SLACK))
-        entries = self._promising_entries(min_shared, needed)
-        pair_count = self._ordinary_pair_count()
-        is_selective = min_shared > 1 or min_cosine > 0
-        if is_selective and pair_count > _PAIRS_WORTH_A_LIST * self.basket_count:
-            ordinary = entries.where(~self._in_giant())
-            meetings = strong_partners(ordinary, pair_count, min_shared, min_cosine)
-            if self.giants:
-                meetings = meetings.union(self._meetings(entries.where(self._in_giant())))
-        else:
-            meetings = self._meetings(entries)
-        # Comparing squares avoids the root, so a cosine that equals the threshold passes.
-        is_strong = _shared_squared() >= F.expr("double(support_a) * support_b") * min_cosine**2
-        kept = _add_up(_lower_id_first(meetings)).where((F.col("shared") >= min_shared) & is_strong)
-        return kept.withColumn("cosine", _cosine())
 
-    def nearest(self, size: int, damping: int = 0) -> DataFrame:
-        """For each item a, the items b with the highest positive cosine, as in `pairs`, by rank.
-
-        Ties go to the lower id. `damping` is added to all supports, which keeps a coincidence
-        between two rare items from scoring like a habit.
-        """
-        giants = self._giants_worth_masking(size)
-        traits = {"support": F.col("support") + damping, "mask": _leading_bits(len(giants))}
-        masked = replace(self, items=self.items.withColumns(traits), giants=giants)
-        ordinary = self.entries.where(~masked._in_giant()).join(masked.items, "item")
-        meetings = closest_partners(ordinary, masked._ordinary_pair_count(), size)
-        if giants:
-            meetings = meetings.union(masked._best_meetings_in_giants(size))
-        scored = _add_up(meetings).withColumn("closeness", _closeness())
-        best = top_per_group(scored, ["a"], size, F.desc("closeness"), "b")
-        return best.drop("closeness").withColumn("cosine", _cosine())
+        def suffices(shared: Column) -> Column:
+            # Comparing squares avoids the root, so a cosine that equals the threshold passes.
+            bar = F.expr("double(support_a) * support_b") * min_cosine**2
+            return (shared >= min_shared) & (shared.cast("double") * shared >= bar)
+
+        entries = self._with_reach(self.entries.join(self.sizes, "basket"), min_shared, min_cosine)
+        # Items whose supports are too far apart are parted before anything is shuffled.
+        counted = _count(_meetings(entries).where(suffices(F.least("support_a", "support_b"))))
+        if min_shared > 1 or min_cosine > 0:
+            hopeful = materialize(counted.where(suffices(F.expr("shared + skipped"))), "hopeful")
+            late = _looked_up(hopeful, entries).selectExpr(*_PAIR, "skipped", "1 as shared")
+            counted = hopeful.union(late).groupBy(*_PAIR).agg(F.sum("shared").alias("shared"))
+        kept = _lower_id_first(counted.where(suffices(F.col("shared"))))
+        return kept.select(*_PAIR, "shared", _cosine().alias("cosine"))
 
     def frequent_sets(self, min_shared: int, max_size: int) -> DataFrame:
         """The sets of 2 to `max_size` items in enough baskets: items, ascending, and shared.
@@ -118,95 +80,134 @@ class Baskets:
         Sets grow by one item per pass. Within a basket, only two frequent sets that differ in their
         last item are combined, so the subsets of a large basket are never enumerated.
         """
-        entries = self._promising_entries(min_shared, F.lit(min_shared))
-        shared = F.count_if(~self._in_giant()) + F.max(F.bit_count("mask"))
-        prefix: tuple[str, ...] = ()
-        levels = []
+        entries, prefix, levels = self.entries.join(self.sizes, "basket"), [], []
         for size in range(2, max_size + 1):
-            found = _pairs_within(entries, "mask", within=prefix)
-            prefix += (f"item_{size - 1}",)
-            grown = found.withColumns(
-                {
-                    prefix[-1]: F.least("x.item", "y.item"),
-                    "item": F.greatest("x.item", "y.item"),
-                    "mask": _common_giants(),
-                }
-            ).drop("x", "y")
-            if size < max_size:
-                grown = materialize(grown, "occurrences")
-            members = [*prefix, "item"]
-            counted = grown.groupBy(*members).agg(shared.alias("shared"))
+            entries = self._with_reach(entries, min_shared, 0.0, prefix)
+            met, pair = _meetings(entries, prefix), [*prefix, "a", "b"]
+            hopeful = _count(met, prefix).where(F.expr("shared + skipped") >= min_shared)
+            hopeful = materialize(hopeful, "hopeful")
+            sources = [met.join(hopeful, pair, "left_semi"), _looked_up(hopeful, entries, prefix)]
+
+            grown = [*prefix, f"least(a, b) as item_{size - 1}", "greatest(a, b) as item"]
+            found = union_all(rows.selectExpr(*self.sizes.columns, *grown) for rows in sources)
+            found = materialize(found, "occurrences")
+            prefix = [*prefix, f"item_{size - 1}"]
+            counted = found.groupBy(*prefix, "item").agg(F.count("*").alias("shared"))
             frequent = counted.where(F.col("shared") >= min_shared)
-            if size < max_size:
-                frequent = materialize(frequent, "frequent-sets")
-                entries = grown.join(frequent, members, "left_semi")
-            levels.append(frequent.select(F.array(*members).alias("items"), "shared"))
+            levels.append(frequent.select(F.array(*prefix, "item").alias("items"), "shared"))
+            entries = found
         return union_all(levels)
 
-    def _in_giant(self) -> Column:
-        return F.col("basket").isin(*self.giants) if self.giants else F.lit(False)
-
-    def _promising_entries(self, min_support: int, needed_in_giants: Column) -> DataFrame:
-        """The entries worth pairing, with statistics; of a giant only what many giants hold."""
-        common = self.entries.join(self.items.where(F.col("support") >= min_support), "item")
-        return common.where(~self._in_giant() | (F.bit_count("mask") >= needed_in_giants))
+    def nearest(self, size: int, damping: int = 0) -> DataFrame:
+        """For each item a, the items b with the highest positive cosine, as in `pairs`, by rank.
 
-    def _meetings(self, entries: DataFrame) -> DataFrame:
-        """Pairs for `_add_up`. Giants enter by the masks, so a meeting in one does not count."""
-        found = _pairs_within(entries, "support", "mask").select(
-            *("x.item", "x.support", "y.item", "y.support"),
-            F.bit_count(_common_giants()),
-            (~self._in_giant()).cast("int"),
+        Ties go to the lower id. `damping` is added to all supports, which keeps a coincidence
+        between two rare items from scoring like a habit.
+        """
+        wide = self.sizes.where("tiles > 1")
+        if largest := wide.agg(F.max("size")).first()[0]:
+            entries = self.entries.join(materialize(wide, "wide"), "basket", "left").fillna(1)
+            limit = self._giant_limit(entries.where("tiles > 1"), largest)
+        else:
+            entries = self.entries.withColumns({"size": F.lit(1), "tiles": F.lit(1)})
+            largest = limit = self.tile_size
+        in_giant = F.col("size") > limit
+        items = entries.groupBy("item").agg(
+            (F.count("*") + damping).alias("support"),
+            F.sum(F.when(~in_giant, F.col("tiles"))).alias("tiles_met"),
+            F.count_if(in_giant).alias("giants"),
+            _circle(limit).alias("circle"),
         )
-        return found.toDF(*_PAIR, "in_giants", "elsewhere")
-
-    def _ordinary_pair_count(self) -> float:
-        """The ordered pairs in all baskets but the giants."""
-        if not self.giants:
-            return self.narrow_pairs
-        wide = self.entries.where(~self._in_giant()).where("tiles > 1").groupBy("basket").count()
-        return self.narrow_pairs + wide.agg(or_zero(F.sum(F.pow("count", 2)))).first()[0]
+        items = materialize(items, "items")
+
+        pair_count = self.sizes.where(~in_giant).agg(or_zero(F.sum(F.pow("size", 2)))).first()[0]
+        counts = closest_partners(entries.where(~in_giant).join(items, "item"), pair_count, size)
+        counts = counts.groupBy(*_PAIR, "circle_a", "circle_b").agg(F.sum("shared").alias("shared"))
+        if largest > limit:
+            counts = self._with_giants(counts, entries.where(in_giant), items, size)
+        scored = counts.select(*_PAIR, "shared", _closeness().alias("closeness"))
+        best = top_per_group(scored, ["a"], size, F.desc("closeness"), "b")
+        return best.drop("closeness").withColumn("cosine", _cosine())
 
-    def _giants_worth_masking(self, size: int) -> dict[int, int]:
-        """As many of the largest giants as leave the fewest pairs when lists are drawn up.
+    def _with_reach(
+        self, entries: DataFrame, min_shared: int, min_cosine: float, prefix: Sequence[str] = ()
+    ) -> DataFrame:
+        """Store the entries of items that are frequent enough, with support, reach and skipped.
 
-        Many overlapping giants give nearly every item a mask of its own, so none stands for others.
+        An item is paired in baskets up to the size `reach`. It skips the larger ones, which are
+        fewer than it must share with any partner.
         """
-        if len(self.giants) < 2:
-            return self.giants
-        sizes = list(self.giants.values())
-        options = sorted({min(2**power, len(sizes)) for power in range(MAX_GIANTS.bit_length())})
-        masks = self.items.agg(*(F.approx_count_distinct(_leading_bits(n)) for n in options))
-        stand_ins = {kept: count * (size + 1) for kept, count in zip(options, masks.first())}
+        item = [*prefix, "item"]
+        own = Window.partitionBy(*item)
+        as_large, size = F.col("as_large"), F.col("size")
+        spare = F.col("support") * (min_cosine**2 - _ROUNDING_SLACK)
+        skips = ((as_large < spare) & (size > _ALWAYS_PAIRED)) | (
+            (as_large < min_shared) & (size > self.tile_size)
+        )
+        reaches = (
+            # A window sees a row for each size of an item's baskets, not for each basket.
+            entries.groupBy(*item, "size")
+            .count()
+            .withColumn("support", F.sum("count").over(own))
+            .withColumn("as_large", F.sum("count").over(own.orderBy(F.desc("size"))))
+            .where(F.col("support") >= min_shared)
+            .groupBy(*item, "support")
+            .agg(
+                F.max(F.when(~skips, F.col("size"))).alias("reach"),
+                or_zero(F.sum(F.when(skips, F.col("count")))).alias("skipped"),
+            )
+        )
+        return materialize(entries.join(materialize(reaches, "reaches"), item), "entries")
 
-        def work(kept: int) -> int:
-            thinned = [min(items, stand_ins[kept]) for items in sizes[:kept]]
-            return sum(items**2 for items in thinned + sizes[kept:])
+    def _giant_limit(self, wide_entries: DataFrame, largest: int) -> int:
+        """The size beyond which baskets are best taken as giants.
 
-        return dict(islice(self.giants.items(), min(options, key=work)))
+        A lower limit spares more pairs of items, but many overlapping giants give nearly every item
+        a circle of its own. The limit is chosen by the work it leaves and changes no result.
+        """
+        limits = [self.tile_size]
+        while limits[-1] < largest:
+            limits.append(limits[-1] * 4)
+        circles = wide_entries.groupBy("item").agg(*(_circle(n).alias(f"c{n}") for n in limits))
+        variety = (
+            wide_entries.join(materialize(circles, "circles"), "item")
+            .groupBy("basket", "size")
+            .agg(*(F.approx_count_distinct(f"c{n}", 0.2).alias(f"c{n}") for n in limits))
+        )
+        costs = (f"if(size > {n}, {_CIRCLE_PAIR_COST} * pow(c{n}, 2), pow(size, 2))" for n in limits)
+        totals = variety.agg(*(F.sum(F.expr(cost)) for cost in costs)).first()
+        return min(zip(totals, limits))[1]
 
-    def _best_meetings_in_giants(self, size: int) -> DataFrame:
-        """Each item a with the partners b that could make its list by way of giants alone.
+    def _with_giants(
+        self, counts: DataFrame, giant_entries: DataFrame, items: DataFrame, size: int
+    ) -> DataFrame:
+        """Add the shared giants to the counts, and the partners that giants alone could bring.
 
-        Items with the same mask look alike to the giants. Among them the rarest score highest, so
-        the first few stand for all as partners, and the very first draws up a shortlist for all.
-        That is one longer than asked, because it may hold the item itself.
+        The items of a circle look alike to the giants. Among them the rarest score highest, so one
+        shortlist serves a whole circle. It is one longer than asked, as it may hold the item itself.
         """
-        marked = self.items.where("mask != 0").select("item", "support", "mask")
-        stand_ins = top_per_group(marked, ["mask"], size + 1, "support", "item")
-        stand_ins = materialize(stand_ins, "stand-ins")
-        entries = self.entries.where(self._in_giant()).join(stand_ins, "item")
-        others = (
-            _pairs_within(entries, "support", "mask", "rank")
-            .selectExpr("stack(2, x, y, y, x) as (x, y)")
-            .select("x.rank", "x.mask", "y.item", "y.support", F.bit_count(_common_giants()))
-        )
-        itself = stand_ins.select("rank", "mask", "item", "support", F.bit_count("mask"))
-        offers = others.union(itself).toDF("own_rank", "mask", "b", "support_b", "shared")
-        offers = offers.where("own_rank = 1").drop("own_rank").distinct()
-        shortlists = top_per_group(offers, ["mask"], size + 1, _closeness().desc(), "b")
-        found = marked.join(materialize(shortlists, "lists"), "mask").where("item != b")
-        return found.selectExpr("item", "support", "b", "support_b", "shared", "0 as elsewhere")
+        members = items.where("giants > 0")
+        overlaps = materialize(self._circle_overlaps(giant_entries, members), "overlaps")
+        stand_ins = top_per_group(members, ["circle"], size + 1, "support", "item")
+        stand_ins = stand_ins.selectExpr("circle as circle_b", "item as b", "support as support_b")
+        offers = overlaps.join(materialize(stand_ins, "stand-ins"), "circle_b")
+        shortlists = top_per_group(offers, ["circle_a"], size + 1, _closeness().desc(), "b")
+        seekers = members.selectExpr("circle as circle_a", "item as a", "support as support_a")
+        by_giants = seekers.join(materialize(shortlists, "lists"), "circle_a").where("a != b")
+
+        extra = overlaps.withColumnRenamed("shared", "in_giants")
+        by_both = materialize(counts, "counts").join(extra, ["circle_a", "circle_b"], "left")
+        both = by_both.selectExpr(*_PAIR, "shared + coalesce(in_giants, 0) as shared")
+        either = both.union(by_giants.select(*_PAIR, "shared"))
+        return either.groupBy(*_PAIR).agg(F.max("shared").alias("shared"))
+
+    def _circle_overlaps(self, giant_entries: DataFrame, members: DataFrame) -> DataFrame:
+        """circle_a, circle_b and the giants that they share, each circle with itself included."""
+        placed = giant_entries.join(members, "item").select("basket", "circle").distinct()
+        placed = materialize(placed, "circles")
+        others = both_ways(Baskets.of(placed, "basket", "circle", tile_size=self.tile_size).pairs())
+        itself = members.selectExpr("circle as circle_a", "circle as circle_b", "giants as shared")
+        return itself.distinct().union(others.select("a", "b", "shared"))
 
 
 def both_ways(pairs: DataFrame) -> DataFrame:
@@ -215,74 +216,54 @@ def both_ways(pairs: DataFrame) -> DataFrame:
     return pairs.select(directions.alias(*_PAIR), "shared")
 
 
-def _census(
-    sizes: DataFrame, is_wide: Column, max_giants: int
-) -> tuple[dict[int, int], int, float]:
-    """From one pass: the giants' sizes, and the number and ordered pairs of the narrow baskets."""
-    # Wide baskets keep a row each, after one that sums up all the others.
-    rows = (
-        sizes.groupBy(F.when(is_wide, F.col("basket")).alias("wide"))
-        .agg(F.max("size").alias("size"), F.count("*"), F.sum(F.pow("size", 2)))
-        .orderBy(F.col("wide").isNotNull(), F.desc("size"), "wide")
-        .take(max_giants + 1)
-    )
-    count, pairs = rows.pop(0)[2:] if rows and rows[0].wide is None else (0, 0.0)
-    return {row.wide: row.size for row in rows[:max_giants]}, count, pairs
-
-
-def _item_statistics(entries: DataFrame, giants: list[int]) -> DataFrame:
-    place = f"array_position(cast(array({', '.join(map(str, giants))}) as array<bigint>), basket)"
-    return entries.groupBy("item").agg(
-        F.count("*").alias("support"),
-        F.sum("tiles").alias("tiles_met"),
-        F.expr(f"bit_or(if({place} > 0, shiftleft(1L, int({place}) - 1), 0))").alias("mask"),
-    )
-
-
-def _pairs_within(entries: DataFrame, *traits: str, within: tuple[str, ...] = ()) -> DataFrame:
-    """Pair the entries of a basket that agree in `within`, as structs x and y of item and `traits`.
+def _meetings(entries: DataFrame, prefix: Sequence[str] = ()) -> DataFrame:
+    """A row per basket and pair within the reach of both items; a has the lower reach.
 
     A basket's items are hashed into its tiles, and each pair of tiles is a unit of work of its own.
     """
-    unit = ["basket", *within, "tiles", "low", "high"]
+    unit = ["basket", *prefix, "size", "tiles", "low", "high"]
     copies = (
-        entries.withColumn("tile", F.expr("pmod(xxhash64(item), tiles)"))
+        entries.where("size <= reach")
+        .withColumn("tile", F.expr("pmod(xxhash64(item), tiles)"))
         .withColumn("partner", F.expr("explode(sequence(0, tiles - 1))"))
         .selectExpr("*", "least(tile, partner) as low", "greatest(tile, partner) as high")
-        .select(*unit, F.struct("item", "tile", *traits).alias("x"))
+        .select(*unit, F.struct("reach", "item", "tile", "support", "skipped").alias("x"))
     )
     # Both sides read the same shuffle.
     members = fan_out(copies, *unit)
-    met = members.join(members.withColumnRenamed("x", "y").hint("merge"), unit)
-    return met.where("if(low = high, x.item < y.item, x.tile < y.tile)").drop("low", "high")
-
-
-def _lower_id_first(meetings: DataFrame) -> DataFrame:
-    mirrored = zip(_PAIR, _PAIR[2:] + _PAIR[:2])
-    return meetings.withColumns({x: F.expr(f"if(a < b, {x}, {y})") for x, y in mirrored})
+    return (
+        members.join(members.withColumnRenamed("x", "y").hint("merge"), unit)
+        .where("low = high or x.tile != y.tile")
+        .where("x.reach < y.reach or x.reach = y.reach and x.item < y.item")
+        .select(*unit[:-2], "x.item", "x.support", "y.item", "y.support", "x.skipped")
+        .toDF(*unit[:-2], *_PAIR, "skipped")
+    )
 
 
-def _add_up(meetings: DataFrame) -> DataFrame:
-    counts = meetings.groupBy(*_PAIR, "in_giants").agg(F.sum("elsewhere").alias("elsewhere"))
-    return counts.selectExpr(*_PAIR, "elsewhere + in_giants as shared")
+def _count(meetings: DataFrame, prefix: Sequence[str] = ()) -> DataFrame:
+    return meetings.groupBy(*prefix, *_PAIR, "skipped").agg(F.count("*").alias("shared"))
 
 
-def _leading_bits(count: int) -> Column:
-    """An item's mask over the first few giants only."""
-    return F.col("mask").bitwiseAND(2**count - 1 if count < MAX_GIANTS else -1)
+def _looked_up(pairs: DataFrame, entries: DataFrame, prefix: Sequence[str] = ()) -> DataFrame:
+    """A row for each basket that a pair shares without meeting there: one that a has skipped."""
+    skipped = entries.where("size > reach").selectExpr(*prefix, "item as a", "basket", "size", "tiles")
+    held = entries.selectExpr(*prefix, "item as b", "basket")
+    return pairs.join(skipped, [*prefix, "a"]).join(held, held.columns, "left_semi")
 
 
-def _common_giants() -> Column:
-    return F.expr("x.mask & y.mask")
+def _circle(limit: int) -> Column:
+    """A hash of the set of an item's baskets beyond some size."""
+    return F.expr(f"bit_xor(if(size > {limit}, xxhash64(basket), 0))")
 
 
-def _shared_squared() -> Column:
-    return F.expr("double(shared) * shared")
+def _lower_id_first(pairs: DataFrame) -> DataFrame:
+    mirrored = zip(_PAIR, _PAIR[2:] + _PAIR[:2])
+    return pairs.withColumns({x: F.expr(f"if(a < b, {x}, {y})") for x, y in mirrored})
 
 
 def _closeness() -> Column:
     """Orders one item's partners like their cosines, and ties exactly where those are equal."""
-    return _shared_squared() / F.col("support_b")
+    return F.expr("double(shared) * shared / support_b")
 
 
 def _cosine() -> Column:

@@ -7,15 +7,13 @@ its items. A block then holds all partners of its items, and passes on only the
 No task has to hold a hot key. A wide basket travels as tiles, and the baskets of a very common item
 are dealt to many blocks, which pass on all their counts for Spark to add up.
 
-`entries` always has basket, tiles, item, support, mask and tiles_met, as `Baskets` describes them,
-and forms at most `pair_count` ordered pairs. In a result, the baskets that a and b share are their
-in_giants plus the sum of `elsewhere` over their rows.
+Giant baskets are left out of the count. Two items of one circle share all their giants, and any
+others at most as many as either has. A count is passed on if it could matter within those bounds.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -32,45 +30,23 @@ PAIRS_PER_BLOCK = 4_000_000
 TILES_PER_ITEM = 8192
 
 _PAIRS_PER_SORT = 250_000
-_TRAITS = [("item", "i8"), ("support", "i8"), ("mask", "i8")]
+_TRAITS = [("item", "i8"), ("support", "i8"), ("circle", "i8"), ("giants", "i4")]
 _PARTNER = np.dtype(_TRAITS)
 # An anchor is an item whose partners are wanted. It opens a list or shares the one before it.
 _ANCHOR = np.dtype([*_TRAITS, ("is_split", "?"), ("opens_list", "?"), ("list_length", "i4")])
 
 _PARCELS = "block int, anchors binary, partners binary"
-_COUNTS = ("a", "support_a", "b", "support_b", "in_giants", "elsewhere")
+_COUNTS = ("a", "support_a", "b", "support_b", "circle_a", "circle_b", "shared")
 
 Columns = dict[str, np.ndarray]
-Selection = Callable[[Columns], np.ndarray]
 
 
 def closest_partners(entries: DataFrame, pair_count: float, size: int) -> DataFrame:
-    """Counts for at least the `size` partners b with the highest cosine, for every item a."""
+    """Counts for at least the `size` partners b with the highest cosine, for every item a.
 
-    def is_wanted(pairs: Columns) -> np.ndarray:
-        is_other = pairs["a"] != pairs["b"]
-        closeness = is_other * pairs["shared"] ** 2.0 / pairs["support_b"]
-        is_best = _is_among_best(pairs["anchor"], closeness, pairs["b"], size)
-        return is_other & (is_best | pairs["is_split"])
-
-    return _count_in_blocks(entries, pair_count, is_wanted)
-
-
-def strong_partners(
-    entries: DataFrame, pair_count: float, min_shared: int, min_cosine: float
-) -> DataFrame:
-    """Counts for at least the pairs that reach both thresholds, with the rarer item as a."""
-
-    def is_wanted(pairs: Columns) -> np.ndarray:
-        own, other, shared = pairs["support_a"], pairs["support_b"], pairs["shared"]
-        is_rarer = (own < other) | ((own == other) & (pairs["a"] < pairs["b"]))
-        is_strong = (shared >= min_shared) & (shared**2.0 >= 1.0 * own * other * min_cosine**2)
-        return is_rarer & (is_strong | pairs["is_split"])
-
-    return _count_in_blocks(entries, pair_count, is_wanted)
-
-
-def _count_in_blocks(entries: DataFrame, pair_count: float, is_wanted: Selection) -> DataFrame:
+    `entries` has basket, tiles, item, support, circle, giants and tiles_met, and forms at most
+    `pair_count` ordered pairs. The `shared` of a pair is to be added up over its rows.
+    """
     spark = entries.sparkSession
     needed = max(math.ceil(pair_count / PAIRS_PER_BLOCK), spark.sparkContext.defaultParallelism)
     tasks = min(needed, shuffle_width(spark))
@@ -98,7 +74,7 @@ def _count_in_blocks(entries: DataFrame, pair_count: float, is_wanted: Selection
         .applyInArrow(lambda bundle: _pack_for_blocks(bundle), _PARCELS)
         .repartitionById(tasks, "block")
         .groupBy("block")
-        .applyInArrow(lambda parcels: _count_block(parcels, is_wanted), counts)
+        .applyInArrow(lambda parcels: _count_block(parcels, size), counts)
     )
 
 
@@ -137,7 +113,7 @@ def _cut_into_bytes(records: np.ndarray, starts: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(starts), buffers)
 
 
-def _count_block(parcels: pa.Table, is_wanted: Selection) -> pa.Table:
+def _count_block(parcels: pa.Table, size: int) -> pa.Table:
     anchors = np.frombuffer(b"".join(parcels["anchors"].to_pylist()), _ANCHOR)
     partners = np.frombuffer(b"".join(parcels["partners"].to_pylist()), _PARTNER)
     lengths = anchors["list_length"]
@@ -148,22 +124,17 @@ def _count_block(parcels: pa.Table, is_wanted: Selection) -> pa.Table:
     def count(chosen: np.ndarray) -> pa.Table:
         meetings = np.repeat(own_codes[chosen] << 32, lengths[chosen])
         meetings |= other_codes[_ranges(ends[chosen], lengths[chosen])]
-        codes, elsewhere = np.unique(meetings, return_counts=True)
+        codes, shared = np.unique(meetings, return_counts=True)
         a, b = codes >> 32, codes & 0xFFFFFFFF
-        in_giants = np.bitwise_count((own["mask"][a] & others["mask"][b]).view(np.uint64))
-        pairs = {
-            "anchor": a,
-            "is_split": own["is_split"][a],
-            "a": own["item"][a],
-            "support_a": own["support"][a],
-            "b": others["item"][b],
-            "support_b": others["support"][b],
-            "in_giants": in_giants,
-            "elsewhere": elsewhere,
-            "shared": in_giants + elsewhere,
-        }
-        kept = np.flatnonzero(is_wanted(pairs))
-        return pa.table({name: pairs[name][kept].astype(np.int64) for name in _COUNTS})
+        is_other = own["item"][a] != others["item"][b]
+        most = np.minimum(own["giants"][a], others["giants"][b])
+        least = most * (own["circle"][a] == others["circle"][b])
+        bounds = (is_other * (shared + n) ** 2.0 / others["support"][b] for n in (least, most))
+        is_close = _may_be_among_best(a, *bounds, others["item"][b], size)
+        kept = np.flatnonzero(is_other & (is_close | own["is_split"][a]))
+        a, b = a[kept], b[kept]
+        sides = [own["item"][a], own["support"][a], others["item"][b], others["support"][b]]
+        return pa.table([*sides, own["circle"][a], others["circle"][b], shared[kept]], list(_COUNTS))
 
     # A few anchors at a time keep the arrays small.
     turns = lengths.sum() // _PAIRS_PER_SORT + 1
@@ -180,23 +151,24 @@ def _distinct(members: np.ndarray) -> tuple[Columns, np.ndarray]:
     return {name: members[name][examples] for name in members.dtype.names}, codes
 
 
-def _is_among_best(
-    groups: np.ndarray, scores: np.ndarray, ids: np.ndarray, size: int
+def _may_be_among_best(
+    groups: np.ndarray, low: np.ndarray, high: np.ndarray, ids: np.ndarray, size: int
 ) -> np.ndarray:
-    """Mark the `size` highest scores in each of the ascending groups, ties to the lower id.
+    """Of scores within bounds, mark all that `size` of their group do not surely beat.
 
-    Sorting on several keys is slow, so one sort of rounded scores first discards all but the best
-    and their near ties. Floats that are not negative sort like their bits.
+    Groups ascend, and ties go to the lower id. Sorting on several keys is slow, so one sort of
+    rounded scores first discards all but the best. Floats that are not negative sort like their bits.
     """
-    rough = (groups << 32) - scores.astype(np.float32).view(np.int32)
+    rough = (groups << 32) - low.astype(np.float32).view(np.int32)
     sizes = np.bincount(groups)
     marks = np.sort(rough)[np.cumsum(sizes) - np.maximum(sizes - size, 0) - 1]
     close = np.flatnonzero(rough <= marks[groups])
-    ranked = close[np.lexsort((ids[close], -scores[close], groups[close]))]
+    ranked = close[np.lexsort((ids[close], -low[close], groups[close]))]
     rank = np.arange(len(ranked)) - np.searchsorted(groups[ranked], groups[ranked])
-    is_best = np.zeros(len(groups), bool)
-    is_best[ranked] = rank < size
-    return is_best
+    last = ranked[rank == size - 1]
+    bar, bar_id = np.full(len(sizes), -1.0), np.zeros(len(sizes), np.int64)
+    bar[groups[last]], bar_id[groups[last]] = low[last], ids[last]
+    return (high > bar[groups]) | ((high == bar[groups]) & (ids <= bar_id[groups]))
 
 
 def _opens_run(values: np.ndarray) -> np.ndarray:

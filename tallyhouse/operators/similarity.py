@@ -50,9 +50,8 @@ def group_into_families(
     pairs: DataFrame, min_shared: int = STRONG_SHARED_BUYERS, min_cosine: float = STRONG_COSINE
 ) -> DataFrame:
     """Every sold product with the family_id and family_size of its chain of similar products."""
-    baskets = customer_baskets(pairs)
-    products = baskets.items.selectExpr("item as node")
-    groups = connected_groups(products, baskets.pairs(min_shared, min_cosine))
+    products = pairs.selectExpr("product_id as node").distinct()
+    groups = connected_groups(products, customer_baskets(pairs).pairs(min_shared, min_cosine))
     return groups.toDF("product_id", "family_id", "family_size")
 
 

@@ -26,31 +26,24 @@ def together(size: int) -> Counter:
     return Counter(chosen for items in CONTENTS.values() for chosen in combinations(items, size))
 
 
-@pytest.fixture(
-    scope="module",
-    params=[(8, 3), (4, 64)],
-    ids=["few giants and tiled others", "every bit of the mask"],
-)
+@pytest.fixture(scope="module", params=[30, 8, 4], ids=lambda size: f"tiles of {size}")
 def baskets(spark, request):
-    tile_size, max_giants = request.param
     entries = [(basket, item) for basket, items in CONTENTS.items() for item in items]
     rows = local_frame(spark, entries, "cart bigint, article bigint")
-    prepared = Baskets.of(rows, "cart", "article", tile_size=tile_size, max_giants=max_giants)
-    assert len(prepared.giants) == max_giants
-    return prepared
+    return Baskets.of(rows, "cart", "article", tile_size=request.param)
 
 
-@pytest.fixture(params=[False, True], ids=["usual limits", "many small blocks"])
+@pytest.fixture(params=[False, True], ids=["usual limits", "small blocks and all giants"])
 def any_blocks(request, monkeypatch):
     if request.param:
-        monkeypatch.setattr("tallyhouse.operators.cooccurrence._PAIRS_WORTH_A_LIST", 0)
+        monkeypatch.setattr("tallyhouse.operators.cooccurrence._CIRCLE_PAIR_COST", 0)
         monkeypatch.setattr(partner_counts, "TILES_PER_ITEM", 25)
         monkeypatch.setattr(partner_counts, "PAIRS_PER_BLOCK", 200)
         monkeypatch.setattr(partner_counts, "_PAIRS_PER_SORT", 30)
 
 
-@pytest.mark.parametrize(("min_shared", "min_cosine"), [(1, 0.0), (3, 0.5)])
-def test_pairs(baskets, any_blocks, min_shared, min_cosine):
+@pytest.mark.parametrize(("min_shared", "min_cosine"), [(1, 0.0), (4, 0.0), (3, 0.5), (1, 0.4)])
+def test_pairs(baskets, min_shared, min_cosine):
     expected = [
         (a, b, shared)
         for (a, b), shared in together(2).items()
@@ -94,7 +87,7 @@ def test_tiles_may_be_empty_and_ids_extreme(spark):
     contents = {1: [low, 0, 7, high], 2: [low, high], 3: [7]}
     entries = [(basket, item) for basket, items in contents.items() for item in items]
     rows = local_frame(spark, entries, "cart bigint, article bigint")
-    nearest = Baskets.of(rows, "cart", "article", tile_size=1, max_giants=1).nearest(1)
+    nearest = Baskets.of(rows, "cart", "article", tile_size=1).nearest(1)
     expected = [(low, high, 2), (0, low, 1), (7, 0, 1), (high, low, 2)]
     assert rows_of(nearest.select("a", "b", "shared")) == expected
 
@@ -126,18 +119,19 @@ def test_a_basket_of_the_whole_catalog_is_not_paired_up(spark):
     assert baskets.pairs(min_shared=2).count() == size // 4
 
 
-def test_many_separate_giants_are_all_masked(spark):
-    """Any one of them would have fifty million pairs."""
-    size = 10_000
-    rows = spark.range(64 * size).selectExpr(f"id div {size} as cart", "id as article")
-    nearest = Baskets.of(rows, "cart", "article").nearest(1)
+def test_any_number_of_giants_is_spared_the_pairing(spark):
+    """Each of these would have 25 million pairs, and one common item links them all."""
+    size, carts = 5000, 200
+    rows = spark.range(carts * size).selectExpr(f"id div {size} as cart", "id as article")
+    baskets = Baskets.of(rows.union(spark.range(carts).selectExpr("id", "-1L")), "cart", "article")
     first_other = f"if(a % {size} = 0, a + 1, a - a % {size})"
-    assert nearest.where(f"b = {first_other} and cosine = 1").count() == 64 * size
+    assert baskets.nearest(1).where(f"b = {first_other} and cosine = 1").count() == carts * size
+    assert baskets.pairs(3, 0.5).isEmpty()
 
 
-def test_overlapping_wide_baskets_do_not_spoil_the_masks_of_a_huge_one(spark):
+def test_overlapping_wide_baskets_do_not_break_up_the_circle_of_a_huge_one(spark):
     everything = spark.range(100_000).selectExpr("-1L as cart", "id as article")
     wide = spark.range(63 * 600).selectExpr("id div 600", "pmod(xxhash64(id), 9000)").distinct()
     baskets = Baskets.of(everything.union(wide), "cart", "article")
-    assert len(baskets.giants) == 64
-    assert 1 <= len(baskets._giants_worth_masking(5)) <= 8
+    entries = baskets.entries.join(baskets.sizes, "basket")
+    assert 600 <= baskets._giant_limit(entries, 100_000) < 100_000

@@ -13,7 +13,8 @@ from tests.comparison import assert_matches_sql, statement_of
 
 @pytest.fixture
 def cramped_session(spark, monkeypatch):
-    monkeypatch.setattr(Baskets, "of", partial(Baskets.of, tile_size=8, max_giants=2))
+    monkeypatch.setattr(Baskets, "of", partial(Baskets.of, tile_size=8))
+    monkeypatch.setattr("tallyhouse.operators.cooccurrence._CIRCLE_PAIR_COST", 0)
     monkeypatch.setattr("tallyhouse.operators.partner_counts.TILES_PER_ITEM", 6)
     monkeypatch.setattr("tallyhouse.operators.recommend._CHART_PAGE", 7)
     monkeypatch.setattr("tallyhouse.operators.similarity._NEIGHBOURS_PER_ROW", 5)
@@ -30,6 +31,7 @@ def cramped_session(spark, monkeypatch):
         "basket_rules",
         "category_revenue",
         "category_tree_rollup",
+        "frequent_product_sets",
         "loyal_category_mix",
         "polymorphic_reference_check",
         "product_demand_forecast",

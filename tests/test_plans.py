@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import re
 
-from tallyhouse.plans import customers, recommendations, sales, validation
+from tallyhouse.plans import customers, sales, validation
+from tallyhouse.runtime.tuning import key_spans
+from tallyhouse.sources.tables import ErpTables
 
 
 def plan_of(frame) -> str:
@@ -35,6 +37,8 @@ def test_reading_one_exported_table_skips_the_records_of_other_files(spark, samp
     assert re.search(r"PushedFilters: \[.*In\(file_id", plan)
 
 
-def test_strong_pairs_are_found_without_joining_the_purchases_to_themselves(spark, sample_dir):
-    plan = plan_of(recommendations.approx_similar_products(spark, sample_dir))
-    assert plan.count("ReadSchema: struct<customer_id:bigint,product_id:bigint>") == 1
+def test_the_ids_of_a_batch_reach_the_scan_of_its_lookup(spark, sample_dir):
+    nearby = key_spans(spark.range(3).selectExpr("if(id = 2, 5000, id + 10) as id"), "id")
+    orders = ErpTables.open(spark, sample_dir)["orders"].where(nearby("id"))
+    assert re.search(r"PushedFilters: \[.*GreaterThanOrEqual\(id,5000\)", plan_of(orders))
+    assert spark.range(9999).where(nearby("id")).count() == 3
