@@ -13,14 +13,17 @@ from tallyhouse.functions.dates import month_of
 from tallyhouse.operators.relational import latest
 from tallyhouse.operators.sales import channel_totals
 from tallyhouse.runtime.scratch import materialize
+from tallyhouse.runtime.tuning import key_spans
 from tallyhouse.sources.erp_schema import ERP_SCHEMA
-from tallyhouse.sources.warehouse import Warehouse, Write, id_stripe, parts_of
+from tallyhouse.sources.warehouse import Upsert, Warehouse, Write, parts_of
 
 ORDERS = "orders"
 APPLIED_CHANGES = "applied_order_changes"
 MONTHLY_REVENUE = "monthly_revenue"
+COUNTED_CHANGES = "counted_order_changes"
 
 _ORDER_COLUMNS = ERP_SCHEMA["orders"].column_names
+_FIGURES = ("id", "channel", "placed_at", "total")
 
 
 def is_delete() -> Column:
@@ -29,78 +32,61 @@ def is_delete() -> Column:
 
 def store_orders(warehouse: Warehouse, orders: DataFrame) -> Warehouse:
     """Start the orders table that `merge_changes` keeps current."""
-    none_applied = orders.selectExpr("id", "updated_at", "bigint(null) as change_id").limit(0)
-    return warehouse.commit(
-        Write(ORDERS, orders, id_stripe("id")),
-        Write(APPLIED_CHANGES, none_applied, id_stripe("id")),
-    )
+    return warehouse.commit(Write(ORDERS, orders), _no_changes(APPLIED_CHANGES, orders))
 
 
 def merge_changes(warehouse: Warehouse, changes: DataFrame) -> Warehouse:
-    """Merge changes into the stored orders, rewriting only the id ranges that really change.
+    """Merge changes into the stored orders, writing only the orders that really change.
 
     A side table remembers the change that each order last took, deletes included. So the feed may
-    come in any number of pieces, and an old change never overwrites or revives an order.
+    come in any number of pieces, and an old change never overwrites or revives an order. If a load
+    has replaced the orders since, that memory is reset and the changes are judged against the load.
     """
-    stripe = id_stripe("id")
-    incoming = _latest_changes(changes)
-    offered = parts_of(changes.selectExpr("order_id as id"), stripe)
-    held = warehouse.read(APPLIED_CHANGES, offered).unionByName(
-        warehouse.read(ORDERS, offered).select("id", "updated_at"), allowMissingColumns=True
-    )
-    held_versions = held.select(F.col("id").alias("held_id"), _version().alias("held_version"))
-    is_outdated = (F.col("id") == F.col("held_id")) & (_version() <= F.col("held_version"))
-    winners = materialize(incoming.join(held_versions, is_outdated, "left_anti"), "changes")
-
-    touched = parts_of(winners, stripe)
-    if not touched:
+    orders = warehouse.read(ORDERS)
+    if warehouse.tables[ORDERS].since > warehouse.tables[APPLIED_CHANGES].since:
+        warehouse = warehouse.commit(_no_changes(APPLIED_CHANGES, orders))
+    winners = _winning_changes(changes, orders, warehouse.read(APPLIED_CHANGES))
+    if winners.isEmpty():
         return warehouse
-
-    def rewrite(table: str, new_rows: DataFrame) -> Write:
-        kept = warehouse.read(table, touched).join(winners, "id", "left_anti")
-        return Write(table, kept.unionByName(new_rows.select(*kept.columns)), stripe, touched)
-
     return warehouse.commit(
-        rewrite(ORDERS, winners.where(~is_delete())), rewrite(APPLIED_CHANGES, winners)
+        Upsert(ORDERS, winners, ["id"], removed="is_deleted"),
+        Upsert(APPLIED_CHANGES, winners, ["id"]),
     )
 
 
 def store_monthly_revenue(warehouse: Warehouse, orders: DataFrame) -> Warehouse:
     """Start the table that `restate_monthly_revenue` keeps current, with a part per month."""
-    return warehouse.commit(Write(MONTHLY_REVENUE, _monthly_totals(orders), "month"))
+    totals = Write(MONTHLY_REVENUE, _monthly_totals(orders), "month")
+    return warehouse.commit(totals, _no_changes(COUNTED_CHANGES, orders))
 
 
 def restate_monthly_revenue(
     warehouse: Warehouse, orders: DataFrame, changes: DataFrame
 ) -> Warehouse:
-    """Recompute the months in which any version of a changed order was placed, and no others.
+    """Recompute the months that an order enters or leaves by a new change, and no others.
 
-    `changes` is the whole feed since `orders` was taken. Months are restated rather than adjusted,
-    so doing it twice does no harm.
+    `orders` are those that the table started from. A side table remembers the changes already
+    counted, so a refresh without new ones writes nothing.
     """
-    stored = orders.selectExpr("id", "updated_at as stored_at", "placed_at as stored_placed_at")
-    figures = ["id", "channel", "placed_at", "total"]
-    winners = materialize(
-        _latest_changes(changes)
-        .join(stored, "id", "left")
-        .where("stored_at is null or updated_at >= stored_at")
-        .select(*figures, "change_type", "stored_placed_at"),
-        "changes",
-    )
+    counted = warehouse.read(COUNTED_CHANGES)
+    winners = _winning_changes(changes, orders, counted)
+    if winners.isEmpty():
+        return warehouse
     month = month_of("placed_at")
-    moments = changes.select("placed_at").union(winners.select("stored_placed_at")).dropna()
+    moments = winners.selectExpr("explode(array(placed_at, was_placed_at)) as placed_at").dropna()
     touched = parts_of(moments.withColumn("month", month), "month")
-    if not touched:
-        return warehouse
 
     # The plain lower bound is what lets the scan skip the files of older months.
     in_touched_month = month.cast("string").isin(touched) & (
-        F.col("placed_at") >= F.lit(min(touched)).cast("timestamp_ntz")
+        F.col("placed_at") >= F.lit(min(touched, default=None)).cast("timestamp_ntz")
     )
-    unchanged = orders.select(*figures).join(winners, "id", "left_anti")
-    current = unchanged.unionByName(winners.where(~is_delete()).select(*figures))
+    changed = counted.join(winners, "id", "left_anti").unionByName(winners.select(counted.columns))
+    unchanged = orders.select(*_FIGURES).join(changed, "id", "left_anti")
+    current = unchanged.unionByName(changed.where("not is_deleted").select(*_FIGURES))
     restated = _monthly_totals(current.where(in_touched_month))
-    return warehouse.commit(Write(MONTHLY_REVENUE, restated, "month", touched))
+    return warehouse.commit(
+        Write(MONTHLY_REVENUE, restated, "month", touched), Upsert(COUNTED_CHANGES, winners, ["id"])
+    )
 
 
 def status_periods(orders: DataFrame, changes: DataFrame) -> DataFrame:
@@ -154,15 +140,36 @@ def _states(orders: DataFrame, changes: DataFrame) -> DataFrame:
     return latest(versions, ["order_id", "valid_from"], "change_id").drop("change_id")
 
 
-def _version() -> Column:
-    """What versions are compared by. A stored row has a null change_id, which sorts first."""
-    return F.struct("updated_at", "change_id")
+def _no_changes(table: str, orders: DataFrame) -> Write:
+    """An empty memory of the change that each order last took."""
+    marks = ("updated_at", "bigint(null) as change_id", "false as is_deleted")
+    return Write(table, orders.selectExpr(*_FIGURES, *marks).limit(0))
+
 
+def _winning_changes(changes: DataFrame, orders: DataFrame, remembered: DataFrame) -> DataFrame:
+    """Each order's latest change, stored, if it beats the order's row and its remembered change.
 
-def _latest_changes(changes: DataFrame) -> DataFrame:
-    rows = changes.withColumnRenamed("order_id", "id")
-    rows = rows.select(*_ORDER_COLUMNS, "change_id", "change_type")
-    return latest(rows, ["id"], "updated_at", "change_id")
+    `was_placed_at` is from the version that it beats. Only the id ranges of the changes are read.
+    """
+    incoming = changes.withColumnRenamed("order_id", "id").select(
+        *_ORDER_COLUMNS, "change_id", is_delete().alias("is_deleted")
+    )
+    # A stored row has a null change_id, which sorts first.
+    version = F.struct("updated_at", "change_id")
+    held = (
+        remembered.unionByName(orders, allowMissingColumns=True)
+        .where(key_spans(incoming, "id")("id"))
+        .join(incoming, "id", "left_semi")
+        .groupBy("id")
+        .agg(F.max(F.struct(version.alias("version"), "placed_at")).alias("held"))
+    )
+    winners = (
+        latest(incoming, ["id"], "updated_at", "change_id")
+        .join(held, "id", "left")
+        .where(F.col("held").isNull() | (version > F.col("held.version")))
+        .withColumn("was_placed_at", F.col("held.placed_at"))
+    )
+    return materialize(winners.drop("held"), "changes")
 
 
 def _monthly_totals(orders: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ def orders_upsert(spark: SparkSession, data_dir: str, *, target: str | None = No
     """Bring the table `orders` up to date with the change feed.
 
     The first run copies the ERP's orders. The newest version of each order wins, whenever it
-    arrives.
+    arrives. After a full load into the same `target`, the feed is applied to the loaded orders.
     """
     erp = ErpTables.open(spark, data_dir)
     warehouse = Warehouse.open(spark, target)
@@ -51,7 +51,7 @@ def monthly_revenue_refresh(
     """
     erp = ErpTables.open(spark, data_dir)
     warehouse = Warehouse.open(spark, target)
-    if changes.MONTHLY_REVENUE not in warehouse:
+    if changes.COUNTED_CHANGES not in warehouse:
         warehouse = changes.store_monthly_revenue(warehouse, erp["orders"])
     warehouse = changes.restate_monthly_revenue(warehouse, erp["orders"], erp["order_changes"])
     return warehouse.read(changes.MONTHLY_REVENUE)

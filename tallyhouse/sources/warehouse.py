@@ -4,6 +4,9 @@ A commit writes its rows to new folders and then publishes one numbered manifest
 folders of every table. Readers follow the newest manifest, so a job that stops halfway is never
 seen and can simply run again. Nothing is overwritten or removed; `retired_folders` tells a
 retention job what is no longer read.
+
+An upsert writes only its own rows, as a delta that readers lay over the table. Once deltas pile up,
+those of similar size are merged, so a row is rewritten a logarithmic number of times.
 """
 
 from __future__ import annotations
@@ -11,23 +14,27 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections.abc import Collection, Iterable, Mapping
-from dataclasses import asdict, dataclass
+from collections.abc import Collection, Iterable, Mapping, Sequence
+from dataclasses import asdict, dataclass, replace
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.errors import WarehouseError
 from tallyhouse.runtime.files import Files, escape_glob
 from tallyhouse.runtime.scratch import scratch_path
-from tallyhouse.runtime.tuning import run_concurrently
+from tallyhouse.runtime.tuning import estimated_bytes, run_concurrently
 
 _PART = "table_part"
 # The part that takes the rows of a write without one.
 DEFAULT_PART = "all"
 
+MAX_DELTAS = 16
+# The columns that a delta has besides those of its table.
+_COMMIT, _REMOVED = "delta_commit", "delta_removed"
+
 
 @dataclass(frozen=True, eq=False)
 class Write:
@@ -35,13 +42,14 @@ class Write:
 
     `part` is a SQL expression for a number, date or word with few values. It splits the table into
     parts that are read and replaced separately. `replaces` lists the parts whose old rows go; None
-    means all of them.
+    means all of them. `absorbs` lists folders whose rows are among these and which therefore go.
     """
 
     table: str
     rows: DataFrame
     part: str | None = None
     replaces: Collection[str] | None = None
+    absorbs: Collection[str] = ()
 
     @classmethod
     def append(cls, table: str, rows: DataFrame, part: str | None = None) -> Write:
@@ -49,12 +57,33 @@ class Write:
         return cls(table, rows, part, replaces=())
 
 
+@dataclass(frozen=True, eq=False)
+class Upsert:
+    """At most one new row per `key` for a table, which is created if it does not exist.
+
+    A row takes the place of the stored one with its key. If `removed` names a column, that column
+    is not stored, and the rows in which it is true only delete theirs.
+    """
+
+    table: str
+    rows: DataFrame
+    key: Sequence[str]
+    removed: str | None = None
+
+
 @dataclass(frozen=True)
 class StoredTable:
-    """A manifest's entry for one table: its Spark schema and where each of its parts lies."""
+    """A manifest's entry for one table: its Spark schema and where its parts and deltas lie.
+
+    `layout` is the expression behind the parts, and `since` the commit that last replaced all rows.
+    """
 
     columns: dict
     folders_by_part: dict[str, list[str]]
+    layout: str | None = None
+    since: int = 0
+    key: list[str] | None = None
+    deltas: list[str] | None = None
 
 
 @dataclass(frozen=True)
@@ -82,45 +111,35 @@ class Warehouse:
     def __contains__(self, table: str) -> bool:
         return table in self.tables
 
-    def folders(self, table: str, parts: Collection[str] | None = None) -> list[str]:
-        """The plain Parquet folders that hold a table, or some of its parts."""
-        if table not in self:
-            raise WarehouseError(f"{self.root} has no table {table}")
-        return [
-            f"{self.root}/data/{folder}"
-            for part, folders in self.tables[table].folders_by_part.items()
-            if parts is None or part in parts
-            for folder in folders
-        ]
+    def folders(
+        self, table: str, parts: Collection[str] | None = None, since: int = 0
+    ) -> list[str]:
+        """The plain Parquet folders that hold a table, some parts, or the rows since a commit."""
+        if self._entry(table).deltas:
+            raise WarehouseError(f"{table} has deltas, so compact it before reading its folders")
+        first = f"{self.root}/data/{since:08d}"
+        return [path for path in self._part_folders(self.tables[table], parts) if path >= first]
 
     def read(self, table: str, parts: Collection[str] | None = None) -> DataFrame:
         """Scan a table, or only the named parts of it."""
-        folders = map(escape_glob, self.folders(table, parts))
-        schema = StructType.fromJson(self.tables[table].columns)
-        return self.spark.read.schema(schema).parquet(*folders)
+        if parts is not None and self._entry(table).deltas:
+            raise WarehouseError(f"{table} has deltas, so compact it before reading its parts")
+        return self._scan(self._entry(table), parts)
+
+    def compact(self, table: str) -> Warehouse:
+        """Fold a table's deltas into plain folders, which any tool can read."""
+        return self._publish({table: self._folded(self._entry(table), self._new_folder(table))})
 
     def read_together(self, tables: Iterable[str], columns: str) -> DataFrame:
         """Scan columns that several tables have, given as a schema string, as if they were one."""
         folders = (escape_glob(folder) for table in tables for folder in self.folders(table))
         return self.spark.read.schema(columns).parquet(*folders)
 
-    def commit(self, *writes: Write, batch: int | None = None) -> Warehouse:
+    def commit(self, *writes: Write | Upsert, batch: int | None = None) -> Warehouse:
         """Apply all writes at once, recording the stream batch that they belong to."""
-        commit_id = f"{self.version + 1:08d}-{uuid.uuid4().hex[:12]}"
-        steps = (partial(self._store, write, f"{commit_id}-{n}") for n, write in enumerate(writes))
+        steps = [partial(self._upsert if isinstance(w, Upsert) else self._store, w) for w in writes]
         stored = run_concurrently(self.spark, *steps)
-        tables = {**self.tables, **{write.table: table for write, table in zip(writes, stored)}}
-        last_batch = self.last_batch if batch is None else batch
-        manifest = {
-            "tables": {name: asdict(table) for name, table in tables.items()},
-            "last_batch": last_batch,
-        }
-        try:
-            path = _manifest_path(self.root, self.version + 1)
-            Files(self.spark).write_text(path, json.dumps(manifest), replace=False)
-        except FileExistsError as error:
-            raise WarehouseError(f"another job changed {self.root}; run this one again") from error
-        return Warehouse(self.spark, self.root, self.version + 1, tables, last_batch)
+        return self._publish({write.table: table for write, table in zip(writes, stored)}, batch)
 
     def retired_folders(self) -> list[str]:
         """Data folders of this or earlier commits, finished or not, that no table reads."""
@@ -129,7 +148,7 @@ class Warehouse:
         live = {
             folder.partition("/")[0]
             for table in self.tables.values()
-            for folders in table.folders_by_part.values()
+            for folders in (*table.folders_by_part.values(), table.deltas or [])
             for folder in folders
         }
         return [
@@ -138,27 +157,107 @@ class Warehouse:
             if name not in live and int(name.partition("-")[0]) <= self.version
         ]
 
-    def _store(self, write: Write, write_id: str) -> StoredTable:
-        """Write the rows to a new folder and describe the table as it will be afterwards."""
-        folder = f"{write_id}-{re.sub('[^A-Za-z0-9_]', '_', write.table)}"
-        path = f"{self.root}/data/{folder}"
-        if write.part is None:
-            write.rows.write.parquet(path)
-            written = {DEFAULT_PART: folder}
-        else:
-            # Rebalancing gives each part few files, yet splits a part that holds most rows.
-            labelled = write.rows.withColumn(_PART, _label(write.part)).hint("rebalance", _PART)
-            labelled.write.parquet(path, partitionBy=_PART)
-            names = Files(self.spark).folder_names(path)
-            written = {name.removeprefix(f"{_PART}="): f"{folder}/{name}" for name in names}
+    def _entry(self, table: str) -> StoredTable:
+        if table not in self:
+            raise WarehouseError(f"{self.root} has no table {table}")
+        return self.tables[table]
 
-        parts: dict[str, list[str]] = {}
+    def _publish(self, changed: Mapping[str, StoredTable], batch: int | None = None) -> Warehouse:
+        tables = {**self.tables, **changed}
+        last_batch = self.last_batch if batch is None else batch
+        manifest = {
+            "tables": {name: asdict(table) for name, table in tables.items()},
+            "last_batch": last_batch,
+        }
+        try:
+            path = _manifest_path(self.root, self.version + 1)
+            Files(self.spark).write_text(path, json.dumps(manifest), replace=False)
+        except FileExistsError as error:
+            raise WarehouseError(f"another job changed {self.root}; run this one again") from error
+        return Warehouse(self.spark, self.root, self.version + 1, tables, last_batch)
+
+    def _store(self, write: Write) -> StoredTable:
+        """Write the rows to a new folder and describe the table as it will be afterwards."""
+        table = StoredTable(write.rows.schema.jsonValue(), {}, write.part, self.version + 1)
         if write.replaces is not None and write.table in self:
-            old = self.tables[write.table].folders_by_part
-            parts = {part: folders for part, folders in old.items() if part not in write.replaces}
-        for part, new_folder in written.items():
-            parts[part] = [*parts.get(part, []), new_folder]
-        return StoredTable(write.rows.schema.jsonValue(), parts)
+            table = self.tables[write.table]
+            if table.layout != write.part or table.deltas:
+                raise WarehouseError(f"{write.table} is laid out differently; replace all of it")
+        parts = {
+            part: [name for name in folders if f"{self.root}/data/{name}" not in write.absorbs]
+            for part, folders in table.folders_by_part.items()
+            if part not in write.replaces
+        }
+        for part, new in self._write(write.rows, self._new_folder(write.table), write.part).items():
+            parts[part] = [*parts.get(part, []), *new]
+        return replace(table, folders_by_part=parts)
+
+    def _upsert(self, upsert: Upsert) -> StoredTable:
+        removed = F.col(upsert.removed) if upsert.removed else F.lit(False)
+        # In key order, the rows let lookups skip most of each file.
+        rows = upsert.rows.sortWithinPartitions(*upsert.key)
+        if upsert.table not in self:
+            return self._store(Write(upsert.table, rows.where(~removed).drop(removed)))
+        table, folder = self.tables[upsert.table], self._new_folder(upsert.table)
+        typed = [rows[f.name].cast(f.dataType) for f in StructType.fromJson(table.columns)]
+        marks = [F.lit(self.version + 1).alias(_COMMIT), removed.alias(_REMOVED)]
+        self._write(rows.select(*typed, *marks), folder)
+        table = replace(table, key=list(upsert.key), deltas=[*(table.deltas or []), folder])
+        return table if len(table.deltas) <= MAX_DELTAS else self._tidied(table, f"{folder}-merged")
+
+    def _tidied(self, table: StoredTable, folder: str) -> StoredTable:
+        """Merge the newest deltas, going back as long as the next older piece is not much larger."""
+        pieces = [self._scan(replace(table, deltas=None))]
+        pieces += [self._scan_deltas(table, [delta]) for delta in table.deltas]
+        sizes, first = list(map(estimated_bytes, pieces)), len(pieces) - 2
+        while first > 0 and sizes[first - 1] <= 2 * sum(sizes[first:]):
+            first -= 1
+        if first == 0:
+            return self._folded(table, folder)
+        kept, merged = table.deltas[: first - 1], table.deltas[first - 1 :]
+        self._write(_newest(self._scan_deltas(table, merged), table.key), folder)
+        return replace(table, deltas=[*kept, folder])
+
+    def _folded(self, table: StoredTable, folder: str) -> StoredTable:
+        rows = self._scan(table).sortWithinPartitions(*table.key) if table.key else self._scan(table)
+        return replace(table, folders_by_part=self._write(rows, folder, table.layout), deltas=None)
+
+    def _scan(self, table: StoredTable, parts: Collection[str] | None = None) -> DataFrame:
+        folders = map(escape_glob, self._part_folders(table, parts))
+        rows = self.spark.read.schema(StructType.fromJson(table.columns)).parquet(*folders)
+        if not table.deltas:
+            return rows
+        deltas = self._scan_deltas(table, table.deltas)
+        kept = rows.join(deltas, [rows[k].eqNullSafe(deltas[k]) for k in table.key], "left_anti")
+        return kept.union(_newest(deltas, table.key).where(~F.col(_REMOVED)).drop(_COMMIT, _REMOVED))
+
+    def _scan_deltas(self, table: StoredTable, deltas: Iterable[str]) -> DataFrame:
+        schema = StructType.fromJson(table.columns).add(_COMMIT, "integer").add(_REMOVED, "boolean")
+        folders = (escape_glob(f"{self.root}/data/{delta}") for delta in deltas)
+        return self.spark.read.schema(schema).parquet(*folders)
+
+    def _part_folders(self, table: StoredTable, parts: Collection[str] | None) -> list[str]:
+        return [
+            f"{self.root}/data/{folder}"
+            for part, folders in table.folders_by_part.items()
+            if parts is None or part in parts
+            for folder in folders
+        ]
+
+    def _new_folder(self, table: str) -> str:
+        name = re.sub("[^A-Za-z0-9_]", "_", table)
+        return f"{self.version + 1:08d}-{uuid.uuid4().hex[:12]}-{name}"
+
+    def _write(self, rows: DataFrame, folder: str, part: str | None = None) -> dict[str, list[str]]:
+        path = f"{self.root}/data/{folder}"
+        if part is None:
+            rows.write.parquet(path)
+            return {DEFAULT_PART: [folder]}
+        # Rebalancing gives each part few files, yet splits a part that holds most rows.
+        labelled = rows.withColumn(_PART, _label(part)).hint("rebalance", _PART)
+        labelled.write.parquet(path, partitionBy=_PART)
+        names = Files(self.spark).folder_names(path)
+        return {name.removeprefix(f"{_PART}="): [f"{folder}/{name}"] for name in names}
 
 
 def parts_of(rows: DataFrame, part: str) -> set[str]:
@@ -166,13 +265,9 @@ def parts_of(rows: DataFrame, part: str) -> set[str]:
     return {row[0] for row in rows.select(_label(part)).distinct().collect()}
 
 
-def id_stripe(column: str, ids_per_stripe: int = 250_000, stripes: int = 1024) -> str:
-    """A part for tables keyed by id.
-
-    Neighbouring ids share a part, so changes to recent rows touch few parts, and however the ids
-    are spread there are never more than `stripes` parts.
-    """
-    return f"pmod({column} div {ids_per_stripe}, {stripes})"
+def _newest(deltas: DataFrame, key: Sequence[str]) -> DataFrame:
+    age = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc(_COMMIT)))
+    return deltas.withColumn("delta_age", age).where("delta_age = 1").drop("delta_age")
 
 
 def _label(part: str) -> Column:

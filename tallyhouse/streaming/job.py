@@ -1,70 +1,58 @@
 """Run a stream into a warehouse exactly once.
 
-No job here may drop a late row, so none has a watermark and whatever it remembers grows for ever.
-Except where that is as small as a calendar, it is kept in warehouse tables rather than on the
-executors. Each batch is then an ordinary job that splits hot keys and touches only the parts it
-needs. Its writes and its batch number are committed together, which makes a replay harmless.
+No job here may drop a late row, so none has a watermark, and Spark keeps their state in RocksDB
+rather than in memory. A batch writes only the rows that it changes. They are committed together
+with the batch number, which makes a replay harmless.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.errors import WarehouseError
-from tallyhouse.runtime.scratch import materialize, scratch_path, scratch_scope
+from tallyhouse.runtime.files import escape_glob
+from tallyhouse.runtime.scratch import scratch_path, scratch_scope
+from tallyhouse.runtime.session import default_settings
 from tallyhouse.sources.local import local_frame
-from tallyhouse.sources.warehouse import DEFAULT_PART, Warehouse, Write, parts_of
+from tallyhouse.sources.warehouse import Upsert, Warehouse, Write
+
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 @dataclass(frozen=True)
 class StreamTable:
-    """A table that a stream maintains: its name, its columns and how it is split into parts."""
+    """A table that a stream maintains: its name, its columns and, if rows change, their key."""
 
     name: str
     columns: str
-    part: str | None = None
-    max_pieces: int = 32
+    key: tuple[str, ...] = ()
+    batches_per_folder: int = 32
 
-    def read(self, warehouse: Warehouse, parts: Collection[str] | None = None) -> DataFrame:
+    def read(self, warehouse: Warehouse) -> DataFrame:
         """The stored rows; none before the first batch."""
         if self.name not in warehouse:
             return local_frame(warehouse.spark, [], self.columns)
-        return warehouse.read(self.name, parts)
-
-    def touched_by(self, warehouse: Warehouse, rows: DataFrame) -> set[str]:
-        """The stored parts that some new rows belong to."""
-        return parts_of(rows, self.part) if self.name in warehouse else set()
-
-    def replace(self, parts: Collection[str], rows: DataFrame) -> Write:
-        return Write(self.name, rows, self.part, parts)
+        return warehouse.read(self.name)
 
-    def merge(
-        self, warehouse: Warehouse, added: DataFrame, add_up: Callable[[DataFrame], DataFrame]
-    ) -> Write:
-        """Fold totals into the stored ones; `add_up` leaves one row of all that share a key."""
-        if self.name not in warehouse:
-            return self.replace((), added)
-        added = materialize(added, self.name)
-        parts = self.touched_by(warehouse, added)
-        return self.replace(parts, add_up(self.read(warehouse, parts).unionByName(added)))
+    def upsert(self, rows: DataFrame) -> Upsert:
+        return Upsert(self.name, rows, self.key)
 
     def append(self, warehouse: Warehouse, rows: DataFrame) -> Write:
-        """Add rows, and rewrite the parts that many batches have left in small pieces.
-
-        In a table without parts the merged pieces are set aside, so each row is rewritten once.
-        """
-        pieces = warehouse.tables[self.name].folders_by_part if self.name in warehouse else {}
-        crowded = {part for part, folders in pieces.items() if len(folders) >= self.max_pieces}
-        if self.part is None:
-            crowded &= {DEFAULT_PART}
-        if not crowded:
-            return Write.append(self.name, rows, self.part)
-        merged = self.read(warehouse, crowded).unionByName(rows)
-        return Write(self.name, merged, self.part or "'settled'", crowded)
+        """Add rows. Every so many commits, the small folders since the last time are merged."""
+        if self.name not in warehouse or (warehouse.version + 1) % self.batches_per_folder:
+            return Write.append(self.name, rows)
+        recent = warehouse.folders(self.name, since=warehouse.version + 2 - self.batches_per_folder)
+        earlier = warehouse.spark.read.schema(rows.schema).parquet(*map(escape_glob, recent))
+        return Write(self.name, earlier.union(rows).hint("rebalance"), replaces=(), absorbs=recent)
 
 
 @dataclass(frozen=True, eq=False)
@@ -72,7 +60,7 @@ class StreamJob:
     """A stream, and the writes that each of its batches makes to the warehouse as it then is."""
 
     rows: DataFrame
-    writes: Callable[[DataFrame, Warehouse], Iterable[Write]]
+    writes: Callable[[DataFrame, Warehouse], Iterable[Write | Upsert]]
     output_mode: str = "append"
 
     def start(self, target: str, every: str | None = None) -> StreamingQuery:
@@ -81,13 +69,14 @@ class StreamJob:
         The target holds the job's checkpoint too, so it serves one job and a restart resumes.
         """
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
-            self.rows.writeStream.outputMode(self.output_mode)
-            .foreachBatch(lambda batch, number: self.apply(batch, number, target))
-            .option("checkpointLocation", f"{target.rstrip('/')}/checkpoint")
-            .trigger(**trigger)
-            .start()
-        )
+        with default_settings(self.rows.sparkSession, _STATE_ON_DISK):
+            return (
+                self.rows.writeStream.outputMode(self.output_mode)
+                .foreachBatch(lambda batch, number: self.apply(batch, number, target))
+                .option("checkpointLocation", f"{target.rstrip('/')}/checkpoint")
+                .trigger(**trigger)
+                .start()
+            )
 
     def catch_up(self, target: str | None = None) -> Warehouse:
         """Process whatever has arrived since the last run, and return the tables."""

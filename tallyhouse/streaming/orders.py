@@ -8,102 +8,52 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import hours, time_between
 from tallyhouse.operators.changes import is_delete
 from tallyhouse.operators.reconciliation import received_payments
-from tallyhouse.runtime.scratch import materialize
-from tallyhouse.sources.warehouse import Warehouse, Write, id_stripe
 from tallyhouse.streaming.job import StreamJob, StreamTable
 
 PAYMENT_DEADLINE_HOURS = 168
 
-_BY_ORDER = id_stripe("order_id")
-
 ORDER_STATE = StreamTable(
     "order_state",
     "order_id bigint, last_change_id bigint, status string, total decimal(10,2), "
     "updated_at timestamp_ntz, is_deleted boolean, change_count bigint",
-    _BY_ORDER,
+    key=("order_id",),
 )
-SEEN_CHANGES = StreamTable("seen_changes", "order_id bigint, change_id bigint", _BY_ORDER)
-
 CONFIRMED_PAYMENTS = StreamTable(
     "confirmed_payments",
     "payment_id bigint, order_id bigint, channel string, amount decimal(10,2), "
     "seconds_to_pay bigint",
 )
-SEEN_ORDERS = StreamTable(
-    "seen_orders", "order_id bigint, channel string, placed_at timestamp_ntz", _BY_ORDER
-)
-SEEN_PAYMENTS = StreamTable(
-    "seen_payments",
-    "payment_id bigint, order_id bigint, amount decimal(10,2), paid_at timestamp_ntz",
-    _BY_ORDER,
-)
 
 
 def order_state_job(changes: DataFrame) -> StreamJob:
-    """Keep in `ORDER_STATE` each order's latest change and how many different ones it has had."""
-
-    def writes(batch: DataFrame, warehouse: Warehouse) -> list[Write]:
-        parts = SEEN_CHANGES.touched_by(warehouse, batch)
-        seen = SEEN_CHANGES.read(warehouse, parts)
-        fresh = materialize(batch.distinct().join(seen, "change_id", "left_anti"), "changes")
-        states = ORDER_STATE.read(warehouse, parts).unionByName(
-            fresh.withColumnRenamed("change_id", "last_change_id").withColumn(
-                "change_count", F.lit(1)
-            )
-        )
-        newest = F.max(F.struct("updated_at", "last_change_id", "status", "total", "is_deleted"))
-        merged = (
-            states.groupBy("order_id")
-            .agg(newest.alias("newest"), F.sum("change_count").alias("change_count"))
-            .select("order_id", "newest.*", "change_count")
-        )
-        return [
-            ORDER_STATE.replace(parts, merged.select(*states.columns)),
-            SEEN_CHANGES.append(warehouse, fresh.select(*seen.columns)),
-        ]
+    """Keep in `ORDER_STATE` each order's latest change and how many different ones it has had.
 
-    essentials = changes.select(
-        "order_id", "change_id", "status", "total", "updated_at", is_delete().alias("is_deleted")
+    Repeats are dropped by change, and changes are combined before they reach their order's state,
+    so an order that changes all the time burdens no single task.
+    """
+    version = ["updated_at", F.col("change_id").alias("last_change_id")]
+    newest = F.max(F.struct(*version, "status", "total", is_delete().alias("is_deleted")))
+    fields = ("last_change_id", "status", "total", "updated_at", "is_deleted")
+    states = (
+        changes.dropDuplicates(["order_id", "change_id"])
+        .groupBy("order_id")
+        .agg(newest.alias("newest"), F.count("*").alias("change_count"))
+        .select("order_id", *(f"newest.{name}" for name in fields), "change_count")
     )
-    return StreamJob(essentials, writes)
+    return StreamJob(states, lambda changed, _: [ORDER_STATE.upsert(changed)], output_mode="update")
 
 
 def payment_matching_job(
     orders: DataFrame, payments: DataFrame, deadline_hours: int = PAYMENT_DEADLINE_HOURS
 ) -> StreamJob:
-    """Append to `CONFIRMED_PAYMENTS` each payment made in time, whichever side arrives first.
-
-    New payments meet all orders, and earlier payments meet the new orders only, so each pair is
-    looked at exactly once.
-    """
-
-    def confirm(paid: DataFrame, placed: DataFrame) -> DataFrame:
-        delay = time_between("placed_at", "paid_at")
-        seconds = delay.cast("bigint").alias("seconds_to_pay")
-        return (
-            paid.join(placed, "order_id")
-            .where(delay.between(hours(0), hours(deadline_hours)))
-            .select("payment_id", "order_id", "channel", "amount", seconds)
-        )
-
-    def writes(batch: DataFrame, warehouse: Warehouse) -> list[Write]:
-        parts = SEEN_ORDERS.touched_by(warehouse, batch)
-        old_orders = SEEN_ORDERS.read(warehouse, parts)
-        old_payments = SEEN_PAYMENTS.read(warehouse, parts)
-        new_orders = batch.where("payment_id is null").select(*old_orders.columns)
-        new_orders = materialize(new_orders, "orders")
-        arrived = batch.where("payment_id is not null").select(*old_payments.columns).distinct()
-        unseen = arrived.join(old_payments, "payment_id", "left_anti")
-        new_payments = materialize(unseen, "payments")
-        matches = confirm(new_payments, old_orders.union(new_orders)).union(
-            confirm(old_payments, new_orders)
-        )
-        return [
-            CONFIRMED_PAYMENTS.append(warehouse, matches),
-            SEEN_ORDERS.append(warehouse, new_orders),
-            SEEN_PAYMENTS.append(warehouse, new_payments),
-        ]
-
+    """Append to `CONFIRMED_PAYMENTS` each payment made in time, whichever side arrives first."""
     placed = orders.selectExpr("id as order_id", "channel", "placed_at").dropna(subset="placed_at")
-    paid = received_payments(payments).dropna(subset="paid_at")
-    return StreamJob(placed.unionByName(paid, allowMissingColumns=True), writes)
+    paid = received_payments(payments).dropna(subset="paid_at").dropDuplicates(["payment_id"])
+    delay = time_between("placed_at", "paid_at")
+    seconds = delay.cast("bigint").alias("seconds_to_pay")
+    matches = (
+        paid.join(placed, "order_id")
+        .where(delay.between(hours(0), hours(deadline_hours)))
+        .select("payment_id", "order_id", "channel", "amount", seconds)
+    )
+    return StreamJob(matches, lambda new, warehouse: [CONFIRMED_PAYMENTS.append(warehouse, new)])

@@ -10,48 +10,46 @@ from tallyhouse.operators import loyalty
 from tallyhouse.operators.demand import dated_lines
 from tallyhouse.operators.sales import channel_totals
 from tallyhouse.runtime.scratch import materialize
+from tallyhouse.runtime.tuning import key_spans
 from tallyhouse.sources.tables import ErpTables
-from tallyhouse.sources.warehouse import Warehouse, Write, id_stripe
+from tallyhouse.sources.warehouse import Upsert, Warehouse
 from tallyhouse.streaming.job import StreamJob, StreamTable
 
 DAILY_REVENUE = StreamTable(
     "daily_revenue",
     "day date, channel string, order_count bigint, revenue decimal(18,2)",
-    part="year(day)",
+    key=("day", "channel"),
 )
 PRODUCT_DEMAND = StreamTable(
     "product_demand",
     "product_name string, month date, line_count bigint, units bigint, revenue decimal(18,2)",
-    part="year(month)",
+    key=("month", "product_name"),
 )
 CUSTOMER_TALLIES = StreamTable(
     "customer_tallies",
     "customer_id bigint, category_id bigint, order_count bigint, revenue decimal(18,2)",
-    part=id_stripe("customer_id"),
+    key=("customer_id", "category_id"),
 )
 LOYAL_CUSTOMERS = StreamTable(
     "loyal_customers",
     "customer_id bigint, diversity bigint, order_count bigint, revenue decimal(18,2), "
     "avg_order_value decimal(18,2)",
-    part=CUSTOMER_TALLIES.part,
+    key=("customer_id",),
 )
 
 
 def daily_revenue_job(orders: DataFrame) -> StreamJob:
     """Keep `DAILY_REVENUE` current. Spark's state holds one row per day and channel."""
-
-    def writes(restated: DataFrame, warehouse: Warehouse) -> list[Write]:
-        restated = materialize(restated, "days")
-        parts = DAILY_REVENUE.touched_by(warehouse, restated)
-        kept = DAILY_REVENUE.read(warehouse, parts).join(restated, ["day", "channel"], "left_anti")
-        return [DAILY_REVENUE.replace(parts, kept.unionByName(restated))]
-
     totals = channel_totals(orders, F.to_date("placed_at").alias("day"))
-    return StreamJob(totals, writes, output_mode="update")
+    return StreamJob(totals, lambda days, _: [DAILY_REVENUE.upsert(days)], output_mode="update")
 
 
 def product_demand_job(lines: DataFrame, erp: ErpTables) -> StreamJob:
-    """Keep `PRODUCT_DEMAND` current from a stream of order lines; `erp` has the fixed lookups."""
+    """Keep `PRODUCT_DEMAND` current from a stream of order lines; `erp` has the fixed lookups.
+
+    The lookups are joined per batch rather than in the stream, so that they can be narrowed to the
+    batch's own orders.
+    """
 
     def add_up(rows: DataFrame) -> DataFrame:
         return rows.groupBy("product_name", "month").agg(
@@ -60,11 +58,16 @@ def product_demand_job(lines: DataFrame, erp: ErpTables) -> StreamJob:
             money_sum("revenue").alias("revenue"),
         )
 
-    def writes(batch: DataFrame, warehouse: Warehouse) -> list[Write]:
-        arrived = dated_lines(erp.replacing(order_items=batch)).selectExpr(
+    def writes(batch: DataFrame, warehouse: Warehouse) -> list[Upsert]:
+        own_orders = erp["orders"].where(key_spans(batch, "order_id")("id"))
+        arrived = dated_lines(erp.replacing(order_items=batch, orders=own_orders)).selectExpr(
             "*", "1 as line_count", "quantity as units", "line_total as revenue"
         )
-        return [PRODUCT_DEMAND.merge(warehouse, add_up(arrived), add_up)]
+        added = materialize(add_up(arrived), "demand")
+        months = [row.month for row in added.select("month").distinct().collect()]
+        stored = PRODUCT_DEMAND.read(warehouse).where(F.col("month").isin(months))
+        earlier = stored.join(added, list(PRODUCT_DEMAND.key), "left_semi")
+        return [PRODUCT_DEMAND.upsert(add_up(added.unionByName(earlier)))]
 
     return StreamJob(lines.drop("icms_rate", "ipi_rate"), writes)
 
@@ -77,15 +80,18 @@ def loyal_customers_job(
     Tallies are kept for all customers, so the orders from before one qualified count too.
     """
 
-    def writes(batch: DataFrame, warehouse: Warehouse) -> list[Write]:
-        added = loyalty.customer_tallies(erp.replacing(orders=batch))
-        merged = CUSTOMER_TALLIES.merge(warehouse, added, loyalty.add_tallies)
-        parts, tallies = merged.replaces, materialize(merged.rows, "tallies")
+    def writes(batch: DataFrame, warehouse: Warehouse) -> list[Upsert]:
+        own_lines = erp["order_items"].where(key_spans(batch, "id")("order_id"))
+        added = loyalty.customer_tallies(erp.replacing(orders=batch, order_items=own_lines))
+        nearby = key_spans(batch, "customer_id")("customer_id")
+        stored = CUSTOMER_TALLIES.read(warehouse).where(nearby)
+        earlier = stored.join(batch, "customer_id", "left_semi")
+        tallies = materialize(loyalty.add_tallies(added.unionByName(earlier)), "tallies")
         loyal = (
             loyalty.metrics_from_tallies(tallies)
             .where(F.col("diversity") >= min_categories)
             .select("customer_id", "diversity", "order_count", "revenue", "avg_order_value")
         )
-        return [CUSTOMER_TALLIES.replace(parts, tallies), LOYAL_CUSTOMERS.replace(parts, loyal)]
+        return [CUSTOMER_TALLIES.upsert(tallies), LOYAL_CUSTOMERS.upsert(loyal)]
 
     return StreamJob(orders.select("id", "customer_id", "total"), writes)

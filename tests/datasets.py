@@ -345,3 +345,9 @@ def _undeclared_files(draw: random.Random) -> dict[str, list[str]]:
         "old/orders.csv": ["id,total", "1,2"],
         "readme.txt": ["Export notes", "not a table"],
     }
+
+
+def stored_rows(warehouse_folder: Path) -> int:
+    """How many rows were ever written to the tables of a warehouse."""
+    files = (warehouse_folder / "data").rglob("*.parquet")
+    return sum(pq.read_metadata(file).num_rows for file in files)

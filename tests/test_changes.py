@@ -5,13 +5,14 @@ from __future__ import annotations
 from datetime import date, datetime
 
 from tallyhouse.operators import changes
-from tallyhouse.plans import incremental, incremental_sql
+from tallyhouse.plans import incremental, incremental_sql, loads
 from tallyhouse.sources.tables import ErpTables
 from tallyhouse.sources.warehouse import Warehouse
 from tests.comparison import assert_matches_sql, rows_of
-from tests.datasets import add_file, table, write_data
+from tests.datasets import add_file, sound_export, stored_rows, table, write_csv_folder, write_data
 
-LATER = datetime(2024, 6, 1)
+LATER = datetime(2030, 6, 1)
+FEED = "change_id change_type order_id status updated_at"
 
 
 def test_merging_in_pieces_equals_merging_at_once(spark, awkward_dir):
@@ -23,21 +24,31 @@ def test_merging_in_pieces_equals_merging_at_once(spark, awkward_dir):
     assert changes.merge_changes(warehouse, erp["order_changes"]) == warehouse
 
 
-def test_a_merge_rewrites_only_the_id_ranges_that_change(spark, tmp_path):
-    feed = table(
-        "change_id change_type order_id status updated_at",
-        (1, "update", 5_000_000, "paid", LATER),
-        (2, "update", 1, "stale", datetime(2020, 1, 1)),
-    )
-    data_dir = write_data(tmp_path, orders=[{"id": 1}, {"id": 5_000_000}], order_changes=feed)
-    erp = ErpTables.open(spark, data_dir)
-    before = changes.store_orders(Warehouse.open(spark), erp["orders"])
+def test_a_merge_writes_only_the_orders_that_change(spark, tmp_path):
+    orders = [{"id": number} for number in range(50_000)]
+    data_dir, target = write_data(tmp_path / "data", orders=orders), tmp_path / "tables"
+    incremental.orders_upsert(spark, data_dir, target=str(target))
+    stale = (2, "update", 1, "stale", datetime(2020, 1, 1))
+    add_file(data_dir, "order_changes", table(FEED, (1, "update", 7, "paid", LATER), stale))
+
+    merged = incremental.orders_upsert(spark, data_dir, target=str(target))
+
+    assert rows_of(merged.groupBy("status").count()) == [("paid", 1), ("x", 49_999)]
+    assert stored_rows(target) == 50_000 + 2
+
+
+def test_the_feed_is_applied_anew_after_a_reload(spark, tmp_path):
+    feed = table(FEED, (1, "update", 1, "paid", LATER))
+    data_dir = write_data(tmp_path / "data", orders=table("id", (1,), (2,), (3,)), order_changes=feed)
+    target = str(tmp_path / "tables")
+    incremental.orders_upsert(spark, data_dir, target=target)
+    loads.load(spark, write_csv_folder(tmp_path / "export", sound_export(rows=4)), target=target)
+    more = table(FEED, (2, "update", 2, "sent", LATER), (3, "delete", 3, "x", LATER))
+    add_file(data_dir, "order_changes", more)
 
-    after = changes.merge_changes(before, erp["order_changes"])
+    merged = rows_of(incremental.orders_upsert(spark, data_dir, target=target).select("id", "status"))
 
-    assert rows_of(after.read("orders").select("id", "status")) == [(1, "x"), (5_000_000, "paid")]
-    assert after.folders("orders", ["0"]) == before.folders("orders", ["0"])
-    assert rows_of(before.read("orders").select("status")) == [("x",), ("x",)]
+    assert [row[0] for row in merged] == [1, 2, 4] and merged[:2] == [(1, "paid"), (2, "sent")]
 
 
 def test_a_refresh_rewrites_only_the_months_that_orders_enter_or_leave(spark, tmp_path):
@@ -56,4 +67,6 @@ def test_a_refresh_rewrites_only_the_months_that_orders_enter_or_leave(spark, tm
         for _ in range(2):
             refreshed = incremental.monthly_revenue_refresh(spark, data_dir, target=target)
             assert rows_of(refreshed) == expected
+    # One commit to start and one per move: a refresh without a new change writes nothing.
+    assert Warehouse.open(spark, target).version == 3
     assert Warehouse.open(spark, target).folders("monthly_revenue", ["2024-01-01"]) == january

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from datetime import datetime
 
 import pytest
 
@@ -13,7 +14,7 @@ from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.job import StreamTable
 from tallyhouse.streaming.totals import daily_revenue_job
 from tests.comparison import assert_matches_sql, rows_of
-from tests.datasets import add_file, awkward_tables, write_data
+from tests.datasets import add_file, awkward_tables, stored_rows, write_data
 
 STREAMED_TABLES = {
     "stream_daily_revenue": ["orders"],
@@ -62,20 +63,34 @@ def test_a_checkpoint_that_does_not_belong_to_the_tables_is_an_error(spark, empt
         daily_revenue_job(orders).apply(orders, 7, str(tmp_path))
 
 
-def test_a_part_that_many_batches_added_to_is_compacted(spark):
-    seen = StreamTable("seen", "id bigint", part="id % 2", max_pieces=2)
-    warehouse = Warehouse.open(spark)
-    for number in (1, 0, 2, 4):
-        warehouse = warehouse.commit(seen.append(warehouse, spark.range(number, number + 1)))
-    assert len(warehouse.folders("seen")) == 2
-    assert rows_of(seen.read(warehouse)) == [(0,), (1,), (2,), (4,)]
-
-
-def test_a_table_without_parts_rewrites_each_row_once(spark):
-    log = StreamTable("log", "id bigint", max_pieces=2)
+def test_an_append_only_table_merges_its_small_folders_once(spark):
+    log = StreamTable("log", "id bigint", batches_per_folder=3)
     history = [Warehouse.open(spark)]
     for number in range(9):
         history.append(history[-1].commit(log.append(history[-1], spark.range(number, number + 1))))
     assert [len(state.folders("log")) for state in history[1:]] == [1, 2, 1, 2, 3, 2, 3, 4, 3]
     assert set(history[6].folders("log")) < set(history[9].folders("log"))
     assert rows_of(log.read(history[9])) == list(zip(range(9)))
+
+
+@pytest.mark.parametrize("name", sorted(set(STREAMED_TABLES) - {"stream_export_ingest"}))
+def test_one_new_row_on_a_large_table_writes_only_a_few(spark, tmp_path, name):
+    def tables(numbers: range) -> dict[str, list[dict]]:
+        moment = datetime(2024, 1, 1)
+        return {
+            "orders": [{"id": n, "customer_id": n, "placed_at": moment} for n in numbers],
+            "order_items": [{"order_id": n, "product_variant_id": n} for n in numbers],
+            "product_variants": [{"id": n, "product_id": n} for n in numbers],
+            "products": [{"id": n, "name": str(n)} for n in numbers],
+            "payments": [{"id": n, "order_id": n, "status": "paid", "paid_at": moment} for n in numbers],
+            "order_changes": [{"change_id": n, "order_id": n} for n in numbers],
+        }
+
+    data_dir, target = write_data(tmp_path / "data", **tables(range(50_000))), tmp_path / "tables"
+    job = getattr(incremental, name)
+    job(spark, data_dir, target=str(target))
+    before = stored_rows(target)
+    for table, rows in tables(range(50_000, 50_001)).items():
+        add_file(data_dir, table, rows)
+    job(spark, data_dir, target=str(target))
+    assert 1 <= stored_rows(target) - before <= 2

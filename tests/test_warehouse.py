@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.errors import TallyhouseError, WarehouseError
 from tallyhouse.runtime.scratch import materialize, scratch_scope, shared_folder
-from tallyhouse.sources.warehouse import Warehouse, Write, id_stripe, parts_of
+from tallyhouse.sources.warehouse import Upsert, Warehouse, Write
 
 
 @pytest.fixture
@@ -62,10 +62,39 @@ def test_replaced_folders_are_reported_but_stay(spark, warehouse):
     assert ids(first.read("t")) == ids(second.read("../u")) == [0]
 
 
-def test_id_stripes_keep_neighbours_together_and_stay_few(spark):
-    stripe = id_stripe("id", ids_per_stripe=100, stripes=4)
-    assert parts_of(spark.range(100, 200), stripe) == {"1"}
-    assert len(parts_of(spark.range(999).select(F.xxhash64("id").alias("id")), stripe)) == 4
+def test_a_partial_write_under_another_layout_is_refused(spark, warehouse):
+    plain = warehouse.commit(Write("t", spark.range(6)))
+    with pytest.raises(WarehouseError, match="laid out differently"):
+        plain.commit(Write("t", spark.range(1), "id % 3", replaces={"0"}))
+
+
+def test_upserts_leave_the_table_alone_and_their_deltas_stay_few(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("tallyhouse.sources.warehouse.MAX_DELTAS", 2)
+
+    def rows(start: int, stop: int, value: str):
+        return spark.range(start, stop).selectExpr("nullif(id, 0) as id", f"{value} as value")
+
+    first = latest = warehouse.commit(Write("t", rows(0, 9000, "xxhash64(id)")))
+    for step in range(4):
+        changed = rows(step, 5, f"{step}L").withColumn("gone", F.expr("id <=> 1"))
+        latest = latest.commit(Upsert("t", changed, ["id"], removed="gone"))
+        assert 1 <= len(latest.tables["t"].deltas) <= 2
+    assert set(first.read("t").inputFiles()) < set(latest.read("t").inputFiles())
+    with pytest.raises(WarehouseError, match="compact"):
+        latest.folders("t")
+
+    compacted = latest.compact("t")
+    assert len(compacted.folders("t")) == 1
+    for state in (latest, compacted):
+        assert dict(state.read("t").where("nvl(id, 0) < 5").collect()) == {None: 0, 2: 2, 3: 3, 4: 3}
+        assert state.read("t").count() == 8999
+
+
+def test_deltas_as_large_as_their_table_are_folded_into_it(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("tallyhouse.sources.warehouse.MAX_DELTAS", 1)
+    for step in range(3):
+        warehouse = warehouse.commit(Upsert("t", spark.range(step, step + 2), ["id"]))
+    assert len(warehouse.folders("t")) == 1 and ids(warehouse.read("t")) == [0, 1, 2, 3]
 
 
 def test_intermediates_lie_in_the_checkpoint_folder_and_end_with_their_scope(spark):
