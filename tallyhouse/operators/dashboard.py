@@ -52,15 +52,15 @@ SECTIONS = {
 def dashboard_document(
     erp: ErpTables, forecast_name: str, anchor_name: str, test: Months
 ) -> DataFrame:
-    """One row with a struct per section.
+    """One row with a struct per section. Those about one product name it in `for_product`.
 
     Every section is a top list or has a row per month, weekday or category, so the row stays small.
     The sections are computed side by side, and those about customers share one join of the lines
     to their orders.
     """
     spark = erp["orders"].sparkSession
-    lookups.lowest_product_ids(erp, forecast_name, 1)
-    (anchor,) = lookups.lowest_product_ids(erp, anchor_name, 1)
+    lookups.lowest_product_id(erp, forecast_name)
+    anchor = lookups.lowest_product_id(erp, anchor_name)
 
     def recent_forecast() -> DataFrame:
         shown = F.col("month") >= day_literal(test.preceding(HISTORY_MONTHS).first)
@@ -87,14 +87,18 @@ def dashboard_document(
         )
 
     computed = ChainMap(*run_concurrently(spark, customer_sections, sales_sections))
-    return spark.createDataFrame(pa.table({name: computed[name] for name in SECTIONS}))
+    document = spark.createDataFrame(pa.table({name: computed[name] for name in SECTIONS}))
+    subjects = {"product_demand_forecast": forecast_name, "similar_products": anchor_name}
+    return document.withColumns(
+        {key: F.col(key).withField("for_product", F.lit(name)) for key, name in subjects.items()}
+    )
 
 
 def chart_points(document: DataFrame) -> DataFrame:
     """A document as rows of section, position, label and value."""
 
     def points(name: str, section: Section) -> DataFrame:
-        columns = document.select(f"{name}.*")
+        columns = document.select(f"{name}.*").drop("for_product")
         entries = F.arrays_zip(*columns.columns) if section.order else F.array(F.struct("*"))
         rows = columns.select(F.posexplode(entries)).select("pos", "col.*")
         return rows.selectExpr(

@@ -6,6 +6,9 @@ shuffled for every step from variant to product to category. Unused columns are
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import islice
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -64,12 +67,22 @@ def only_product(erp: ErpTables, name: str) -> ErpTables:
     )
 
 
-def lowest_product_ids(erp: ErpTables, name: str, count: int) -> list[int]:
-    """The lowest ids of the products with a name. An unknown name is an error."""
-    rows = products_named(erp, name).select("id").orderBy("id").take(count)
-    if not rows:
+def product_id_pages(erp: ErpTables, name: str, page_size: int = 10_000) -> Iterator[list[int]]:
+    """All ids of the products with a name, ascending and in pages. An unknown name is an error."""
+    ids = products_named(erp, name).select("id")
+    page = [row.id for row in ids.orderBy("id").take(page_size)]
+    if not page:
         raise ProductError(f"no product is named {name!r}")
-    return [row.id for row in rows]
+    yield page
+    if len(page) == page_size:
+        rest = ids.where(F.col("id") > page[-1]).orderBy("id").toLocalIterator()
+        while page := [row.id for row in islice(rest, page_size)]:
+            yield page
+
+
+def lowest_product_id(erp: ErpTables, name: str) -> int:
+    """The lowest id of the products with a name. An unknown name is an error."""
+    return next(product_id_pages(erp, name, page_size=1))[0]
 
 
 def categories(erp: ErpTables) -> DataFrame:

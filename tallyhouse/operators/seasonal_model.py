@@ -1,13 +1,18 @@
 """One seasonal demand model for the whole catalog.
 
 A month's demand is predicted from its series' recent level, yearly level, and the yearly level
-scaled by how that season went in earlier years. Most products sell in few months, so the model is
-fitted to the median, which minimises the absolute error: a censored least-absolute-deviation
-regression (Powell, 1984), solved by reweighted least squares with one aggregation per pass.
+scaled by how that season went in earlier years. It is fitted on the whole history, by reweighted
+least squares with one aggregation per pass, to one of two aims:
+
+- The median minimises the absolute error: a censored least-absolute-deviation regression (Powell,
+  1984). Most products sell in few months, so medians add up to far less than total demand.
+- The mean is what to expect and does add up: a Poisson regression with a linear mean.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,32 +26,39 @@ from tallyhouse.sources.tables import ErpTables
 
 FEATURES = ("constant", "recent_level", "yearly_level", "seasonal_level", "seasonal_spread")
 
-# Units added to both sides of a seasonal index, which pulls it to 1 for slow sellers.
+# Units added to both sides of a product's and the catalog's seasonal ratio, to pull it toward 1.
 _INDEX_PRIOR = 0.5
+_SCALE_PRIOR = 100
 _SEASON_YEARS = 3
-_SMALLEST_RESIDUAL = 0.1
+_SMALLEST_SPREAD = 0.1
 _FITTING_PASSES = 6
 
 
-def forecast_with_seasons(erp: ErpTables, test: Months, training_months: int = 24) -> DataFrame:
-    """units, baseline and forecast in the test months, for each series that began before them.
+def forecast_with_seasons(erp: ErpTables, test: Months) -> DataFrame:
+    """units, baseline and median forecast in the test months, for each series that began earlier.
 
-    The model is fitted on earlier months only, and a forecast uses no value of its own month or a
+    The model is fitted on all earlier months, and a forecast uses no value of its own month or a
     later one.
     """
-    training = test.preceding(training_months)
-    rows = _with_features(demand_series(erp, test.last)).where(
-        (training.hold() | test.hold())
-        & F.col("baseline").isNotNull()
-        & (F.expr("add_months(month, -age)") < day_literal(test.first))
-    )
-    needed = rows.select("product_name", "month", "units", "baseline", *FEATURES)
-    rows = materialize(needed, "demand")
-    forecast = _predict(fit_median_model(rows.where(training.hold())))
-    return rows.where(test.hold()).withColumn("forecast", forecast).drop(*FEATURES)
+    return _fitted_series(erp, test, _toward_median).where(test.hold())
+
+
+def expect_with_seasons(erp: ErpTables, test: Months) -> DataFrame:
+    """Like `forecast_with_seasons`, but the forecast is the number of units to expect.
+
+    One product's past says little about a single month, so the fit understates the seasons. It is
+    scaled by how far the whole catalog's sales differed from it in that month of earlier years.
+    """
+    rows = _fitted_series(erp, test, _toward_mean)
+    totals = rows.groupBy("month").agg(F.sum("units").alias("sold"), F.sum("forecast").alias("fit"))
+    earlier = Window.partitionBy(F.month("month")).orderBy("month").rowsBetween(-_SEASON_YEARS, -1)
+    sold, fit = (F.greatest(F.sum(name).over(earlier), F.lit(0)) for name in ("sold", "fit"))
+    scales = totals.select("month", ((sold + _SCALE_PRIOR) / (fit + _SCALE_PRIOR)).alias("scale"))
+    scaled = rows.where(test.hold()).join(scales, "month")
+    return scaled.withColumn("forecast", F.expr("forecast * scale")).select(*rows.columns)
 
 
-def fit_median_model(rows: DataFrame) -> np.ndarray:
+def fit_model(rows: DataFrame, aim: Callable[[Column], Column]) -> np.ndarray:
     """The weights of the `FEATURES`. With nothing to learn from they give the moving average."""
     coefficients = np.array([float(name == "recent_level") for name in FEATURES])
     products = (
@@ -62,9 +74,7 @@ def fit_median_model(rows: DataFrame) -> np.ndarray:
         if not np.isfinite(system).all():
             break
         coefficients = np.linalg.lstsq(system[:, :-1], system[:, -1], rcond=1e-12)[0]
-        fitted = _predict(coefficients)
-        residual = F.greatest(F.abs(fitted - F.col("units")), F.lit(_SMALLEST_RESIDUAL))
-        weight = F.when(fitted > 0, 1 / residual)
+        weight = aim(_predict(coefficients))
     return coefficients
 
 
@@ -75,6 +85,28 @@ def mean_errors(forecasts: DataFrame) -> DataFrame:
     )
 
 
+def _fitted_series(erp: ErpTables, test: Months, aim: Callable[[Column], Column]) -> DataFrame:
+    rows = _with_features(demand_series(erp, test.last)).where(
+        F.col("baseline").isNotNull()
+        & (F.expr("add_months(month, -age)") < day_literal(test.first))
+    )
+    needed = rows.select("product_name", "month", "units", "baseline", *FEATURES)
+    rows = materialize(needed, "demand")
+    forecast = _predict(fit_model(rows.where(~test.hold()), aim))
+    return rows.withColumn("forecast", forecast).drop(*FEATURES)
+
+
+def _toward_median(fitted: Column) -> Column:
+    """A row's weight under which least squares minimises the absolute error."""
+    residual = F.greatest(F.abs(fitted - F.col("units")), F.lit(_SMALLEST_SPREAD))
+    return F.when(fitted > 0, 1 / residual)
+
+
+def _toward_mean(fitted: Column) -> Column:
+    """A row's weight if its variance is proportional to its mean."""
+    return 1 / F.greatest(fitted, F.lit(_SMALLEST_SPREAD))
+
+
 def _predict(coefficients: np.ndarray) -> Column:
     linear = sum(F.col(name) * float(value) for name, value in zip(FEATURES, coefficients))
     return F.greatest(linear, F.lit(0.0))

@@ -18,8 +18,6 @@ from tallyhouse.sources.tables import ErpTables
 
 log = logging.getLogger(__name__)
 
-_LOGGED_IDS = 100
-
 
 def product_demand_forecast(
     spark: SparkSession,
@@ -31,12 +29,12 @@ def product_demand_forecast(
 ) -> DataFrame:
     """Forecast one product name's demand with a moving average, and score it on the test months.
 
-    All products of that name count together, and their ids are logged. An unknown name is an error.
+    All products of that name count together, and all their ids are logged. An unknown name is an
+    error.
     """
     erp = ErpTables.open(spark, data_dir)
-    ids = lookups.lowest_product_ids(erp, product, _LOGGED_IDS + 1)
-    more = " and more" if len(ids) > _LOGGED_IDS else ""
-    log.info("%r names the products %s%s", product, ids[:_LOGGED_IDS], more)
+    for ids in lookups.product_id_pages(erp, product):
+        log.info("%r names the products %s", product, ids)
     return forecast.forecast_product(erp, product, test, window)
 
 
@@ -94,9 +92,9 @@ def learned_demand_forecast(
 def next_month_demand(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
     """Tell purchasing how many units of each product name to expect in the coming month.
 
-    It shows the seasonal forecast beside the moving average. Only the months that are complete on
-    `as_of` count, so neither a half month nor orders dated in the future distort them.
+    The forecast is the seasonal model's mean, so it adds up over products; the moving average stands
+    beside it. Only the months that are complete on `as_of` count, so neither a half month nor orders
+    dated in the future distort them.
     """
-    month = Months.in_progress_after(as_of)
-    forecasts = seasonal_model.forecast_with_seasons(ErpTables.open(spark, data_dir), month)
-    return forecasts.drop("units")
+    erp, month = ErpTables.open(spark, data_dir), Months.in_progress_after(as_of)
+    return seasonal_model.expect_with_seasons(erp, month).drop("units")

@@ -43,7 +43,7 @@ def similar_products(
     Of several products with that name the lowest id is meant. An unknown or unsold one is an error.
     """
     erp = ErpTables.open(spark, data_dir)
-    (anchor,) = lookups.lowest_product_ids(erp, product, 1)
+    anchor = lookups.lowest_product_id(erp, product)
     pairs = purchases.stored_purchase_pairs(erp)
     log.info("purchase matrix: %s", purchases.matrix_density(pairs).first().asDict())
     return similarity.closest_to_anchor(pairs, erp["products"], anchor, size)
@@ -57,7 +57,7 @@ def random_walk_recommendations(
     Unlike the cosine, this also scores products that no buyer of the named one has bought.
     """
     erp = ErpTables.open(spark, data_dir)
-    (anchor,) = lookups.lowest_product_ids(erp, product, 1)
+    anchor = lookups.lowest_product_id(erp, product)
     return similarity.walk_from_anchor(purchases.stored_purchase_pairs(erp), anchor, steps)
 
 
@@ -79,8 +79,8 @@ def approx_similar_products(
 ) -> DataFrame:
     """List only the pairs of products with largely the same buyers.
 
-    Products without a shared buyer are never compared, and weak pairs are dropped where they are
-    counted. That is cheap enough to need no sampling, so the list is complete.
+    Two products are compared only if their buyer counts are close enough and they share a buyer
+    who is not among the heaviest of either. That loses no pair, so the list is complete.
     """
     return similarity.similar_pairs(_stored_pairs(spark, data_dir), min_shared, min_cosine)
 
@@ -134,9 +134,9 @@ def cold_start_holdout(
 ) -> DataFrame:
     """Check whether the shelf of a new product shows others that are really like it.
 
-    The content and the category shelf are built from purchases before `cutoff` for the products
-    first bought later. A hit is a shelf that foresaw one of the product's cosine neighbours of
-    today. Best sellers are seldom such neighbours, so this measures likeness and not sales.
+    The content shelf is built from purchases before `cutoff` for the products first bought later.
+    Its rivals are the category's best sellers, and its products that are nearest in price. A hit is
+    a shelf that foresaw one of the product's cosine neighbours of today.
     """
     erp = ErpTables.open(spark, data_dir)
     return content.score_new_product_shelves(erp, *purchases.split_purchases(erp, cutoff))

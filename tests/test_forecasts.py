@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import logging
 import math
 from datetime import date, datetime
 from decimal import Decimal
 
+import numpy as np
 import pytest
 
-from tallyhouse.operators.demand import Months
+from tallyhouse.operators.demand import Months, demand_series
+from tallyhouse.operators.lookups import product_id_pages
 from tallyhouse.operators.seasonal_model import mean_errors
 from tallyhouse.plans import forecasts, forecasts_sql
+from tallyhouse.sources.tables import ErpTables
 from tests.comparison import assert_matches_sql, assert_same_rows, rows_of
 from tests.datasets import write_data
 
@@ -122,3 +126,33 @@ def test_the_coming_month_is_forecast_from_complete_months_only(spark, tmp_path,
     january = date(2026, 1, 1)
     assert [row[:3] for row in outlook] == [("jib", january, -4), ("oar", january, 11)]
     assert_same_rows(outlook, rows_of(forecasts.next_month_demand(spark, known, as_of=as_of)))
+
+
+def test_expected_units_add_up_to_held_out_demand_and_follow_each_product(spark, data_root):
+    data_dir = str(data_root / "sf0.1")
+    series = demand_series(ErpTables.open(spark, data_dir), date(2026, 9, 1), date(2026, 1, 1))
+    sold = {(name, month): units for name, month, units in series.collect()}
+    for as_of in (date(2026, 2, 28), date(2026, 5, 31), date(2026, 8, 31)):
+        rows = forecasts.next_month_demand(spark, data_dir, as_of=as_of).collect()
+        expected = np.array([row.forecast for row in rows])
+        actual = np.array([sold[row.product_name, row.month] for row in rows])
+        assert expected.sum() == pytest.approx(actual.sum(), rel=0.15)
+        assert np.mean((expected - actual) ** 2) < 0.25 * actual.var()
+
+
+def test_the_oldest_months_count_in_the_fit(spark, tmp_path):
+    def january_forecast(name: str, spike: int) -> float:
+        history = {f"{y}-{m:02d}": 1 + (y * m) % 7 for y in range(2016, 2026) for m in range(1, 13)}
+        folder = sales_of(tmp_path / name, oar=history | {"2016-06": spike})
+        return forecasts.next_month_demand(spark, folder, as_of=date(2025, 12, 31)).first().forecast
+
+    assert january_forecast("calm", 1) != pytest.approx(january_forecast("boom", 500), rel=1e-3)
+
+
+def test_all_ids_of_a_name_are_reported(spark, tmp_path, caplog):
+    folder = write_data(tmp_path, products=[{"id": number, "name": "Oar"} for number in range(150)])
+    with caplog.at_level(logging.INFO, "tallyhouse"):
+        forecasts.product_demand_forecast(spark, folder, product="Oar")
+    assert str(list(range(150))) in caplog.text
+    pages = product_id_pages(ErpTables.open(spark, folder), "Oar", page_size=40)
+    assert [number for page in pages for number in page] == list(range(150))
