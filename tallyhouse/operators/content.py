@@ -59,15 +59,17 @@ def score_new_product_shelves(erp: ErpTables, training: DataFrame, test: DataFra
 
     A shelf hits if it holds one of the neighbours that the product's buyers later revealed.
     """
-    by_content, by_category, revealed = run_concurrently(
+    by_content, by_category, by_price, revealed = run_concurrently(
         training.sparkSession,
         lambda: similar_by_content(erp, training),
         lambda: category_best_sellers_for_unsold(training, erp["products"]),
+        lambda: _nearest_in_price(erp),
         lambda: materialize(nearest_products(training.union(test)), "revealed"),
     )
     shelves = {
         "content": by_content.withColumnRenamed("similar_id", "neighbour_id"),
         "category": by_category.withColumnRenamed("suggested_id", "neighbour_id"),
+        "category_and_price": by_price,
     }
     registered = erp["products"].selectExpr("id as product_id")
     new = registered.join(buyer_counts(training), "product_id", "left_anti")
@@ -88,6 +90,13 @@ def weighted_traits(erp: ErpTables) -> DataFrame:
     return traits.join(materialize(weights, "trait-weights"), ["reason", "trait"])
 
 
+def _nearest_in_price(erp: ErpTables, size: int = SHELF_SIZE) -> DataFrame:
+    """For each product_id, as neighbour_id, the others of its category with the closest prices."""
+    scored = _price_neighbours(weighted_traits(erp).where("reason = 'category'"), size)
+    best = top_per_group(scored, ["a"], size, F.desc("score"), "b")
+    return best.selectExpr("a as product_id", "b as neighbour_id")
+
+
 def _product_traits(erp: ErpTables) -> DataFrame:
     prices = erp["product_variants"].groupBy("product_id").agg(F.avg("sale_price").alias("price"))
     parents = erp["categories"].selectExpr("id as category_id", "parent_category_id")
@@ -119,8 +128,8 @@ def _product_traits(erp: ErpTables) -> DataFrame:
 
 
 def _words(text: Column) -> Column:
-    """The different words of three letters or more; model numbers match only by accident."""
-    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"([\p{L}\p{M}]{3,}+)")))
+    """The different runs of letters and digits, sizes like `12V` included. Rarity weighs them."""
+    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"([\p{L}\p{M}\p{N}]++)")))
 
 
 def _price_neighbours(traits: DataFrame, size: int) -> DataFrame:

@@ -143,10 +143,23 @@ def test_new_products_are_judged_by_the_neighbours_that_their_buyers_reveal(spar
     # The new paddle's buyer has the old one, but nothing about the flare points to a kettle.
     assert rows_of(recommendations.cold_start_holdout(spark, data_dir)) == [
         ("category", 2, 0, 0.0),
+        ("category_and_price", 2, 0, 0.0),
         ("content", 2, 1, 0.5),
     ]
 
 
 def test_without_new_products_there_is_no_hit_rate(spark, empty_dir):
     rates = recommendations.cold_start_holdout(spark, empty_dir)
-    assert rows_of(rates) == [("category", 0, 0, None), ("content", 0, 0, None)]
+    methods = ("category", "category_and_price", "content")
+    assert rows_of(rates) == [(method, 0, 0, None) for method in methods]
+
+
+def test_sizes_and_model_numbers_count_as_words(spark, tmp_path):
+    names = ["Pump 12V", "Horn 24V", "Lamp 24V", "Winch 12V"]
+    products = [
+        {"id": number, "name": name, "brand_id": number, "category_id": number}
+        for number, name in enumerate(names)
+    ]
+    data_dir = write_data(tmp_path, products=products)
+    shelves = recommendations.content_similar_products(spark, data_dir, size=1)
+    assert rows_of(shelves.select("product_id", "similar_id")) == [(0, 3), (1, 2), (2, 1), (3, 0)]
