@@ -7,13 +7,14 @@ from __future__ import annotations
 
 from collections import defaultdict
 from dataclasses import asdict
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.literals import nested_literal, text_array
 from tallyhouse.operators.relational import latest, union_all
-from tallyhouse.runtime.scratch import materialize
+from tallyhouse.runtime.scratch import materialize, scratch_path
 from tallyhouse.sources.exports import Exports
 from tallyhouse.sources.schema import Schema
 from tallyhouse.sources.tables import ErpTables
@@ -172,25 +173,30 @@ def cascade_removals(checked: DataFrame, schema: Schema) -> DataFrame:
     """The records of one export that must go, wave by wave, before all its foreign keys hold.
 
     Only the last valid record of each key takes part. The first wave removes those whose parent is
-    missing, and each later one only has to look up the children of the wave before it.
+    missing. Each later one reads only the links into the tables that just lost records, and writes
+    only its own removals.
     """
+    spark, folder = checked.sparkSession, scratch_path(checked.sparkSession, "waves")
     record = ["record_id", "table_name", "table_number", "key"]
     kept = last_of_each_key(keyed_records(checked, schema)).select(*record, "links")
     kept = materialize(kept, "kept")
-    edges = kept.selectExpr(*record, "inline(links) as (ref_number, slot, ref_key)")
+    links = kept.selectExpr(*record, "inline(links) as (ref_number, slot, ref_key)")
+    links = links.where("ref_key is not null").hint("rebalance", "ref_number")
+    links = materialize(links, "links", partition_by="ref_number")
 
-    def children(parents: DataFrame, how: str, wave: int) -> DataFrame:
+    def children(among: DataFrame, parents: DataFrame, how: str) -> DataFrame:
         keys = parents.selectExpr("table_number as ref_number", "key as ref_key")
-        found = edges.where("ref_key is not null").join(keys, keys.columns, how)
-        return found.select(*record, F.lit(wave).alias("wave")).distinct()
-
-    wave = 1
-    removed = materialize(children(kept, "left_anti", wave), "removed")
-    while not (frontier := removed.where(F.col("wave") == wave)).isEmpty():
-        wave += 1
-        fresh = children(frontier, "left_semi", wave).join(removed, "record_id", "left_anti")
-        removed = materialize(removed.unionByName(fresh), "removed")
-    return removed.select("record_id", "table_name", "wave")
+        return among.join(keys, keys.columns, how).select(*record).distinct()
+
+    doomed = children(links, kept, "left_anti")
+    reader = spark.read.schema(doomed.withColumn("wave", F.lit(0)).schema)
+    for wave in count(1):
+        doomed.withColumn("wave", F.lit(wave)).write.parquet(f"{folder}/{wave}")
+        frontier, removed = reader.parquet(f"{folder}/{wave}"), reader.parquet(f"{folder}/*")
+        if not (tables := [row[0] for row in frontier.select("table_number").distinct().collect()]):
+            return removed.select("record_id", "table_name", "wave")
+        doomed = children(links.where(F.col("ref_number").isin(tables)), frontier, "left_semi")
+        doomed = doomed.join(removed, "record_id", "left_anti")
 
 
 def _key_mentions(checked: DataFrame, schema: Schema) -> DataFrame:

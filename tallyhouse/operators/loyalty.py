@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.money import exact_mean, money, money_sum
 from tallyhouse.operators import lookups
 from tallyhouse.operators.relational import rank_all, top
-from tallyhouse.runtime.tuning import sized_selection
+from tallyhouse.runtime.scratch import materialize
 from tallyhouse.sources.tables import ErpTables
 
 MIN_CATEGORIES = 13
@@ -29,20 +29,13 @@ def customer_tallies(erp: ErpTables, purchases: DataFrame | None = None) -> Data
     holds order_count and revenue. Revenue thus comes from the orders alone, whatever their lines.
     `purchases`, with customer_id and product_id, saves joining the lines to their orders again.
     """
-    orders = lookups.orders(erp, "customer_id", "total").where(F.col("customer_id").isNotNull())
-    if purchases is None:
-        lines = lookups.catalog_lines(erp, "category_id", of_orders=orders)
-    else:
-        lines = purchases.join(lookups.products(erp), "product_id")
-    bought = lines.select("customer_id", "category_id")
-    spent = orders.selectExpr("customer_id", "1L as order_count", "total as revenue")
-    return add_tallies(bought.unionByName(spent, allowMissingColumns=True))
+    return add_tallies(_tally_entries(erp, purchases))
 
 
-def add_tallies(tallies: DataFrame) -> DataFrame:
-    """Merge the rows of the same customer and category."""
+def add_tallies(tallies: DataFrame, *more: Column) -> DataFrame:
+    """Merge the rows of the same customer and category, with `more` aggregates if wanted."""
     return tallies.groupBy("customer_id", "category_id").agg(
-        F.sum("order_count").alias("order_count"), money(F.sum("revenue")).alias("revenue")
+        F.sum("order_count").alias("order_count"), money(F.sum("revenue")).alias("revenue"), *more
     )
 
 
@@ -70,20 +63,39 @@ def loyal_cohort(
     purchases: DataFrame | None = None,
 ) -> DataFrame:
     """Of the customers who bought from enough categories, the best by unrounded order value."""
-    qualified = customer_value(erp, purchases).where(F.col("diversity") >= min_categories)
-    return top(qualified, size, exact_mean("revenue", "order_count").desc(), "customer_id")
+    return _most_loyal(customer_value(erp, purchases), min_categories, size)
 
 
 def cohort_category_mix(
     erp: ErpTables, min_categories: int = MIN_CATEGORIES, size: int = COHORT_SIZE
 ) -> DataFrame:
-    """The categories that the loyal cohort bought from, ranked by units."""
-    cohort = F.broadcast(loyal_cohort(erp, min_categories, size).select("customer_id"))
-    orders = lookups.orders(erp, "customer_id")
-    cohort_orders = sized_selection(orders.join(cohort, "customer_id", "left_semi"), orders)
-    units = (
-        lookups.catalog_lines(erp, "category_id", "category_name", of_orders=cohort_orders)
+    """The categories that the loyal cohort bought from, ranked by units.
+
+    The tallies that pick the cohort carry the units along, so the lines are read only once.
+    """
+    units = F.sum("quantity").alias("quantity")
+    tallies = materialize(add_tallies(_tally_entries(erp, None, "quantity"), units), "tallies")
+    cohort = _most_loyal(metrics_from_tallies(tallies), min_categories, size).select("customer_id")
+    mix = (
+        tallies.join(F.broadcast(cohort), "customer_id", "left_semi")
+        .join(lookups.categories(erp), "category_id")
         .groupBy("category_id", "category_name")
         .agg(F.sum("quantity").alias("units"))
     )
-    return rank_all(units, F.desc("units"), "category_id", one_per=erp["categories"])
+    return rank_all(mix, F.desc("units"), "category_id", one_per=erp["categories"])
+
+
+def _tally_entries(erp: ErpTables, purchases: DataFrame | None, *line_columns: str) -> DataFrame:
+    orders = lookups.orders(erp, "customer_id", "total").where(F.col("customer_id").isNotNull())
+    if purchases is None:
+        lines = lookups.catalog_lines(erp, "category_id", of_orders=orders)
+    else:
+        lines = purchases.join(lookups.products(erp), "product_id")
+    bought = lines.select("customer_id", "category_id", *line_columns)
+    spent = orders.selectExpr("customer_id", "1L as order_count", "total as revenue")
+    return bought.unionByName(spent, allowMissingColumns=True)
+
+
+def _most_loyal(metrics: DataFrame, min_categories: int, size: int) -> DataFrame:
+    qualified = metrics.where(F.col("diversity") >= min_categories)
+    return top(qualified, size, exact_mean("revenue", "order_count").desc(), "customer_id")

@@ -64,8 +64,10 @@ def review_outlying_orders(erp: ErpTables, width: Decimal = FENCE_WIDTH) -> Data
     outliers = lookups.orders(erp, "total", "discount_amount").where(
         fences.below("total") | fences.above("total")
     )
+    outliers = materialize(outliers, "outliers")
     line_totals = (
         lookups.lines(erp)
+        .join(outliers, "order_id", "left_semi")
         .groupBy("order_id")
         .agg(
             F.count("*").alias("line_count"),

@@ -56,13 +56,21 @@ def daily_sales_by_location(orders: DataFrame, channel: str = STORE_CHANNEL) ->
 
 def weekday_bias_by_location(orders: DataFrame, channel: str = STORE_CHANNEL) -> DataFrame:
     """Each location's weekday means with and without its idle days, and its worst weekday."""
+    days = sales_calendar(orders).groupBy("weekday").agg(F.count("*").alias("calendar_days"))
+    week = days.agg(F.collect_list(F.struct("weekday", "calendar_days"))).scalar()
+    by_weekday = F.collect_list(F.struct("weekday", F.struct("selling_days", "revenue")))
     weekdays = (
-        daily_sales_by_location(orders, channel)
+        _daily_totals(orders, channel, "location_id")
         .groupBy("location_id", weekday_of("day").alias("weekday"))
-        .agg(
-            F.count("*").alias("calendar_days"),
-            F.count_if(F.col("order_count") > 0).alias("selling_days"),
-            money_sum("revenue").alias("revenue"),
+        .agg(F.count("*").alias("selling_days"), money_sum("revenue").alias("revenue"))
+        .groupBy("location_id")
+        .agg(F.map_from_entries(by_weekday).alias("sold"))
+        .withColumn("week", week)
+        .select("location_id", "sold", F.inline("week"))
+        .select(
+            *("location_id", "weekday", "calendar_days"),
+            or_zero(F.expr("sold[weekday].selling_days")).alias("selling_days"),
+            money(or_zero(F.expr("sold[weekday].revenue"))).alias("revenue"),
         )
     )
     revenue = F.col("revenue").cast("double")

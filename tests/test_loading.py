@@ -9,6 +9,7 @@ import pytest
 from tallyhouse.errors import ExportError, LoadRefused, WarehouseError
 from tallyhouse.plans import loads, sales, validation
 from tallyhouse.runtime.files import Files
+from tallyhouse.runtime.scratch import scratch_path, scratch_scope
 from tallyhouse.sources.schema import Field, Schema, Table
 from tallyhouse.sources.warehouse import Warehouse, Write
 from tests.comparison import rows_of
@@ -99,6 +100,28 @@ def test_a_dry_run_counts_records_and_writes_nothing(spark, data_dir, tmp_path):
     assert not list(tmp_path.iterdir())
 
 
+def test_a_folder_is_counted_without_a_copy_and_loaded_with_one(spark, tmp_path):
+    folder = write_csv_folder(tmp_path / "export", GOOD)
+    with scratch_scope(spark):
+        scratch = scratch_path(spark, "any").rpartition("/")[0]
+        plan = loads.load(spark, folder, schema=SCHEMA, dry_run=True)
+        assert rows_of(plan.select("table_name", "record_count")) == [("berths", 2), ("docks", 3)]
+        assert Files(spark).folder_names(scratch) == Files(spark).file_names(scratch) == []
+        loads.load(spark, folder, schema=SCHEMA, target=str(tmp_path / "tables"))
+        assert len(Files(spark).folder_names(scratch)) == 1
+
+
+def test_orphans_cascade_down_a_chain_while_a_sound_cycle_stays(spark, tmp_path):
+    chain = [f"{number},x,{number - 1}" for number in range(1, 31)]
+    files = {
+        "docks.csv": ["header", *chain, "40,x,41", "41,x,40", "42,x,42"],
+        "berths.csv": ["header", "2,a,a,1", "40,a,a,1"],
+    }
+    data_dir = write_data(tmp_path, **export_tables(damaged=files))
+    removed = validation.cascading_orphans(spark, data_dir, export="damaged", schema=SCHEMA)
+    assert rows_of(removed) == [*((n, "docks", n) for n in range(1, 31)), (34, "berths", 3)]
+
+
 def test_a_stop_in_mid_load_is_invisible_and_a_restart_completes_it(
     spark, data_dir, tmp_path, monkeypatch
 ):
