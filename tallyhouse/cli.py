@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import logging
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from typing import get_type_hints
 
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.errors import TallyhouseError
 from tallyhouse.operators.demand import Months
+from tallyhouse.operators.inference import TypeRules
 from tallyhouse.plans import (
     customers,
     discovery,
@@ -51,6 +53,8 @@ _OPTION_STYLES = {
     date: {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
     Months: {"type": Months.parse, "metavar": "YYYY-MM:YYYY-MM"},
     Schema: {"metavar": "SCHEMA.json"},
+    TypeRules: {"type": lambda text: TypeRules(**json.loads(text)), "metavar": "JSON"},
+    Mapping[str, str]: {"type": json.loads, "metavar": "JSON"},
     tuple[str, ...]: {"nargs": "*"},
 }
 

@@ -1,15 +1,19 @@
 """Find out what a CSV export holds before anyone has declared a schema for it.
 
-`data_dir` is a folder of CSV files, or a data folder with the export tables.
+`data_dir` is a folder of CSV files, or a data folder with the export tables. `rules` says what a
+column's name implies for its type, and `aliases` maps words such as `buyer` to the table they mean.
 """
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators import inference, key_discovery, schema_catalog
+from tallyhouse.operators.inference import TypeRules
+from tallyhouse.operators.key_discovery import TABLE_ALIASES
 from tallyhouse.plans.defaults import NEW_EXPORT, OLD_EXPORT
 from tallyhouse.runtime.scratch import materialize, scratch_path
 from tallyhouse.sources.exports import Exports
@@ -26,27 +30,39 @@ def raw_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def infer_export_schema(
-    spark: SparkSession, data_dir: str, *, target: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    target: str | None = None,
+    rules: TypeRules = TypeRules(),
+    aliases: Mapping[str, str] = TABLE_ALIASES,
 ) -> DataFrame:
     """Infer each column's type, nullability and part in the key from all of its values.
 
     Each export's schema, with the foreign keys that its column names suggest, is written to the
     folder `target` as a document that `load_export` accepts.
     """
-    catalog = materialize(schema_catalog.infer_catalog(Exports.open(spark, data_dir)), "catalog")
+    catalog = schema_catalog.infer_catalog(Exports.open(spark, data_dir), rules, aliases)
+    catalog = materialize(catalog, "catalog")
     written = schema_catalog.write_schemas(catalog, target or scratch_path(spark, "schemas"))
     for path, unresolved in written.items():
         log.info("wrote %s; unresolved references: %s", path, ", ".join(unresolved) or "none")
     return catalog.drop("ref_table")
 
 
-def export_data_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_data_dictionary(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    rules: TypeRules = TypeRules(),
+    aliases: Mapping[str, str] = TABLE_ALIASES,
+) -> DataFrame:
     """Lay out all that inference finds as one table, to go through before the first load.
 
     Beside type and key, each column shows the table it refers to and how Spark would store it.
     is_unresolved marks the `*_id` columns whose parent someone has to name by hand.
     """
-    catalog = schema_catalog.infer_catalog(Exports.open(spark, data_dir))
+    catalog = schema_catalog.infer_catalog(Exports.open(spark, data_dir), rules, aliases)
     return schema_catalog.annotate_catalog(catalog)
 
 
@@ -84,21 +100,28 @@ def discover_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return key_discovery.primary_key_evidence(Exports.open(spark, data_dir))
 
 
-def discover_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def discover_foreign_keys(
+    spark: SparkSession, data_dir: str, *, aliases: Mapping[str, str] = TABLE_ALIASES
+) -> DataFrame:
     """Propose a parent table for each `*_id` column and show the evidence for it.
 
     A containment far below 1 exposes a wrong guess before a load fails on it. A column that points
     to no table keeps its row, for someone to look at.
     """
-    return key_discovery.foreign_key_evidence(Exports.open(spark, data_dir))
+    return key_discovery.foreign_key_evidence(Exports.open(spark, data_dir), aliases)
 
 
 def export_schema_drift(
-    spark: SparkSession, data_dir: str, *, old: str = OLD_EXPORT, new: str = NEW_EXPORT
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    old: str = OLD_EXPORT,
+    new: str = NEW_EXPORT,
+    rules: TypeRules = TypeRules(),
 ) -> DataFrame:
     """Warn of columns that appeared, vanished, moved or changed type since the last export.
 
     Loads take fields by position, so any of these can break the next one.
     """
     exports = Exports.open(spark, data_dir, old, new)
-    return inference.schema_changes(inference.infer_columns(exports), old, new)
+    return inference.schema_changes(inference.infer_columns(exports, rules), old, new)

@@ -40,9 +40,10 @@ def table_row_counts(
 def orders_summary_report(
     spark: SparkSession, data_dir: str, *, target: str | None = None
 ) -> DataFrame:
-    """Summarise the raw orders, and write the summary to the new folder `target` as quoted CSV."""
+    """Summarise the raw orders, and write `orders_summary.csv`, quoted, to the folder `target`."""
     summary = profiling.summarise_orders(ErpTables.open(spark, data_dir)["orders"])
-    return publish_quoted_csv(summary, target or scratch_path(spark, "summary"))
+    folder = target or scratch_path(spark, "summary")
+    return publish_quoted_csv(summary, f"{folder.rstrip('/')}/orders_summary.csv")
 
 
 def order_column_quality(spark: SparkSession, data_dir: str) -> DataFrame:

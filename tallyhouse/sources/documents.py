@@ -6,17 +6,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.runtime.files import Files, escape_glob
+from tallyhouse.runtime.scratch import scratch_path
 
 _CSV_DIALECT = {"header": "true", "escape": '"', "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"}
 
 
-def publish_quoted_csv(rows: DataFrame, folder: str) -> DataFrame:
-    """Write rows to a new folder as CSV with a header and every field quoted; read them back."""
-    rows.write.options(**_CSV_DIALECT).csv(
-        folder, quoteAll=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
+def publish_quoted_csv(report: DataFrame, path: str) -> DataFrame:
+    """Write a few rows as a CSV file with a header and every field quoted; read them back.
+
+    The file replaces the last one in a single step.
+    """
+    spark, files = report.sparkSession, Files(report.sparkSession)
+    draft = scratch_path(spark, "report")
+    report.coalesce(1).write.options(**_CSV_DIALECT).csv(
+        draft, quoteAll=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     )
-    reader = rows.sparkSession.read.schema(rows.schema).options(**_CSV_DIALECT)
-    return reader.csv(escape_glob(folder), multiLine=True)
+    (name,) = (name for name in files.file_names(draft) if name.endswith(".csv"))
+    files.write_text(path, files.read_text(f"{draft}/{name}"), replace=True)
+    reader = spark.read.schema(report.schema).options(**_CSV_DIALECT)
+    return reader.csv(escape_glob(path), multiLine=True)
 
 
 def publish_json(document: DataFrame, path: str) -> DataFrame:

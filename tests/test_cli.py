@@ -6,6 +6,7 @@ import pytest
 
 from tallyhouse.cli import jobs, main
 from tallyhouse.sources.erp_schema import ERP_SCHEMA
+from tests.datasets import write_csv_folder
 
 
 def test_help_lists_every_job(capsys):
@@ -34,3 +35,12 @@ def test_a_schema_is_read_from_its_document(spark, sample_dir, tmp_path, capsys)
 def test_a_failure_gives_a_message_and_a_status(spark, sample_dir, capsys):
     assert main(["similar_products", sample_dir, "--product", "Unobtainium"], spark) == 1
     assert "no product is named 'Unobtainium'" in capsys.readouterr().err
+
+
+def test_inference_settings_reach_the_discovery_jobs(spark, tmp_path):
+    files = {"boats.csv": ["id,skipper_id,hull", "1,1,007"], "people.csv": ["id", "1"]}
+    folder, output = write_csv_folder(tmp_path / "export", files), str(tmp_path / "dictionary")
+    settings = ["--aliases", '{"skipper": "people"}', "--rules", '{"code_hints": ["hull"]}']
+    assert main(["export_data_dictionary", folder, "--output", output, *settings], spark) == 0
+    columns = {row.column_name: row for row in spark.read.parquet(output).collect()}
+    assert (columns["skipper_id"].ref_table, columns["hull"].sql_type) == ("people", "VARCHAR(10)")

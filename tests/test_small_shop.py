@@ -115,7 +115,8 @@ def test_the_tables_can_be_queried_in_sql(spark, shop):
 
 
 def test_summary_is_written_with_every_field_quoted(spark, shop, tmp_path):
-    quality.orders_summary_report(spark, shop, target=str(tmp_path / "summary"))
+    for _ in range(2):
+        quality.orders_summary_report(spark, shop, target=str(tmp_path / "summary"))
     (file,) = (tmp_path / "summary").glob("*.csv")
     header, values = file.read_text().splitlines()
     assert header.startswith('"row_count","first_created_at",')
@@ -137,6 +138,7 @@ def test_dashboard_is_one_readable_document_that_a_rerun_replaces(spark, shop, t
     document = json.loads(text)
     assert "Terça-feira" in text and "\n  " in text
     assert len(document) == 9
+    assert document["similar_products"]["for_product"] == "Line"
     assert document["sales_kpis"]["avg_order_value"] == 86.67
     assert document["category_revenue"]["category_name"] == ["Motor", "Sail", "Rope"]
     assert document["product_demand_forecast"]["forecast"] == [None, 4]
