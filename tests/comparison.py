@@ -18,6 +18,13 @@ _SPARK_NAMES = {
     "varchar[]": "array<string>",
     "bigint[]": "array<bigint>",
 }
+_FORBIDDEN_PLAN_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+
+
+def assert_scalable_plan(frame: DataFrame) -> None:
+    """No join of all rows with all rows, and no Python call per row."""
+    plan = frame._jdf.queryExecution().sparkPlan().toString()
+    assert not [node for node in _FORBIDDEN_PLAN_NODES if node in plan], plan
 
 
 def statement_of(job: str) -> str | None:

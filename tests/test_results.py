@@ -8,7 +8,8 @@ import pytest
 
 from tallyhouse.cli import jobs
 from tallyhouse.errors import ProductError
-from tests.comparison import assert_matches_sql, statement_of
+from tallyhouse.runtime.scratch import materialize
+from tests.comparison import assert_matches_sql, assert_scalable_plan, statement_of
 
 NEED_A_NAMED_PRODUCT = (
     "dashboard_report",
@@ -16,7 +17,6 @@ NEED_A_NAMED_PRODUCT = (
     "random_walk_recommendations",
     "similar_products",
 )
-FORBIDDEN_PLAN_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 CASES = [
     (name, data)
@@ -34,8 +34,7 @@ def comparisons(request, spark, sample_dir, awkward_dir, empty_dir):
     def compare(name: str, data: str) -> None:
         result = jobs()[name](spark, folders[data])
         assert_matches_sql(result, folders[data], statement_of(name))
-        plan = result._jdf.queryExecution().executedPlan().toString()
-        assert not [node for node in FORBIDDEN_PLAN_NODES if node in plan]
+        assert_scalable_plan(result)
 
     selected = [
         (item.callspec.params["name"], item.callspec.params["data"])
@@ -56,3 +55,8 @@ def test_job_matches_its_statement(comparisons, name, data):
 def test_unknown_product_is_an_error(spark, empty_dir, name):
     with pytest.raises(ProductError, match="no product is named"):
         jobs()[name](spark, empty_dir)
+
+
+def test_a_cartesian_product_inside_a_written_step_is_caught(spark):
+    with pytest.raises(AssertionError):
+        materialize(spark.range(2).crossJoin(spark.range(2).toDF("other")), "product")
