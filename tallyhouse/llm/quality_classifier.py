@@ -55,10 +55,11 @@ def train_classifier(
     texts = documents.select(F.col(identifier).alias("id"), _valid_text(text).alias("text"))
     marks = labels.select(F.col(identifier).alias("id"), F.col(label).alias("label"))
     examples = _sample(texts, marks, max_examples, seed)
-    learners = max(min(learners, examples.count() // _MIN_EXAMPLES_PER_LEARNER), 1)
+    count = examples.count()
+    learners = max(min(learners, count // _MIN_EXAMPLES_PER_LEARNER), 1)
 
     model = SubwordModel.untrained(hash_bits, dimensions, classes=2, seed=seed)
-    for epoch in range(epochs):
+    for epoch in range(epochs if count else 0):
         draw = F.xxhash64("key", F.lit(seed), F.lit(epoch))
         progress = (epoch + F.shiftrightunsigned(draw, 64 - _TURN_BITS) / 2.0**_TURN_BITS) / epochs
         lessons = (
@@ -67,10 +68,11 @@ def train_classifier(
             .sortWithinPartitions(F.desc("rate"))
         )
         start = spark.sparkContext.broadcast(model.to_bytes())
+        learned = lessons.mapInArrow(partial(_learn, start), "model binary")
         with releasing_shuffles(spark):
-            learned = lessons.mapInArrow(partial(_learn, start), "model binary").collect()
+            (mean,) = learned.repartition(1).mapInArrow(_average, "model binary").collect()
         start.destroy()
-        model = SubwordModel.average([SubwordModel.from_bytes(row[0]) for row in learned] or [model])
+        model = SubwordModel.from_bytes(mean.model)
     return model
 
 
@@ -119,3 +121,9 @@ def _learn(start: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.R
     for text, label, rate in rows_of(batches):
         model.learn(text, label, rate)
     yield pa.record_batch({"model": [model.to_bytes()]})
+
+
+def _average(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One model from those of all learners, added up in an order that does not depend on timing."""
+    models = [SubwordModel.from_bytes(stored) for (stored,) in sorted(rows_of(batches))]
+    yield pa.record_batch({"model": [SubwordModel.average(models).to_bytes()]})
