@@ -4,10 +4,10 @@ Two fingerprints are within a distance only if the balls of half that radius aro
 point. So every fingerprint emits all variants in its ball, equal variants are brought together, and
 the pairs that collide are deduplicated and verified.
 
-A ball of radius 2 has 2,081 variants, too many to shuffle as a row each. They are shuffled on a hash
-of the variant, its bucket: the XOR of its slices of bits. That hash is linear, so the variants that
-a fingerprint sends to one bucket follow from the two. They travel as one row, which the receiving
-task expands. Every bit moves the bucket, so near copies scatter like any other fingerprints.
+A ball of radius 2 has 2,081 variants, too many to shuffle as a row each. They are shuffled on a
+hash of the variant, its bucket: the XOR of its slices of bits. That hash is linear, so the variants
+that a fingerprint sends to one bucket follow from the two. They travel as one row, which the
+receiving task expands. Every bit moves the bucket, so near copies do not pile up in one.
 """
 
 from __future__ import annotations

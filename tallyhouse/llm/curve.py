@@ -45,8 +45,8 @@ def projections(ids: np.ndarray, offsets: np.ndarray, dimensions: int) -> np.nda
 def hilbert_keys(points: np.ndarray, bits: int) -> np.ndarray:
     """The distance along the Hilbert curve of grid points, given as (axis, point).
 
-    From the coarsest bit down, the finer bits are reflected or swapped into the orientation of their
-    sub-cube. The interleaved bits are then the distance in Gray code (Skilling, 2004).
+    From the coarsest bit down, the finer bits are reflected or swapped into the orientation of
+    their sub-cube. The interleaved bits are then the distance in Gray code (Skilling, 2004).
     """
     axes = points.astype(np.int64)
     code = np.zeros(axes.shape[1], np.int64)

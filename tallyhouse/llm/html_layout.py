@@ -16,7 +16,8 @@ ship_with_tasks(__name__)
 
 # Elements whose content a browser does not show, that have a margin, or that keep white space.
 _UNSEEN = tags(
-    "audio canvas datalist iframe noembed noframes noscript rp script style svg template title video"
+    "audio canvas datalist iframe noembed noframes noscript rp script style svg template "
+    "title video"
 )
 _SPACED = HEADINGS | LISTS | tags("blockquote dl figure hr p pre table xmp")
 _ON_OWN_LINE = BLOCKS | CELLS | tags("caption option tr")

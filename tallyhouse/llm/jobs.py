@@ -56,7 +56,7 @@ def training_mixture() -> dict[str, Target]:
 
 
 def repeated_substring_removal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: what cutting all repeated 400-byte strings removes, and a digest of the rest."""
+    """Per document: how much lies in repeated 400-byte strings, and a digest of the rest."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
     size = F.octet_length(text_of("text")).cast("bigint")
     return remove_repeated_substrings(documents).select(

@@ -63,7 +63,7 @@ def range_number(key: Column, firsts: Sequence[bytes]) -> Column:
 
 
 def with_total_before(table: DataFrame, measure: str) -> DataFrame:
-    """Range-sort a stored table by its unique `key`, and add the measure's sum `before` each row."""
+    """Range-sort a stored table by its unique `key`; add the measure's sum `before` each row."""
     ranges = key_ranges(table, F.col(measure))
     bases = nested_literal([0, *accumulate(part.total for part in ranges)], "array<bigint>")
     so_far = Window.partitionBy("range").orderBy("key").rowsBetween(Window.unboundedPreceding, 0)

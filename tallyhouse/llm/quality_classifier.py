@@ -98,7 +98,7 @@ def _valid_text(name: str) -> Column:
 
 
 def _sample(texts: DataFrame, labels: DataFrame, size: int, seed: int) -> DataFrame:
-    """At most `size` examples (key, text, label). They are picked by id, so no corpus is shuffled."""
+    """At most `size` examples (key, text, label). Picking them by id spares a shuffle."""
     agreed = (
         labels.where(F.col("id").isNotNull() & F.col("label").isin(0, 1))
         .groupBy("id")

@@ -64,7 +64,7 @@ def drop_near_duplicates(
     members = _members(documents, shingle_words, max_distance, text, identifier)
     key, rank = unused_name(documents, "key"), unused_name(documents, "rank")
     keepers = settle(members.select(F.col("first.key").alias(key)).distinct(), "keepers")
-    # Spark applies this limit before the shuffle too, so a row repeated at will is sent once a task.
+    # Spark applies this limit before the shuffle too, so each task sends a repeated row only once.
     twins = Window.partitionBy(key).orderBy(rank)
     content = F.xxhash64(F.struct("*").cast("string"))
     keyed = documents.withColumns({key: row_key(F.col(identifier), text_of(text)), rank: content})

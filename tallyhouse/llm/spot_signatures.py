@@ -26,7 +26,7 @@ _SLACK = 1e-9
 
 @dataclass(frozen=True)
 class Spots:
-    """Where signatures are taken: after each anchor, every `distance`-th word that is no stop word."""
+    """How chains are formed: after each anchor, every `distance`-th word that is no stop word."""
 
     anchors: Sequence[str] = ARTICLES_AND_COPULAS
     stop_words: Sequence[str] = STOP_WORDS
@@ -58,7 +58,8 @@ class Spots:
         def chains(content: Column) -> Column:
             def chain(place: Column, stops_before: Column) -> Column:
                 first = place - stops_before + self.distance - 1
-                links = (F.get(content, first + n * self.distance) for n in range(self.chain_length))
+                steps = range(0, self.chain_length * self.distance, self.distance)
+                links = (F.get(content, first + step) for step in steps)
                 is_spot = words[place].isin(*self.anchors) & (first < F.size(content))
                 return F.when(is_spot, F.xxhash64(words[place], *links))
 
@@ -83,8 +84,8 @@ def fingerprint_documents(
     """
 
     def fields(signatures: Column) -> Column:
-        written = F.array_join(F.transform(signatures, hex64), " ")
-        return F.struct(signatures.alias(f"{prefix}signatures"), written.alias(f"{prefix}fingerprint"))
+        written = F.array_join(F.transform(signatures, hex64), " ").alias(f"{prefix}fingerprint")
+        return F.struct(signatures.alias(f"{prefix}signatures"), written)
 
     return with_fields(documents, let(spots.signatures(text_of(text)), fields))
 

@@ -1,4 +1,4 @@
-"""The stages of the corpus pipeline. All but the last return rows with the columns of their input."""
+"""The stages of the corpus pipeline. All but the last keep the columns of their input."""
 
 from __future__ import annotations
 
@@ -20,7 +20,7 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Remove each source's boilerplate lines, update `n_chars`, and drop texts left without words."""
+    """Remove each source's boilerplate lines, update `n_chars`, and drop texts left blank."""
     cleaned = remove_boilerplate_lines(_enclosed(docs), F.col("source"))
     kept = _opened(cleaned.where(strip(F.col("kept_text")) != ""), "kept_text")
     return kept.withColumn("n_chars", F.length("text").cast("bigint"))
@@ -43,7 +43,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def _enclosed(docs: DataFrame) -> DataFrame:
-    """An operator's inputs, and the rest of the `row` out of reach of result columns of any name."""
+    """An operator's inputs, and the rest of the `row` out of reach of its result columns."""
     row = F.struct("*").withField("text", F.lit(""))
     return docs.select(row.alias("row"), "doc_id", "text", "lang", "source")
 

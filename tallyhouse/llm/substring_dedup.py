@@ -61,7 +61,7 @@ def remove_repeated_substrings(
     - `kept_bytes`: the remaining bytes, concatenated;
     - `kept_text`: the same as a string, with U+FFFD for what is left of a character cut in two.
 
-    Null, empty and short texts lose nothing. Repeated rows are copies of each other like any others,
+    Null, empty and short texts lose nothing. Repeated rows count as copies of each other,
     and all come back. Ids only spread the work. `max_anchor_bytes` bounds a task's memory, at
     about 150 times as much, and has no effect on the result.
     """
@@ -88,7 +88,7 @@ def remove_repeated_substrings(
 def _repeated_spans(
     texts: DataFrame, window: int, grams: Sequence[int], max_anchor_bytes: int
 ) -> DataFrame:
-    """For texts (key, copies, data), the bytes (key, start, stop) under runs of repeated windows."""
+    """For texts (key, copies, data), the spans (key, start, stop) of their repeated windows."""
     shared = _shared_segments(texts, window, grams[0])
     distinct = shared.groupBy("anchor", "digest").agg(
         F.sum("copies").alias("copies"), F.min(F.struct("key", "start", "stop")).alias("place")

@@ -38,7 +38,7 @@ class CorpusTokenizer:
         self.id_type = np.dtype("<u2" if highest < 1 << 16 else "<u4")
 
     def encode(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of UTF-8 texts, each followed by the end id, and the offsets between the texts."""
+        """The ids of UTF-8 texts, each followed by the end id, and the offsets between texts."""
         ids, offsets = self._engine.encode(texts)
         ended = np.insert(ids.astype(self.id_type), offsets[1:], self._end_id)
         return ended, offsets + np.arange(len(offsets))

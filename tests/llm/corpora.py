@@ -16,7 +16,8 @@ DOCUMENT_COLUMNS = "doc_id bigint, text string, lang string, source string, n_ch
 # Names that the operators use while they work or for their results.
 CLASHING_NAMES = (
     *("key", "fields", "finding", "rank", "row", "id", "data", "spans", "site", "line", "node"),
-    *("cell", "probability", "selected", "kept", "kept_text", "score", "fingerprint", "start", "a.b"),
+    *("cell", "probability", "selected", "kept", "kept_text", "score", "fingerprint", "start"),
+    "a.b",
 )
 
 _FUNCTION_WORDS = ("the", "of", "and", "a", "is", "to")

@@ -15,12 +15,15 @@ from tests.llm.corpora import bag, documents, odd_texts, with_clashing_columns
 def brute_force(pages: list[tuple[str | None, str | None]], ratio: float, least: int) -> list[str]:
     split = [(site, (text or "").split("\n")) for site, text in pages]
     totals = Counter(site for site, _ in split)
-    counts = Counter((site, key) for site, lines in split for key in {x.strip(WHITE_SPACE) for x in lines})
+    counts = Counter()
+    for site, lines in split:
+        counts.update({(site, line.strip(WHITE_SPACE)) for line in lines})
 
-    def stays(site: str | None, key: str) -> bool:
+    def stays(site: str | None, line: str) -> bool:
+        key = line.strip(WHITE_SPACE)
         return not key or counts[site, key] < least or counts[site, key] / totals[site] <= ratio
 
-    return ["\n".join(x for x in lines if stays(site, x.strip(WHITE_SPACE))) for site, lines in split]
+    return ["\n".join(line for line in lines if stays(site, line)) for site, lines in split]
 
 
 def test_frequency_is_relative_to_the_site(spark):
@@ -68,7 +71,8 @@ def test_odd_rows_and_empty_table(spark):
     frame = with_clashing_columns(documents(spark, odd_texts()))
     rows = remove_boilerplate_lines(frame, F.col("source"), min_pages=2).collect()
     assert bag((row.doc_id, row.text) for row in rows) == bag(odd_texts())
-    assert [row.kept_text for row in rows] == brute_force([(r.source, r.text) for r in rows], 0.1, 2)
+    expected = brute_force([(row.source, row.text) for row in rows], 0.1, 2)
+    assert [row.kept_text for row in rows] == expected
     assert any(row.n_dropped for row in rows) and {row.line for row in rows} == {"mine"}
     assert remove_boilerplate_lines(frame.limit(0), F.col("source")).collect() == []
 
@@ -77,5 +81,6 @@ def test_job_on_sample_pages(spark, sample_dir):
     pages = jobs.page_texts(spark, sample_dir).collect()
     expected = brute_force([(urlsplit(page.url).hostname, page.text) for page in pages], 0.1, 3)
     rows = jobs.page_texts_without_boilerplate(spark, sample_dir).collect()
-    assert {row.page_id: row.text for row in rows} == {p.page_id: x for p, x in zip(pages, expected)}
+    ids = [page.page_id for page in pages]
+    assert bag((row.page_id, row.text) for row in rows) == bag(zip(ids, expected))
     assert any(row.n_dropped for row in rows)

@@ -11,7 +11,8 @@ from tests.llm.corpora import documents, odd_texts, uses_python, with_clashing_c
 
 def cells(spark, *rows):
     numbered = [(number, None, *row) for number, row in enumerate(rows)]
-    return local_frame(spark, numbered, "doc_id int, text string, source string, lang string, size int")
+    columns = "doc_id int, text string, source string, lang string, size int"
+    return local_frame(spark, numbered, columns)
 
 
 def probabilities(frame, targets, **options):
@@ -58,7 +59,8 @@ def test_the_sample_follows_three_marginals_whatever_the_partitioning(spark):
     for row in mixture_report(mixed).collect():
         assert row.expected_tokens / budget == pytest.approx(wanted.get(row.value, 0.12), abs=1e-3)
         assert row.selected_tokens == pytest.approx(row.expected_tokens, rel=0.08)
-    assert len({frozenset(m.where("selected").select("doc_id").collect()) for m in (mixed, again)}) == 1
+    first, second = (rows.where("selected").select("doc_id").collect() for rows in (mixed, again))
+    assert sorted(first) == sorted(second)
 
 
 def test_odd_rows_all_get_a_probability(spark):

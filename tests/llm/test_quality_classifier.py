@@ -35,7 +35,8 @@ def test_character_grams_carry_over_to_unseen_words(model):
 
 
 def test_a_score_depends_on_the_whole_text_and_on_nothing_else(model):
-    texts = ["", "a a a", text_with(1, 1), text_with(1, 1) + " " + text_with(0, 2) * 500, "x" * 600_000]
+    clean = text_with(1, 1)
+    texts = ["", "a a a", clean, f"{clean} {text_with(0, 2) * 500}", "x" * 600_000]
     together = model.probabilities(texts)
     assert together[2, 1] > 0.9 and together[3, 1] < 0.1
     stored = SubwordModel.from_bytes(model.folded().to_bytes())
@@ -65,7 +66,8 @@ def test_the_sample_is_bounded_and_parallel_training_repeats(spark):
     marks = labels(spark, [(number, number % 2) for number in range(1100)])
     first, second = (train_classifier(f, marks, epochs=1) for f in (frame, frame.repartition(3)))
     assert (first.vectors == second.vectors).all()
-    assert first.probabilities([text_with(0, -1), text_with(1, -2)]).argmax(axis=1).tolist() == [0, 1]
+    unseen = [text_with(0, 5000), text_with(1, 5001)]
+    assert first.probabilities(unseen).argmax(axis=1).tolist() == [0, 1]
     small = train_classifier(frame, marks, epochs=1, max_examples=1)
     assert 0 < small.vectors.any(axis=1).sum() < 1000 < first.vectors.any(axis=1).sum()
 

@@ -51,7 +51,8 @@ def test_rules_and_stop_words_can_be_replaced(spark):
     rules = [Rule("n_words", high=100), Rule("stop_word_share", low=0.05)]
     texts = [prose(3), "il " + prose(3, 15), prose(3, 15)]
     rows = verdicts(spark, texts, rules, stop_words=["il"])
-    assert [row.failed_rules for row in rows] == [["n_words", "stop_word_share"], [], ["stop_word_share"]]
+    expected = [["n_words", "stop_word_share"], [], ["stop_word_share"]]
+    assert [row.failed_rules for row in rows] == expected
     assert all(row.kept for row in verdicts(spark, texts, []))
 
 

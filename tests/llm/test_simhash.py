@@ -31,7 +31,8 @@ def plain_simhash(text: str | None) -> int:
 
 def brute_force(texts) -> list[tuple]:
     ids, prints = [doc_id for doc_id, _ in texts], [plain_simhash(text) for _, text in texts]
-    return list(zip(ids, prints, components(ids, lambda a, b: (prints[a] ^ prints[b]).bit_count() <= 4)))
+    firsts = components(ids, lambda a, b: (prints[a] ^ prints[b]).bit_count() <= 4)
+    return list(zip(ids, prints, firsts))
 
 
 def corpus() -> list[tuple]:
@@ -44,7 +45,8 @@ def test_links_connect_what_all_close_pairs_would(spark, distance):
     rng = random.Random(distance)
     values = [rng.getrandbits(64) for _ in range(10)]
     while len(values) < 600:
-        values.append(rng.choice(values) ^ sum(1 << bit for bit in rng.sample(range(64), rng.randint(1, 6))))
+        flipped = rng.sample(range(64), rng.randint(1, 6))
+        values.append(rng.choice(values) ^ sum(1 << bit for bit in flipped))
     # A dense group: every setting of eight bits.
     values = sorted({*values, *range(256)})
     signed = [value - (value >> 63 << 64) for value in values]
@@ -53,9 +55,8 @@ def test_links_connect_what_all_close_pairs_would(spark, distance):
     links = set(map(frozenset, rows))
     assert len(links) == len(rows) < 8 * len(values)
     assert all(((a ^ b) % 2**64).bit_count() <= distance for a, b in rows)
-    assert components(signed, lambda a, b: frozenset((signed[a], signed[b])) in links) == components(
-        signed, lambda a, b: (values[a] ^ values[b]).bit_count() <= distance
-    )
+    found = components(signed, lambda a, b: frozenset((signed[a], signed[b])) in links)
+    assert found == components(signed, lambda a, b: (values[a] ^ values[b]).bit_count() <= distance)
 
 
 def test_groups_of_odd_rows_and_near_copies(spark):
@@ -72,7 +73,7 @@ def test_one_whole_row_of_each_group_stays(spark):
     assert kept.dtypes == frame.dtypes
     rows = kept.collect()
     assert not bag(rows) - bag(frame.collect())
-    firsts = {row for row, (doc_id, _, first) in zip(corpus(), brute_force(corpus())) if doc_id == first}
+    firsts = {row for row, (*_, first) in zip(corpus(), brute_force(corpus())) if row[0] == first}
     assert bag((row.doc_id, row.text) for row in rows) == bag(firsts)
 
 

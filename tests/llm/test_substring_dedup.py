@@ -23,7 +23,9 @@ few_symbols = st.lists(st.sampled_from(b"\x00a\xff"), max_size=60).map(bytes)
 def brute_force(texts: list[str | None], length: int) -> list[tuple[tuple, bytes]]:
     """The removed spans and the kept bytes of each text."""
     encoded = [(text or "").encode() for text in texts]
-    windows = [[hash(data[at : at + length]) for at in range(len(data) - length + 1)] for data in encoded]
+    windows = [
+        [hash(data[at : at + length]) for at in range(len(data) - length + 1)] for data in encoded
+    ]
     counts = Counter(window for own in windows for window in own)
     results = []
     for data, own in zip(encoded, windows):
@@ -103,7 +105,8 @@ def test_crowded_anchors_are_split_without_losing_a_match(spark):
     def noise() -> str:
         return "".join(rng.choices("xyz", k=rng.randint(0, 30)))
 
-    texts = [(number, f"{noise()}a line that every document has in it{noise()}") for number in range(300)]
+    line = "a line that every document has in it"
+    texts = [(number, noise() + line + noise()) for number in range(300)]
     assert_like_brute_force(documents(spark, texts), texts, 40, max_anchor_bytes=100)
 
 
@@ -119,9 +122,9 @@ def test_impossible_settings_are_refused(spark):
 def test_job_on_sample_documents(spark, data_root):
     folder = str(data_root / "sf0.001")
     texts = jobs.read_table(spark, folder, "documents").collect()
-    expected = [
-        (row.doc_id, size := len(row.text.encode()), size - len(kept), len(spans), sha256(kept).hexdigest())
-        for row, (spans, kept) in zip(texts, brute_force([row.text for row in texts], 400))
-    ]
+    expected = []
+    for row, (spans, kept) in zip(texts, brute_force([row.text for row in texts], 400)):
+        size = len(row.text.encode())
+        expected.append((row.doc_id, size, size - len(kept), len(spans), sha256(kept).hexdigest()))
     assert bag(jobs.repeated_substring_removal(spark, folder).collect()) == bag(expected)
     assert any(spans for *_, spans, _ in expected)

@@ -105,4 +105,5 @@ def test_empty_table(spark, tmp_path):
 
 
 def test_job_on_sample_pages(spark, sample_dir):
-    assert_matches_sql(jobs.archived_pages(spark, sample_dir).drop("file"), sample_dir, ARCHIVE_RECORDS)
+    listed = jobs.archived_pages(spark, sample_dir)
+    assert_matches_sql(listed.drop("file"), sample_dir, ARCHIVE_RECORDS)
