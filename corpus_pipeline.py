@@ -19,7 +19,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to a folder's documents. Each result is written as Parquet and read again."""
+    """Apply the stages to a folder's documents. Each result is stored as Parquet and reread."""
     docs = spread_if_small(read_table(spark, sf_dir, "documents"))
     for name, stage in STAGES:
         docs = settle(stage(spark, docs, sf_dir), name)
