@@ -29,6 +29,7 @@ from tallyhouse.runtime.tuning import fan_out
 TILE_SIZE = 512
 
 _PAIR = ("a", "support_a", "b", "support_b")
+_BASKET = ("basket", "size", "tiles")
 _ROUNDING_SLACK = 1e-9
 # Pairing up a basket of this size costs less than looking it up afterwards.
 _ALWAYS_PAIRED = 8
@@ -69,8 +70,7 @@ class Baskets:
         counted = _count(_meetings(entries).where(suffices(F.least("support_a", "support_b"))))
         if min_shared > 1 or min_cosine > 0:
             hopeful = materialize(counted.where(suffices(F.expr("shared + skipped"))), "hopeful")
-            late = _looked_up(hopeful, entries).selectExpr(*_PAIR, "skipped", "1 as shared")
-            counted = hopeful.union(late).groupBy(*_PAIR).agg(F.sum("shared").alias("shared"))
+            counted = _completed(hopeful, entries)
         kept = _lower_id_first(counted.where(suffices(F.col("shared"))))
         return kept.select(*_PAIR, "shared", _cosine().alias("cosine"))
 
@@ -83,19 +83,20 @@ class Baskets:
         entries, prefix, levels = self.entries.join(self.sizes, "basket"), [], []
         for size in range(2, max_size + 1):
             entries = self._with_reach(entries, min_shared, 0.0, prefix)
-            met, pair = _meetings(entries, prefix), [*prefix, "a", "b"]
+            met = _meetings(entries, prefix)
             hopeful = _count(met, prefix).where(F.expr("shared + skipped") >= min_shared)
-            hopeful = materialize(hopeful, "hopeful")
-            sources = [met.join(hopeful, pair, "left_semi"), _looked_up(hopeful, entries, prefix)]
-
-            grown = [*prefix, f"least(a, b) as item_{size - 1}", "greatest(a, b) as item"]
-            found = union_all(rows.selectExpr(*self.sizes.columns, *grown) for rows in sources)
-            found = materialize(found, "occurrences")
+            counted = _completed(materialize(hopeful, "hopeful"), entries, prefix)
+            frequent = materialize(counted.where(F.col("shared") >= min_shared), "frequent-sets")
+            members = [*prefix, F.least("a", "b"), F.greatest("a", "b")]
+            levels.append(frequent.select(F.array(*members).alias("items"), "shared"))
+
+            # Only the occurrences of frequent sets go on, and only if there is another pass.
+            found = met.join(frequent, [*prefix, "a", "b"], "left_semi")
+            found = found.unionByName(_looked_up(frequent, entries, prefix).drop("shared"))
             prefix = [*prefix, f"item_{size - 1}"]
-            counted = found.groupBy(*prefix, "item").agg(F.count("*").alias("shared"))
-            frequent = counted.where(F.col("shared") >= min_shared)
-            levels.append(frequent.select(F.array(*prefix, "item").alias("items"), "shared"))
-            entries = found
+            entries = found.select(*_BASKET, *members).toDF(*_BASKET, *prefix, "item")
+            if size < max_size:
+                entries = materialize(entries, "occurrences")
         return union_all(levels)
 
     def nearest(self, size: int, damping: int = 0) -> DataFrame:
@@ -174,8 +175,8 @@ class Baskets:
             .groupBy("basket", "size")
             .agg(*(F.approx_count_distinct(f"c{n}", 0.2).alias(f"c{n}") for n in limits))
         )
-        costs = (f"if(size > {n}, {_CIRCLE_PAIR_COST} * pow(c{n}, 2), pow(size, 2))" for n in limits)
-        totals = variety.agg(*(F.sum(F.expr(cost)) for cost in costs)).first()
+        cost = "sum(if(size > {0}, {1} * pow(c{0}, 2), pow(size, 2)))"
+        totals = variety.selectExpr(*(cost.format(n, _CIRCLE_PAIR_COST) for n in limits)).first()
         return min(zip(totals, limits))[1]
 
     def _with_giants(
@@ -184,7 +185,7 @@ class Baskets:
         """Add the shared giants to the counts, and the partners that giants alone could bring.
 
         The items of a circle look alike to the giants. Among them the rarest score highest, so one
-        shortlist serves a whole circle. It is one longer than asked, as it may hold the item itself.
+        shortlist serves a whole circle. It has one extra place, as it may hold the item itself.
         """
         members = items.where("giants > 0")
         overlaps = materialize(self._circle_overlaps(giant_entries, members), "overlaps")
@@ -221,7 +222,7 @@ def _meetings(entries: DataFrame, prefix: Sequence[str] = ()) -> DataFrame:
 
     A basket's items are hashed into its tiles, and each pair of tiles is a unit of work of its own.
     """
-    unit = ["basket", *prefix, "size", "tiles", "low", "high"]
+    unit = [*_BASKET, *prefix, "low", "high"]
     copies = (
         entries.where("size <= reach")
         .withColumn("tile", F.expr("pmod(xxhash64(item), tiles)"))
@@ -244,9 +245,16 @@ def _count(meetings: DataFrame, prefix: Sequence[str] = ()) -> DataFrame:
     return meetings.groupBy(*prefix, *_PAIR, "skipped").agg(F.count("*").alias("shared"))
 
 
+def _completed(counts: DataFrame, entries: DataFrame, prefix: Sequence[str] = ()) -> DataFrame:
+    """Stored counts of meetings, with the baskets added that their pairs did not meet in."""
+    late = _looked_up(counts, entries, prefix).withColumn("shared", F.lit(1)).select(counts.columns)
+    pairs = counts.union(late).groupBy(*prefix, *_PAIR, "skipped")
+    return pairs.agg(F.sum("shared").alias("shared"))
+
+
 def _looked_up(pairs: DataFrame, entries: DataFrame, prefix: Sequence[str] = ()) -> DataFrame:
     """A row for each basket that a pair shares without meeting there: one that a has skipped."""
-    skipped = entries.where("size > reach").selectExpr(*prefix, "item as a", "basket", "size", "tiles")
+    skipped = entries.where("size > reach").selectExpr(*prefix, "item as a", *_BASKET)
     held = entries.selectExpr(*prefix, "item as b", "basket")
     return pairs.join(skipped, [*prefix, "a"]).join(held, held.columns, "left_semi")
 

@@ -134,7 +134,8 @@ def _count_block(parcels: pa.Table, size: int) -> pa.Table:
         kept = np.flatnonzero(is_other & (is_close | own["is_split"][a]))
         a, b = a[kept], b[kept]
         sides = [own["item"][a], own["support"][a], others["item"][b], others["support"][b]]
-        return pa.table([*sides, own["circle"][a], others["circle"][b], shared[kept]], list(_COUNTS))
+        circles = [own["circle"][a], others["circle"][b]]
+        return pa.table([*sides, *circles, shared[kept]], list(_COUNTS))
 
     # A few anchors at a time keep the arrays small.
     turns = lengths.sum() // _PAIRS_PER_SORT + 1
@@ -157,7 +158,7 @@ def _may_be_among_best(
     """Of scores within bounds, mark all that `size` of their group do not surely beat.
 
     Groups ascend, and ties go to the lower id. Sorting on several keys is slow, so one sort of
-    rounded scores first discards all but the best. Floats that are not negative sort like their bits.
+    rounded scores first discards all but the best. Floats from zero up sort like their bits.
     """
     rough = (groups << 32) - low.astype(np.float32).view(np.int32)
     sizes = np.bincount(groups)

@@ -92,9 +92,9 @@ def learned_demand_forecast(
 def next_month_demand(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
     """Tell purchasing how many units of each product name to expect in the coming month.
 
-    The forecast is the seasonal model's mean, so it adds up over products; the moving average stands
-    beside it. Only the months that are complete on `as_of` count, so neither a half month nor orders
-    dated in the future distort them.
+    The forecast is the seasonal model's mean, so it adds up over products; the moving average
+    stands beside it. Only the months that are complete on `as_of` count, so neither a half month
+    nor orders dated in the future distort them.
     """
     erp, month = ErpTables.open(spark, data_dir), Months.in_progress_after(as_of)
     return seasonal_model.expect_with_seasons(erp, month).drop("units")

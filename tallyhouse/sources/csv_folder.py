@@ -40,7 +40,7 @@ _SUMMARY = (
 )
 _PIECE = "file_id bigint, split bigint, line_number bigint, text string, is_whole boolean"
 
-# By (file_id, split): how many of the file's lines precede it, and how many are in finished records.
+# By (file_id, split): the file's lines before it, and how many of them are in finished records.
 Positions = dict[tuple[int, int], tuple[int, int]]
 
 
@@ -105,7 +105,7 @@ def _read_lines(spark: SparkSession, folder: str, names: Mapping[int, str]) -> D
 
 
 def _readable_path(spark: SparkSession, folder: str, name: str) -> str:
-    """Spark skips names that start with a dot or an underscore, so such a file is read as a copy."""
+    """Spark skips names that start with a dot or an underscore, so such a file is copied."""
     if not name.startswith((".", "_")):
         return f"{folder}/{name}"
     Files(spark).copy(f"{folder}/{name}", copy := scratch_path(spark, "hidden-table"))

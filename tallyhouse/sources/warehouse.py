@@ -206,7 +206,7 @@ class Warehouse:
         return table if len(table.deltas) <= MAX_DELTAS else self._tidied(table, f"{folder}-merged")
 
     def _tidied(self, table: StoredTable, folder: str) -> StoredTable:
-        """Merge the newest deltas, going back as long as the next older piece is not much larger."""
+        """Merge the newest deltas, going back while the next older piece is not much larger."""
         pieces = [self._scan(replace(table, deltas=None))]
         pieces += [self._scan_deltas(table, [delta]) for delta in table.deltas]
         sizes, first = list(map(estimated_bytes, pieces)), len(pieces) - 2
@@ -219,7 +219,9 @@ class Warehouse:
         return replace(table, deltas=[*kept, folder])
 
     def _folded(self, table: StoredTable, folder: str) -> StoredTable:
-        rows = self._scan(table).sortWithinPartitions(*table.key) if table.key else self._scan(table)
+        if not table.deltas:
+            return table
+        rows = self._scan(table).sortWithinPartitions(*table.key)
         return replace(table, folders_by_part=self._write(rows, folder, table.layout), deltas=None)
 
     def _scan(self, table: StoredTable, parts: Collection[str] | None = None) -> DataFrame:
@@ -229,7 +231,8 @@ class Warehouse:
             return rows
         deltas = self._scan_deltas(table, table.deltas)
         kept = rows.join(deltas, [rows[k].eqNullSafe(deltas[k]) for k in table.key], "left_anti")
-        return kept.union(_newest(deltas, table.key).where(~F.col(_REMOVED)).drop(_COMMIT, _REMOVED))
+        current = _newest(deltas, table.key).where(~F.col(_REMOVED))
+        return kept.union(current.drop(_COMMIT, _REMOVED))
 
     def _scan_deltas(self, table: StoredTable, deltas: Iterable[str]) -> DataFrame:
         schema = StructType.fromJson(table.columns).add(_COMMIT, "integer").add(_REMOVED, "boolean")

@@ -39,15 +39,17 @@ def test_a_merge_writes_only_the_orders_that_change(spark, tmp_path):
 
 def test_the_feed_is_applied_anew_after_a_reload(spark, tmp_path):
     feed = table(FEED, (1, "update", 1, "paid", LATER))
-    data_dir = write_data(tmp_path / "data", orders=table("id", (1,), (2,), (3,)), order_changes=feed)
+    orders = [{"id": number} for number in (1, 2, 3)]
+    data_dir = write_data(tmp_path / "data", orders=orders, order_changes=feed)
     target = str(tmp_path / "tables")
     incremental.orders_upsert(spark, data_dir, target=target)
     loads.load(spark, write_csv_folder(tmp_path / "export", sound_export(rows=4)), target=target)
     more = table(FEED, (2, "update", 2, "sent", LATER), (3, "delete", 3, "x", LATER))
     add_file(data_dir, "order_changes", more)
 
-    merged = rows_of(incremental.orders_upsert(spark, data_dir, target=target).select("id", "status"))
+    result = incremental.orders_upsert(spark, data_dir, target=target)
 
+    merged = rows_of(result.select("id", "status"))
     assert [row[0] for row in merged] == [1, 2, 4] and merged[:2] == [(1, "paid"), (2, "sent")]
 
 

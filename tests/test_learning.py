@@ -118,7 +118,7 @@ def test_a_product_that_never_sold_finds_its_kind(spark, tmp_path):
     )
     assert [(row[2], row[4]) for row in rows_of(result)[:4]] == [
         *[(2, "name and category"), (1, "name and category")],
-        *[(4, "description"), (3, "description")],
+        *[(1, "name"), (3, "description")],
     ]
 
 

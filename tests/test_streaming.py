@@ -77,12 +77,13 @@ def test_an_append_only_table_merges_its_small_folders_once(spark):
 def test_one_new_row_on_a_large_table_writes_only_a_few(spark, tmp_path, name):
     def tables(numbers: range) -> dict[str, list[dict]]:
         moment = datetime(2024, 1, 1)
+        paid = {"status": "paid", "paid_at": moment}
         return {
             "orders": [{"id": n, "customer_id": n, "placed_at": moment} for n in numbers],
             "order_items": [{"order_id": n, "product_variant_id": n} for n in numbers],
             "product_variants": [{"id": n, "product_id": n} for n in numbers],
             "products": [{"id": n, "name": str(n)} for n in numbers],
-            "payments": [{"id": n, "order_id": n, "status": "paid", "paid_at": moment} for n in numbers],
+            "payments": [paid | {"id": n, "order_id": n} for n in numbers],
             "order_changes": [{"change_id": n, "order_id": n} for n in numbers],
         }
 

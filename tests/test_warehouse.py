@@ -86,7 +86,8 @@ def test_upserts_leave_the_table_alone_and_their_deltas_stay_few(spark, warehous
     compacted = latest.compact("t")
     assert len(compacted.folders("t")) == 1
     for state in (latest, compacted):
-        assert dict(state.read("t").where("nvl(id, 0) < 5").collect()) == {None: 0, 2: 2, 3: 3, 4: 3}
+        changed = state.read("t").where("nvl(id, 0) < 5")
+        assert dict(changed.collect()) == {None: 0, 2: 2, 3: 3, 4: 3}
         assert state.read("t").count() == 8999
 
 

@@ -135,7 +135,7 @@ def test_net_after_returns(spark, tmp_path):
         order_items=table("id order_id quantity", (1, 1, 2), (2, 1, 1), (3, 2, 1)),
         returns=table("id order_id total_refund_amount", (1, 1, 40), (2, 1, 40), (3, 2, 5)),
         return_items=table(
-            "id return_id quantity", (1, 1, 1), (2, 1, 1), (3, 2, 1), (4, 3, Decimal("0.5")), (5, 9, 7)
+            "return_id quantity", (1, 1), (1, 1), (2, 1), (3, Decimal("0.5")), (9, 7)
         ),
     )
     assert rows_of(quality.order_net_after_returns(spark, data_dir)) == [
