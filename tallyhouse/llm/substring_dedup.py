@@ -75,20 +75,16 @@ def remove_repeated_substrings(
         key.alias("key"), F.lit(1).cast("bigint").alias("copies"), data.alias("data")
     )
     grams = sorted({max(min_length * percent // 100, 1) for percent in (25, 75, 95, 100)})
-    spans = _repeated_spans(texts, min_length, grams, max_anchor_bytes)
-    by_text = spans.groupBy("key").agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
+    spans = settle(_repeated_spans(texts, min_length, grams, max_anchor_bytes), "spans")
     return with_findings(
-        documents,
-        key,
-        settle(by_text, "spans"),
-        lambda found: let(_merged(found["spans"]), partial(_without_spans, data)),
+        documents, key, spans, lambda found: _without(data, F.coalesce(found["spans"], F.array()))
     )
 
 
 def _repeated_spans(
     texts: DataFrame, window: int, grams: Sequence[int], max_anchor_bytes: int
 ) -> DataFrame:
-    """For texts (key, copies, data), the spans (key, start, stop) of their repeated windows."""
+    """For texts (key, copies, data), the maximal runs (key, spans) of repeated bytes, if any."""
     shared = _shared_segments(texts, window, grams[0])
     distinct = shared.groupBy("anchor", "digest").agg(
         F.sum("copies").alias("copies"), F.min(F.struct("key", "start", "stop")).alias("place")
@@ -104,13 +100,13 @@ def _repeated_spans(
         contents = settle(contents, "contents")
         again = contents.join(crowded, "anchor", "left_semi")
         again = settle(again.selectExpr("digest as key", "copies", "data"), "crowded-contents")
-        found = _search(contents.join(crowded, "anchor", "left_anti"), window).unionByName(
-            _repeated_spans(again, window, grams[1:], max_anchor_bytes)
-        )
+        finer = _repeated_spans(again, window, grams[1:], max_anchor_bytes)
+        found = _search(contents.join(crowded, "anchor", "left_anti"), window)
+        found = found.unionByName(finer.select("key", F.inline("spans")))
     found = settle(found.toDF("digest", "first", "last"), "found")
-    return shared.join(found, "digest").selectExpr(
-        "key", "start + first as start", "start + last as stop"
-    )
+    spans = F.collect_set(F.expr("struct(start + first as start, start + last as stop)"))
+    by_text = shared.join(found, "digest").groupBy("key").agg(spans.alias("spans"))
+    return by_text.withColumn("spans", _merged(F.col("spans")))
 
 
 def _shared_segments(texts: DataFrame, window: int, gram: int) -> DataFrame:
@@ -191,10 +187,10 @@ def _merged(spans: Column) -> Column:
         closing = F.filter(ordered, lambda span, at: apart(span, F.get(ordered, at + 1)))
         return F.zip_with(opening, closing, lambda one, last: one.withField("stop", last["stop"]))
 
-    return let(F.sort_array(F.coalesce(spans, F.array())), merge)
+    return let(F.sort_array(spans), merge)
 
 
-def _without_spans(data: Column, spans: Column) -> Column:
+def _without(data: Column, spans: Column) -> Column:
     def gaps(whole: Column) -> Column:
         starts = F.array_prepend(spans["stop"], F.lit(0).cast("bigint"))
         stops = F.array_append(spans["start"], F.length(whole).cast("bigint"))
