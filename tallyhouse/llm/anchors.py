@@ -28,7 +28,8 @@ def segments(data: bytes, window: int, gram: int) -> Iterator[tuple[int, int, in
     """(start, stop, anchor, occurrences) of overlapping parts that hold each window exactly once.
 
     `occurrences` counts the places in the segment at which its windows found their anchor. A
-    segment can only repeat a window of its own if there are several.
+    segment can only repeat a window of its own if there are several. A periodic text has one anchor
+    throughout; it is cut into equal segments, which then count as copies.
     """
     symbols = np.frombuffer(data, np.uint8)
     for base in range(0, len(data) - window + 1, _WINDOWS_AT_ONCE):
@@ -40,7 +41,7 @@ def segments(data: bytes, window: int, gram: int) -> Iterator[tuple[int, int, in
 
         bounds, opened = [*moves.tolist(), len(lowest)], 0
         for at, anchor in enumerate([*anchors[1:], None], 1):
-            if anchor != anchors[opened]:
+            if anchor != anchors[opened] or bounds[at] - bounds[opened] >= window:
                 stop = base + bounds[at] + window - 1
                 yield base + bounds[opened], stop, anchors[opened], at - opened
                 opened = at

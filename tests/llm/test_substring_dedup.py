@@ -78,6 +78,12 @@ def test_segments_hold_each_window_once_and_equal_windows_share_an_anchor(data,
     assert starts == list(range(len(data) - window + 1))
 
 
+def test_periodic_texts_of_any_length_share_a_few_segments():
+    texts = [b"tick " * count for count in range(100, 3000, 7)]
+    distinct = {data[start:stop] for data in texts for start, stop, *_ in segments(data, 400, 100)}
+    assert sum(map(len, distinct)) < sum(map(len, texts)) / 50
+
+
 def test_odd_rows_and_repeats_at_the_threshold(spark):
     passage = "".join(random.Random(1).choices("abcdefgh ", k=799))
     texts = [
