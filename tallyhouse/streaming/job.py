@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.errors import WarehouseError
@@ -69,7 +69,7 @@ class StreamJob:
         The target holds the job's checkpoint too, so it serves one job and a restart resumes.
         """
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        with default_settings(self.rows.sparkSession, _STATE_ON_DISK):
+        with default_settings(self.rows.sparkSession, _state_settings(self.rows.sparkSession)):
             return (
                 self.rows.writeStream.outputMode(self.output_mode)
                 .foreachBatch(lambda batch, number: self.apply(batch, number, target))
@@ -97,3 +97,11 @@ class StreamJob:
             batch.write.format("noop").mode("append").save()
         else:
             raise WarehouseError(f"{target} expects batch {expected}, but its checkpoint {number}")
+
+
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """Every partition opens stores of its own, so one machine gets no more of them than cores."""
+    context = spark.sparkContext
+    if not context.master.startswith("local"):
+        return _STATE_ON_DISK
+    return {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": str(context.defaultParallelism)}
