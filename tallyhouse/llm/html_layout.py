@@ -29,8 +29,10 @@ _WHITE_SPACE = re.compile(r"[ \t\n\f]+")
 _NUMBER = re.compile(r"\s*(-?[0-9]{1,9})")
 
 _BULLET, _INDENT, _GUTTER = "- ", "  ", 2
-# A wider cell overflows instead of widening its column, so padding cannot dwarf the text.
-_WIDEST_COLUMN = 80
+# A wider cell overflows its column, and cells further right are not aligned, to bound the padding.
+_WIDEST_COLUMN, _WIDEST_TABLE = 80, 400
+# A row with more lines lays out a page rather than data, and its cells are read one after another.
+_TALLEST_ROW = 20
 _MAX_SPAN = 100
 
 
@@ -192,17 +194,27 @@ def _lay_out_table(flow: _Flow, table: Element, style: _Style) -> None:
             column += span
         rows.append(row)
 
-    edges = _column_edges([cell for row in rows for cell in row])
+    edges = _column_edges([cell for row in rows if not _is_tall(row) for cell in row])
     for row in rows:
-        lines, widths = defaultdict(list), defaultdict(int)
-        for cell in row:
-            for number, text in enumerate(cell.lines):
-                if text:
-                    gap = max(edges[cell.column] - widths[number], _GUTTER * bool(lines[number]))
-                    lines[number].append(" " * gap + text)
-                    widths[number] += gap + _width(text)
-        flow.separate(1)
-        flow.write_lines(["".join(lines[number]) for number in range(max(lines, default=-1) + 1)])
+        blocks = [cell.lines for cell in row] if _is_tall(row) else [_side_by_side(row, edges)]
+        for lines in blocks:
+            flow.separate(1)
+            flow.write_lines(lines)
+
+
+def _is_tall(row: list[_Cell]) -> bool:
+    return any(len(cell.lines) > _TALLEST_ROW for cell in row)
+
+
+def _side_by_side(row: list[_Cell], edges: list[int]) -> list[str]:
+    lines, widths = defaultdict(list), defaultdict(int)
+    for cell in row:
+        for number, text in enumerate(cell.lines):
+            if text:
+                gap = max(edges[cell.column] - widths[number], _GUTTER * bool(lines[number]))
+                lines[number].append(" " * gap + text)
+                widths[number] += gap + _width(text)
+    return ["".join(lines[number]) for number in range(max(lines, default=-1) + 1)]
 
 
 def _rows(flow: _Flow, holder: Element, style: _Style) -> Iterator[list[tuple[Element, _Style]]]:
@@ -227,7 +239,7 @@ def _column_edges(cells: list[_Cell]) -> list[int]:
         if width := min(max(map(_width, cell.lines)), _WIDEST_COLUMN):
             last = cell.column + cell.span - 1
             widths[last] = max(widths[last], width + _GUTTER - sum(widths[cell.column : last]))
-    return [0, *accumulate(widths)]
+    return [min(edge, _WIDEST_TABLE) for edge in accumulate(widths, initial=0)]
 
 
 def _width(text: str) -> int:

@@ -141,6 +141,8 @@ def _end(open_elements: list[Element], tag: str) -> None:
         open_elements.pop()
     elif tag == "br":
         _start(open_elements, tag)
+    elif tag in HEADINGS:
+        _close(open_elements, HEADINGS, _SCOPE)
     elif not _close(open_elements, (tag,), _END_SCOPES.get(tag, _INLINE_SCOPE)) and tag == "p":
         open_elements[-1].children.append(Element("p"))
 

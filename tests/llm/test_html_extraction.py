@@ -21,6 +21,7 @@ LAYOUTS = {
     ),
     "<dl><dt>term<dd>sense<dt>next</dl><blockquote>q</blockquote>": "term\n  sense\nnext\n\n  q",
     "<h1>a<h2>b</h2>c": "a\n\nb\n\nc",
+    "<h1><b>a</h2>b": "a\n\nb",
     "<span style='display:block'>a</span><p style='display: inline'>b</p>c": "a\nbc",
     "<a title='1 > 0' href=/x/>a</a><!-- <p>no --><?php ?>b<p class=\"cut": "ab",
 }
@@ -65,6 +66,27 @@ def test_endless_nesting_keeps_all_text(opening):
     assert page_text(f"{opening}x " * 3000)[1].count("x") == 3000
 
 
+def test_a_table_that_frames_a_page_is_read_cell_by_cell():
+    article = [f"line {number}" for number in range(21)]
+    html = f"<table><td>Home<br>News<td>{'<br>'.join(article)}<tr><td>a<td>b</table>"
+    assert page_text(html)[1].split("\n") == ["Home", "News", *article, "a  b"]
+
+
+@pytest.mark.parametrize(
+    "html",
+    [
+        "<table>" + f"<td>{'x' * 80}" * 1000 + "<td>" + "y<br>" * 2000,
+        f"<table><td>{'x' * 80}<td>" * 42 + "y<br>" * 2000,
+        "<table>" + f"<td rowspan=100>{'x' * 80}" * 1000 + "<tr><td>y" * 99,
+    ],
+    ids=["wide and tall", "nested", "pushed aside"],
+)
+def test_padding_does_not_dwarf_the_text(html):
+    _, text = page_text(html)
+    assert len(text) < 2 * len(html)
+    assert (text.count("x"), text.count("y")) == (html.count("x"), html.count("y"))
+
+
 def test_absurd_numbers_and_unclosed_quotes():
     assert page_text("a&#" + "9" * 5000 + ";b")[1] == "a�b"
     assert page_text("<table><td colspan=99999999999 rowspan=-1>a<td>b")[1] == "a  b"
