@@ -18,8 +18,9 @@ def extract_visible_text(pages: DataFrame, *, html: str = "html") -> DataFrame:
     """Add each page's `title` and its visible `text`. Pages are independent, so nothing is joined.
 
     - Omitted end tags, rows and cells are supplied as a browser would, and entities are decoded.
-    - Scripts, styles, comments, closed dialogs and details, and whatever the `hidden` attribute or
-      an inline style hides are left out. Style sheets are not applied.
+    - Scripts, styles, comments, closed dialogs and details, and whatever the `hidden` attribute,
+      an inline style or a plain rule in a style element hides are left out (`html_styles`). Linked
+      style sheets are not fetched.
     - Blocks start a line, and a blank line sets off paragraphs, headings, lists and tables. White
       space collapses except in preformatted text.
     - List items get a dash or their number and are indented by depth. Table cells are padded into

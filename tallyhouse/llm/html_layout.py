@@ -9,6 +9,7 @@ from itertools import accumulate
 from typing import NamedTuple
 from unicodedata import combining, east_asian_width
 
+from tallyhouse.llm.html_styles import StyleSheet
 from tallyhouse.llm.html_tree import BLOCKS, CELLS, HEADINGS, LISTS, ROW_GROUPS, Element, tags
 from tallyhouse.runtime.tuning import ship_with_tasks
 
@@ -39,6 +40,7 @@ _MAX_SPAN = 100
 class _Style(NamedTuple):
     """What an element passes on to its children."""
 
+    sheet: StyleSheet
     visible: bool = True
     preformatted: bool = False
     in_item: bool = False
@@ -90,14 +92,14 @@ class _Flow:
 
 def render(root: Element) -> str:
     """All visible text, without white space at either end."""
-    return _boxed(root.children, _Style())
+    return _boxed(root.children, _Style(StyleSheet(root)))
 
 
 def title_of(root: Element) -> str | None:
     """The page's title with its white space collapsed, if it has one."""
     for child in root.children:
         if isinstance(child, Element) and child.tag == "title":
-            return _boxed(child.children, _Style())
+            return _WHITE_SPACE.sub(" ", child.children[0]).strip(" ")
     return None
 
 
@@ -154,12 +156,12 @@ def _look(element: Element, style: _Style) -> tuple[int, _Style] | None:
     breaks = (tag in _ON_OWN_LINE) + (tag in _SPACED and not (style.in_item and tag in LISTS))
     if tag in _PREFORMATTED:
         style = style._replace(preformatted=True)
-    if not element.attributes:
-        return breaks, style
-    if element.get("hidden") is not None:
-        return None
-    if inline_style := element.get("style"):
-        declared = dict(_DECLARATION.findall(inline_style.lower()))
+    declared = style.sheet.declared(element)
+    if element.attributes:
+        if element.get("hidden") is not None:
+            return None
+        declared.update(_DECLARATION.findall((element.get("style") or "").lower()))
+    if declared:
         if (display := declared.get("display")) == "none":
             return None
         if display:

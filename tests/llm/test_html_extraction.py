@@ -44,6 +44,21 @@ VISIBILITY = {
     "<details><summary>a</summary>no</details><details open>b</details><dialog>no</dialog>": "a\nb",
     "<svg/>a<svg><path/><text>no</text></svg>b<script>never closed": "ab",
 }
+# Style sheet -> the text that it leaves of STYLED.
+STYLED = "<div><b class='x y'>a</b> <i class=x id=k>b</i> <b>c</b></div>"
+SHEETS = {
+    ".x{display:none}": "c",
+    "@import 'b{}'; /* b{display:none} */ B.x , #other { color: red; DISPLAY : none }": "b c",
+    ".x{display:none} .x.y{display:block} b{display:inline}": "a c",
+    "#k{display:inline} .x{display:none}": "b c",
+    "#k{display:inline} .x{display:none !important}": "c",
+    ".x{display:none} .y{display:inline}": "a c",
+    "div{visibility:hidden} i{visibility:visible}": "b",
+    "nav .x, b:empty, b::after, i[lang], b:not(.y, .z), body{display:none}": "a b c",
+    "@media print{.x{display:none}} i{display:none}": "a c",
+    ".x{display:none} @media (min-width: 9em){div > .y{display:inline}}": "a c",
+    "}} b{display:none} i{": "b",
+}
 
 
 @pytest.mark.parametrize(("html", "text"), [*LAYOUTS.items(), *TABLES.items(), *VISIBILITY.items()])
@@ -51,6 +66,23 @@ def test_rendering(html, text):
     assert page_text(html)[1] == text
 
 
+@pytest.mark.parametrize(("sheet", "text"), SHEETS.items())
+def test_style_sheets_hide_only_what_they_surely_hide(sheet, text):
+    assert page_text(f"<style>{sheet}</style>{STYLED}")[1] == text
+    assert page_text(f"{STYLED}<p><style>{sheet}")[1] == text
+    assert page_text(f"<style media=print>{sheet}</style>{STYLED}")[1] == "a b c"
+
+
+def test_an_inline_style_overrides_the_sheet():
+    assert page_text("<style>p{display:none}</style><p>no<p style=display:block>yes")[1] == "yes"
+
+
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.sampled_from([*"{}()[].#,;:@'\"/* p", "display:none", "<title>", "</style>"])))
+def test_no_broken_style_sheet_stops_the_rendering(parts):
+    assert page_text(f"yes <style>{''.join(parts)}")[1].startswith("yes")
+
+
 _TAGS = "p div b a ul ol li table tr td th tbody caption dl dd h1 pre br blockquote".split()
 
 
