@@ -32,6 +32,8 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 END_OF_DOCUMENT = 1
 TOPICS = 8
 ARCHIVE_FILE_BYTES = 16 << 20
+# A host has several templates, so even its menus are on only a small share of its pages.
+HOST_BOILERPLATE_RATIO = 0.02
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -102,11 +104,15 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract_visible_text(pages).select("page_id", "url", "title", "text")
 
 
-def page_texts_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per page: its visible text without the lines that over a tenth of its host's pages have."""
+def page_texts_without_boilerplate(
+    spark: SparkSession, data_dir: str, *, max_ratio: float = HOST_BOILERPLATE_RATIO
+) -> DataFrame:
+    """Per page: its visible text without the lines on over `max_ratio` of its host's pages."""
     texts = page_texts(spark, data_dir).withColumn("host", host_of(F.col("url")))
     texts = settle(texts.select("page_id", "host", "text"), "page-texts")
-    cleaned = remove_boilerplate_lines(texts, F.col("host"), identifier="page_id")
+    cleaned = remove_boilerplate_lines(
+        texts, F.col("host"), max_ratio=max_ratio, identifier="page_id"
+    )
     return cleaned.selectExpr("page_id", "host", "n_lines", "n_dropped", "kept_text as text")
 
 

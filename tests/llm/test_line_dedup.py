@@ -3,6 +3,7 @@ from __future__ import annotations
 from collections import Counter
 from urllib.parse import urlsplit
 
+import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import jobs
@@ -77,10 +78,12 @@ def test_odd_rows_and_empty_table(spark):
     assert remove_boilerplate_lines(frame.limit(0), F.col("source")).collect() == []
 
 
-def test_job_on_sample_pages(spark, sample_dir):
-    pages = jobs.page_texts(spark, sample_dir).collect()
-    expected = brute_force([(urlsplit(page.url).hostname, page.text) for page in pages], 0.1, 3)
-    rows = jobs.page_texts_without_boilerplate(spark, sample_dir).collect()
+@pytest.mark.parametrize(("options", "ratio"), [({}, 0.02), ({"max_ratio": 0.1}, 0.1)])
+def test_job_on_sample_pages(spark, data_root, options, ratio):
+    folder = str(data_root / "sf0.1")
+    pages = jobs.page_texts(spark, folder).collect()
+    expected = brute_force([(urlsplit(page.url).hostname, page.text) for page in pages], ratio, 3)
+    rows = jobs.page_texts_without_boilerplate(spark, folder, **options).collect()
     ids = [page.page_id for page in pages]
     assert bag((row.page_id, row.text) for row in rows) == bag(zip(ids, expected))
     assert any(row.n_dropped for row in rows)
