@@ -9,6 +9,7 @@ import logging
 import sys
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date
+from types import ModuleType
 from typing import get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +34,7 @@ from tallyhouse.sources.schema import Schema
 
 Job = Callable[..., DataFrame]
 
+_JOB_PARAMETERS = ["spark", "data_dir"]
 _JOB_MODULES = (
     discovery,
     validation,
@@ -59,20 +61,32 @@ _OPTION_STYLES = {
 }
 
 
-def jobs() -> dict[str, Job]:
-    """The public functions of the `plans` package by name."""
+def jobs(modules: Sequence[ModuleType] = _JOB_MODULES) -> dict[str, Job]:
+    """By name, the public functions of a session and a data location, by default from `plans`."""
     return {
         name: function
-        for module in _JOB_MODULES
-        for name, function in inspect.getmembers(module, inspect.isfunction)
+        for module in modules
+        for name, function in inspect.getmembers(module, _is_job)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    """Run one job, show or write its result, and return the exit status."""
-    options = vars(_parser().parse_args(arguments))
-    job, output, rows = jobs()[options.pop("job")], options.pop("output"), options.pop("show")
+    """Run one of the retail jobs."""
+    parser = argparse.ArgumentParser(prog="tallyhouse", description="Retail analytics on Spark.")
+    return run_command(parser, jobs(), arguments, spark)
+
+
+def run_command(
+    parser: argparse.ArgumentParser,
+    offered: Mapping[str, Job],
+    arguments: Sequence[str] | None,
+    spark: SparkSession | None,
+) -> int:
+    """Run the job that the arguments name, show or write its result, and return the exit status."""
+    _add_commands(parser, offered)
+    options = vars(parser.parse_args(arguments))
+    job, output, rows = offered[options.pop("job")], options.pop("output"), options.pop("show")
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("tallyhouse").setLevel(logging.INFO)
 
@@ -91,11 +105,14 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     return 0
 
 
-def _parser() -> argparse.ArgumentParser:
+def _is_job(member: object) -> bool:
+    return inspect.isfunction(member) and inspect.getfullargspec(member).args == _JOB_PARAMETERS
+
+
+def _add_commands(parser: argparse.ArgumentParser, offered: Mapping[str, Job]) -> None:
     """A subcommand per job, with an option for each of its keyword parameters."""
-    parser = argparse.ArgumentParser(prog="tallyhouse", description="Retail analytics on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="job", required=True)
-    for name, job in jobs().items():
+    for name, job in offered.items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.add_argument("data_dir", help="where the input lies")
@@ -106,4 +123,3 @@ def _parser() -> argparse.ArgumentParser:
             style = _OPTION_STYLES.get(types[parameter], {})
             flag = "--" + parameter.replace("_", "-")
             command.add_argument(flag, default=argparse.SUPPRESS, **style)
-    return parser
