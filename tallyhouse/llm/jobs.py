@@ -116,13 +116,20 @@ def page_texts_without_boilerplate(
     return cleaned.selectExpr("page_id", "host", "n_lines", "n_dropped", "kept_text as text")
 
 
-def archived_pages(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
+def archived_pages(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    target: str | None = None,
+    file_bytes: int = ARCHIVE_FILE_BYTES,
+) -> DataFrame:
     """Write the pages as a web archive, and list its records as they read back.
 
-    Without a `target` folder, the archive lasts as long as the application.
+    Without a `target` folder, the archive lasts as long as the application. Each file is one task
+    and one entry in the manifest, so raise `file_bytes` towards a gigabyte for a large crawl.
     """
     folder = target or scratch_path(spark, "archive")
-    write_archive(read_table(spark, data_dir, "pages"), folder, file_bytes=ARCHIVE_FILE_BYTES)
+    write_archive(read_table(spark, data_dir, "pages"), folder, file_bytes=file_bytes)
     return read_archive(spark, folder).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "file"
     )
