@@ -1,7 +1,7 @@
 from __future__ import annotations
 
 from tallyhouse.llm import jobs
-from tallyhouse.llm.jobs_sql import BASE_QUALITY_COUNTS
+from tallyhouse.llm.jobs_sql import QUALITY_RULE_VERDICTS
 from tallyhouse.llm.quality_rules import Rule, apply_quality_rules
 from tests.comparison import assert_matches_sql
 from tests.llm.corpora import documents, odd_texts, prose, uses_python, with_clashing_columns
@@ -61,7 +61,7 @@ def test_odd_rows_match_sql(spark, tmp_path):
     assert {row.fields for row in apply_quality_rules(frame).collect()} == {"mine"}
     frame.write.parquet(str(tmp_path / "documents.parquet"))
     result = jobs.quality_rule_verdicts(spark, str(tmp_path))
-    assert_matches_sql(result.drop("kept", "failed_rules"), tmp_path, BASE_QUALITY_COUNTS)
+    assert_matches_sql(result, tmp_path, QUALITY_RULE_VERDICTS)
 
 
 def test_empty_table(spark):
@@ -70,7 +70,7 @@ def test_empty_table(spark):
 
 def test_sample_matches_sql_and_labels_in_one_native_scan(spark, sample_dir):
     result = jobs.quality_rule_verdicts(spark, sample_dir)
-    assert_matches_sql(result.drop("kept", "failed_rules"), sample_dir, BASE_QUALITY_COUNTS)
+    assert_matches_sql(result, sample_dir, QUALITY_RULE_VERDICTS)
     labelled = result.join(jobs.read_table(spark, sample_dir, "labels"), "doc_id").collect()
     assert all(row.kept == (row.quality == 1) for row in labelled if not row.base_failed)
 
