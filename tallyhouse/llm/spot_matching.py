@@ -4,8 +4,9 @@ Sets are partitioned by length and indexed by their rarest signatures. Two sets
 they lie in the same or adjacent partitions and meet in an index list, early enough in both that the
 rest of them can still supply the overlap. Only such pairs are intersected.
 
-A flood of near copies would meet in every list. So each set is first compared with just the head
-of its lists, and afterwards only with sets that this has not already put in its group.
+A flood of near copies, or of pages on one template, would meet in every list. So a list is headed
+by the set that is easiest to match, and loses the sets that could not even match that one. The rest
+are compared with the head, and afterwards only with sets that this has not put in their group.
 """
 
 from __future__ import annotations
@@ -51,9 +52,9 @@ def spot_signature_groups(
     signed = settle(signed.select("id", node.alias("node"), "signatures"), "signatures")
     sets = settle(signed.drop("id").dropDuplicates(["node"]), "sets")
 
-    entries = settle(_index_entries(sets, threshold), "entries")
-    certain = _verified(_pairs_with_list_heads(entries), sets, threshold)
-    groups = _components(certain)
+    entries = _headed(settle(_index_entries(sets, threshold), "entries"), threshold)
+    with_heads = entries.where("head != node").selectExpr("head as a", "node as b")
+    groups = _components(_verified(with_heads, sets, threshold))
     entries = entries.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
     remaining = _pairs_across_groups(settle(entries, "entries"), threshold)
     groups = _components(groups.toDF("a", "b").union(_verified(remaining, sets, threshold)))
@@ -95,9 +96,22 @@ def _index_entries(sets: DataFrame, threshold: float) -> DataFrame:
     )
 
 
-def _pairs_with_list_heads(entries: DataFrame) -> DataFrame:
-    heads = settle(entries.groupBy(*_LIST).agg(F.min("node").alias("a")), "heads")
-    return entries.join(heads, _LIST).where("a != node").selectExpr("a", "node as b")
+def _headed(entries: DataFrame, threshold: float) -> DataFrame:
+    """The entries that can be part of a match in their list, each with the list's `head`.
+
+    The smaller set of a match has enough left to match a set of its own size. The head is the
+    smallest such set of a list, so no partner there asks for less overlap than it does.
+    """
+    size, rest, head_size = F.col("size"), F.col("rest"), F.col("head.size")
+    heads = (
+        entries.where(rest >= min_overlap(size, size, threshold))
+        .groupBy(*_LIST)
+        .agg(F.min(F.struct("size", "node")).alias("head"))
+    )
+    hopeful = entries.join(settle(heads, "heads"), _LIST).where(
+        (size >= head_size) & (rest >= min_overlap(size, head_size, threshold))
+    )
+    return settle(hopeful.withColumn("head", F.col("head.node")), "hopeful")
 
 
 def _pairs_across_groups(entries: DataFrame, threshold: float) -> DataFrame:

@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import jobs
+from tallyhouse.llm import jobs, spot_matching
 from tallyhouse.llm.spot_matching import spot_signature_groups
 from tallyhouse.llm.spot_signatures import Spots, fingerprint_documents, is_match, likeness
 from tallyhouse.sources.local import local_frame
@@ -95,6 +95,20 @@ def test_groups_equal_those_of_all_pairs(spark, threshold):
     assert bag(rows) == bag(brute_force(texts, threshold))
 
 
+def test_pages_on_one_template_are_not_paired_with_each_other(spark, monkeypatch):
+    texts = [(number, f"{prose(44, 400)}\n{prose(number, number % 150)}") for number in range(600)]
+    compared, verified = [], spot_matching._verified
+
+    def counting(pairs, *rest):
+        compared.append(pairs.distinct().count())
+        return verified(pairs, *rest)
+
+    monkeypatch.setattr(spot_matching, "_verified", counting)
+    rows = spot_signature_groups(documents(spark, texts)).drop("component_size").collect()
+    assert bag(rows) == bag(brute_force(texts, 0.8))
+    assert sum(compared) < 3 * len(texts)
+
+
 def test_empty_table(spark):
     assert fingerprint_documents(documents(spark, [])).collect() == []
     assert spot_signature_groups(documents(spark, [])).collect() == []
