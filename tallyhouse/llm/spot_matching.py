@@ -7,6 +7,7 @@ rest of them can still supply the overlap. Only such pairs are intersected.
 A flood of near copies, or of pages on one template, would meet in every list. So a list is headed
 by the set that is easiest to match, and loses the sets that could not even match that one. The rest
 are compared with the head, and afterwards only with sets that this has not put in their group.
+That is done in waves of growing size, so a set that has found its group skips the later ones.
 """
 
 from __future__ import annotations
@@ -28,6 +29,8 @@ from tallyhouse.llm.steps import settle
 from tallyhouse.runtime.tuning import spread_if_small, with_once
 
 _LIST = ["signature", "partition"]
+# Each wave offers one in so many sets as partners. The last offers all, so no link is missed.
+_WAVES = (64, 8, 1)
 
 
 def spot_signature_groups(
@@ -55,13 +58,14 @@ def spot_signature_groups(
     entries = _headed(settle(_index_entries(sets, threshold), "entries"), threshold)
     with_heads = entries.where("head != node").selectExpr("head as a", "node as b")
     groups = _components(_verified(with_heads, sets, threshold))
-    entries = entries.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
-    remaining = _pairs_across_groups(settle(entries, "entries"), threshold)
-    groups = _components(groups.toDF("a", "b").union(_verified(remaining, sets, threshold)))
+    for one_in in _WAVES:
+        grouped = settle(_with_group(entries, groups), "entries")
+        links = _verified(_pairs_across_groups(grouped, threshold, one_in), sets, threshold)
+        if not links.isEmpty():
+            groups = _components(groups.toDF("a", "b").union(links))
 
     rows = signed.select("id", "node", F.size("signatures").alias("n_signatures"))
-    rows = rows.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
-    rows = settle(rows, "members")
+    rows = settle(_with_group(rows, groups), "members")
     names = rows.groupBy("group").agg(
         F.min("id").alias("component_id"), F.count("*").alias("component_size")
     )
@@ -114,19 +118,25 @@ def _headed(entries: DataFrame, threshold: float) -> DataFrame:
     return settle(hopeful.withColumn("head", F.col("head.node")), "hopeful")
 
 
-def _pairs_across_groups(entries: DataFrame, threshold: float) -> DataFrame:
+def _with_group(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    return rows.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
+
+
+def _pairs_across_groups(entries: DataFrame, threshold: float, one_in: int) -> DataFrame:
     """The pairs in a list that are in different groups and that no bound rules out.
 
     One of the two is outside the list's largest group, so that group is never joined with itself.
+    The other is among `one_in` so many sets, picked by hash.
     """
     sizes = entries.groupBy(*_LIST, "group").count()
     largest = sizes.groupBy(*_LIST).agg(F.max(F.struct("count", "group"))["group"].alias("main"))
     outsiders = entries.join(settle(largest, "main-groups"), _LIST).where("group != main")
+    partners = entries.where(F.pmod(F.xxhash64("node"), one_in) == 0)
     needed = min_overlap(F.col("x.size"), F.col("y.size"), threshold)
     return (
         settle(outsiders, "outsiders")
         .alias("x")
-        .join(entries.alias("y"), _LIST)
+        .join(partners.alias("y"), _LIST)
         .where("x.group < y.group or y.group = main")
         .where(F.least("x.rest", "y.rest") >= needed)
         .selectExpr("least(x.node, y.node) as a", "greatest(x.node, y.node) as b")
