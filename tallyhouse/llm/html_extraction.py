@@ -20,7 +20,7 @@ def extract_visible_text(pages: DataFrame, *, html: str = "html") -> DataFrame:
     - Omitted end tags, rows and cells are supplied as a browser would, and entities are decoded.
     - Scripts, styles, comments, closed dialogs and details, and whatever the `hidden` attribute,
       an inline style or a plain rule in a style element hides are left out (`html_styles`). Linked
-      style sheets are not fetched.
+      style sheets are not fetched. Drawings give no text, and formulas only their symbols.
     - Blocks start a line, and a blank line sets off paragraphs, headings, lists and tables. White
       space collapses except in preformatted text.
     - List items get a dash or their number and are indented by depth. Table cells are padded into
@@ -37,7 +37,7 @@ def extract_visible_text(pages: DataFrame, *, html: str = "html") -> DataFrame:
 
 def page_text(html: str) -> tuple[str | None, str]:
     """The title and the visible text of one page."""
-    root = parse(html.removeprefix("﻿").replace("\r\n", "\n").replace("\r", "\n"))
+    root = parse(html.removeprefix("\ufeff").replace("\r\n", "\n").replace("\r", "\n"))
     return title_of(root), render(root)
 
 

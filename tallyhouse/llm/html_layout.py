@@ -17,8 +17,8 @@ ship_with_tasks(__name__)
 
 # Elements whose content a browser does not show, that have a margin, or that keep white space.
 _UNSEEN = tags(
-    "audio canvas datalist iframe noembed noframes noscript rp script style svg template "
-    "title video"
+    "annotation annotation-xml audio canvas datalist iframe noembed noframes noscript rp script "
+    "style svg template title video"
 )
 _SPACED = HEADINGS | LISTS | tags("blockquote dl figure hr p pre table xmp")
 _ON_OWN_LINE = BLOCKS | CELLS | tags("caption option tr")
@@ -99,7 +99,7 @@ def title_of(root: Element) -> str | None:
     """The page's title with its white space collapsed, if it has one."""
     for child in root.children:
         if isinstance(child, Element) and child.tag == "title":
-            return _WHITE_SPACE.sub(" ", child.children[0]).strip(" ")
+            return _WHITE_SPACE.sub(" ", child.own_text()).strip(" ")
     return None
 
 

@@ -75,7 +75,7 @@ def _rule_sets(element: Element) -> Iterator[tuple[str, str, bool]]:
             yield from _rule_sets(child)
             continue
         on_screen = (child.get("media") or "").strip().lower() in _EVERY_SCREEN
-        parts, preludes = _BRACE.split(_COMMENT_OR_STRING.sub("", child.children[0])), []
+        parts, preludes = _BRACE.split(_COMMENT_OR_STRING.sub("", child.own_text())), []
         for text, brace in zip(parts[::2], parts[1::2]):
             if brace == "{":
                 preludes.append(text.rpartition(";")[2])

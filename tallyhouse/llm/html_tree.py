@@ -27,9 +27,13 @@ BLOCKS = HEADINGS | LISTS | tags(
 _TABLE_PARTS = CELLS | ROW_GROUPS | tags("caption colgroup tr")
 _VOID = tags("area base br col embed hr img input link meta param source track wbr")
 _RAW_TEXT = tags("iframe noembed noframes noscript script style textarea title xmp")
-_FOREIGN = tags("math svg")
 _DOCUMENT = tags("body head html")
 
+# Drawings and formulas: their roots, their parts that hold HTML, and the HTML tags that end them.
+_FOREIGN = tags("math svg")
+_HTML_HOSTS = tags("annotation-xml desc foreignobject mi mn mo ms mtext title")
+_ONLY_HTML = BLOCKS | tags("b br code em i img small span strong sub sup u")
+
 # The search for an element to close never leaves one of these.
 _SCOPE = CELLS | tags("button caption object table template")
 _TABLE_SCOPE = tags("table template")
@@ -71,14 +75,18 @@ MAX_DEPTH = 128
 
 
 class Element:
-    """A node of the tree. Its children are elements and strings."""
+    """A node of the tree, `foreign` if it is SVG or MathML. Children are elements and strings."""
 
-    __slots__ = ("attributes", "children", "tag")
+    __slots__ = ("attributes", "children", "foreign", "tag")
 
-    def __init__(self, tag: str, attributes: str = "") -> None:
-        self.tag, self.attributes = tag, attributes
+    def __init__(self, tag: str, attributes: str = "", foreign: bool = False) -> None:
+        self.tag, self.attributes, self.foreign = tag, attributes, foreign
         self.children: list[Element | str] = []
 
+    def own_text(self) -> str:
+        """The strings directly inside the element."""
+        return "".join(child for child in self.children if isinstance(child, str))
+
     def get(self, name: str) -> str | None:
         """The value of an attribute, which is empty if it has none, or None if it is absent."""
         if name in self.attributes.lower():
@@ -103,7 +111,7 @@ def parse(html: str) -> Element:
             _end(open_elements, tag)
             continue
         element = _start(open_elements, tag, attributes)
-        if tag in _RAW_TEXT:
+        if tag in _RAW_TEXT and not element.foreign:
             stop = _RAW_TEXT_ENDS[tag].search(html, position).start()
             content, position = html[position:stop], stop
             element.children.append(_decoded(content) if tag in ("textarea", "title") else content)
@@ -117,10 +125,12 @@ def _decoded(text: str) -> str:
         return unescape(text)
     except ValueError:
         # A character reference with thousands of digits, which `int` refuses, is out of range.
-        return unescape(re.sub(r"&#[0-9]{100,};?", "�", text))
+        return unescape(re.sub(r"&#[0-9]{100,};?", "\ufffd", text))
 
 
 def _start(open_elements: list[Element], tag: str, attributes: str = "") -> Element:
+    while tag in _ONLY_HTML and _holds_foreign(open_elements[-1]):
+        open_elements.pop()
     if tag in BLOCKS:
         _close(open_elements, ("p",), _SCOPE)
     if tag in _IMPLIED_ENDS:
@@ -129,13 +139,17 @@ def _start(open_elements: list[Element], tag: str, attributes: str = "") -> Elem
     if tag in _TABLE_PARTS:
         _return_to_table(open_elements, tag)
     del open_elements[MAX_DEPTH:]
-    element = Element(tag, attributes)
+    element = Element(tag, attributes, tag in _FOREIGN or _holds_foreign(open_elements[-1]))
     open_elements[-1].children.append(element)
-    if tag not in _VOID and not (tag in _FOREIGN and attributes.endswith("/")):
+    if tag not in _VOID and not (element.foreign and attributes.endswith("/")):
         open_elements.append(element)
     return element
 
 
+def _holds_foreign(element: Element) -> bool:
+    return element.foreign and element.tag not in _HTML_HOSTS
+
+
 def _end(open_elements: list[Element], tag: str) -> None:
     if open_elements[-1].tag == tag:
         open_elements.pop()

@@ -43,6 +43,12 @@ VISIBILITY = {
     "<div style=visibility:hidden>no<b style='visibility:visible'>yes</b></div>": "yes",
     "<details><summary>a</summary>no</details><details open>b</details><dialog>no</dialog>": "a\nb",
     "<svg/>a<svg><path/><text>no</text></svg>b<script>never closed": "ab",
+    "a<svg><title/><style/><script href='x.js'/></svg>b": "ab",
+    "a<svg><title>never closed</svg>b": "ab",
+    "a<svg><g><path d=x><p>b": "a\n\nb",
+    "a<svg><foreignObject><div>no</div></foreignObject></svg>b": "ab",
+    "<svg><style>b{display:none}</style></svg><b>no</b>yes": "yes",
+    "<math><mi>x</mi><mspace/><mo>=</mo><mn>1</mn><annotation>no</annotation></math>": "x=1",
 }
 # Style sheet -> the text that it leaves of STYLED.
 STYLED = "<div><b class='x y'>a</b> <i class=x id=k>b</i> <b>c</b></div>"
