@@ -12,6 +12,7 @@ import io
 import json
 import uuid
 from collections.abc import Iterable, Iterator
+from contextlib import suppress
 from datetime import datetime
 from functools import partial
 from hashlib import sha256
@@ -103,15 +104,17 @@ def write_archive(
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:
     """One row per page in the files of a manifest, with the fields of `Record` and the `file`.
 
-    Files are streamed, one per task. A wrong digest, size or record count fails the job.
+    Files are streamed, one per task. The job fails on a record with a wrong digest, and on a file
+    whose size, checksum or record count is not the one listed.
     """
     files = Files(spark)
     folder = files.qualified(folder)
     if not files.exists(f"{folder}/{MANIFEST}"):
         raise ArchiveError(f"{folder} holds no finished archive")
     listed = json.loads(files.read_text(f"{folder}/{MANIFEST}"))["files"]
-    rows = [(at, file["name"], file["records"], file["bytes"]) for at, file in enumerate(listed)]
-    tasks = local_frame(spark, rows, "number int, name string, records bigint, bytes bigint")
+    entry = itemgetter("name", "records", "bytes", "sha256")
+    rows = [(number, *entry(file)) for number, file in enumerate(listed)]
+    tasks = local_frame(spark, rows, f"number int, {_FILE_COLUMNS}")
     schema = StructType.fromDDL(_RECORD_COLUMNS)
     return tasks.repartitionById(max(len(rows), 1), "number").mapInArrow(
         partial(_read, folder, to_arrow_schema(schema)), schema
@@ -181,34 +184,60 @@ def _write(folder: str, date: str, batches: Iterable[pa.RecordBatch]) -> Iterato
     for number, rows in groupby(rows_of(batches), itemgetter(0)):
         system.create_dir(root)
         draft = f"{root}/.draft-{uuid.uuid4().hex}"
-        header = encode_file_header(number, date)
-        checksum, size, records = sha256(header), len(header), 0
-        with system.open_output_stream(draft, compression=None, buffer_size=1 << 20) as stream:
-            stream.write(header)
-            for _, member in rows:
-                stream.write(member)
-                checksum.update(member)
-                size, records = size + len(member), records + 1
-        name = f"part-{number:06}-{checksum.hexdigest()[:16]}.warc.gz"
-        system.move(draft, f"{root}/{name}")
-        entry = {"name": name, "records": records, "bytes": size, "sha256": checksum.hexdigest()}
-        yield pa.RecordBatch.from_pylist([entry])
+        try:
+            entry = _fill(system, draft, encode_file_header(number, date), map(itemgetter(1), rows))
+            name = f"part-{number:06}-{entry['sha256'][:16]}.warc.gz"
+            system.move(draft, f"{root}/{name}")
+        except BaseException:
+            with suppress(OSError):
+                system.delete_file(draft)
+            raise
+        yield pa.RecordBatch.from_pylist([{"name": name, **entry}])
+
+
+def _fill(system: FileSystem, path: str, header: bytes, members: Iterable[bytes]) -> dict:
+    """Write a file, and return what the manifest lists of it besides the name."""
+    checksum, size, records = sha256(header), len(header), 0
+    with system.open_output_stream(path, compression=None, buffer_size=1 << 20) as stream:
+        stream.write(header)
+        for member in members:
+            stream.write(member)
+            checksum.update(member)
+            size, records = size + len(member), records + 1
+    return {"records": records, "bytes": size, "sha256": checksum.hexdigest()}
 
 
 def _read(
     folder: str, schema: pa.Schema, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     system, root = _locate(folder)
-    for _, name, unread, size in rows_of(batches):
+    for _, name, unread, size, checksum in rows_of(batches):
         if system.get_file_info(f"{root}/{name}").size != size:
             raise ArchiveError(f"{name} is missing or does not have the {size} bytes listed")
-        with system.open_input_stream(f"{root}/{name}", compression="gzip") as stream:
-            records = decode_records(io.BufferedReader(stream, 1 << 20))
+        with system.open_input_stream(f"{root}/{name}", compression=None) as stream:
+            hashed = _HashedStream(stream)
+            plain = io.BufferedReader(pa.CompressedInputStream(hashed, "gzip"), 1 << 20)
+            records = decode_records(plain)
             for bunch in bunches(records, lambda record: record.payload_bytes + 500, _BATCH_BYTES):
                 unread -= len(bunch)
                 yield pa.record_batch([*map(list, zip(*bunch)), [name] * len(bunch)], schema=schema)
-        if unread:
-            raise ArchiveError(f"{name} does not have the number of records listed")
+        if unread or hashed.checksum.hexdigest() != checksum:
+            raise ArchiveError(f"{name} does not have the checksum or the record count listed")
+
+
+class _HashedStream(io.RawIOBase):
+    """A stream that keeps the checksum of all that was read from it."""
+
+    def __init__(self, stream: pa.NativeFile) -> None:
+        self._stream, self.checksum = stream, sha256()
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: bytearray) -> int:
+        size = self._stream.readinto(buffer)
+        self.checksum.update(buffer[:size])
+        return size
 
 
 def _locate(folder: str) -> tuple[FileSystem, str]:

@@ -5,9 +5,10 @@ import io
 from hashlib import sha256
 from unittest.mock import patch
 
+import pyarrow as pa
 import pytest
 
-from tallyhouse.llm import jobs
+from tallyhouse.llm import jobs, warc
 from tallyhouse.llm.jobs_sql import ARCHIVE_RECORDS
 from tallyhouse.llm.warc import MANIFEST, read_archive, restore_pages, write_archive
 from tallyhouse.llm.warc_records import ArchiveError, Capture, decode_records, encode_record
@@ -87,6 +88,27 @@ def test_only_a_manifest_makes_an_archive(spark, tmp_path):
         read_archive(spark, folder).collect()
 
 
+def test_a_change_outside_the_records_fails_the_checksum(spark, tmp_path):
+    (file,) = write_archive(local_frame(spark, ODD_PAGES, PAGE_COLUMNS), str(tmp_path)).collect()
+    # Deliberately corrupted in the gzip time stamp, which no digest of a record covers.
+    content = bytearray((tmp_path / file.name).read_bytes())
+    content[4] ^= 1
+    (tmp_path / file.name).write_bytes(content)
+    with pytest.raises(Exception, match="does not have the checksum"):
+        read_archive(spark, str(tmp_path)).collect()
+
+
+def test_a_failing_task_leaves_no_draft(tmp_path):
+    def batches():
+        yield pa.record_batch({"file": [0], "member": [b"a member"]})
+        assert list(tmp_path.glob(".draft-*"))
+        raise ConnectionError
+
+    with pytest.raises(ConnectionError):
+        list(warc._write(f"file:{tmp_path}", "2020-01-01T00:00:00Z", batches()))
+    assert not list(tmp_path.iterdir())
+
+
 def test_a_record_has_standard_headers_and_damage_is_noticed():
     member = encode_record(Capture(1, "http://a.example/"), b"abc", None, "2020-01-01T00:00:00Z")
     record = gzip.decompress(member)
