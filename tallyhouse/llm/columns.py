@@ -18,8 +18,8 @@ def text_of(name: str) -> Column:
 
 
 def words_of(text: Column) -> Column:
-    """The runs of characters between ASCII white space."""
-    return F.array_remove(F.split(text, r"[\x20\x09-\x0D]+"), "")
+    """The runs of characters between ASCII white space, the only kind that Java's pattern knows."""
+    return F.regexp_extract_all(text, F.lit(r"\S+"), 0)
 
 
 def strip(text: Column) -> Column:

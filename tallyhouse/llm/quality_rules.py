@@ -144,22 +144,33 @@ def _counts(stop_words: Sequence[str], parts: Column) -> Column:
 
 
 def _repeated_words(words: Column) -> Column:
-    """How many words lie in a window that occurs twice. Only texts that have one pay for a sort."""
-    windows = F.transform(
-        indexes(F.size(words) - REPEAT_WINDOW + 1),
-        lambda at: F.concat_ws(" ", F.slice(words, at + 1, REPEAT_WINDOW)),
-    )
-    return let(
-        windows,
-        lambda bound: F.when(
-            F.size(F.array_distinct(bound)) < F.size(bound),
-            let(_repeated_positions(bound), _words_covered),
-        ).otherwise(0),
-    )
+    """How many words lie in a window that occurs twice.
+
+    Windows are compared by hash first. Only those whose hash repeats are spelled out and compared
+    as text, so a collision changes nothing.
+    """
+
+    def window_hashes(hashes: Column) -> Column:
+        return F.transform(
+            indexes(F.size(hashes) - REPEAT_WINDOW + 1),
+            lambda at: F.xxhash64(*(hashes[at + step] for step in range(REPEAT_WINDOW))),
+        )
+
+    def confirmed(starts: Column) -> Column:
+        windows = F.transform(starts, lambda at: F.concat_ws(" ", _window(words, at)))
+        return F.transform(let(windows, _repeated_positions), lambda at: starts[at])
+
+    hashed = let(F.transform(words, lambda word: F.xxhash64(word)), window_hashes)
+    suspects = let(hashed, _repeated_positions)
+    return let(let(suspects, confirmed), _words_covered)
+
+
+def _window(words: Column, start: Column) -> Column:
+    return F.slice(words, start + 1, REPEAT_WINDOW)
 
 
 def _repeated_positions(values: Column) -> Column:
-    """The ascending positions of the values that occur more than once."""
+    """The ascending positions of the values that occur twice. If none does, nothing is sorted."""
 
     def beside_a_twin(ordered: Column) -> Column:
         def has_twin(entry: Column, at: Column) -> Column:
@@ -171,7 +182,8 @@ def _repeated_positions(values: Column) -> Column:
     placed = F.transform(
         values, lambda value, at: F.struct(value.alias("value"), at.alias("position"))
     )
-    return F.sort_array(let(F.sort_array(placed), beside_a_twin))
+    positions = F.sort_array(let(F.sort_array(placed), beside_a_twin))
+    return F.when(F.size(F.array_distinct(values)) < F.size(values), positions).otherwise(F.array())
 
 
 def _words_covered(starts: Column) -> Column:

@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from tallyhouse.llm import jobs
 from tallyhouse.llm.jobs_sql import QUALITY_RULE_VERDICTS
 from tallyhouse.llm.quality_rules import Rule, apply_quality_rules
@@ -21,6 +23,17 @@ def test_counts_by_hand(spark):
     assert stutter.n_repeat_words == 6
 
 
+def test_colliding_hashes_make_no_repeat(spark, monkeypatch):
+    monkeypatch.setattr(F, "xxhash64", lambda *_: F.lit(0))
+    texts = ["a b c d e f x a b c d e f y", "a b c d e f g", "ab c d e f a bc d e f"]
+    assert [row.n_repeat_words for row in verdicts(spark, texts)] == [12, 0, 0]
+
+
+def test_only_ascii_white_space_parts_words(spark):
+    (row,) = verdicts(spark, ["a\tb\nc\x0bd\x0ce\rf g\xa0h\x85i\u2003j\x1ck"])
+    assert (row.n_words, row.word_chars) == (7, 15)
+
+
 def test_base_test_at_its_bounds(spark):
     def with_repeat(words: int) -> str:
         return " ".join(["the b c d e", *(f"word{n}" for n in range(words - 10)), "the b c d e"])
