@@ -1,4 +1,9 @@
-"""The stages of the corpus pipeline. All but the last keep the columns of their input."""
+"""The stages of the corpus pipeline.
+
+All but the last keep the columns of their input, and extra columns pass through unchanged even if
+an operator has a result of the same name. Texts of any length are processed whole, ids may be null
+or repeated, and an empty table gives an empty table.
+"""
 
 from __future__ import annotations
 
@@ -20,7 +25,10 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Remove each source's boilerplate lines, update `n_chars`, and drop texts left blank."""
+    """Remove each source's boilerplate lines, update `n_chars`, and drop null and blank texts.
+
+    Every row counts as a page, so copies that make up over a tenth of their source lose all lines.
+    """
     cleaned = remove_boilerplate_lines(_enclosed(docs), F.col("source"))
     kept = _opened(cleaned.where(strip(F.col("kept_text")) != ""), "kept_text")
     return kept.withColumn("n_chars", F.length("text").cast("bigint"))
