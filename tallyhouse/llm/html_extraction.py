@@ -23,9 +23,10 @@ def extract_visible_text(pages: DataFrame, *, html: str = "html") -> DataFrame:
       style sheets are not fetched. Drawings give no text, and formulas only their symbols.
     - Blocks start a line, and a blank line sets off paragraphs, headings, lists and tables. White
       space collapses except in preformatted text.
-    - List items get a dash or their number and are indented by depth. Table cells are padded into
-      columns, row and column spans included, for the first 400 characters of a line. In a row of
-      over 20 lines, as when a table frames a whole page, the cells follow one another instead.
+    - List items get a dash, or their number, letter or Roman numeral, and are indented by depth.
+    - Table cells are padded into columns, row and column spans included, for the first 400
+      characters of a line. In a row of over 20 lines, as when a table frames a whole page, the
+      cells follow one another instead.
 
     Menus and footers are visible and so stay; `line_dedup` removes them. Any string is a page:
     broken or cut-off markup gives the text that it has, and null or empty html the empty text.

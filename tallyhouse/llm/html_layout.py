@@ -35,6 +35,9 @@ _WIDEST_COLUMN, _WIDEST_TABLE = 80, 400
 # A row with more lines lays out a page rather than data, and its cells are read one after another.
 _TALLEST_ROW = 20
 _MAX_SPAN = 100
+# The Roman numerals for the digits 0 to 9, and what their letters become in each decimal place.
+_ROMAN_DIGITS = ("", "i", "ii", "iii", "iv", "v", "vi", "vii", "viii", "ix")
+_ROMAN_PLACES = [str.maketrans("ivx", letters) for letters in ("m--", "cdm", "xlc", "ivx")]
 
 
 class _Style(NamedTuple):
@@ -52,6 +55,21 @@ class _Cell(NamedTuple):
     lines: list[str]
 
 
+class _Numbering:
+    """The markers of an ordered list's items, by its `start`, `reversed` and `type`."""
+
+    def __init__(self, holder: Element) -> None:
+        items = sum(getattr(node, "tag", None) == "li" for node in holder.children)
+        self._step, first = (1, 1) if holder.get("reversed") is None else (-1, items)
+        self._next, self._kind = _integer(holder, "start", first), holder.get("type") or "1"
+
+    def marker(self, item: Element) -> str:
+        number = _integer(item, "value", self._next)
+        self._next = number + self._step
+        numeral = _numeral(number, self._kind.lower())
+        return f"{numeral.upper() if self._kind.isupper() else numeral}. "
+
+
 class _Flow:
     """Lines under construction. Breaks and spaces wait until text follows, so they collapse."""
 
@@ -109,9 +127,9 @@ def _boxed(nodes: list[Element | str], style: _Style) -> str:
 
 
 def _lay_out(
-    flow: _Flow, nodes: list[Element | str], style: _Style, number: int | None = None
+    flow: _Flow, nodes: list[Element | str], style: _Style, numbering: _Numbering | None = None
 ) -> None:
-    """Add sibling nodes to a flow. In an ordered list, `number` is that of the first item."""
+    """Add sibling nodes to a flow. Items get a bullet unless their list has a `numbering`."""
     for node in nodes:
         if isinstance(node, str):
             if style.visible and style.preformatted:
@@ -122,9 +140,7 @@ def _lay_out(
             breaks, inner = look
             flow.separate(breaks)
             if node.tag == "li" and breaks:
-                if number is not None:
-                    number = _integer(node, "value", number) + 1
-                marker = _BULLET if number is None else f"{number - 1}. "
+                marker = numbering.marker(node) if numbering else _BULLET
                 _hang(flow, marker, _boxed(node.children, inner._replace(in_item=True)))
             else:
                 _lay_out_element(flow, node, inner)
@@ -145,7 +161,7 @@ def _lay_out_element(flow: _Flow, element: Element, style: _Style) -> None:
     elif tag in _PREFORMATTED and children and isinstance(children[0], str):
         _lay_out(flow, [children[0].removeprefix("\n"), *children[1:]], style)
     else:
-        _lay_out(flow, children, style, _integer(element, "start", 1) if tag == "ol" else None)
+        _lay_out(flow, children, style, _Numbering(element) if tag == "ol" else None)
 
 
 def _look(element: Element, style: _Style) -> tuple[int, _Style] | None:
@@ -173,6 +189,17 @@ def _look(element: Element, style: _Style) -> tuple[int, _Style] | None:
     return breaks, style
 
 
+def _numeral(number: int, kind: str) -> str:
+    """A number in letters (kind a) or Roman numerals (kind i) if it has that form, else digits."""
+    if kind == "a" and number > 0:
+        higher, letter = divmod(number - 1, 26)
+        return (_numeral(higher, kind) if higher else "") + chr(ord("a") + letter)
+    if kind == "i" and 0 < number < 4000:
+        places = zip(f"{number:04}", _ROMAN_PLACES)
+        return "".join(_ROMAN_DIGITS[int(digit)].translate(place) for digit, place in places)
+    return str(number)
+
+
 def _hang(flow: _Flow, marker: str, text: str) -> None:
     """Write a text after a marker, with its further lines indented to match."""
     if text:

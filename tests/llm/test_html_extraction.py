@@ -19,6 +19,9 @@ LAYOUTS = {
     "<ul><li>a<li>b<ol start=9><li>c<br>d<li>e<li value=3>f</ol><li>g</ul>": (
         "- a\n- b\n  9. c\n     d\n  10. e\n  3. f\n- g"
     ),
+    "<ol type=a start=26><li>x<li>y<li value=0>z</ol>": "z. x\naa. y\n0. z",
+    "<ol type=I start=1994><li>x<li value=4000>y</ol>": "MCMXCIV. x\n4000. y",
+    "<ol reversed type=i><li>x<li>y<li>z</ol>": "iii. x\nii. y\ni. z",
     "<dl><dt>term<dd>sense<dt>next</dl><blockquote>q</blockquote>": "term\n  sense\nnext\n\n  q",
     "<h1>a<h2>b</h2>c": "a\n\nb\n\nc",
     "<h1><b>a</h2>b": "a\n\nb",
