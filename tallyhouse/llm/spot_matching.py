@@ -156,15 +156,11 @@ def _verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
 def _components(links: DataFrame) -> DataFrame:
     """(node, group) for the ends of links (a, b), where the group is one node of the component.
 
-    In each round every node merges into its neighbour of the lowest hash, which shrinks any graph
-    by a constant factor. The merges are then followed back from the last round.
+    Nodes merge round by round until no link is left, and the merges are then followed back.
     """
     merges = []
     for seed in count():
-        arcs = links.select(F.explode(F.array("a", "b")).alias("node"), "a", "b")
-        ends = [F.struct(F.xxhash64(end, F.lit(seed)), F.col(end).alias("end")) for end in "ab"]
-        lowest = F.min(F.least(*ends))["end"]
-        merges.append(settle(arcs.groupBy("node").agg(lowest.alias("group")), "merges"))
+        merges.append(settle(_merges(links, seed), "merges"))
         moved = links.join(merges[-1].toDF("a", "x"), "a").join(merges[-1].toDF("b", "y"), "b")
         apart = moved.where("x != y").selectExpr("least(x, y) as a", "greatest(x, y) as b")
         links = settle(apart.distinct(), "links")
@@ -175,3 +171,17 @@ def _components(links: DataFrame) -> DataFrame:
         followed = merge.join(groups.toDF("group", "final"), "group", "left")
         groups = settle(followed.selectExpr("node", "coalesce(final, group) as group"), "groups")
     return groups
+
+
+def _merges(links: DataFrame, seed: int) -> DataFrame:
+    """(node, group), where the group is the node's neighbour of the lowest hash.
+
+    With an odd seed a node counts as its own neighbour, which shrinks any graph by a constant
+    factor. With an even seed it does not, so all the near copies around one head merge at once.
+    """
+    arcs = links.union(links.select("b", "a")).toDF("node", "other")
+    choices = [
+        F.struct(F.xxhash64(end, F.lit(seed)).alias("hash"), F.col(end).alias("end"))
+        for end in (("other", "node") if seed % 2 else ("other",))
+    ]
+    return arcs.groupBy("node").agg(F.min(F.array_min(F.array(*choices)))["end"].alias("group"))

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import re
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -109,6 +110,15 @@ def test_pages_on_one_template_are_not_paired_with_each_other(spark, monkeypatch
     assert sum(compared) < 3 * len(texts)
 
 
+def test_stars_of_any_size_merge_in_two_rounds(spark):
+    stars = spark.range(3, 30_003).selectExpr("id % 3 as a", "id as b")
+    with patch.object(spot_matching, "_merges", wraps=spot_matching._merges) as merges:
+        groups = spot_matching._components(stars)
+    sizes = groups.groupBy(F.col("node") % 3, "group").count().collect()
+    assert merges.call_count == 2
+    assert [size for *_, size in sizes] == [10_001] * 3 and len({row.group for row in sizes}) == 3
+
+
 def test_empty_table(spark):
     assert fingerprint_documents(documents(spark, [])).collect() == []
     assert spot_signature_groups(documents(spark, [])).collect() == []
