@@ -28,6 +28,7 @@ def remove_boilerplate_lines(
     *,
     max_ratio: float = BOILERPLATE_RATIO,
     min_pages: int = MIN_PAGES,
+    spare_one_copy: bool = False,
     text: str = "text",
     identifier: str = "doc_id",
 ) -> DataFrame:
@@ -42,6 +43,11 @@ def remove_boilerplate_lines(
     so a page without boilerplate is unchanged. Every row is a page, repeated rows and null or empty
     texts too, and the pages of a null site form one site.
 
+    Enough copies of one text make all its lines frequent. With `spare_one_copy`, of a site's copies
+    that would lose every line, the one with the lowest id loses only what is boilerplate with them
+    counted as one page, and nothing if that is still every line. Null ids come last, and rows equal
+    in both id and text fare alike.
+
     Only hashes of lines are shuffled, and they are counted before they are, so neither a huge site
     nor a line on all of its pages burdens one task.
     """
@@ -51,22 +57,28 @@ def remove_boilerplate_lines(
     hashes = F.transform(
         _lines(content), lambda line: F.when(strip(line) != "", F.xxhash64(strip(line)))
     )
-    hashed = pages.select(key.alias("key"), site_hash.alias("site"), hashes.alias("hashes"))
+    ids = [F.col(identifier).alias("id")] if spare_one_copy else []
+    hashed = pages.select(key.alias("key"), site_hash.alias("site"), hashes.alias("hashes"), *ids)
     hashed = settle(hashed, "line-hashes")
+    boilerplate = _boilerplate(hashed, max_ratio, min_pages)
 
     lines = hashed.select("key", "site", F.posexplode("hashes").alias("position", "line"))
-    dropped = lines.join(_boilerplate(hashed, max_ratio, min_pages), ["site", "line"], "left_semi")
+    dropped = lines.join(boilerplate, ["site", "line"], "left_semi")
     by_page = dropped.groupBy("key").agg(F.collect_set("position").alias("positions"))
+    by_page = settle(by_page, "dropped-lines")
+    if spare_one_copy:
+        spared = _spared_copies(hashed, by_page, boilerplate, max_ratio, min_pages)
+        by_page = by_page.join(spared, "key", "left_anti").unionByName(spared)
     return with_findings(
         pages,
         key,
-        settle(by_page, "dropped-lines"),
+        by_page,
         lambda found: let(_lines(content), partial(_without_lines, found["positions"])),
     )
 
 
 def _boilerplate(hashed: DataFrame, max_ratio: float, min_pages: int) -> DataFrame:
-    """The (site, line) hashes that are too frequent."""
+    """The (site, line) hashes that are too frequent, with their `pages` and `site_pages`."""
     totals = hashed.groupBy("site").agg(F.count("*").alias("site_pages"))
     recurring = (
         hashed.select("site", F.explode(F.array_distinct(F.array_compact("hashes"))).alias("line"))
@@ -76,8 +88,32 @@ def _boilerplate(hashed: DataFrame, max_ratio: float, min_pages: int) -> DataFra
     )
     # With the totals written, Spark broadcasts them if they are few and else splits a huge site.
     ratios = recurring.join(settle(totals, "sites"), "site")
-    frequent = ratios.where(F.col("pages") / F.col("site_pages") > max_ratio)
-    return settle(frequent.select("site", "line"), "boilerplate")
+    frequent = ratios.where(_is_frequent(F.col("pages"), F.col("site_pages"), max_ratio, min_pages))
+    return settle(frequent, "boilerplate")
+
+
+def _spared_copies(
+    hashed: DataFrame, by_page: DataFrame, boilerplate: DataFrame, max_ratio: float, min_pages: int
+) -> DataFrame:
+    """The `key` of the first of each group of emptied copies, and the `positions` that it loses."""
+    filled = F.array_compact("hashes")
+    emptied = hashed.join(by_page, "key").where(F.size("positions") == F.size(filled))
+    first = F.min(F.struct(F.isnull("id").alias("unnamed"), "id", "key", "hashes"))
+    lines = (
+        emptied.groupBy("site", F.xxhash64(filled))
+        .agg(first.alias("first"), F.count("*").alias("copies"))
+        .where("copies > 1")
+        .select("site", "copies", "first.key", F.posexplode("first.hashes").alias("at", "line"))
+    )
+    counted_once = (F.col(name) - F.col("copies") + 1 for name in ("pages", "site_pages"))
+    goes = _is_frequent(*counted_once, max_ratio, min_pages)
+    positions = F.when(~F.every(goes), F.collect_set(F.when(goes, F.col("at"))))
+    judged = lines.join(boilerplate, ["site", "line"])
+    return settle(judged.groupBy("key").agg(positions.alias("positions")), "spared-copies")
+
+
+def _is_frequent(pages: Column, site_pages: Column, max_ratio: float, min_pages: int) -> Column:
+    return (pages >= min_pages) & (pages / site_pages > max_ratio)
 
 
 def _lines(text: Column) -> Column:

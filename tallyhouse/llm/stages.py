@@ -11,7 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.columns import strip, text_of
-from tallyhouse.llm.jobs import END_OF_DOCUMENT, default_tokenizer, training_mixture
+from tallyhouse.llm.jobs import (
+    END_OF_DOCUMENT,
+    HOST_BOILERPLATE_RATIO,
+    default_tokenizer,
+    training_mixture,
+)
 from tallyhouse.llm.line_dedup import remove_boilerplate_lines
 from tallyhouse.llm.mixing import mix_to_targets
 from tallyhouse.llm.packing import pack_along_curve
@@ -27,9 +32,11 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Remove each source's boilerplate lines, update `n_chars`, and drop null and blank texts.
 
-    Every row counts as a page, so copies that make up over a tenth of their source lose all lines.
+    Every row counts as a page. Of copies so many that they would lose all lines, one text stays.
     """
-    cleaned = remove_boilerplate_lines(_enclosed(docs), F.col("source"))
+    cleaned = remove_boilerplate_lines(
+        _enclosed(docs), F.col("source"), max_ratio=HOST_BOILERPLATE_RATIO, spare_one_copy=True
+    )
     kept = _opened(cleaned.where(strip(F.col("kept_text")) != ""), "kept_text")
     return kept.withColumn("n_chars", F.length("text").cast("bigint"))
 

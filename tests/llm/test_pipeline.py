@@ -1,6 +1,9 @@
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
+from tallyhouse.llm.stages import strip_boilerplate
 from tallyhouse.llm.steps import settle
 from tests.llm.corpora import (
     CLASHING_NAMES,
@@ -36,6 +39,34 @@ def test_every_stage_takes_effect_and_keeps_the_columns(spark):
     assert bag(row[:1] for row in pieces if row.start == 0) == bag(row[:1] for row in mixed)
 
 
+def stripped(spark, texts):
+    docs = documents(spark, texts).withColumn("source", F.lit("web"))
+    return bag(strip_boilerplate(spark, docs, "unused").select("doc_id", "text").collect())
+
+
+def test_a_line_on_over_a_fiftieth_of_a_source_goes(spark):
+    # Made-up articles: five of 200 have a banner, and four a quotation.
+    articles = [(n, prose(n) + "\nAs they say" * (n < 4)) for n in range(200)]
+    texts = [(n, "Accept our cookies\n" * (n < 5) + text) for n, text in articles]
+    assert stripped(spark, texts) == bag(articles)
+
+
+def test_one_of_many_copies_keeps_its_text_but_not_the_banner(spark):
+    # Made-up articles under one banner, many copies of one more, and a page of the banner alone.
+    articles = [(n, prose(n)) for n in range(20)]
+    copies = [(n, prose(50)) for n in (None, *range(59, 49, -1))] + [(60, prose(50) + " \n")]
+    texts = [(n, f"Accept our cookies\n{text}") for n, text in articles + copies]
+    texts.append((70, "Accept our cookies"))
+    assert stripped(spark, texts) == bag([*articles, (50, prose(50))])
+
+
+def test_one_copy_stays_whole_if_other_pages_repeat_all_its_lines(spark):
+    comments = [(n, prose(n, 20)) for n in range(5)]
+    texts = [(n, f"{prose(50)}\n{text}") for n, text in comments]
+    copies = [(50, prose(50)), (51, prose(50))]
+    assert stripped(spark, texts + copies) == bag([*comments, copies[0]])
+
+
 def test_empty_table(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
