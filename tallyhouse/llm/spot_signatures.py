@@ -20,6 +20,8 @@ from tallyhouse.llm.stop_words import ARTICLES_AND_COPULAS, STOP_WORDS
 MIN_LIKENESS = 0.8
 
 _NOT_IN_WORDS = r"[^\p{L}\p{N}\p{M}]+"
+# Prose has a chain for every five to ten words. With one for this many, a text is more like a list.
+_SPARSE_WORDS_PER_CHAIN = 20
 # Bounds that only prune are loosened by this much, so that rounding never loses a match.
 _SLACK = 1e-9
 
@@ -37,13 +39,14 @@ class Spots:
         """The sorted set of a text's signatures, as 64-bit hashes.
 
         Words are runs of letters and digits in lower case. A chain that the end of the text cuts
-        short counts if it has a word. The first word is always an anchor, and in a text without
-        any other chain, such as a table, every word is. Only a text without words has no signature.
+        short counts if it has a word. The first word is always an anchor, and in a text with very
+        few chains for its length, such as a table, every word is. Only a text without words has no
+        signature.
         """
 
         def of_words(words: Column) -> Column:
             def completed(chains: Column) -> Column:
-                count = F.when(F.size(chains) > 0, 1).otherwise(F.size(words))
+                count = F.when(_too_few(chains, words), F.size(words)).otherwise(1)
                 return F.concat(chains, self._openings(words, count))
 
             return let(self._anchored(words), completed)
@@ -114,3 +117,11 @@ def is_match(left: Column, right: Column, threshold: float = MIN_LIKENESS) -> Co
     sizes = F.size(left), F.size(right)
     possible = F.least(*sizes) >= min_overlap(*sizes, threshold)
     return F.when(possible, likeness(left, right) >= threshold).otherwise(False)
+
+
+def _too_few(chains: Column, words: Column) -> Column:
+    """Whether chains are too sparse to describe a text, counting with or without repeats."""
+    in_all = F.size(chains) * _SPARSE_WORDS_PER_CHAIN <= F.size(words)
+    reach = F.size(F.array_distinct(chains)) * _SPARSE_WORDS_PER_CHAIN
+    # The first comparison spares prose the search for its distinct words.
+    return in_all | ((reach <= F.size(words)) & (reach <= F.size(F.array_distinct(words))))

@@ -24,14 +24,15 @@ from tests.llm.corpora import (
 
 def plain_signatures(text: str | None, spots: Spots = Spots()) -> set[tuple[str, ...]]:
     words = re.findall(r"[^\W_]+", (text or "").lower())
-    skipped, found = {*spots.stop_words, *spots.anchors}, set()
+    skipped, found = {*spots.stop_words, *spots.anchors}, []
     for at, word in enumerate(words):
         if word in spots.anchors:
             content = [later for later in words[at + 1 : at + 200] if later not in skipped]
             if chain := content[spots.distance - 1 :: spots.distance][: spots.chain_length]:
-                found.add((word, *chain))
-    openings = range(1 if found else len(words))
-    return found | {tuple(words[at : at + spots.chain_length + 1]) for at in openings}
+                found.append((word, *chain))
+    is_sparse = 20 * len(found) <= len(words) or 20 * len(set(found)) <= len(set(words))
+    openings = range(len(words) if is_sparse else 1)
+    return set(found) | {tuple(words[at : at + spots.chain_length + 1]) for at in openings}
 
 
 def jaccard(left: set, right: set) -> float:
@@ -71,6 +72,22 @@ def test_likeness_is_the_jaccard_of_the_chains(spark, spots):
     assert expected[0] > 0.8 > expected[1] > expected[2]
 
 
+def test_stray_anchors_do_not_hide_the_rest_of_a_list(spark):
+    parts = [f"part{number}" for number in range(300)]
+    tables = [
+        ("size a", parts[:100], parts[100:200], parts[200:]),
+        ("size a big box " * 30, parts[:100], parts[100:200], parts[200:]),
+        ("size a", ["0", "1"] * 50, ["2", "3"] * 50, ["4", "5"] * 50),
+    ]
+    pairs = [
+        tuple(" ".join([head, *shared, *end]) for end in ends) for head, shared, *ends in tables
+    ]
+    sets = [Spots().signatures(F.col(name)) for name in "ab"]
+    frame = local_frame(spark, pairs, "a string, b string")
+    found = frame.select(F.size(sets[0]), likeness(*sets)).collect()
+    assert found[0][0] == 202 and all(0.2 < value < 0.5 for _, value in found)
+
+
 def test_fingerprints_of_odd_rows(spark):
     signed = fingerprint_documents(with_clashing_columns(documents(spark, odd_texts())))
     rows = signed.collect()
