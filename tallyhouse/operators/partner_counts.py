@@ -17,8 +17,10 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyhouse.runtime.tuning import ship_with_tasks, shuffle_width
 
@@ -30,12 +32,17 @@ PAIRS_PER_BLOCK = 4_000_000
 TILES_PER_ITEM = 8192
 
 _PAIRS_PER_SORT = 250_000
-_TRAITS = [("item", "i8"), ("support", "i8"), ("circle", "i8"), ("giants", "i4")]
-_PARTNER = np.dtype(_TRAITS)
+_PARTNER = {"item": pa.int64(), "support": pa.int64(), "circle": pa.int64(), "giants": pa.int32()}
 # An anchor is an item whose partners are wanted. It opens a list or shares the one before it.
-_ANCHOR = np.dtype([*_TRAITS, ("is_split", "?"), ("opens_list", "?"), ("list_length", "i4")])
-
-_PARCELS = "block int, anchors binary, partners binary"
+_ANCHOR = {**_PARTNER, "is_split": pa.bool_(), "opens_list": pa.bool_(), "list_length": pa.int32()}
+
+_PARCELS = pa.schema(
+    [
+        ("block", pa.int32()),
+        *((f"anchor_{name}", pa.list_(kind)) for name, kind in _ANCHOR.items()),
+        *((f"partner_{name}", pa.list_(kind)) for name, kind in _PARTNER.items()),
+    ]
+)
 _COUNTS = ("a", "support_a", "b", "support_b", "circle_a", "circle_b", "shared")
 
 Columns = dict[str, np.ndarray]
@@ -61,7 +68,7 @@ def closest_partners(entries: DataFrame, pair_count: float, size: int) -> DataFr
             "pmod(tile + least(step, 0), tiles) * tiles + abs(step) as cell",
             "step >= 0 as is_anchor",
             "step <= 0 as is_partner",
-            *_PARTNER.names,
+            *_PARTNER,
             f"tiles_met > {TILES_PER_ITEM} as is_split",
             f"int(pmod(hash(item) + {salt}, {blocks})) as block",
         )
@@ -71,51 +78,47 @@ def closest_partners(entries: DataFrame, pair_count: float, size: int) -> DataFr
         cells.withColumn("bundle", F.pmod(F.hash("basket", "cell"), F.lit(blocks)))
         .repartitionById(tasks, "bundle")
         .groupBy("bundle")
-        .applyInArrow(lambda bundle: _pack_for_blocks(bundle), _PARCELS)
+        .applyInArrow(lambda bundle: _lists_for_blocks(bundle), from_arrow_schema(_PARCELS))
         .repartitionById(tasks, "block")
         .groupBy("block")
         .applyInArrow(lambda parcels: _count_block(parcels, size), counts)
     )
 
 
-def _pack_for_blocks(bundle: pa.Table) -> pa.Table:
+def _lists_for_blocks(bundle: pa.Table) -> pa.Table:
     """One parcel per block, with its anchors in some whole cells and those cells' partner lists."""
     bundle = bundle.sort_by([("basket", "ascending"), ("cell", "ascending")])
     rows = {name: bundle[name].to_numpy() for name in bundle.column_names}
     cell = np.cumsum(_opens_run(rows["basket"]) | _opens_run(rows["cell"])) - 1
-    partners = np.rec.fromarrays([rows[name] for name in _PARTNER.names], _PARTNER)
-    partners = partners[rows["is_partner"]]
-    lengths = np.bincount(cell[rows["is_partner"]], minlength=cell[-1] + 1)
+    partners = np.flatnonzero(rows["is_partner"])
+    lengths = np.bincount(cell[partners], minlength=cell[-1] + 1)
 
     chosen = np.flatnonzero(rows["is_anchor"])
     chosen = chosen[np.argsort(rows["block"][chosen], kind="stable")]
     block, cell = rows["block"][chosen], cell[chosen]
     opens_list = _opens_run(block) | _opens_run(cell)
-    traits = [rows[name][chosen] for name in (*_PARTNER.names, "is_split")]
-    anchors = np.rec.fromarrays([*traits, opens_list, lengths[cell]], _ANCHOR)
+    anchors = {name: rows[name][chosen] for name in (*_PARTNER, "is_split")}
+    anchors |= {"opens_list": opens_list, "list_length": lengths[cell]}
     sent = lengths[cell] * opens_list
     lists = partners.take(_ranges(np.cumsum(lengths)[cell], sent))
 
     firsts = np.flatnonzero(_opens_run(block))
-    return pa.table(
-        {
-            "block": block[firsts],
-            "anchors": _cut_into_bytes(anchors, firsts),
-            "partners": _cut_into_bytes(lists, (np.cumsum(sent) - sent)[firsts]),
-        }
-    )
+    starts = (np.cumsum(sent) - sent)[firsts]
+    columns = [
+        pa.array(block[firsts]),
+        *(_cut_into_arrays(anchors[name], firsts) for name in _ANCHOR),
+        *(_cut_into_arrays(rows[name][lists], starts) for name in _PARTNER),
+    ]
+    return pa.table(columns, _PARCELS.names).cast(_PARCELS)
 
 
-def _cut_into_bytes(records: np.ndarray, starts: np.ndarray) -> pa.Array:
-    """Runs of records as binary values, which Spark shuffles far faster than nested lists."""
-    offsets = (np.append(starts, len(records)) * records.itemsize).astype(np.int32)
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(records.tobytes())]
-    return pa.Array.from_buffers(pa.binary(), len(starts), buffers)
+def _cut_into_arrays(values: np.ndarray, starts: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(np.append(starts, len(values)), pa.int32()), values)
 
 
 def _count_block(parcels: pa.Table, size: int) -> pa.Table:
-    anchors = np.frombuffer(b"".join(parcels["anchors"].to_pylist()), _ANCHOR)
-    partners = np.frombuffer(b"".join(parcels["partners"].to_pylist()), _PARTNER)
+    anchors = {name: pc.list_flatten(parcels[f"anchor_{name}"]).to_numpy() for name in _ANCHOR}
+    partners = {name: pc.list_flatten(parcels[f"partner_{name}"]).to_numpy() for name in _PARTNER}
     lengths = anchors["list_length"]
     ends = np.cumsum(lengths * anchors["opens_list"])
     own, own_codes = _distinct(anchors)
@@ -143,13 +146,13 @@ def _count_block(parcels: pa.Table, size: int) -> pa.Table:
     return pa.concat_tables(count(np.flatnonzero(turn == number)) for number in range(turns))
 
 
-def _distinct(members: np.ndarray) -> tuple[Columns, np.ndarray]:
+def _distinct(members: Columns) -> tuple[Columns, np.ndarray]:
     """The traits of the different items, and each member's place among them."""
     encoded = pa.array(members["item"]).dictionary_encode()
     codes = encoded.indices.to_numpy().astype(np.int64)
     examples = np.empty(len(encoded.dictionary), np.int64)
     examples[codes] = np.arange(len(codes))
-    return {name: members[name][examples] for name in members.dtype.names}, codes
+    return {name: values[examples] for name, values in members.items()}, codes
 
 
 def _may_be_among_best(

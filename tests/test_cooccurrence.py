@@ -82,6 +82,14 @@ def test_an_item_in_every_basket_is_counted_in_parts_that_add_up(spark):
     ]
 
 
+def test_partner_lists_are_shuffled_as_typed_arrays(spark):
+    rows = spark.range(6).selectExpr("id div 3 as cart", "int(id % 4) as article")
+    nearest = Baskets.of(rows, "cart", "article").nearest(1)
+    plan = nearest._jdf.queryExecution().analyzed().toJSON()
+    assert '"elementType":"long"' in plan and '"binary"' not in plan
+    assert rows_of(nearest.select("a", "b")) == [(0, 1), (1, 0), (2, 0), (3, 0)]
+
+
 def test_tiles_may_be_empty_and_ids_extreme(spark):
     low, high = -(2**63), 2**63 - 1
     contents = {1: [low, 0, 7, high], 2: [low, high], 3: [7]}
