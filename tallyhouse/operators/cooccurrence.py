@@ -122,8 +122,7 @@ class Baskets:
         items = materialize(items, "items")
 
         pair_count = self.sizes.where(~in_giant).agg(or_zero(F.sum(F.pow("size", 2)))).first()[0]
-        counts = closest_partners(entries.where(~in_giant).join(items, "item"), pair_count, size)
-        counts = counts.groupBy(*_PAIR, "circle_a", "circle_b").agg(F.sum("shared").alias("shared"))
+        counts = closest_partners(entries.where(~in_giant), items, pair_count, size)
         if largest > limit:
             counts = self._with_giants(counts, entries.where(in_giant), items, size)
         scored = counts.select(*_PAIR, "shared", _closeness().alias("closeness"))

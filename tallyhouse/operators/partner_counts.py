@@ -1,11 +1,15 @@
 """Count the baskets that items share, without shuffling a row per pair.
 
-This is a sparse matrix product taken row by row (Gustavson, 1978). Items are hashed into blocks of
-bounded work. One shuffle gathers each basket, and a second sends it, as a list, to the blocks of
-its items. A block then holds all partners of its items, and passes on only the counts that matter.
+This is a sparse matrix product taken row by row (Gustavson, 1978). One shuffle gathers each basket,
+and a second sends it, as a list, to each of its items, the anchors. Spark sorts the lists by
+anchor, so a task counts a few anchors at a time, and passes on only the counts that matter.
 
-No task has to hold a hot key. A wide basket travels as tiles, and the baskets of a very common item
-are dealt to many blocks, which pass on all their counts for Spark to add up.
+The lists hold numbers instead of ids. Items are numbered kind by kind, a kind being those with the
+same support and as many giants, so that a partner's number also tells how to score it.
+
+No task has to hold a hot key. A wide basket travels as tiles. A very common item is counted from
+the side of its ordinary partners. Only its meetings with other common items are its own to count;
+they are dealt to many parts, which pass on all their counts for Spark to add up.
 
 Giant baskets are left out of the count. Two items of one circle share all their giants, and any
 others at most as many as either has. A count is passed on if it could matter within those bounds.
@@ -14,51 +18,74 @@ others at most as many as either has. A count is passed on if it could matter wi
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable, Iterator
+from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
-from tallyhouse.runtime.tuning import ship_with_tasks, shuffle_width
+from tallyhouse.operators.relational import with_position
+from tallyhouse.runtime.tuning import fan_out, ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# The lists for this many pairs take at most 100 MB.
-PAIRS_PER_BLOCK = 4_000_000
-# An item that meets more tiles than this is counted in several blocks.
+# The lists for this many pairs take about 100 MB in the task that sorts them.
+PAIRS_PER_BLOCK = 16_000_000
+# An item that meets more tiles than this is common, and is counted in several parts.
 TILES_PER_ITEM = 8192
 
 _PAIRS_PER_SORT = 250_000
-_PARTNER = {"item": pa.int64(), "support": pa.int64(), "circle": pa.int64(), "giants": pa.int32()}
-# An anchor is an item whose partners are wanted. It opens a list or shares the one before it.
-_ANCHOR = {**_PARTNER, "is_split": pa.bool_(), "opens_list": pa.bool_(), "list_length": pa.int32()}
-
-_PARCELS = pa.schema(
-    [
-        ("block", pa.int32()),
-        *((f"anchor_{name}", pa.list_(kind)) for name, kind in _ANCHOR.items()),
-        *((f"partner_{name}", pa.list_(kind)) for name, kind in _PARTNER.items()),
-    ]
-)
-_COUNTS = ("a", "support_a", "b", "support_b", "circle_a", "circle_b", "shared")
+_NUMBER_BITS = 40
+_KIND = ("is_common", "giants", "support")
 
 Columns = dict[str, np.ndarray]
 
 
-def closest_partners(entries: DataFrame, pair_count: float, size: int) -> DataFrame:
+def closest_partners(
+    entries: DataFrame, items: DataFrame, pair_count: float, size: int
+) -> DataFrame:
     """Counts for at least the `size` partners b with the highest cosine, for every item a.
 
-    `entries` has basket, tiles, item, support, circle, giants and tiles_met, and forms at most
-    `pair_count` ordered pairs. The `shared` of a pair is to be added up over its rows.
+    `entries` has basket, tiles and item, and forms at most `pair_count` ordered pairs. `items` has
+    item, support, circle, giants and tiles_met. A pair has `shared`, and both supports and circles.
+    """
+    numbered, kinds = _numbered(items.where("tiles_met > 0"))
+    blocks = math.ceil(pair_count / PAIRS_PER_BLOCK)
+    lists = _partner_lists(entries.join(numbered, "item"), blocks)
+    counts = (
+        fan_out(lists, "anchor", "part", at_least=blocks)
+        .sortWithinPartitions("anchor", "part")
+        .mapInArrow(
+            partial(_count_lists, kinds, size), "number_a bigint, number_b bigint, shared bigint"
+        )
+    )
+    for side in "ba":
+        traits = (f"{name} as {name}_{side}" for name in ("number", "support", "circle"))
+        named = numbered.selectExpr(f"bigint(item) as {side}", *traits)
+        counts = counts.join(named, f"number_{side}")
+    pairs = counts.groupBy(counts.drop("shared").columns)
+    return pairs.agg(F.sum("shared").alias("shared")).drop("number_a", "number_b")
+
+
+def _numbered(items: DataFrame) -> tuple[DataFrame, Columns]:
+    """The items with a number that ascends by kind and then by id, and each kind's last number.
+
+    Kinds are few, since it takes n * n / 2 entries to make n different supports.
     """
-    spark = entries.sparkSession
-    needed = max(math.ceil(pair_count / PAIRS_PER_BLOCK), spark.sparkContext.defaultParallelism)
-    tasks = min(needed, shuffle_width(spark))
-    blocks = math.ceil(needed / tasks) * tasks
-    salt = f"pmod(xxhash64(basket), ceil(tiles_met / {TILES_PER_ITEM}))"
+    marked = items.withColumn("is_common", F.col("tiles_met") > TILES_PER_ITEM)
+    placed = with_position(marked, *_KIND, "item")
+    ends = placed.groupBy(*_KIND).agg(F.max("position").alias("last")).select("last", *_KIND)
+    kinds = dict(zip(ends.columns, np.array(sorted(ends.collect()), np.int64).reshape(-1, 4).T))
+    narrowest = "int" if kinds["last"].max(initial=0) < 2**31 else "bigint"
+    return placed.withColumn("number", F.col("position").cast(narrowest)), kinds
+
+
+def _partner_lists(entries: DataFrame, blocks: int) -> DataFrame:
+    """A row per anchor and tile that it meets: partners, and the circles of those in giants."""
     # A cell sets one tile's items as anchors against another's, or its own, as partners.
     cells = (
         entries.withColumn("tile", F.expr("pmod(xxhash64(item), tiles)"))
@@ -66,119 +93,128 @@ def closest_partners(entries: DataFrame, pair_count: float, size: int) -> DataFr
         .selectExpr(
             "basket",
             "pmod(tile + least(step, 0), tiles) * tiles + abs(step) as cell",
-            "step >= 0 as is_anchor",
-            "step <= 0 as is_partner",
-            *_PARTNER,
-            f"tiles_met > {TILES_PER_ITEM} as is_split",
-            f"int(pmod(hash(item) + {salt}, {blocks})) as block",
+            "step",
+            "is_common",
+            f"pmod(xxhash64(basket), ceil(tiles_met / {TILES_PER_ITEM})) as part",
+            "if(giants > 0, circle, null) as circle",
+            "number",
         )
     )
-    counts = ", ".join(f"{name} bigint" for name in _COUNTS)
+    members = F.collect_list(F.struct(*cells.drop("basket", "cell").columns))
     return (
-        cells.withColumn("bundle", F.pmod(F.hash("basket", "cell"), F.lit(blocks)))
-        .repartitionById(tasks, "bundle")
-        .groupBy("bundle")
-        .applyInArrow(lambda bundle: _lists_for_blocks(bundle), from_arrow_schema(_PARCELS))
-        .repartitionById(tasks, "block")
-        .groupBy("block")
-        .applyInArrow(lambda parcels: _count_block(parcels, size), counts)
+        fan_out(cells, "basket", "cell", at_least=blocks)
+        .groupBy("basket", "cell")
+        .agg(members.alias("members"))
+        .withColumn("every", F.expr("filter(members, x -> x.step <= 0)"))
+        .withColumn("common", F.expr("filter(every, x -> x.is_common)"))
+        .selectExpr(
+            "filter(members, x -> x.step >= 0) as anchors",
+            *(f"{name}.number as {name}_numbers" for name in ("every", "common")),
+            *(f"array_compact({name}.circle) as {name}_circles" for name in ("every", "common")),
+        )
+        .select("*", F.inline("anchors"))
+        .selectExpr(
+            "number as anchor",
+            "part",
+            "coalesce(circle, 0) as circle",
+            "if(is_common, common_numbers, every_numbers) as partners",
+            "if(is_common, common_circles, every_circles) as circles",
+        )
     )
 
 
-def _lists_for_blocks(bundle: pa.Table) -> pa.Table:
-    """One parcel per block, with its anchors in some whole cells and those cells' partner lists."""
-    bundle = bundle.sort_by([("basket", "ascending"), ("cell", "ascending")])
-    rows = {name: bundle[name].to_numpy() for name in bundle.column_names}
-    cell = np.cumsum(_opens_run(rows["basket"]) | _opens_run(rows["cell"])) - 1
-    partners = np.flatnonzero(rows["is_partner"])
-    lengths = np.bincount(cell[partners], minlength=cell[-1] + 1)
-
-    chosen = np.flatnonzero(rows["is_anchor"])
-    chosen = chosen[np.argsort(rows["block"][chosen], kind="stable")]
-    block, cell = rows["block"][chosen], cell[chosen]
-    opens_list = _opens_run(block) | _opens_run(cell)
-    anchors = {name: rows[name][chosen] for name in (*_PARTNER, "is_split")}
-    anchors |= {"opens_list": opens_list, "list_length": lengths[cell]}
-    sent = lengths[cell] * opens_list
-    lists = partners.take(_ranges(np.cumsum(lengths)[cell], sent))
-
-    firsts = np.flatnonzero(_opens_run(block))
-    starts = (np.cumsum(sent) - sent)[firsts]
-    columns = [
-        pa.array(block[firsts]),
-        *(_cut_into_arrays(anchors[name], firsts) for name in _ANCHOR),
-        *(_cut_into_arrays(rows[name][lists], starts) for name in _PARTNER),
-    ]
-    return pa.table(columns, _PARCELS.names).cast(_PARCELS)
-
-
-def _cut_into_arrays(values: np.ndarray, starts: np.ndarray) -> pa.Array:
-    return pa.ListArray.from_arrays(pa.array(np.append(starts, len(values)), pa.int32()), values)
-
-
-def _count_block(parcels: pa.Table, size: int) -> pa.Table:
-    anchors = {name: pc.list_flatten(parcels[f"anchor_{name}"]).to_numpy() for name in _ANCHOR}
-    partners = {name: pc.list_flatten(parcels[f"partner_{name}"]).to_numpy() for name in _PARTNER}
-    lengths = anchors["list_length"]
-    ends = np.cumsum(lengths * anchors["opens_list"])
-    own, own_codes = _distinct(anchors)
-    others, other_codes = _distinct(partners)
-
-    def count(chosen: np.ndarray) -> pa.Table:
-        meetings = np.repeat(own_codes[chosen] << 32, lengths[chosen])
-        meetings |= other_codes[_ranges(ends[chosen], lengths[chosen])]
-        codes, shared = np.unique(meetings, return_counts=True)
-        a, b = codes >> 32, codes & 0xFFFFFFFF
-        is_other = own["item"][a] != others["item"][b]
-        most = np.minimum(own["giants"][a], others["giants"][b])
-        least = most * (own["circle"][a] == others["circle"][b])
-        bounds = (is_other * (shared + n) ** 2.0 / others["support"][b] for n in (least, most))
-        is_close = _may_be_among_best(a, *bounds, others["item"][b], size)
-        kept = np.flatnonzero(is_other & (is_close | own["is_split"][a]))
-        a, b = a[kept], b[kept]
-        sides = [own["item"][a], own["support"][a], others["item"][b], others["support"][b]]
-        circles = [own["circle"][a], others["circle"][b]]
-        return pa.table([*sides, *circles, shared[kept]], list(_COUNTS))
-
-    # A few anchors at a time keep the arrays small.
-    turns = lengths.sum() // _PAIRS_PER_SORT + 1
-    turn = own_codes % turns
-    return pa.concat_tables(count(np.flatnonzero(turn == number)) for number in range(turns))
-
-
-def _distinct(members: Columns) -> tuple[Columns, np.ndarray]:
-    """The traits of the different items, and each member's place among them."""
-    encoded = pa.array(members["item"]).dictionary_encode()
-    codes = encoded.indices.to_numpy().astype(np.int64)
-    examples = np.empty(len(encoded.dictionary), np.int64)
-    examples[codes] = np.arange(len(codes))
-    return {name: values[examples] for name, values in members.items()}, codes
+def _count_lists(
+    kinds: Columns, size: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for lists in _few_anchors(batches):
+        a, b, shared = _meetings(lists)
+        kind_a, kind_b = (np.searchsorted(kinds["last"], numbers) for numbers in (a, b))
+        least = most = np.minimum(kinds["giants"][kind_a], kinds["giants"][kind_b])
+        if most.any():
+            least = most * _share_circle(lists, kinds, a, b)
+        low, high = (shared + least) ** 2.0, (shared + most) ** 2.0
+
+        def best(rows: np.ndarray, owners: np.ndarray, partner_kinds: np.ndarray) -> np.ndarray:
+            kind = partner_kinds[rows]
+            bounds = (bound[rows] / kinds["support"][kind] for bound in (low, high))
+            return rows[_may_be_among_best(owners[rows], *bounds, kind, size)]
+
+        is_whole = kinds["is_common"][kind_a] == 0
+        kept = np.append(best(np.flatnonzero(is_whole), a, kind_b), np.flatnonzero(~is_whole))
+        mirrored = np.flatnonzero(is_whole & (kinds["is_common"][kind_b] == 1))
+        mirrored = best(mirrored[np.argsort(b[mirrored], kind="stable")], b, kind_a)
+        yield pa.record_batch(
+            {
+                "number_a": np.append(a[kept], b[mirrored]),
+                "number_b": np.append(b[kept], a[mirrored]),
+                "shared": np.append(shared[kept], shared[mirrored]),
+            }
+        )
+
+
+def _few_anchors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Regroup sorted lists into tables of one sort's worth, keeping each anchor's part whole."""
+    held = []
+    for batch in filter(len, batches):
+        lists = pa.Table.from_batches([*held, batch])
+        anchors, parts = lists["anchor"].to_numpy(), lists["part"].to_numpy()
+        firsts = np.flatnonzero(_opens_run(anchors) | _opens_run(parts))
+        weights = pc.list_value_length(lists["partners"]).to_numpy() + 1
+        cuts = firsts[_opens_run((np.cumsum(weights) - weights)[firsts] // _PAIRS_PER_SORT)]
+        yield from (lists.slice(start, stop - start) for start, stop in pairwise(cuts))
+        held = lists.slice(cuts[-1]).to_batches()
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _meetings(lists: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The different pairs of an anchor and another item, ascending, and how often each occurs."""
+    anchors, places = np.unique(lists["anchor"].to_numpy().astype(np.int64), return_inverse=True)
+    pairs = np.repeat(places << _NUMBER_BITS, pc.list_value_length(lists["partners"]).to_numpy())
+    pairs |= pc.list_flatten(lists["partners"]).to_numpy()
+    pairs, shared = np.unique(pairs, return_counts=True)
+    a, b = anchors[pairs >> _NUMBER_BITS], pairs & ((1 << _NUMBER_BITS) - 1)
+    is_other = a != b
+    return a[is_other], b[is_other], shared[is_other]
+
+
+def _share_circle(lists: pa.Table, kinds: Columns, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Whether two items lie in the same giants. It has a meaning only where both lie in some."""
+    partners = pc.list_flatten(lists["partners"]).to_numpy()
+    in_giants = partners[kinds["giants"][np.searchsorted(kinds["last"], partners)] > 0]
+    numbers, firsts = np.unique(np.append(lists["anchor"], in_giants), return_index=True)
+    circles = np.append(lists["circle"], pc.list_flatten(lists["circles"]))[firsts]
+    return np.equal(*(circles.take(np.searchsorted(numbers, x), mode="clip") for x in (a, b)))
 
 
 def _may_be_among_best(
-    groups: np.ndarray, low: np.ndarray, high: np.ndarray, ids: np.ndarray, size: int
+    owners: np.ndarray, low: np.ndarray, high: np.ndarray, kinds: np.ndarray, size: int
 ) -> np.ndarray:
-    """Of scores within bounds, mark all that `size` of their group do not surely beat.
+    """Of scores within bounds, the places of all that `size` of their owner's do not surely beat.
 
-    Groups ascend, and ties go to the lower id. Sorting on several keys is slow, so one sort of
-    rounded scores first discards all but the best. Floats from zero up sort like their bits.
+    Rows ascend by owner, kind and id. Ties go to the lower id, which shows only within a kind.
+    Sorting on several keys is slow, so one sort of rounded scores first discards all but the best.
+    Floats from zero up sort like their bits.
     """
+    groups = np.cumsum(_opens_run(owners)) - 1
     rough = (groups << 32) - low.astype(np.float32).view(np.int32)
     sizes = np.bincount(groups)
     marks = np.sort(rough)[np.cumsum(sizes) - np.maximum(sizes - size, 0) - 1]
     close = np.flatnonzero(rough <= marks[groups])
-    ranked = close[np.lexsort((ids[close], -low[close], groups[close]))]
+    ranked = close[np.lexsort((-low[close], groups[close]))]
     rank = np.arange(len(ranked)) - np.searchsorted(groups[ranked], groups[ranked])
     last = ranked[rank == size - 1]
-    bar, bar_id = np.full(len(sizes), -1.0), np.zeros(len(sizes), np.int64)
-    bar[groups[last]], bar_id[groups[last]] = low[last], ids[last]
-    return (high > bar[groups]) | ((high == bar[groups]) & (ids <= bar_id[groups]))
+    bar = np.full(len(sizes), -1.0)
+    bar[groups[last]] = low[last]
+
+    places = np.flatnonzero(high >= bar[groups])
+    groups, low, high, kinds = (values[places] for values in (groups, low, high, kinds))
+    above = np.bincount(groups[low > bar[groups]], minlength=len(sizes))
+    is_level = low == bar[groups]
+    level = np.cumsum(is_level) - is_level
+    level -= np.maximum.accumulate(level * (_opens_run(groups) | _opens_run(kinds)))
+    return places[(high > bar[groups]) | (above[groups] + level < size)]
 
 
 def _opens_run(values: np.ndarray) -> np.ndarray:
     return np.concatenate([np.ones_like(values[:1], bool), values[1:] != values[:-1]])
-
-
-def _ranges(ends: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The numbers of several ranges, one range after another."""
-    return np.arange(lengths.sum()) + np.repeat(ends - np.cumsum(lengths), lengths)
