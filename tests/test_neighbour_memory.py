@@ -15,6 +15,7 @@ from tests.datasets import table, write_data
 
 JOBS = [
     "customer_recommendations",
+    "content_similar_products",
 ]
 
 
