@@ -35,6 +35,9 @@ _ROUNDING_SLACK = 1e-9
 _ALWAYS_PAIRED = 8
 # A pair of circles is a shuffled row, and costs about as much as this many pairs counted in a task.
 _CIRCLE_PAIR_COST = 20
+# Giants add circles to the partner lists of all other baskets. That pays only if the wide baskets
+# hold more than this share of the pairs.
+_WIDE_SHARE_TO_PAIR = 0.25
 
 
 @dataclass(frozen=True, eq=False)
@@ -105,10 +108,15 @@ class Baskets:
         Ties go to the lower id. `damping` is added to all supports, which keeps a coincidence
         between two rare items from scoring like a habit.
         """
-        wide = self.sizes.where("tiles > 1")
-        if largest := wide.agg(F.max("size")).first()[0]:
-            entries = self.entries.join(materialize(wide, "wide"), "basket", "left").fillna(1)
-            limit = self._giant_limit(entries.where("tiles > 1"), largest)
+        largest, wide_share = self.sizes.selectExpr(
+            "max(size) filter (where tiles > 1)",
+            "sum(pow(size, 2)) filter (where tiles > 1) / sum(pow(size, 2))",
+        ).first()
+        if largest:
+            wide = materialize(self.sizes.where("tiles > 1"), "wide")
+            entries, limit = self.entries.join(wide, "basket", "left").fillna(1), largest
+            if wide_share > _WIDE_SHARE_TO_PAIR:
+                limit = self._giant_limit(entries.where("tiles > 1"), largest)
         else:
             entries = self.entries.withColumns({"size": F.lit(1), "tiles": F.lit(1)})
             largest = limit = self.tile_size
