@@ -6,6 +6,7 @@ that its customer already has, and ties go to the lower product id.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
@@ -20,6 +21,10 @@ from tallyhouse.runtime.tuning import fan_out
 # Sums of floats differ in their last bits with the order of the terms; ranks must not.
 _SCORE_DECIMALS = 9
 _CHART_PAGE = 4096
+# A task adds up this many votes in about 150 MB.
+_VOTES_PER_TASK = 2_000_000
+# The candidates of a customer with more products than this are dealt to several tasks.
+_PRODUCTS_PER_PART = 4096
 
 
 def cosine_lists(
@@ -27,7 +32,7 @@ def cosine_lists(
 ) -> DataFrame:
     """Rank for each customer the neighbours of what they bought, by the sum of their cosines."""
     links = nearest_products(pairs, neighbours).withColumnRenamed("cosine", "weight")
-    return _best_per_customer(_follow_links(pairs, links), size)
+    return _best_per_customer(_follow_links(pairs, links, neighbours), size)
 
 
 def learned_lists(
@@ -44,7 +49,7 @@ def learned_lists(
         F.col("b").alias("neighbour_id"),
         (F.col("shared") / (F.col("support_a") + prior_buyers)).alias("weight"),
     )
-    return _best_per_customer(_follow_links(pairs, model), size)
+    return _best_per_customer(_follow_links(pairs, model, neighbours), size)
 
 
 def fill_short_lists(lists: DataFrame, fallback: DataFrame, size: int = SHELF_SIZE) -> DataFrame:
@@ -120,17 +125,29 @@ def category_best_sellers_for_unsold(
     return filled.select("product_id", "rank", "suggested_id", "buyer_count")
 
 
-def _follow_links(pairs: DataFrame, links: DataFrame) -> DataFrame:
-    """Score each product that a customer lacks by the weights of the links that lead to it."""
+def _follow_links(pairs: DataFrame, links: DataFrame, links_per_product: int) -> DataFrame:
+    """Score each product that a customer lacks by the weights of the links that lead to it.
+
+    Few votes agree, so they are shuffled as they are. A customer's votes meet in one task, which
+    lets a ranking drop all but the best before it shuffles them again.
+    """
     links = materialize(links.select("product_id", "neighbour_id", "weight"), "links")
-    reached = pairs.join(links, "product_id").select("customer_id", "neighbour_id", "weight")
+    parts = F.ceil(F.count("*") / _PRODUCTS_PER_PART).alias("parts")
+    heavy = materialize(pairs.groupBy("customer_id").agg(parts).where("parts > 1"), "heavy-buyers")
+    owned = pairs.join(heavy, "customer_id", "left")
+    reached = owned.join(links, "product_id")
     # An owned product enters with a null weight, which saves a second shuffle for an anti-join.
-    votes = pairs.selectExpr(*PAIR, "double(null) as weight").union(reached)
+    votes = owned.selectExpr("parts", *PAIR, "double(null) as weight").union(
+        reached.select("parts", "customer_id", "neighbour_id", "weight")
+    )
+    part = F.expr("pmod(xxhash64(product_id), coalesce(parts, 1))").alias("part")
+    tasks = math.ceil(pairs.count() * (links_per_product + 1) / _VOTES_PER_TASK)
     return (
-        votes.groupBy(*PAIR)
+        fan_out(votes.select(part, *PAIR, "weight"), "customer_id", "part", at_least=tasks)
+        .groupBy(*PAIR, "part")
         .agg(F.sum("weight").alias("score"), F.max(F.col("weight").isNull()).alias("is_owned"))
         .where("not is_owned")
-        .drop("is_owned")
+        .drop("part", "is_owned")
     )
 
 

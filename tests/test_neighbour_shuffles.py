@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import pytest
 
+from tallyhouse.operators import recommend
 from tallyhouse.operators.cooccurrence import Baskets
+from tallyhouse.plans import recommendations, recommendations_sql
 from tallyhouse.runtime.scratch import materialize
+from tests.comparison import assert_matches_sql
 
 
 @pytest.fixture
@@ -42,3 +45,15 @@ def test_a_pair_is_shuffled_in_a_few_bytes_despite_a_wide_basket(wide_session):
     baskets = Baskets.of(pairs, "customer_id", "product_id")
     pair_count = baskets.sizes.selectExpr("sum(size * size)").first()[0]
     assert 4 * pair_count < shuffled(baskets.nearest(5), "dataSize") < 6 * pair_count
+
+
+def test_votes_are_shuffled_only_once(wide_session):
+    pairs = purchases(wide_session, 400, 10, 400)
+    votes = pairs.count() * 21
+    assert shuffled(recommend.learned_lists(pairs), "shuffleRecordsWritten") <= votes + 400 * 5
+
+
+def test_votes_of_heavy_buyers_add_up_across_parts(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(recommend, "_PRODUCTS_PER_PART", 2)
+    lists = recommendations.customer_recommendations(spark, awkward_dir)
+    assert_matches_sql(lists, awkward_dir, recommendations_sql.CUSTOMER_RECOMMENDATIONS)
