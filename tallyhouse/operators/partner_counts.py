@@ -18,7 +18,7 @@ others at most as many as either has. A count is passed on if it could matter wi
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from itertools import pairwise
 
@@ -127,29 +127,34 @@ def _count_lists(
     kinds: Columns, size: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for lists in _few_anchors(batches):
-        a, b, shared = _meetings(lists)
-        kind_a, kind_b = (np.searchsorted(kinds["last"], numbers) for numbers in (a, b))
-        least = most = np.minimum(kinds["giants"][kind_a], kinds["giants"][kind_b])
-        if most.any():
-            least = most * _share_circle(lists, kinds, a, b)
-        low, high = (shared + least) ** 2.0, (shared + most) ** 2.0
-
-        def best(rows: np.ndarray, owners: np.ndarray, partner_kinds: np.ndarray) -> np.ndarray:
-            kind = partner_kinds[rows]
-            bounds = (bound[rows] / kinds["support"][kind] for bound in (low, high))
-            return rows[_may_be_among_best(owners[rows], *bounds, kind, size)]
-
-        is_whole = kinds["is_common"][kind_a] == 0
-        kept = np.append(best(np.flatnonzero(is_whole), a, kind_b), np.flatnonzero(~is_whole))
-        mirrored = np.flatnonzero(is_whole & (kinds["is_common"][kind_b] == 1))
-        mirrored = best(mirrored[np.argsort(b[mirrored], kind="stable")], b, kind_a)
-        yield pa.record_batch(
-            {
-                "number_a": np.append(a[kept], b[mirrored]),
-                "number_b": np.append(b[kept], a[mirrored]),
-                "shared": np.append(shared[kept], shared[mirrored]),
-            }
-        )
+        for meetings in _meetings(lists, kinds):
+            yield _counts_that_matter(kinds, size, *meetings)
+
+
+def _counts_that_matter(
+    kinds: Columns, size: int, a: np.ndarray, b: np.ndarray, shared: np.ndarray, alike: np.ndarray
+) -> pa.RecordBatch:
+    """Drop the counts that others here surely beat, which holds whatever else an item meets."""
+    kind_a, kind_b = (np.searchsorted(kinds["last"], numbers) for numbers in (a, b))
+    most = np.minimum(kinds["giants"][kind_a], kinds["giants"][kind_b])
+    low, high = (shared + most * alike) ** 2.0, (shared + most) ** 2.0
+
+    def best(rows: np.ndarray, owners: np.ndarray, partner_kinds: np.ndarray) -> np.ndarray:
+        kind = partner_kinds[rows]
+        bounds = (bound[rows] / kinds["support"][kind] for bound in (low, high))
+        return rows[_may_be_among_best(owners[rows], *bounds, kind, size)]
+
+    is_whole = kinds["is_common"][kind_a] == 0
+    kept = np.append(best(np.flatnonzero(is_whole), a, kind_b), np.flatnonzero(~is_whole))
+    mirrored = np.flatnonzero(is_whole & (kinds["is_common"][kind_b] == 1))
+    mirrored = best(mirrored[np.argsort(b[mirrored], kind="stable")], b, kind_a)
+    return pa.record_batch(
+        {
+            "number_a": np.append(a[kept], b[mirrored]),
+            "number_b": np.append(b[kept], a[mirrored]),
+            "shared": np.append(shared[kept], shared[mirrored]),
+        }
+    )
 
 
 def _few_anchors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -167,24 +172,37 @@ def _few_anchors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
-def _meetings(lists: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The different pairs of an anchor and another item, ascending, and how often each occurs."""
+def _meetings(lists: pa.Table, kinds: Columns) -> Iterator[tuple[np.ndarray, ...]]:
+    """The different pairs a, b, ascending, how often each occurs, and whether it shares a circle.
+
+    Scoring a pair takes over ten times the memory of sorting it, and a single anchor may have
+    millions, so they come in runs of bounded length. No run parts the meetings of a pair.
+    """
     anchors, places = np.unique(lists["anchor"].to_numpy().astype(np.int64), return_inverse=True)
-    pairs = np.repeat(places << _NUMBER_BITS, pc.list_value_length(lists["partners"]).to_numpy())
-    pairs |= pc.list_flatten(lists["partners"]).to_numpy()
-    pairs, shared = np.unique(pairs, return_counts=True)
-    a, b = anchors[pairs >> _NUMBER_BITS], pairs & ((1 << _NUMBER_BITS) - 1)
-    is_other = a != b
-    return a[is_other], b[is_other], shared[is_other]
+    circle_of = _circle_lookup(lists, kinds) if kinds["giants"].any() else np.zeros_like
+    keys = np.repeat(places << _NUMBER_BITS, pc.list_value_length(lists["partners"]).to_numpy())
+    keys |= pc.list_flatten(lists["partners"]).to_numpy()
+    keys.sort()
+    for run in np.split(keys, np.unique(np.searchsorted(keys, keys[::_PAIRS_PER_SORT]))[1:]):
+        pairs, shared = _tally(run)
+        a, b = anchors[pairs >> _NUMBER_BITS], pairs & ((1 << _NUMBER_BITS) - 1)
+        is_other = a != b
+        a, b, shared = a[is_other], b[is_other], shared[is_other]
+        yield a, b, shared, circle_of(a) == circle_of(b)
+
+
+def _tally(ascending: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    firsts = np.flatnonzero(_opens_run(ascending))
+    return ascending[firsts], np.diff(firsts, append=len(ascending))
 
 
-def _share_circle(lists: pa.Table, kinds: Columns, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Whether two items lie in the same giants. It has a meaning only where both lie in some."""
+def _circle_lookup(lists: pa.Table, kinds: Columns) -> Callable[[np.ndarray], np.ndarray]:
+    """The circles of items by their numbers. It has a meaning only for those that lie in giants."""
     partners = pc.list_flatten(lists["partners"]).to_numpy()
     in_giants = partners[kinds["giants"][np.searchsorted(kinds["last"], partners)] > 0]
     numbers, firsts = np.unique(np.append(lists["anchor"], in_giants), return_index=True)
     circles = np.append(lists["circle"], pc.list_flatten(lists["circles"]))[firsts]
-    return np.equal(*(circles.take(np.searchsorted(numbers, x), mode="clip") for x in (a, b)))
+    return lambda items: circles.take(np.searchsorted(numbers, items), mode="clip")
 
 
 def _may_be_among_best(

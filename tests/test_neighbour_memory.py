@@ -11,6 +11,7 @@ from pyspark.sql import DataFrameWriter
 
 from tallyhouse.cli import jobs
 from tallyhouse.operators import partner_counts
+from tallyhouse.operators.cooccurrence import TILE_SIZE
 from tests.datasets import table, write_data
 
 JOBS = [
@@ -47,6 +48,37 @@ def test_ten_times_the_lists_take_no_more_memory():
     assert 1.2 * peak_bytes_of_counting(7) > peak_bytes_of_counting(70)
 
 
+def peak_bytes_per_partner(giants: int) -> float:
+    """One anchor meets as many full tiles as it can. Only its last partner is in all of them."""
+    tiles = partner_counts.TILES_PER_ITEM
+    last = tiles * TILE_SIZE
+    traits = {"last": last, "is_common": 0, "giants": giants, "support": tiles + giants}
+    kinds = {name: np.array([value]) for name, value in traits.items()}
+    partners = np.arange(1, last + 1, dtype=np.int32).reshape(tiles, TILE_SIZE)
+    partners[:, -1] = last
+    columns = dict.fromkeys(("anchor", "part", "circle"), np.zeros(tiles, np.int64))
+    circles = np.zeros((tiles, TILE_SIZE if giants else 0), np.int64)
+    lists = pa.table(columns | {"partners": list(partners), "circles": list(circles)})
+    tracemalloc.start()
+    try:
+        counts = list(partner_counts._count_lists(kinds, 3, lists.to_batches(5000)))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    order = [("shared", "descending"), ("number_b", "ascending")]
+    best = pa.Table.from_batches(counts).sort_by(order)[:3]
+    assert best.to_pydict() == {
+        "number_a": [0, 0, 0],
+        "number_b": [last, 1, 2],
+        "shared": [tiles, 1, 1],
+    }
+    return peak / last
+
+
+def test_an_anchor_with_millions_of_partners_is_not_scored_at_once():
+    assert peak_bytes_per_partner(giants=0) < 24
+
+
 @pytest.mark.parametrize("name", JOBS)
 def test_no_whole_group_of_rows_is_handed_to_python(spark, tmp_path, monkeypatch, name):
     data_dir = write_data(
