@@ -18,7 +18,7 @@ others at most as many as either has. A count is passed on if it could matter wi
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import pairwise
 
@@ -39,6 +39,7 @@ PAIRS_PER_BLOCK = 16_000_000
 TILES_PER_ITEM = 8192
 
 _PAIRS_PER_SORT = 250_000
+_LISTS_PER_COMPARISON = 512
 _NUMBER_BITS = 40
 _KIND = ("is_common", "giants", "support")
 
@@ -179,16 +180,20 @@ def _meetings(lists: pa.Table, kinds: Columns) -> Iterator[tuple[np.ndarray, ...
     millions, so they come in runs of bounded length. No run parts the meetings of a pair.
     """
     anchors, places = np.unique(lists["anchor"].to_numpy().astype(np.int64), return_inverse=True)
-    circle_of = _circle_lookup(lists, kinds) if kinds["giants"].any() else np.zeros_like
     keys = np.repeat(places << _NUMBER_BITS, pc.list_value_length(lists["partners"]).to_numpy())
     keys |= pc.list_flatten(lists["partners"]).to_numpy()
+    # The lowest bit carries a shared circle through the sort.
+    keys <<= 1
+    if kinds["giants"].any():
+        pieces = lists.to_batches(_LISTS_PER_COMPARISON)
+        keys |= np.concatenate([_share_circle(piece, kinds) for piece in pieces])
     keys.sort()
     for run in np.split(keys, np.unique(np.searchsorted(keys, keys[::_PAIRS_PER_SORT]))[1:]):
         pairs, shared = _tally(run)
-        a, b = anchors[pairs >> _NUMBER_BITS], pairs & ((1 << _NUMBER_BITS) - 1)
+        a, b = anchors[pairs >> (_NUMBER_BITS + 1)], (pairs >> 1) & ((1 << _NUMBER_BITS) - 1)
         is_other = a != b
         a, b, shared = a[is_other], b[is_other], shared[is_other]
-        yield a, b, shared, circle_of(a) == circle_of(b)
+        yield a, b, shared, (pairs[is_other] & 1) == 1
 
 
 def _tally(ascending: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -196,13 +201,13 @@ def _tally(ascending: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return ascending[firsts], np.diff(firsts, append=len(ascending))
 
 
-def _circle_lookup(lists: pa.Table, kinds: Columns) -> Callable[[np.ndarray], np.ndarray]:
-    """The circles of items by their numbers. It has a meaning only for those that lie in giants."""
+def _share_circle(lists: pa.RecordBatch, kinds: Columns) -> np.ndarray:
+    """For each listed partner, whether it lies in giants, and in the same ones as its anchor."""
     partners = pc.list_flatten(lists["partners"]).to_numpy()
-    in_giants = partners[kinds["giants"][np.searchsorted(kinds["last"], partners)] > 0]
-    numbers, firsts = np.unique(np.append(lists["anchor"], in_giants), return_index=True)
-    circles = np.append(lists["circle"], pc.list_flatten(lists["circles"]))[firsts]
-    return lambda items: circles.take(np.searchsorted(numbers, items), mode="clip")
+    alike = (kinds["giants"] > 0)[np.searchsorted(kinds["last"], partners)]
+    own = np.repeat(lists["circle"].to_numpy(), pc.list_value_length(lists["circles"]).to_numpy())
+    alike[np.flatnonzero(alike)] = own == pc.list_flatten(lists["circles"]).to_numpy()
+    return alike
 
 
 def _may_be_among_best(

@@ -79,6 +79,10 @@ def test_an_anchor_with_millions_of_partners_is_not_scored_at_once():
     assert peak_bytes_per_partner(giants=0) < 24
 
 
+def test_a_customer_who_bought_everything_adds_no_memory_per_partner():
+    assert peak_bytes_per_partner(giants=1) < 24
+
+
 @pytest.mark.parametrize("name", JOBS)
 def test_no_whole_group_of_rows_is_handed_to_python(spark, tmp_path, monkeypatch, name):
     data_dir = write_data(
