@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tracemalloc
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,8 @@ from pyspark.sql import DataFrameWriter
 
 from tallyhouse.cli import jobs
 from tallyhouse.operators import partner_counts
-from tallyhouse.operators.cooccurrence import TILE_SIZE
+from tallyhouse.operators.cooccurrence import TILE_SIZE, Baskets
+from tests.comparison import assert_matches_sql, statement_of
 from tests.datasets import table, write_data
 
 JOBS = [
@@ -83,6 +85,17 @@ def test_a_customer_who_bought_everything_adds_no_memory_per_partner():
     assert peak_bytes_per_partner(giants=1) < 24
 
 
+def test_neighbours_are_exact_when_partners_are_scored_in_many_runs(
+    spark, awkward_dir, monkeypatch
+):
+    monkeypatch.setattr(Baskets, "of", partial(Baskets.of, tile_size=16))
+    monkeypatch.setattr("tallyhouse.operators.cooccurrence._CIRCLE_PAIR_COST", 0)
+    monkeypatch.setattr(partner_counts, "_PAIRS_PER_SORT", 12)
+    monkeypatch.setattr(partner_counts, "_LISTS_PER_COMPARISON", 1)
+    neighbours = jobs()["product_neighbours"](spark, awkward_dir)
+    assert_matches_sql(neighbours, awkward_dir, statement_of("product_neighbours"))
+
+
 @pytest.mark.parametrize("name", JOBS)
 def test_no_whole_group_of_rows_is_handed_to_python(spark, tmp_path, monkeypatch, name):
     data_dir = write_data(
