@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 from pathlib import Path
 
+from tallyhouse.plans.incremental import stream_order_payments
 from tallyhouse.sources.parquet import stream_table
 from tallyhouse.streaming.orders import payment_matching_job
-from tests.datasets import write_data
+from tests.comparison import rows_of
+from tests.datasets import table, write_data
 
 PLACED = datetime(2024, 1, 1)
 
@@ -33,3 +35,36 @@ def test_a_small_store_reserves_no_disk(spark, tmp_path):
     match_payments(spark, tmp_path, 10)
     reserved = [path.stat().st_blocks * 512 for path in set(local.glob(manifests)) - earlier]
     assert reserved and max(reserved) < 1 << 20
+
+
+def test_a_write_to_the_state_needs_no_lookup_of_its_own(spark, tmp_path):
+    count = 500
+    operators = match_payments(spark, tmp_path, count).lastProgress.stateOperators
+    lookups = {state.operatorName: state.customMetrics["rocksdbGetCount"] for state in operators}
+    assert count <= lookups["dedupe"] < 1.1 * count
+    # The join reports on its stores of rows, from which each match fetches the one that came first.
+    assert count <= lookups["symmetricHashJoin"] < 1.1 * count
+
+
+def test_missing_values_match_nothing_and_only_payments_lose_their_repeats(spark, tmp_path):
+    deadline = PLACED + timedelta(hours=168)
+    orders = [(1, None, PLACED), (2, "pos", None), (None, "pos", PLACED), *[(3, "pos", PLACED)] * 2]
+    payments = [
+        *[(1, 1, "paid", deadline), (None, 1, "paid", PLACED)] * 2,
+        (2, 1, "paid", deadline + timedelta(microseconds=1)),
+        (3, 1, "paid", None),
+        (4, 1, None, PLACED),
+        (5, 2, "paid", PLACED),
+        (6, None, "paid", PLACED),
+        (7, 3, "paid", PLACED),
+    ]
+    data_dir = write_data(
+        tmp_path,
+        orders=table("id channel placed_at", *orders),
+        payments=table("id order_id status paid_at", *payments),
+    )
+    assert rows_of(stream_order_payments(spark, data_dir).drop("amount")) == [
+        (None, 1, None, 0),
+        (1, 1, None, 168 * 3600),
+        *[(7, 3, "pos", 0)] * 2,
+    ]
