product_similarity_pairs: shuffle partner lists, not pairs

Symptom: Listing all similar products shuffled 401 MB for 0.06 GB of input.
Evidence: One exchange moved 20.7 million pair rows (251 MB), as few pairs recur within a task. Most of the rest beyond reading the purchases went into joining every basket's size, which only thresholds need, and into the two sides of the self-join.
Fix: Without a threshold, a pair is counted in the task of its rarer product, which gets one list of partners per buyer. The number of tasks follows the number of pairs. Pairs of best sellers are still added up before the shuffle, so no product is a hot key.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 952 -> 769 s, shuffle 5.55 -> 2.60 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.75 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 384 -> 384 MB; at 6 GB of input CPU 4594 -> 3127 s, shuffle 35.83 -> 18.49 GB, spill 0.55 -> 0.04 GB, read 3.19 -> 3.33 GB, longest task 15 -> 22 s, peak JVM execution memory of a task 1023 -> 990 MB.

@@ -1,12 +1,14 @@
 """Exact counts of the items that occur together in baskets, however large a basket is.
 
 A basket is any set of items, such as an order or a customer's whole history. Counting shared
-baskets is a sparse matrix product, whose work grows with the square of a basket's size. Three
+baskets is a sparse matrix product, whose work grows with the square of a basket's size. Four
 measures keep that in check without losing any result, for any number of large baskets:
 
 - Under a threshold, an item sits out its largest baskets, as long as those alone could not take it
   to the threshold (after Bayardo, Ma and Srikant, 2007). They are looked up afterwards, and only
   for the pairs that came close enough without them.
+- Without a threshold, most pairs meet too seldom to be added up before a shuffle. An item's
+  partners travel as one list per basket instead, and become rows in the task that counts them.
 - For nearest neighbours, the items that lie in the same giant baskets form a circle, and it is
   circles that are paired there. A circle's rarest items stand in for all of it.
 - What must be paired is cut into tiles of bounded size, which are spread over all tasks.
@@ -14,6 +16,7 @@ measures keep that in check without losing any result, for any number of large b
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -38,6 +41,11 @@ _CIRCLE_PAIR_COST = 20
 # Giants add circles to the partner lists of all other baskets. That pays only if the wide baskets
 # hold more than this share of the pairs.
 _WIDE_SHARE_TO_PAIR = 0.25
+# An item with more than this share of all entries is common. Such items are so few that their pairs
+# recur within a task, and no other item is a hot key.
+_COMMON_SHARE = 1 / 2000
+# A task counts this many meetings in a few hundred MB, even if no pair recurs.
+_MEETINGS_PER_TASK = 1_500_000
 
 
 @dataclass(frozen=True, eq=False)
@@ -68,12 +76,15 @@ class Baskets:
             bar = F.expr("double(support_a) * support_b") * min_cosine**2
             return (shared >= min_shared) & (shared.cast("double") * shared >= bar)
 
-        entries = self._with_reach(self.entries.join(self.sizes, "basket"), min_shared, min_cosine)
-        # Items whose supports are too far apart are parted before anything is shuffled.
-        counted = _count(_meetings(entries).where(suffices(F.least("support_a", "support_b"))))
         if min_shared > 1 or min_cosine > 0:
+            sized = self.entries.join(self.sizes, "basket")
+            entries = self._with_reach(sized, min_shared, min_cosine)
+            # Items whose supports are too far apart are parted before anything is shuffled.
+            counted = _count(_meetings(entries).where(suffices(F.least("support_a", "support_b"))))
             hopeful = materialize(counted.where(suffices(F.expr("shared + skipped"))), "hopeful")
             counted = _completed(hopeful, entries)
+        else:
+            counted = self._count_all()
         kept = _lower_id_first(counted.where(suffices(F.col("shared"))))
         return kept.select(*_PAIR, "shared", _cosine().alias("cosine"))
 
@@ -137,6 +148,20 @@ class Baskets:
         best = top_per_group(scored, ["a"], size, F.desc("closeness"), "b")
         return best.drop("closeness").withColumn("cosine", _cosine())
 
+    def _count_all(self) -> DataFrame:
+        """Count every pair: two common items where they meet, any others at the rarer one."""
+        totals = (or_zero(F.expr(f"sum({term})")) for term in ("size", "size * (size - 1) / 2"))
+        entry_count, meeting_count = self.sizes.agg(*totals).first()
+        # No basket is skipped, so only those of several tiles need their real size.
+        wide = materialize(self.sizes.where("tiles > 1"), "wide")
+        sized = self.entries.dropna().join(wide, "basket", "left").fillna(1, ["size", "tiles"])
+        entries = self._with_reach(sized, 1, 0.0)
+
+        is_common = F.col("support") > entry_count * _COMMON_SHARE
+        tasks = math.ceil(meeting_count / _MEETINGS_PER_TASK)
+        others = _count(_gathered_meetings(entries, ~is_common, tasks))
+        return others.unionByName(_count(_meetings(entries.where(is_common))))
+
     def _with_reach(
         self, entries: DataFrame, min_shared: int, min_cosine: float, prefix: Sequence[str] = ()
     ) -> DataFrame:
@@ -224,19 +249,24 @@ def both_ways(pairs: DataFrame) -> DataFrame:
     return pairs.select(directions.alias(*_PAIR), "shared")
 
 
-def _meetings(entries: DataFrame, prefix: Sequence[str] = ()) -> DataFrame:
-    """A row per basket and pair within the reach of both items; a has the lower reach.
+def _tiled(entries: DataFrame) -> DataFrame:
+    """Each entry within its item's reach, once per pair of tiles low <= high that includes its own.
 
     A basket's items are hashed into its tiles, and each pair of tiles is a unit of work of its own.
     """
-    unit = [*_BASKET, *prefix, "low", "high"]
-    copies = (
+    return (
         entries.where("size <= reach")
         .withColumn("tile", F.expr("pmod(xxhash64(item), tiles)"))
         .withColumn("partner", F.expr("explode(sequence(0, tiles - 1))"))
         .selectExpr("*", "least(tile, partner) as low", "greatest(tile, partner) as high")
-        .select(*unit, F.struct("reach", "item", "tile", "support", "skipped").alias("x"))
     )
+
+
+def _meetings(entries: DataFrame, prefix: Sequence[str] = ()) -> DataFrame:
+    """A row per basket and pair within the reach of both items; a has the lower reach."""
+    unit = [*_BASKET, *prefix, "low", "high"]
+    member = F.struct("reach", "item", "tile", "support", "skipped")
+    copies = _tiled(entries).select(*unit, member.alias("x"))
     # Both sides read the same shuffle.
     members = fan_out(copies, *unit)
     return (
@@ -248,6 +278,30 @@ def _meetings(entries: DataFrame, prefix: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def _gathered_meetings(entries: DataFrame, gathers: Column, tasks: int) -> DataFrame:
+    """A row per basket and pair whose rarer item a `gathers`, with all rows of an a in one task."""
+    unit = ["basket", "low", "high"]
+    commonest_first = Window.partitionBy(*unit).orderBy(F.desc("support"), "item")
+    ahead = commonest_first.rowsBetween(Window.unboundedPreceding, -1)
+
+    def of_partners(column: str) -> Column:
+        in_low = F.collect_list(F.expr(f"if(tile = low, {column}, null)")).over(ahead)
+        in_high = F.collect_list(F.expr(f"if(tile = high, {column}, null)")).over(ahead)
+        return F.when(F.expr("tile = low"), in_high).otherwise(in_low)
+
+    lists = (
+        fan_out(_tiled(entries), *unit)
+        .withColumns({"b": of_partners("item"), "support_b": of_partners("support")})
+        .where(gathers)
+        .selectExpr("item as a", "support as support_a", "skipped", "b", "support_b")
+    )
+    return (
+        fan_out(lists, "a", at_least=tasks)
+        .select("a", "support_a", F.inline(F.arrays_zip("b", "support_b")), "skipped")
+        .where("a != b")
+    )
+
+
 def _count(meetings: DataFrame, prefix: Sequence[str] = ()) -> DataFrame:
     return meetings.groupBy(*prefix, *_PAIR, "skipped").agg(F.count("*").alias("shared"))
 

@@ -53,6 +53,22 @@ def test_pairs(baskets, min_shared, min_cosine):
     assert rows_of(found) == sorted(expected)
 
 
+@pytest.mark.parametrize("share", [0.02, 1], ids=["some items common", "none common"])
+def test_all_pairs_are_counted_once_whichever_items_are_common(baskets, monkeypatch, share):
+    monkeypatch.setattr("tallyhouse.operators.cooccurrence._COMMON_SHARE", share)
+    expected = [(a, SUPPORT[a], b, SUPPORT[b], shared) for (a, b), shared in together(2).items()]
+    assert rows_of(baskets.pairs().drop("cosine")) == sorted(expected)
+
+
+@pytest.mark.parametrize("singles", [0, 10_000], ids=["common items", "rare items"])
+def test_null_ids_pair_with_nothing_and_repeated_entries_count_twice(spark, singles):
+    entries = [(1, 1), (1, 2), (1, 2), (1, None), (2, 2), (2, None), (None, 1), (None, 3)]
+    rows = local_frame(spark, entries, "cart bigint, article bigint")
+    rows = rows.union(spark.range(10, 10 + singles).selectExpr("id", "id"))
+    assert rows_of(Baskets.of(rows, "cart", "article").pairs().drop("cosine")) == [(1, 1, 2, 3, 2)]
+    assert Baskets.of(rows.limit(0), "cart", "article").pairs().isEmpty()
+
+
 @pytest.mark.parametrize(("size", "damping"), [(1, 0), (3, 2)])
 def test_nearest(baskets, any_blocks, size, damping):
     partners = {item: [] for item in SUPPORT}

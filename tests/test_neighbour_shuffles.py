@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import pytest
 
-from tallyhouse.operators import recommend
+from tallyhouse.operators import cooccurrence, recommend, similarity
 from tallyhouse.operators.cooccurrence import Baskets
 from tallyhouse.plans import recommendations, recommendations_sql
 from tallyhouse.runtime.scratch import materialize
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, rows_of
 
 
 @pytest.fixture
@@ -47,6 +47,27 @@ def test_a_pair_is_shuffled_in_a_few_bytes_despite_a_wide_basket(wide_session):
     assert 4 * pair_count < shuffled(baskets.nearest(5), "dataSize") < 6 * pair_count
 
 
+def test_listing_all_pairs_shuffles_no_row_per_pair(wide_session):
+    wide = wide_session.range(600).selectExpr("-1L", "id")
+    found = similarity.similar_pairs(purchases(wide_session, 200, 100, 50_000).union(wide))
+    total = found.selectExpr("sum(shared_buyers)")
+    assert shuffled(total, "shuffleRecordsWritten") < total.collect()[0][0] / 10
+
+
+def test_products_that_everyone_buys_are_not_gathered_in_one_task(wide_session, monkeypatch):
+    gather, gathered = cooccurrence._gathered_meetings, []
+
+    def recorded_gather(*arguments):
+        gathered.append(gather(*arguments))
+        return gathered[-1]
+
+    monkeypatch.setattr(cooccurrence, "_gathered_meetings", recorded_gather)
+    columns = ("id as customer_id", "explode(array(-2, -1, id)) as product_id")
+    found = similarity.similar_pairs(wide_session.range(3000).selectExpr(*columns))
+    assert rows_of(found.where("shared_buyers > 1")) == [(-2, -1, 3000, 1.0)]
+    assert rows_of(gathered[0].groupBy("a").count().select("count").distinct()) == [(2,)]
+
+
 def test_votes_are_shuffled_only_once(wide_session):
     pairs = purchases(wide_session, 400, 10, 400)
     votes = pairs.count() * 21
