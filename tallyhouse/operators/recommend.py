@@ -16,10 +16,12 @@ from tallyhouse.operators.purchases import PAIR, buyer_counts
 from tallyhouse.operators.relational import top_per_group, union_all, with_position
 from tallyhouse.operators.similarity import SHELF_SIZE, customer_baskets, nearest_products
 from tallyhouse.runtime.scratch import materialize
-from tallyhouse.runtime.tuning import fan_out
+from tallyhouse.runtime.tuning import fan_out, fit_broadcast, sized_selection
 
 # Sums of floats differ in their last bits with the order of the terms; ranks must not.
 _SCORE_DECIMALS = 9
+# So many best sellers are broadcast, however large the catalog is.
+_CHART_HEAD = 64
 _CHART_PAGE = 4096
 # A task adds up this many votes in about 150 MB.
 _VOTES_PER_TASK = 2_000_000
@@ -63,19 +65,31 @@ def best_seller_lists(pairs: DataFrame, size: int = SHELF_SIZE) -> DataFrame:
     """For each customer the products with most buyers that they lack: rank and product_id.
 
     Whoever owns n products finds their list among the first n + `size` of the chart, so the work is
-    linear in the purchases rather than customers times products.
+    linear in the purchases rather than customers times products. Where the head of the chart has
+    enough that a customer lacks, only their purchases within the head count towards n.
     """
     chart = with_position(buyer_counts(pairs), F.desc("buyer_count"), "product_id")
     chart = materialize(chart.select("product_id", "position"), "chart")
-    owned = pairs.join(chart, "product_id")
+    head = F.broadcast(chart.where(F.col("position") <= _CHART_HEAD))
+    within_head = F.count("position") + size
+    depth = F.when(within_head <= _CHART_HEAD, within_head).otherwise(F.count("*") + size)
+    depths = pairs.join(head, "product_id", "left").groupBy("customer_id").agg(depth.alias("depth"))
+    depths = materialize(depths, "depths")
+
+    past_head = sized_selection(depths.where(F.col("depth") > _CHART_HEAD), depths)
+    tail = chart.where(F.col("position") > _CHART_HEAD)
+    owned = pairs.join(head, "product_id").unionByName(
+        pairs.join(past_head, "customer_id", "left_semi").join(tail, "product_id")
+    )
 
-    depths = pairs.groupBy("customer_id").agg((F.count("*") + size).alias("depth"))
     pages = depths.withColumn("first", F.expr(f"explode(sequence(1, depth, {_CHART_PAGE}))"))
     positions = F.expr(f"explode(sequence(first, least(first + {_CHART_PAGE} - 1, depth)))")
     slots = fan_out(pages, "customer_id", "first").withColumn("position", positions)
     free = slots.join(owned, ["customer_id", "position"], "left_anti")
     best = top_per_group(free, ["customer_id"], size, "position")
-    return best.join(chart, "position").select("customer_id", "rank", "product_id")
+    # Spark sizes the lists like the few bytes of their depths, and must not broadcast them.
+    lookup = F.broadcast(chart) if fit_broadcast(chart) else chart.hint("merge")
+    return best.join(lookup, "position").select("customer_id", "rank", "product_id")
 
 
 def hit_rates(lists: Mapping[str, DataFrame], eligible: DataFrame, answers: DataFrame) -> DataFrame:

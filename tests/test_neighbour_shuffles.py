@@ -8,6 +8,7 @@ from tallyhouse.operators import cooccurrence, recommend, similarity
 from tallyhouse.operators.cooccurrence import Baskets
 from tallyhouse.plans import recommendations, recommendations_sql
 from tallyhouse.runtime.scratch import materialize
+from tallyhouse.sources.local import local_frame
 from tests.comparison import assert_matches_sql, rows_of
 
 
@@ -68,6 +69,23 @@ def test_products_that_everyone_buys_are_not_gathered_in_one_task(wide_session,
     assert rows_of(gathered[0].groupBy("a").count().select("count").distinct()) == [(2,)]
 
 
+def test_best_seller_lists_shuffle_fewer_rows_than_there_are_purchases(wide_session):
+    wide_session.conf.set("spark.sql.autoBroadcastJoinThreshold", "2k")
+    pairs = purchases(wide_session, 200, 100, 3000)
+    assert shuffled(recommend.best_seller_lists(pairs), "shuffleRecordsWritten") < pairs.count()
+
+
+@pytest.mark.parametrize("head", [1, 3, 64])
+def test_best_seller_lists_go_past_the_head_and_keep_odd_rows(spark, monkeypatch, head):
+    monkeypatch.setattr(recommend, "_CHART_HEAD", head, raising=False)
+    rows = [(1, 1), (1, 2), (1, 3), (2, 1), (2, 1), (3, 2), (3, 4), (4, None), (None, 1), (None, 3)]
+    pairs = local_frame(spark, rows, "customer_id bigint, product_id bigint")
+    lists = {None: [1, 2], 1: [None, 4], 2: [2, 3], 3: [1, 3], 4: [1, 2]}
+    assert rows_of(recommend.best_seller_lists(pairs, 2)) == [
+        (customer, *place) for customer, listed in lists.items() for place in enumerate(listed, 1)
+    ]
+
+
 def test_votes_are_shuffled_only_once(wide_session):
     pairs = purchases(wide_session, 400, 10, 400)
     votes = pairs.count() * 21
