@@ -142,22 +142,29 @@ def category_best_sellers_for_unsold(
 def _follow_links(pairs: DataFrame, links: DataFrame, links_per_product: int) -> DataFrame:
     """Score each product that a customer lacks by the weights of the links that lead to it.
 
-    Few votes agree, so they are shuffled as they are. A customer's votes meet in one task, which
-    lets a ranking drop all but the best before it shuffles them again.
+    Few votes agree, so those of a purchase are shuffled as they are, in one row. A customer's votes
+    meet in one task, which lets a ranking drop all but the best before it shuffles them again.
     """
-    links = materialize(links.select("product_id", "neighbour_id", "weight"), "links")
+    vote = F.struct(F.col("neighbour_id").alias("product_id"), "weight")
+    links = links.groupBy("product_id").agg(F.collect_list(vote).alias("votes"))
+    links = materialize(links, "links")
     parts = F.ceil(F.count("*") / _PRODUCTS_PER_PART).alias("parts")
     heavy = materialize(pairs.groupBy("customer_id").agg(parts).where("parts > 1"), "heavy-buyers")
     owned = pairs.join(heavy, "customer_id", "left")
-    reached = owned.join(links, "product_id")
     # An owned product enters with a null weight, which saves a second shuffle for an anti-join.
-    votes = owned.selectExpr("parts", *PAIR, "double(null) as weight").union(
-        reached.select("parts", "customer_id", "neighbour_id", "weight")
+    with_own = "array(struct(product_id, double(null) as weight)) || coalesce(votes, array())"
+    # The votes of a heavy buyer are bound for different tasks, so each gets a row.
+    bundles = "if(parts is null, array(votes), transform(votes, vote -> array(vote)))"
+    votes = (
+        owned.join(links, "product_id", "left")
+        .withColumn("votes", F.expr(with_own))
+        .selectExpr("customer_id", "parts", f"explode({bundles}) as votes")
     )
-    part = F.expr("pmod(xxhash64(product_id), coalesce(parts, 1))").alias("part")
+    part = F.expr("pmod(xxhash64(votes[0].product_id), coalesce(parts, 1))").alias("part")
     tasks = math.ceil(pairs.count() * (links_per_product + 1) / _VOTES_PER_TASK)
     return (
-        fan_out(votes.select(part, *PAIR, "weight"), "customer_id", "part", at_least=tasks)
+        fan_out(votes.select("customer_id", part, "votes"), "customer_id", "part", at_least=tasks)
+        .select("customer_id", "part", F.inline("votes"))
         .groupBy(*PAIR, "part")
         .agg(F.sum("weight").alias("score"), F.max(F.col("weight").isNull()).alias("is_owned"))
         .where("not is_owned")

@@ -92,6 +92,23 @@ def test_votes_are_shuffled_only_once(wide_session):
     assert shuffled(recommend.learned_lists(pairs), "shuffleRecordsWritten") <= votes + 400 * 5
 
 
+def test_the_votes_of_a_purchase_are_shuffled_as_one_row(wide_session):
+    pairs = purchases(wide_session, 100, 10, 50)
+    links = wide_session.range(250).selectExpr("id div 5", "id % 47", "0.5D")
+    scores = recommend._follow_links(pairs, links.toDF("product_id", "neighbour_id", "weight"), 5)
+    assert shuffled(scores, "shuffleRecordsWritten") == pairs.count()
+
+
+@pytest.mark.parametrize("per_part", [1, 4096])
+def test_votes_of_null_repeated_and_unlinked_purchases(spark, monkeypatch, per_part):
+    monkeypatch.setattr(recommend, "_PRODUCTS_PER_PART", per_part)
+    rows = [(1, 1), (1, 1), (1, 3), (2, None), (None, 2)]
+    pairs = local_frame(spark, rows, "customer_id bigint, product_id int")
+    weights = [(1, 2, 0.5), (1, 3, 0.25), (2, 1, 0.5)]
+    links = local_frame(spark, weights, "product_id bigint, neighbour_id bigint, weight double")
+    assert rows_of(recommend._follow_links(pairs, links, 2)) == [(None, 1, 0.5), (1, 2, 1.0)]
+
+
 def test_votes_of_heavy_buyers_add_up_across_parts(spark, awkward_dir, monkeypatch):
     monkeypatch.setattr(recommend, "_PRODUCTS_PER_PART", 2)
     lists = recommendations.customer_recommendations(spark, awkward_dir)
